@@ -1,0 +1,51 @@
+"""Stored tables whose rows are replaced by key."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pennyproof.sources.store import Commit, Snapshot
+
+_WRITTEN_IN = "_written_in"
+_MIN_FOLDERS_TO_COMPACT = 32
+
+
+class KeyedTable(NamedTuple):
+    """A table that an upsert extends instead of rewriting, so its cost follows the size of the change.
+
+    New rows are appended. The keys that they replace go to a second table, by which reads leave out the
+    older rows. The two are folded together whenever a quarter of all commits has come since the last time.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+
+    @property
+    def _replaced_keys(self) -> str:
+        return f"{self.name}_replaced_keys"
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows."""
+        rows = snapshot.read(self.name)
+        if snapshot.folders(self._replaced_keys):
+            same_key = [F.equal_null(f"row.{key}", f"replaced.{key}") for key in self.keys]
+            is_older = F.col(f"row.{_WRITTEN_IN}") < F.col(f"replaced.{_WRITTEN_IN}")
+            replaced = snapshot.read(self._replaced_keys).alias("replaced")
+            rows = rows.alias("row").join(replaced, [*same_key, is_older], "left_anti")
+        return rows.drop(_WRITTEN_IN)
+
+    def upsert(self, commit: Commit, rows: DataFrame, replaces: Column) -> DataFrame:
+        """Add rows and return them as stored. Those that meet `replaces` supersede their key's earlier rows."""
+        earlier_folders = len(commit.folders(self.name))
+        added = commit.append(self.name, rows.withColumn(_WRITTEN_IN, F.lit(commit.version)))
+        if earlier_folders:
+            commit.append(self._replaced_keys, added.where(replaces).select(*self.keys, _WRITTEN_IN).distinct())
+        if earlier_folders >= max(_MIN_FOLDERS_TO_COMPACT, commit.version // 4):
+            self.compact(commit)
+        return added.drop(_WRITTEN_IN)
+
+    def compact(self, commit: Commit) -> None:
+        """Rewrite the table as its current rows, after which reading it needs no join."""
+        commit.replace(self.name, self.read(commit).withColumn(_WRITTEN_IN, F.lit(commit.version)))
+        commit.drop(self._replaced_keys)
