@@ -51,8 +51,8 @@ def daily_backlog(settlements: DataFrame) -> DataFrame:
     )
 
     def move(label: str, age: int, direction: int) -> Column:
-        day = F.date_add("batch_date", age)
-        return F.struct(F.lit(label).alias("ageing_bucket"), day.alias("as_at_date"), F.lit(direction).alias("direction"))
+        day = F.date_add("batch_date", age).alias("as_at_date")
+        return F.struct(F.lit(label).alias("ageing_bucket"), day, F.lit(direction).alias("direction"))
 
     entries = [move(bucket.label, bucket.first_day, 1) for bucket in rules.AGEING_BUCKETS]
     exits = [move(bucket.label, bucket.last_day + 1, -1) for bucket in rules.AGEING_BUCKETS[:-1]]

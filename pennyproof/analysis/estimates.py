@@ -20,10 +20,8 @@ def amount_quantiles(payments: DataFrame, points: Sequence[int] = (1, 25, 50, 75
     The sketch holds whole pence, so even the largest amounts come back exactly as they were.
     """
     groups = ["source_system", "currency"]
-    pence = (F.col("amount_gbp") * 100).cast("bigint")
-    parts = partial_sketches(
-        payments.dropna(subset="amount_gbp"), groups, F.kll_sketch_agg_bigint(pence, _QUANTILE_SKETCH_SIZE).alias("sketch")
-    )
+    in_pence = F.kll_sketch_agg_bigint((F.col("amount_gbp") * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE)
+    parts = partial_sketches(payments.dropna(subset="amount_gbp"), groups, in_pence.alias("sketch"))
     merged = parts.groupBy(*groups).agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([point / 100 for point in points]))
     return merged.select(*groups, F.kll_sketch_get_n_bigint("sketch").alias("n"), F.posexplode(quantiles)).select(
@@ -42,9 +40,14 @@ def active_accounts(payments: DataFrame, window_days: int = 30) -> DataFrame:
     payers = payments.dropna(subset="posted_date").select(
         "posted_date", F.when(~F.col("is_unknown_account"), F.col("account_id")).alias("payer")
     )
-    parts = partial_sketches(payers, ["posted_date"], F.count("payer").alias("payments"), distinct_sketch("payer").alias("sketch"))
-    daily = pin(parts.groupBy("posted_date").agg(F.sum("payments").alias("payments"), F.hll_union_agg("sketch").alias("sketch")))
-    windows = daily.withColumn("date_day", F.explode(F.sequence("posted_date", F.date_add("posted_date", window_days - 1))))
+    summaries = (F.count("payer").alias("payments"), distinct_sketch("payer").alias("sketch"))
+    daily = pin(
+        partial_sketches(payers, ["posted_date"], *summaries)
+        .groupBy("posted_date")
+        .agg(F.sum("payments").alias("payments"), F.hll_union_agg("sketch").alias("sketch"))
+    )
+    window_ends = F.sequence("posted_date", F.date_add("posted_date", window_days - 1))
+    windows = daily.withColumn("date_day", F.explode(window_ends))
     calendar = date_spine(daily, "posted_date", "date_day").withColumn("in_calendar", F.lit(True))
     that_day = F.col("posted_date") == F.col("date_day")
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pennyproof import rules
 from pennyproof.functions.money import TOTAL, total
 from pennyproof.operators.execution import pin
+from pennyproof.operators.reshape import stack
 
 
 def _is_card() -> Column:
@@ -26,10 +27,11 @@ def daily_gaps(payments: DataFrame) -> DataFrame:
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     calendar = daily.agg(F.sequence(F.min("date_day"), F.max("date_day"))).scalar()
-    quiet_days = daily.select("currency").distinct().withColumn("days", calendar).select("currency", F.explode("days").alias("date_day"))
+    currencies = daily.select("currency").distinct().withColumn("days", calendar)
+    every_day = currencies.select("currency", F.explode("days").alias("date_day"))
     so_far = Window.partitionBy("currency").orderBy("date_day")
     return (
-        daily.unionByName(quiet_days, allowMissingColumns=True)
+        stack([daily, every_day])
         .groupBy("date_day", "currency")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
         .withColumn("gap", (F.col("card_amount") - F.col("bank_amount")).cast(TOTAL))
@@ -37,10 +39,10 @@ def daily_gaps(payments: DataFrame) -> DataFrame:
     )
 
 
-def lookalike_groups(payments: DataFrame) -> DataFrame:
-    """Payments with the same account, date, currency and amount in both feeds, and the money they share.
+def _rows_per_feed(payments: DataFrame) -> DataFrame:
+    """Each feed's rows per account, date, currency and amount, where all four are known.
 
-    Rows are counted per group and never paired, so a very common amount costs no more than a rare one.
+    Rows are counted and never paired, so a very common amount costs no more than a rare one.
     """
     key = ["account_id", "posted_date", "currency", "amount_gbp"]
     return (
@@ -48,6 +50,46 @@ def lookalike_groups(payments: DataFrame) -> DataFrame:
         .where("NOT is_unknown_account")
         .groupBy(*key)
         .agg(F.count_if(_is_card()).alias("card_rows"), F.count_if(~_is_card()).alias("bank_rows"))
-        .where("card_rows > 0 AND bank_rows > 0")
-        .withColumn("overlap_amount", (F.col("amount_gbp") * F.least("card_rows", "bank_rows")).cast(TOTAL))
     )
+
+
+def lookalike_groups(payments: DataFrame) -> DataFrame:
+    """Payments with the same account, date, currency and amount in both feeds, and the money they share."""
+    shared = F.col("amount_gbp") * F.least("card_rows", "bank_rows")
+    in_both = _rows_per_feed(payments).where("card_rows > 0 AND bank_rows > 0")
+    return in_both.withColumn("overlap_amount", shared.cast(TOTAL))
+
+
+def match_feeds(payments: DataFrame, max_lag_days: int = 2) -> DataFrame:
+    """Per account and currency: the payments and money found in both feeds, and in only one of them.
+
+    A bank payment matches one card payment of the same amount that is dated up to `max_lag_days` before it.
+    Giving each bank payment the oldest card payment still open to it makes as many matches as are possible.
+    That is worked out on counts per day, so a group never holds more than one entry per calendar day.
+    """
+    key = ["account_id", "currency", "amount_gbp"]
+
+    def cards_until(days_before: int) -> Column:
+        by_day = Window.partitionBy(*key).orderBy(F.unix_date("posted_date"))
+        return F.zeroifnull(F.sum("card_rows").over(by_day.rangeBetween(Window.unboundedPreceding, -days_before)))
+
+    def take_cards(so_far: Column, day: Column) -> Column:
+        """`closed` counts the oldest card payments, which are matched already or have become too old."""
+        closed = F.greatest(so_far["closed"], day["too_old"])
+        taken = F.least(day["bank_rows"], day["posted"] - closed)
+        return F.struct((closed + taken).alias("closed"), (so_far["matched"] + taken).alias("matched"))
+
+    days = F.sort_array(F.collect_list(F.struct("posted_date", "bank_rows", "posted", "too_old")))
+    matched = F.aggregate(days, F.expr("struct(0L AS closed, 0L AS matched)"), take_cards)["matched"]
+    per_amount = (
+        _rows_per_feed(payments)
+        .withColumns({"posted": cards_until(0), "too_old": cards_until(max_lag_days + 1)})
+        .groupBy(*key)
+        .agg(matched.alias("matched"), F.sum("card_rows").alias("cards"), F.sum("bank_rows").alias("banks"))
+        .withColumns({"card_only": F.expr("cards - matched"), "bank_only": F.expr("banks - matched")})
+    )
+    measures = []
+    for part in ("matched", "card_only", "bank_only"):
+        measures.append(F.sum(part).alias(f"{part}_payments"))
+        measures.append(total(F.col(part) * F.col("amount_gbp")).alias(f"{part}_amount"))
+    return per_amount.groupBy("account_id", "currency").agg(*measures)

@@ -1,6 +1,6 @@
 """The whole investigation in one row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyproof.analysis import failures, reasons, significance
@@ -19,10 +19,13 @@ def summarise(settlements: DataFrame) -> DataFrame:
         "codes": reasons.most_telling_code,
         "contradictions": failures.contradictions,
     }
-    answers = side_by_side(spark, lambda name: questions[name](needed).select(F.struct("*")).scalar().alias(name), questions)
+
+    def answer(name: str) -> Column:
+        return questions[name](needed).select(F.struct("*")).scalar().alias(name)
+
     return (
         spark.range(1, numPartitions=1)
-        .select(*answers)
+        .select(*side_by_side(spark, answer, questions))
         .select(
             "size.unreconciled",
             "size.gbp_unreconciled",

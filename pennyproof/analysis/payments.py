@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pennyproof import rules
 from pennyproof.analysis.failures import failures, stuck_money
-from pennyproof.functions.money import total
+from pennyproof.functions.money import sums, total
 from pennyproof.operators.reshape import stack
 
 
-def payment_measures() -> list[Column]:
+def _payment_measures() -> list[Column]:
     """A group's payments, how many of them have an amount, and the sum of those amounts."""
     return [
         F.count("*").alias("payments"),
@@ -25,12 +25,12 @@ def period_totals(fct_payments: DataFrame) -> DataFrame:
         "quarter": F.concat(F.lpad(F.year("posted_date"), 4, "0"), F.lit("-Q"), F.quarter("posted_date")),
         "weekday": F.dayname("posted_date"),
     }
-    daily = fct_payments.groupBy("posted_date", "currency").agg(*payment_measures())
+    daily = fct_payments.groupBy("posted_date", "currency").agg(*_payment_measures())
     return (
         daily.withColumns(labels)
         .unpivot(["currency", "payments", "with_amount", "amount"], list(labels), "period_kind", "period_label")
         .groupBy("period_kind", "period_label", "currency")
-        .agg(F.sum("payments").alias("payments"), F.sum("with_amount").alias("with_amount"), total("amount").alias("amount"))
+        .agg(*sums("payments", "with_amount", "amount"))
     )
 
 
@@ -42,15 +42,13 @@ def region_and_risk_totals(fct_payments: DataFrame) -> DataFrame:
     always = ["source_system", "status", "currency"]
     # In the order of the grouping id: a bit is set for each of region and risk_band that is left out.
     grains = {"region_band": ["region", "risk_band"], "region": ["region"], "band": ["risk_band"], "all": []}
-    per_account = fct_payments.groupBy(*always, "region", "risk_band", "account_id").agg(*payment_measures())
+    per_account = fct_payments.groupBy(*always, "region", "risk_band", "account_id").agg(*_payment_measures())
     return (
         per_account.groupingSets([always + kept for kept in grains.values()], *always, "region", "risk_band")
         .agg(
             F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain"),
-            F.sum("payments").alias("payments"),
-            F.sum("with_amount").alias("with_amount"),
             F.count_distinct("account_id").alias("accounts"),
-            total("amount").alias("amount"),
+            *sums("payments", "with_amount", "amount"),
         )
         .select("grain", "region", "risk_band", *always, "payments", "with_amount", "accounts", "amount")
     )
@@ -65,7 +63,7 @@ def account_positions(dim_accounts: DataFrame, payments: DataFrame, settlements:
         [
             dim_accounts.select("account_id", F.isnotnull("account_id").alias("is_listing")),
             payments.select("account_id", "source_system", "currency", "amount_gbp", "posted_date"),
-            settlements.select("account_id", "is_reconciled", "gross_gbp", "batch_date", F.lit(True).alias("is_settlement")),
+            settlements.select("account_id", "is_reconciled", "gross_gbp", "batch_date", F.lit(1).alias("record")),
         ]
     )
 
@@ -78,7 +76,7 @@ def account_positions(dim_accounts: DataFrame, payments: DataFrame, settlements:
         (F.count_if("is_listing") > 0).alias("in_dimension"),
         *paid_through(rules.CARD_SOURCE, "card"),
         *paid_through(rules.BANK_SOURCE, "bank"),
-        F.count_if("is_settlement").alias("settlements"),
+        F.count("record").alias("settlements"),
         failures().alias("failed_settlements"),
         stuck_money().alias("gbp_stuck"),
         F.max(F.coalesce("posted_date", "batch_date")).alias("last_activity"),

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from pennyproof.analysis import ageing, estimates, failures, feeds, findings, payments, reasons, significance, worklists
 from pennyproof.models.marts import age_settlements
-from pennyproof.models.staging import unpack_settlements
+from pennyproof.models.staging import clean_settlements, unpack_settlements
 from pennyproof.models.star import Star
 from pennyproof.operators.execution import pin
 from pennyproof.operators.sampling import stratified_sample
+from pennyproof.sources.tables import RawTables
 
 
 def _aged_settlements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -43,7 +44,7 @@ def failure_driver_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_stuck_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty accounts, spelled as their sender did, with the most unreconciled money."""
-    return failures.most_stuck(unpack_settlements(Star(spark, data_dir).raw.settlements))
+    return failures.most_stuck(unpack_settlements(RawTables(spark, data_dir).settlements))
 
 
 def account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,11 @@ def ageing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ageing.aged_balance(_aged_settlements(spark, data_dir, "processor", "account_id", "gross_gbp"))
 
 
+def late_reconciliations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed settlements that have since been sent again as reconciled, and need no more chasing."""
+    return worklists.since_reconciled(clean_settlements(RawTables(spark, data_dir).settlements, "delivered_on"))
+
+
 def backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the current backlog built up and aged, day by day."""
     return ageing.daily_backlog(Star(spark, data_dir).stg_settlements)
@@ -123,6 +129,11 @@ def cross_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.lookalike_groups(Star(spark, data_dir).int_payments_unioned)
 
 
+def cross_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the money that both feeds report, allowing the bank two days, and what only one reports."""
+    return feeds.match_feeds(Star(spark, data_dir).int_payments_unioned)
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of amounts per feed and currency, in which a wrong unit stands out."""
     return estimates.amount_quantiles(Star(spark, data_dir).int_payments_unioned)

@@ -1,7 +1,8 @@
 SELECT accounts, gbp_stuck, shares[1] AS top1_pct, shares[2] AS top5_pct, shares[3] AS top20_pct
 FROM (
     SELECT *, [
-        (sign(pence) * sign(whole) * ((2000 * abs(pence) + abs(whole)) // nullif(2 * abs(whole), 0)) * 0.1)::DECIMAL(20, 1)
+        (sign(pence) * sign(whole) * ((2000 * abs(pence) + abs(whole)) // nullif(2 * abs(whole), 0)) * 0.1)
+            ::DECIMAL(20, 1)
         FOR pence IN held
     ] AS shares
     FROM (

@@ -12,7 +12,8 @@ WITH ids AS (
     FROM stg_settlements GROUP BY ALL
 )
 SELECT ids.account_id, ifnull(ids.account_id IN (SELECT account_id FROM dim_accounts), false) AS in_dimension,
-       ifnull(card.n, 0) AS card_payments, card.gbp AS card_gbp, ifnull(bank.n, 0) AS bank_payments, bank.gbp AS bank_gbp,
+       ifnull(card.n, 0) AS card_payments, card.gbp AS card_gbp,
+       ifnull(bank.n, 0) AS bank_payments, bank.gbp AS bank_gbp,
        ifnull(settled.n, 0) AS settlements, ifnull(failed, 0) AS failed_settlements, settled.gbp AS gbp_stuck,
        greatest(card.latest, bank.latest, settled.latest) AS last_activity
 FROM ids

@@ -6,5 +6,6 @@ SELECT grid.*, count(fact.ageing_bucket) AS settlements, count(DISTINCT account_
        ifnull(sum(gross_gbp), 0) AS gross_gbp
 FROM grid
 LEFT JOIN fct_settlements AS fact
-    ON fact.ageing_bucket = grid.ageing_bucket AND (all_processors OR fact.processor IS NOT DISTINCT FROM grid.processor)
+    ON fact.ageing_bucket = grid.ageing_bucket
+    AND (all_processors OR fact.processor IS NOT DISTINCT FROM grid.processor)
 GROUP BY ALL

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennyproof.analysis.failures import failures
+from pennyproof.analysis.failures import failures, stuck_money
 from pennyproof.functions.conditions import is_failed
-from pennyproof.functions.money import TOTAL, total
+from pennyproof.functions.money import TOTAL
 from pennyproof.operators.execution import pin
 from pennyproof.operators.ranking import number_rows
 
@@ -19,7 +19,7 @@ def account_balances(settlements: DataFrame) -> DataFrame:
     stuck = F.when(is_failed(), F.col("gross_gbp"))
     return settlements.groupBy("account_id").agg(
         failures().alias("failed_settlements"),
-        total(stuck).alias("gbp_stuck"),
+        stuck_money().alias("gbp_stuck"),
         F.sum(F.when(F.isnotnull("batch_date"), stuck)).alias("dated_gbp"),
         F.sum(stuck * F.unix_date("batch_date")).alias("gbp_times_date"),
         F.max("batch_date").alias("latest_batch_date"),
@@ -35,7 +35,8 @@ def account_exposure(balances: DataFrame) -> DataFrame:
     return (
         balances.where("failed_settlements > 0")
         .withColumn("as_at_date", balances.agg(F.max("latest_batch_date")).scalar())
-        .select("account_id", "failed_settlements", "gbp_stuck", pound_days.cast(TOTAL).alias("pound_days"), "as_at_date")
+        .withColumn("pound_days", pound_days.cast(TOTAL))
+        .select("account_id", "failed_settlements", "gbp_stuck", "pound_days", "as_at_date")
     )
 
 
@@ -57,3 +58,21 @@ def ageing_queues(aged_settlements: DataFrame) -> DataFrame:
     failed = aged_settlements.where(is_failed()).select("ageing_bucket", *shown)
     queued = number_rows(failed, order, "queue_order", restart_on="ageing_bucket")
     return queued.select("ageing_bucket", "queue_order", *shown)
+
+
+def since_reconciled(settlements: DataFrame) -> DataFrame:
+    """The settlements that came as failed, and as reconciled on the same `delivered_on` day or a later one.
+
+    A full rebuild keeps every record, so these still add `failed_records` and `gbp_overstated` to the backlog.
+    """
+    return (
+        settlements.dropna(subset="settlement_id")
+        .groupBy("settlement_id", "account_id")
+        .agg(
+            failures().alias("failed_records"),
+            stuck_money().alias("gbp_overstated"),
+            F.max(F.when(is_failed(), F.col("delivered_on"))).alias("last_failed_on"),
+            F.max(F.when(F.col("is_reconciled"), F.col("delivered_on"))).alias("last_reconciled_on"),
+        )
+        .where("last_reconciled_on >= last_failed_on")
+    )

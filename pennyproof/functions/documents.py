@@ -38,7 +38,10 @@ def _member(path: str, data_type: str) -> Column:
 
 
 def as_sent(path: str) -> Column:
-    """Any value at a dotted, case-sensitive path, as text; null if it is missing or a JSON null."""
+    """Any value at a dotted, case-sensitive path, as text; null if it is missing or a JSON null.
+
+    A number is given by its value, so the zeros at the end of a fraction are lost.
+    """
     return _member(path, "string")
 
 

@@ -29,6 +29,11 @@ def count_or_zero(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def sums(*columns: str) -> list[Column]:
+    """Each column's sum under the column's own name, to add up totals that are already partial sums."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def percent(part: Column | str, whole: Column | str, digits: int = 4) -> Column:
     """`part` as a percentage of `whole`, rounded half away from zero to one place; null if `whole` is 0.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyproof.functions.money import AMOUNT
-from pennyproof.operators.execution import pin
+from pennyproof.operators.execution import pin_table
 from pennyproof.operators.joins import lookup
 
 # A merchant or account with little history is assumed to have had this many ordinary payments besides.
@@ -31,7 +31,7 @@ def score_payments(payments: DataFrame) -> DataFrame:
     an amount is scored on the other two.
     """
     log_amount = F.when(F.isnotnull("amount_gbp"), F.ln(F.greatest(F.abs("amount_gbp"), F.lit(_SMALLEST_AMOUNT))))
-    rows = pin(payments.select(*_SHOWN)).withColumn("z", log_amount)
+    rows = pin_table(payments.select(*_SHOWN)).withColumn("z", log_amount)
     rows = _compare_with_peers(rows, "merchant_name", "channel", "merchant")
     rows = _compare_with_peers(rows, "account_id", "currency", "account")
 
@@ -40,13 +40,13 @@ def score_payments(payments: DataFrame) -> DataFrame:
         "channel": F.col("merchant.surprise"),
         "currency": F.col("account.surprise"),
     }
-    greatest = F.greatest(*(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    named = (F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items())
     return rows.select(
         *_SHOWN,
         F.expr("exp(merchant.centre + merchant.spread * account.centre)").try_cast(AMOUNT).alias("typical_amount"),
         F.round("z", 3).alias("amount_z"),
         F.round(sum(surprises.values()), 3).alias("score"),
-        greatest["name"].alias("main_reason"),
+        F.greatest(*named)["name"].alias("main_reason"),
     )
 
 
@@ -57,7 +57,7 @@ def _compare_with_peers(rows: DataFrame, owner: str, habit: str, name: str) -> D
     """
     z = F.col("z")
     sums = {"payments": F.count("*"), "n": F.count(z), "z": F.sum(z), "zz": F.sum(z * z)}
-    pairs = pin(rows.groupBy(owner, habit).agg(*(value.alias(key) for key, value in sums.items())))
+    pairs = pin_table(rows.groupBy(owner, habit).agg(*(value.alias(key) for key, value in sums.items())))
     totals = F.struct(*(F.zeroifnull(F.sum(key)).alias(key) for key in sums))
 
     profiles = pairs.select(owner, habit, F.col("payments").alias("alike"))
@@ -74,9 +74,10 @@ def _compare_with_peers(rows: DataFrame, owner: str, habit: str, name: str) -> D
     spread = F.sqrt(F.greatest(peer_mean("zz", z * z) - centre * centre, F.lit(_MIN_SPREAD**2)))
     alike = F.col("alike") - 1 + PRIOR_PAYMENTS * F.col("alike_anywhere") / F.col("overall.payments")
     surprise = -F.ln(alike / (F.col("own.payments") - 1 + PRIOR_PAYMENTS))
+    usual = F.struct(centre.alias("centre"), spread.alias("spread"), surprise.alias("surprise"))
     return (
-        lookup(rows, pin(profiles), [owner, habit], nulls_match=True)
+        lookup(rows, pin_table(profiles), [owner, habit], nulls_match=True)
         .withColumn("overall", pairs.agg(totals).scalar())
-        .select(*rows.columns, F.struct(centre.alias("centre"), spread.alias("spread"), surprise.alias("surprise")).alias(name))
+        .select(*rows.columns, usual.alias(name))
         .withColumn("z", (z - F.col(f"{name}.centre")) / F.col(f"{name}.spread"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pennyproof import rules
 from pennyproof.analysis.failures import failures
 from pennyproof.functions.conditions import has_reason, is_failed
-from pennyproof.operators.execution import pin
+from pennyproof.operators.execution import pin, pin_table
 from pennyproof.operators.joins import lookup
 
 FACTORS = (("processor", "risk_band"), ("known_codes",), ("amount_step",), ("account_id",))
@@ -92,7 +92,7 @@ def _stable_sum(term: Column) -> Column:
 
 
 def _fit_factor(scored_cells: DataFrame, factor: tuple[str, ...]) -> DataFrame:
-    levels = pin(
+    levels = pin_table(
         scored_cells.groupBy(*factor).agg(
             F.sum("n").alias("n"),
             F.sum("failed").alias("failed"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pennyproof.models import staging
 from pennyproof.models.star import Star
 from pennyproof.sources.store import open_target
+from pennyproof.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
 
@@ -46,17 +47,16 @@ def stg_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values lost in the conversion are counted in the log and listed in the view `unconverted_settlement_values`.
     """
-    star = Star(spark, data_dir)
-    unconverted = staging.unconverted_settlement_values(star.raw.settlements)
+    unconverted = unconverted_settlement_values(spark, data_dir)
     unconverted.createOrReplaceTempView("unconverted_settlement_values")
     for column, records in unconverted.groupBy("column_name").sum("records").collect():
         log.warning("%d settlement values sent for %s could not be converted.", records, column)
-    return _publish_view(star, "stg_settlements")
+    return _publish_view(Star(spark, data_dir), "stg_settlements")
 
 
 def unconverted_settlement_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement values that were sent but could not be converted, to raise with their sender."""
-    return staging.unconverted_settlement_values(Star(spark, data_dir).raw.settlements)
+    return staging.unconverted_values(staging.audited_settlements(RawTables(spark, data_dir).settlements))
 
 
 def int_payments_unioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,10 +110,14 @@ def defect_register(
         ", ".join(["sort_order int", *(f"{name} string" for name in KnownDefect._fields)]),
         ((place, *defect) for place, defect in enumerate(KNOWN_DEFECTS, start=1)),
     )
-    return (
+    # With one row per measure on the outer side of the join, Spark skips the counting if no figure is read.
+    figures = (
         stack([counts, contradictions])
-        .withColumnRenamed("value", "row_count")
-        .join(F.broadcast(entries), "measure")
+        .groupBy("measure")
+        .agg(F.max("value").alias("row_count"), F.max("gbp_value").alias("gbp_value"))
+    )
+    return (
+        entries.join(F.broadcast(figures), "measure", "left")
         .select("sort_order", "issue", "detail", "row_count", "gbp_value", "decision", "rationale", "status")
         .coalesce(1)
         .sortWithinPartitions("sort_order")

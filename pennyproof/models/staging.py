@@ -94,9 +94,6 @@ class SettlementField(NamedTuple):
     path: str
     read: Callable[[str], Column]
 
-    def value(self) -> Column:
-        return self.read(self.path)
-
 
 def _date_at(path: str) -> Column:
     return to_date(documents.as_sent(path), ISO_DATE)
@@ -124,35 +121,45 @@ SETTLEMENT_FIELDS = (
 SETTLEMENT_COLUMNS = tuple(field.column for field in SETTLEMENT_FIELDS)
 
 
+def _with_fields(raw_settlements: DataFrame) -> DataFrame:
+    parsed = documents.with_document(spread(raw_settlements), "payload")
+    return parsed.withColumns({field.column: field.read(field.path) for field in SETTLEMENT_FIELDS})
+
+
+def _cleaned(fields: DataFrame, *carried: Column | str) -> DataFrame:
+    return fields.select(*SETTLEMENT_COLUMNS, *carried).withColumn("account_id", F.trim("account_id"))
+
+
 def unpack_settlements(raw_settlements: DataFrame, *carried: str) -> DataFrame:
     """Each document's fields as typed columns with padding intact, followed by the `carried` columns.
 
     A value that is missing or cannot be converted is null in its own column only.
     """
-    parsed = documents.with_document(spread(raw_settlements), "payload")
-    return parsed.select(*(field.value().alias(field.column) for field in SETTLEMENT_FIELDS), *carried)
+    return _with_fields(raw_settlements).select(*SETTLEMENT_COLUMNS, *carried)
 
 
 def clean_settlements(raw_settlements: DataFrame, *carried: str) -> DataFrame:
     """Unpacked settlements with the account trimmed. Reason codes stay a list, so money is not repeated."""
-    return unpack_settlements(raw_settlements, *carried).withColumn("account_id", F.trim("account_id"))
+    return _cleaned(_with_fields(raw_settlements), *carried)
 
 
-def unconverted_settlement_values(raw_settlements: DataFrame) -> DataFrame:
-    """Every value that was sent but became null in staging, with how often and when it came.
+def audited_settlements(raw_settlements: DataFrame) -> DataFrame:
+    """Cleaned settlements with `delivered_on` and a struct `unconverted` of the values that became null.
 
-    A document that is no JSON object is listed whole, under the column name `payload`.
+    A document that is no JSON object is held whole, in the struct's field `payload`.
     """
+    lost = [F.when(F.isnull(column), documents.as_sent(path)).alias(column) for column, path, _ in SETTLEMENT_FIELDS]
+    unreadable = F.when(F.isnull("settlement_id") & ~documents.is_object(), F.col("payload")).alias("payload")
+    return _cleaned(_with_fields(raw_settlements), "delivered_on", F.struct(*lost, unreadable).alias("unconverted"))
 
-    def lost(column: str, sent: Column, converted: Column) -> Column:
-        return F.struct(F.lit(column).alias("column_name"), F.when(~converted, sent).alias("sent_value"))
 
-    losses = [lost(f.column, documents.as_sent(f.path), f.value().isNotNull()) for f in SETTLEMENT_FIELDS]
-    losses.append(lost("payload", F.col("payload"), documents.is_object()))
+def unconverted_values(audited: DataFrame) -> DataFrame:
+    """Every value that was sent but became null in staging, with how often and when it came."""
+    lost = audited.select("delivered_on", "unconverted.*")
+    cells = (F.struct(F.lit(name).alias("column_name"), F.col(name).alias("sent_value")) for name in lost.columns[1:])
     return (
-        documents.with_document(spread(raw_settlements), "payload")
-        .select("delivered_on", F.inline(F.array(*losses)))
-        .where(F.isnotnull("sent_value"))
+        lost.select("delivered_on", F.inline(F.array(*cells)))
+        .dropna(subset="sent_value")
         .groupBy("column_name", "sent_value")
         .agg(
             F.count("*").alias("records"),

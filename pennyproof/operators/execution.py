@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pennyproof.session import shared_folder
+from pennyproof.session import scratch_folder, shared_folder
 
 # Spark does not cut a file scan into pieces smaller than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -16,6 +16,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_table(frame: DataFrame) -> DataFrame:
+    """Like `pin`, but as Parquet. That takes longer, and in return later joins know the rows' real size."""
+    folder = scratch_folder(frame.sparkSession, "pinned")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own estimate of a DataFrame's size, taken from file sizes without running a job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

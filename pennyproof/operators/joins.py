@@ -9,6 +9,9 @@ from pennyproof.operators.execution import estimated_bytes
 
 SALTS = 16
 
+# The 64-bit words in the bitmap of `screen`, which bounds its broadcast at 64 MB of data.
+_BITMAP_WORDS = 1 << 22
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a DataFrame is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
@@ -45,3 +48,18 @@ def lookup(
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return join_on(salted, copies, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+
+def screen(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most rows of a large table whose key is not in a batch. No match is ever lost.
+
+    The batch's keys are hashed into a bitmap of fixed size. The exact join that must follow then moves about
+    4% of the table per ten million keys in the batch, instead of all of it.
+    """
+    if fits_broadcast(table):
+        return table
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64).cast("int"))
+    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")

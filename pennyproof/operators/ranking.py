@@ -1,7 +1,8 @@
 """Row numbers and exact medians over groups too large for one task.
 
-A window function would sort each group in a single task. These operators cut the sorted rows into slices
-of even size instead, and run the window only over the slices' sizes.
+A window function would sort each group in a single task. These operators cut the rows into ordered slices
+of even size instead, and run the window only over the slices' sizes. The slice boundaries come from a sample,
+so they are pinned before anything relies on them.
 """
 
 from collections.abc import Sequence
@@ -9,34 +10,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennyproof.operators.execution import pin
+from pennyproof.operators.execution import pin, pin_table
 from pennyproof.operators.joins import lookup
 
 
-def _sorted_slices(frame: DataFrame, group: Column, order: Sequence[Column | str]) -> DataFrame:
-    """The rows sorted by group and order, each with its `_slice` and its consecutive `_place` there.
+def _size_of_earlier_slices(*groups: str) -> Column:
+    return F.sum("_size").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_size")
 
-    The slice boundaries come from a sample, so they are pinned before anything relies on them.
-    """
-    ordered = frame.withColumn("_group", group).orderBy("_group", *order)
-    return pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
-
-
-def _size_of_earlier_slices() -> Column:
-    return F.sum("_size").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("_size")
 
-
-def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], name: str, restart_on: str | None = None
-) -> DataFrame:
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, restart_on: str | None = None) -> DataFrame:
     """Add a column that counts the rows from 1 in the given order, without gaps or shared numbers.
 
     `restart_on` names a column with a fixed set of labels, each of which is counted separately. What is
-    broadcast is one offset per shuffle partition and one per label.
+    broadcast is one offset per shuffle partition and one per label. Ties are broken by the input partition,
+    so a long run of equal rows is cut into slices too.
     """
-    rows = _sorted_slices(frame, F.struct(restart_on) if restart_on else F.lit(0), order)
-    slices = rows.groupBy("_group", "_slice").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
-    offsets = slices.select("_group", "_slice", (_size_of_earlier_slices() - F.col("_first")).alias("_offset"))
+    group = F.struct(restart_on) if restart_on else F.lit(0)
+    rows = pin(
+        frame.withColumns({"_group": group, "_origin": F.spark_partition_id()})
+        .orderBy(*([restart_on] if restart_on else []), *order, "_origin")
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    offsets = (
+        rows.groupBy("_group", "_slice")
+        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+        .select("_group", "_slice", (_size_of_earlier_slices("_group") - F.col("_first")).alias("_offset"))
+    )
     number = F.col("_place") + F.col("_offset") + 1
     return rows.join(F.broadcast(offsets), ["_group", "_slice"]).select(*frame.columns, number.alias(name))
 
@@ -44,19 +43,20 @@ def number_rows(
 def lower_medians(histogram: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
     """Each group's total `weight` and its `median`: the value at half that weight, rounded up.
 
-    `histogram` has one row per group and distinct value, so a very common value is a single row. Only
-    the slice in which a group's median lies is searched.
+    `histogram` has one row per group and distinct value, so a very common value is a single row. Only the
+    slice in which a group's median lies is ever sorted.
     """
-    rows = _sorted_slices(histogram, F.struct(*groups), [value])
-    slices = rows.groupBy("_group", "_slice").agg(F.sum(weight).alias("_size"))
-    middle_slices = (
-        slices.withColumn("_total", F.sum("_size").over(Window.partitionBy("_group")))
-        .withColumn("_wanted", F.expr("(_total + 1) div 2") - _size_of_earlier_slices())
+    rows = pin(histogram.repartitionByRange(value).withColumn("_slice", F.spark_partition_id()))
+    middle_slices = pin_table(
+        rows.groupBy(*groups, "_slice")
+        .agg(F.sum(weight).alias("_size"))
+        .withColumn("_total", F.sum("_size").over(Window.partitionBy(*groups)))
+        .withColumn("_wanted", F.expr("(_total + 1) div 2") - _size_of_earlier_slices(*groups))
         .where("_wanted BETWEEN 1 AND _size")
     )
     return (
-        lookup(rows, middle_slices, ["_group", "_slice"], "inner")
-        .withColumn("_reached", F.sum(weight).over(Window.partitionBy("_group", "_slice").orderBy(value)))
+        lookup(rows, middle_slices, [*groups, "_slice"], "inner", nulls_match=True)
+        .withColumn("_reached", F.sum(weight).over(Window.partitionBy(*groups, "_slice").orderBy(value)))
         .where(F.col("_wanted").between(F.col("_reached") - F.col(weight) + 1, F.col("_reached")))
         .select(*groups, F.col("_total").alias(weight), F.col(value).alias("median"))
     )

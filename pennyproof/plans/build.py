@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennyproof import rules
-from pennyproof.models.staging import unconverted_settlement_values
+from pennyproof.models import staging
 from pennyproof.models.star import MART_TABLES, STAGING_VIEWS, Star
-from pennyproof.operators.reshape import count_rows, stack_measures
+from pennyproof.operators.execution import pin
+from pennyproof.operators.reshape import constant_table, count_rows, stack, stack_measures
 from pennyproof.quality import checks, declared
 from pennyproof.session import side_by_side
 from pennyproof.sources.store import Commit, open_target
@@ -32,37 +33,35 @@ def publish_models(star: Star, commit: Commit) -> None:
         store("dim_accounts", "fct_payments", "dim_dates")
 
     def settlements() -> None:
-        star.pinned("stg_settlements")
+        audited = pin(staging.audited_settlements(star.raw.settlements))
+        star.stg_settlements = audited.select(*staging.SETTLEMENT_COLUMNS)
         store("fct_settlements", "fct_settlement_reasons")
+        commit.replace("unconverted_settlement_values", staging.unconverted_values(audited))
 
-    def unconverted_values() -> None:
-        commit.replace("unconverted_settlement_values", unconverted_settlement_values(star.raw.settlements))
-
-    side_by_side(commit.store.spark, lambda branch: branch(), [payments, settlements, unconverted_values])
+    side_by_side(commit.store.spark, lambda branch: branch(), [payments, settlements])
     store("fct_data_quality_log")
     commit.replace(checks.REPORT_TABLE, checks.grade_checks(star, declared.COLUMN_CHECKS, declared.ROW_COUNT_CHECKS))
 
 
 def build_summary(star: Star, report: DataFrame) -> DataFrame:
     """Per model: where it lives, its rows, how its checks went, and whether the whole build is sound."""
-    sizes = stack_measures(count_rows({model: star[model] for model in STAGING_VIEWS + MART_TABLES}))
-    is_error = F.col("status") == checks.ERROR
-    graded = report.groupBy("model").agg(
-        F.count("*").alias("checks"),
-        F.count_if(F.col("status") == checks.WARN).alias("warnings"),
-        F.count_if(is_error).alias("errors"),
+    places = constant_table(
+        report.sparkSession,
+        "model string, layer string, stored_as string",
+        [(view, "staging", "view") for view in STAGING_VIEWS] + [(mart, "marts", "table") for mart in MART_TABLES],
     )
-    is_mart = F.col("measure").isin(*MART_TABLES)
+    sizes = stack_measures(count_rows({model: star[model] for model in STAGING_VIEWS + MART_TABLES}))
+    errors = F.count_if(F.col("status") == checks.ERROR)
     return (
-        sizes.select(
-            F.col("measure").alias("model"),
-            F.when(is_mart, "marts").otherwise("staging").alias("layer"),
-            F.when(is_mart, "table").otherwise("view").alias("stored_as"),
-            F.col("value").alias("row_count"),
+        stack([places, sizes.toDF("model", "row_count"), report])
+        .groupBy("model")
+        .agg(
+            *(F.max(column).alias(column) for column in ("layer", "stored_as", "row_count")),
+            F.count("status").alias("checks"),
+            F.count_if(F.col("status") == checks.WARN).alias("warnings"),
+            errors.alias("errors"),
         )
-        .join(F.broadcast(graded), "model", "left")
-        .fillna(0, ["checks", "warnings", "errors"])
-        .withColumn("build_ok", report.agg(F.count_if(is_error) == 0).scalar())
+        .withColumn("build_ok", report.agg(errors).scalar() == 0)
     )
 
 

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from pennyproof.models import marts, staging
 from pennyproof.operators.dedup import sort_key
 from pennyproof.operators.execution import pin
-from pennyproof.operators.joins import join_on
+from pennyproof.operators.joins import join_on, screen
 from pennyproof.operators.reshape import stack
 from pennyproof.sources.feeds import BANK, CARD, SETTLEMENTS, Feed
-from pennyproof.sources.keyed import KeyedTable
 from pennyproof.sources.store import Commit, Snapshot, TableStore
 from pennyproof.sources.tables import RawTables
 
-KEPT_CARD_COPIES = KeyedTable("kept_card_copies", ("txn_id",))
-PAYMENT_FACT = KeyedTable("merged_payments", ("source_system", "txn_id"))
-CURRENT_SETTLEMENTS = KeyedTable("merged_settlements", ("settlement_id",))
+KEPT_CARD_COPIES = "kept_card_copies"
+MERGED_PAYMENTS = "merged_payments"
+MERGED_SETTLEMENTS = "merged_settlements"
 SETTLEMENTS_WITHOUT_ID = "settlements_without_id"
 
 
@@ -35,14 +34,17 @@ def pending_deliveries(
     raw: RawTables, published: Snapshot, feeds: Sequence[Feed], until: date = date.max
 ) -> dict[str, list[date]]:
     """By feed name, the delivery days up to `until` that have not been merged, oldest first."""
-    sent = stack(raw.of(feed).select(F.lit(feed.name).alias("feed"), "delivered_on") for feed in feeds)
-    days = sent.distinct().collect()
-    return {
-        feed.name: sorted(
-            {day for name, day in days if name == feed.name and day <= until} - set(applied_deliveries(published, feed))
-        )
+    day = F.col("delivered_on")
+    unapplied = (
+        raw.of(feed)
+        .where((day <= until) & ~day.isin(applied_deliveries(published, feed)))
+        .select(F.lit(feed.name).alias("feed"), day)
         for feed in feeds
-    }
+    )
+    pending = {feed.name: [] for feed in feeds}
+    for name, delivered_on in sorted(stack(unapplied).distinct().collect()):
+        pending[name].append(delivered_on)
+    return pending
 
 
 def _take(raw: RawTables, commit: Commit, feed: Feed, pending: dict[str, list[date]]) -> DataFrame:
@@ -55,78 +57,82 @@ def _take(raw: RawTables, commit: Commit, feed: Feed, pending: dict[str, list[da
 def merge_card_copies(commit: Commit, raw_card: DataFrame) -> DataFrame:
     """Store the new card rows that staging would now keep, and return them as sent.
 
-    A row that beats a copy from an earlier delivery carries that copy as the struct `displaced`.
+    A row that beats a copy from an earlier delivery carries that copy as the struct `_displaced`.
     """
-    order = staging.CARD_COPY_ORDER
+    rank = sort_key(staging.CARD_COPY_ORDER)
     challengers = staging.first_card_copies(raw_card)
-    held = KEPT_CARD_COPIES.read(commit) if KEPT_CARD_COPIES.name in commit.tables else challengers.limit(0)
-    contests = join_on(challengers, held.select("txn_id", sort_key(order).alias("displaced")), ["txn_id"], nulls_match=True)
-    winners = contests.where(F.isnull("displaced") | (sort_key(order) < F.col("displaced")))
-    return KEPT_CARD_COPIES.upsert(commit, winners, F.isnotnull("displaced"))
+    held = challengers.limit(0)
+    if KEPT_CARD_COPIES in commit.tables:
+        held = screen(commit.read(KEPT_CARD_COPIES), raw_card, "txn_id")
+    contests = join_on(challengers, held.select("txn_id", rank.alias("_displaced")), ["txn_id"], nulls_match=True)
+    winners = contests.where(F.isnull("_displaced") | (rank < F.col("_displaced")))
+    return commit.upsert(KEPT_CARD_COPIES, winners, ["txn_id"], F.isnotnull("_displaced"))
 
 
 def merge_payments(raw: RawTables, store: TableStore, until: date = date.max) -> int:
-    """Merge the pending card and bank deliveries into the payment fact, and return how many there were.
+    """Merge the pending card and bank deliveries into `MERGED_PAYMENTS`, and return how many there were.
 
-    Rows keep the account details of the run that merged them, so rebuild after the account list changes.
+    The table equals a full rebuild of the payment fact from the same deliveries. Its rows keep the account
+    details of the run that merged them, so start a new store when the account list changes.
     """
-    pending = pending_deliveries(raw, store.snapshot(), [CARD, BANK], until)
-    if any(pending.values()):
+    published = store.snapshot()
+    pending = pending_deliveries(raw, published, [CARD, BANK], until)
+    if any(pending.values()) or MERGED_PAYMENTS not in published.tables:
         with store.commit("merge payment deliveries") as commit:
             accounts = staging.clean_accounts(raw.accounts)
             winners = merge_card_copies(commit, _take(raw, commit, CARD, pending))
+            flagged = winners.withColumn("_corrects", F.isnotnull("_displaced"))
             payments = staging.stack_payments(
-                staging.clean_card_payments(winners.withColumn("is_correction", F.isnotnull("displaced")), accounts, "is_correction"),
+                staging.clean_card_payments(flagged, accounts, "_corrects"),
                 staging.clean_bank_payments(_take(raw, commit, BANK, pending)),
             )
-            fact = marts.payment_fact(payments, marts.account_dimension(accounts), "is_correction")
-            PAYMENT_FACT.upsert(commit, fact, F.col("is_correction"))
+            fact = marts.payment_fact(payments, marts.account_dimension(accounts), "_corrects")
+            commit.upsert(MERGED_PAYMENTS, fact, ["source_system", "txn_id"], F.col("_corrects"))
     return sum(map(len, pending.values()))
 
 
-def merged_payments(store: TableStore) -> DataFrame:
-    """The payment fact over all deliveries merged so far, equal to a full rebuild from them."""
-    return PAYMENT_FACT.read(store.snapshot()).select(*marts.PAYMENT_COLUMNS)
-
-
 def merge_settlements(raw: RawTables, store: TableStore, until: date = date.max) -> int:
-    """Merge the pending settlement deliveries, keeping each id's latest record; return how many there were.
+    """Merge the pending settlement deliveries into `MERGED_SETTLEMENTS`, and return how many there were.
 
-    Among records of the same day the greatest payload wins. Records without an id are quarantined.
+    Each id keeps the record delivered last, or within a day the one with the greatest payload. Records
+    without an id go to `SETTLEMENTS_WITHOUT_ID`.
     """
-    pending = pending_deliveries(raw, store.snapshot(), [SETTLEMENTS], until)
-    if any(pending.values()):
+    published = store.snapshot()
+    pending = pending_deliveries(raw, published, [SETTLEMENTS], until)
+    if any(pending.values()) or MERGED_SETTLEMENTS not in published.tables:
         with store.commit("merge settlement deliveries") as commit:
             sent = pin(staging.clean_settlements(_take(raw, commit, SETTLEMENTS, pending), "delivered_on", "payload"))
-            commit.append(SETTLEMENTS_WITHOUT_ID, sent.where("settlement_id IS NULL").select("payload", "delivered_on").hint("rebalance"))
+            without_id = sent.where(F.isnull("settlement_id")).select("payload", "delivered_on")
+            commit.append(SETTLEMENTS_WITHOUT_ID, without_id.hint("rebalance"))
             records = sent.dropna(subset="settlement_id").withColumn("times_sent", F.lit(1))
-            if CURRENT_SETTLEMENTS.name in commit.tables:
-                resent = CURRENT_SETTLEMENTS.read(commit).join(records.select("settlement_id").distinct(), "settlement_id", "left_semi")
+            if MERGED_SETTLEMENTS in commit.tables:
+                held = screen(commit.read(MERGED_SETTLEMENTS), records, "settlement_id")
+                resent = held.join(records.select("settlement_id").distinct(), "settlement_id", "left_semi")
                 records = stack([records, resent])
-            CURRENT_SETTLEMENTS.upsert(commit, _latest_records(records), F.col("is_correction"))
+            commit.upsert(MERGED_SETTLEMENTS, _latest_records(records), ["settlement_id"], F.col("_corrects"))
     return len(pending[SETTLEMENTS.name])
 
 
 def _latest_records(records: DataFrame) -> DataFrame:
-    """One row per id. Stored records have no payload and need none: no other record shares their day."""
+    """One row per id. Stored records have no payload and need none: no new record shares their day."""
     record = F.struct(*staging.SETTLEMENT_COLUMNS, "delivered_on")
     return (
         records.groupBy("settlement_id")
         .agg(
             F.max_by(record, F.struct("delivered_on", "payload")).alias("latest"),
             F.sum("times_sent").alias("times_sent"),
-            F.bool_or(F.isnull("payload")).alias("is_correction"),
+            F.bool_or(F.isnull("payload")).alias("_corrects"),
         )
-        .select("latest.*", "times_sent", "is_correction")
+        .select("latest.*", "times_sent", "_corrects")
     )
 
 
-def merged_settlements(store: TableStore) -> DataFrame:
-    """The current record of each settlement, with the day on which it came and the `times_sent`.
+def current_settlements(store: TableStore) -> DataFrame:
+    """The merged record of each settlement, aged, with the day on which it came and the `times_sent`.
 
     Ages are worked out on reading, so every row is aged anew when the latest batch date moves, without any
     stored row being rewritten.
     """
-    kept = CURRENT_SETTLEMENTS.read(store.snapshot())
     ageing = ("days_outstanding", "ageing_bucket", "is_contradictory")
-    return marts.settlement_fact(kept).select(*staging.SETTLEMENT_COLUMNS, *ageing, "delivered_on", "times_sent")
+    aged = marts.settlement_fact(store.read(MERGED_SETTLEMENTS))
+    return aged.select(*staging.SETTLEMENT_COLUMNS, *ageing, "delivered_on", "times_sent")

@@ -18,6 +18,7 @@ from pennyproof.sources.landing import feeds_of_file, list_files, parse_feed, re
 from pennyproof.sources.store import Commit, Files, Snapshot, TableStore
 
 REPORT_TABLE = "load_report"
+STOPPED = "stopped"
 
 _REJECTED_SCHEMA = StructType([StructField(name, StringType()) for name in ("file_name", "record", "error")])
 
@@ -63,7 +64,7 @@ def file_outcomes(loaded: Snapshot, files: DataFrame) -> DataFrame:
         for feed in FEEDS
         for table, accepted in ((feed.table, True), (feed.quarantine, False))
     )
-    status = F.when(F.col("rows_rejected") == 0, "loaded").when(F.col("rows_loaded") == 0, "failed").otherwise("partial")
+    status = F.expr("CASE WHEN rows_rejected = 0 THEN 'loaded' WHEN rows_loaded = 0 THEN 'failed' ELSE 'partial' END")
     return (
         stack([routed, *records])
         .groupBy("file_name", "feed")
@@ -121,7 +122,7 @@ def load_or_stop(spark: SparkSession, landing_dir: str, target_dir: str) -> Data
                 commit.replace(feed.table, accepted)
                 outcome = ("loaded", rows[feed.name], None, None)
             else:
-                outcome = ("stopped", 0, bad.file_name, bad.record)
+                outcome = (STOPPED, 0, bad.file_name, bad.record)
             report.append((feed.name, files.get(feed.name, 0), *outcome))
     columns = "feed string, files bigint, status string, rows_loaded bigint, bad_file string, bad_record string"
     return constant_table(spark, columns, report)

@@ -28,7 +28,8 @@ def delete_rows(store: TableStore, table: str, condition: Column) -> DataFrame:
 def restore_table(store: TableStore, table: str, version: int) -> DataFrame:
     """Make a table's earlier state current again, as a new version, without copying any data."""
     with store.commit(f"restore {table} from version {version}") as commit:
-        return commit.replace(table, store.snapshot(version).files(table))
+        commit.tables[table] = store.snapshot(version).entry(table)
+    return commit.read(table)
 
 
 def compact_table(store: TableStore, table: str) -> DataFrame:

@@ -29,7 +29,7 @@ def incremental_payment_fact(
     raw, store = RawTables(spark, data_dir), open_target(spark, target_dir, "payments")
     for until in _last_day_of_each_run(raw, store, [CARD, BANK], runs):
         incremental.merge_payments(raw, store, until)
-    return incremental.merged_payments(store)
+    return store.read(incremental.MERGED_PAYMENTS)
 
 
 def incremental_settlement_upsert(
@@ -39,7 +39,7 @@ def incremental_settlement_upsert(
     raw, store = RawTables(spark, data_dir), open_target(spark, target_dir, "settlements")
     for until in _last_day_of_each_run(raw, store, [SETTLEMENTS], runs):
         incremental.merge_settlements(raw, store, until)
-    return incremental.merged_settlements(store)
+    return incremental.current_settlements(store)
 
 
 def delete_where(

@@ -75,6 +75,36 @@ def unlisted_account_exposure(records: DataFrame, raw_accounts: DataFrame) -> Da
     return orphans.withColumnRenamed("account_id", "account_ref")
 
 
+def suggest_accounts(unlisted: DataFrame, raw_accounts: DataFrame) -> DataFrame:
+    """The unlisted references that equal exactly one listed id once case and invisible characters are ignored."""
+
+    def loosely(account: str) -> Column:
+        return F.nullif(F.upper(F.regexp_replace(account, r"[\s\p{Z}\p{Cf}]", "")), F.lit("")).alias("_loose_id")
+
+    unambiguous = (
+        listed_account_ids(raw_accounts)
+        .groupBy(loosely("account_id"))
+        .agg(F.when(F.count("*") == 1, F.min("account_id")).alias("suggested_account_id"))
+        .dropna()
+    )
+    return lookup(unlisted.select("*", loosely("account_ref")), unambiguous, ["_loose_id"], "inner").drop("_loose_id")
+
+
+def band_disagreements(settlements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per listed account, the risk bands that its settlements state although none of its listings has them."""
+    stated = (
+        settlements.dropna(subset="risk_band")
+        .groupBy("account_id", "risk_band")
+        .agg(F.count("*").alias("settlements"), total("gross_gbp").alias("gross_gbp"))
+    )
+    listings = accounts.select("account_id", "risk_band").dropna().distinct()
+    unlisted_bands = stated.join(listings, ["account_id", "risk_band"], "left_anti")
+    lowest = listings.groupBy("account_id").agg(F.min("risk_band").alias("listed_band"))
+    return lookup(unlisted_bands, lowest, ["account_id"], "inner").select(
+        "account_id", "listed_band", F.col("risk_band").alias("stated_band"), "settlements", "gross_gbp"
+    )
+
+
 def money_bridge(raw_card: DataFrame, raw_bank: DataFrame, fct_payments: DataFrame) -> DataFrame:
     """Per source and currency: what was sent, less duplicates, plus surplus copies, equals the fact.
 

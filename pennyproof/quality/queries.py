@@ -103,6 +103,17 @@ def orphan_account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.unlisted_account_exposure(records_as_sent(raw), raw.accounts)
 
 
+def account_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted account references that are only misspelled, each with the listed id that it must mean."""
+    return evidence.suggest_accounts(orphan_account_exposure(spark, data_dir), RawTables(spark, data_dir).accounts)
+
+
+def risk_band_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose settlements state another risk band than the account list does."""
+    star = Star(spark, data_dir)
+    return evidence.band_disagreements(star.stg_settlements, star.stg_accounts)
+
+
 def feed_money_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and penny between what the feeds sent and what the payment fact holds."""
     star = Star(spark, data_dir)

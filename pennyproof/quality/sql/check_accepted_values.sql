@@ -9,7 +9,8 @@ FROM (
     UNION ALL SELECT 'stg_accounts', 'risk_band', risk_band, ['A', 'B', 'C'] FROM stg_accounts
     UNION ALL SELECT 'int_payments_unioned', 'source_system', source_system, ['card_acquirer', 'bank_feed']
               FROM int_payments_unioned
-    UNION ALL SELECT 'fct_settlements', 'ageing_bucket', ageing_bucket, ['Reconciled', '0-7 days', '8-30 days', '31+ days']
+    UNION ALL SELECT 'fct_settlements', 'ageing_bucket', ageing_bucket,
+                     ['Reconciled', '0-7 days', '8-30 days', '31+ days']
               FROM fct_settlements
     UNION ALL SELECT 'fct_settlement_reasons', 'reason_code', reason_code,
                      ['OK', 'PARTIAL', 'DUP_REF', 'FX_LAG', 'ZERO_DEST_BAL']

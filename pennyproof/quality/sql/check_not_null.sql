@@ -23,7 +23,8 @@ FROM (
                     'source_system': source_system}
         FROM int_payments_unioned
         UNION ALL
-        SELECT 'fct_payments', txn_id, MAP {'txn_id': txn_id, 'account_id': account_id, 'has_amount': has_amount::VARCHAR}
+        SELECT 'fct_payments', txn_id,
+               MAP {'txn_id': txn_id, 'account_id': account_id, 'has_amount': has_amount::VARCHAR}
         FROM fct_payments
         UNION ALL
         SELECT 'dim_dates', date_day::VARCHAR, MAP {'date_day': date_day::VARCHAR} FROM dim_dates

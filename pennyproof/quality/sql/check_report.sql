@@ -10,7 +10,8 @@ WITH declared AS (
         ('dim_accounts', ['account_id'], ['account_id'], []),
         ('dim_dates', ['date_day'], ['date_day'], []),
         ('fct_payments', [], ['txn_id', 'account_id', 'has_amount'], ['status']),
-        ('fct_settlements', ['settlement_id'], ['settlement_id', 'is_reconciled', 'days_outstanding'], ['ageing_bucket']),
+        ('fct_settlements', ['settlement_id'], ['settlement_id', 'is_reconciled', 'days_outstanding'],
+         ['ageing_bucket']),
         ('fct_settlement_reasons', [], [], ['reason_code']),
         ('fct_data_quality_log', ['issue'], ['issue', 'row_count'], ['status'])
     ) AS models (model, "unique", not_null, accepted_values)

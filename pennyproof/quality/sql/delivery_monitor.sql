@@ -1,6 +1,8 @@
 WITH due AS (
     SELECT unnest(['card', 'bank', 'settlements']) AS feed, d::DATE AS delivered_on
-    FROM (SELECT unnest(generate_series(min(delivered_on), max(delivered_on), INTERVAL 1 DAY)) AS d FROM records_as_sent)
+    FROM (
+        SELECT unnest(generate_series(min(delivered_on), max(delivered_on), INTERVAL 1 DAY)) AS d FROM records_as_sent
+    )
 ), lags AS (
     SELECT feed, delivered_on, true AS came, delivered_on - record_date AS lag FROM records_as_sent
 )

@@ -6,13 +6,15 @@ WITH listings AS (
 ), entries (source_system, currency, step, copies, amount) AS (
     SELECT 'card_acquirer', upper(currency), 'raw', 1, gross_amount::DECIMAL(24, 2) FROM raw_card_payments
     UNION ALL SELECT 'bank_feed', currency, 'raw', 1, amount_gbp FROM stg_bank_payments
-    UNION ALL SELECT 'card_acquirer', upper(currency), 'dropped', 1, gross_amount FROM ranked_card_copies WHERE place > 1
+    UNION ALL SELECT 'card_acquirer', upper(currency), 'dropped', 1, gross_amount
+              FROM ranked_card_copies WHERE place > 1
     UNION ALL SELECT 'card_acquirer', upper(currency), 'added', ifnull(staged.n, 1) * listings.n - 1, gross_amount
               FROM ranked_card_copies AS sent
               LEFT JOIN staged_listings AS staged ON staged.account_id = trim(sent.account_id, ' ')
               JOIN listings ON listings.account_id = ifnull(staged.account_id, 'UNKNOWN')
               WHERE place = 1
-    UNION ALL SELECT 'bank_feed', currency, 'added', n - 1, amount_gbp FROM stg_bank_payments JOIN listings USING (account_id)
+    UNION ALL SELECT 'bank_feed', currency, 'added', n - 1, amount_gbp
+              FROM stg_bank_payments JOIN listings USING (account_id)
     UNION ALL SELECT source_system, currency, 'fact', 1, amount_gbp FROM fct_payments
 )
 SELECT source_system, currency,

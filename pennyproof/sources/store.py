@@ -12,17 +12,20 @@ Nothing is ever changed or deleted, so earlier states stay readable. One job wri
 import json
 import uuid
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pennyproof.session import scratch_folder
 
+_WRITTEN_IN = StructField("_written_in", IntegerType())
+_MIN_UPSERTS_TO_COMPACT = 32
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job published to the store while this one was writing."""
@@ -42,7 +45,7 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest_version(self) -> int:
         """The number of commits so far. Version 0 is the empty store."""
@@ -51,9 +54,7 @@ class TableStore:
     def version_at(self, instant: datetime) -> int:
         """The version that was current at an instant."""
         versions = range(1, self.latest_version() + 1)
-        return bisect_right(
-            versions, instant, key=lambda version: datetime.fromisoformat(self._state(version)["committed_at"])
-        )
+        return bisect_right(versions, instant, key=lambda version: self.snapshot(version).committed_at)
 
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """The tables as one commit left them, by default the latest."""
@@ -96,6 +97,8 @@ class TableStore:
     def _state(self, version: int) -> dict:
         if version == 0:
             return {"tables": {}, "notes": {}}
+        if not self._fs.exists(self._commit_path(version)):
+            raise LookupError(f"{self.root} has no version {version}.")
         stream = self._fs.open(self._commit_path(version))
         try:
             return json.loads(stream.readAllBytes())
@@ -128,20 +131,28 @@ class Snapshot:
         self.version = version
         self.tables: dict[str, dict] = state["tables"]
         self.notes: dict = state["notes"]
+        self.description: str | None = state.get("description")
+        self.committed_at = datetime.fromisoformat(state["committed_at"]) if "committed_at" in state else None
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold a table; none if there is no such table."""
-        return self.tables[table]["folders"] if table in self.tables else []
-
-    def files(self, table: str) -> Files:
-        """A table's schema and folders."""
+    def entry(self, table: str) -> dict:
+        """What is recorded about a table: its schema, its folders, and those of keys replaced by upserts."""
         if table not in self.tables:
             raise LookupError(f"Version {self.version} of {self.store.root} has no table {table}.")
-        return Files(StructType.fromJson(self.tables[table]["schema"]), self.folders(table))
+        return self.tables[table]
 
     def read(self, table: str) -> DataFrame:
-        """A table's rows."""
-        return self.store.scan(self.files(table))
+        """A table's rows, without those that an upsert has replaced."""
+        entry = self.entry(table)
+        schema = StructType.fromJson(entry["schema"])
+        if not entry.get("replaced"):
+            return self.store.scan(Files(schema, entry["folders"]))
+        key_fields = [schema[key] for key in entry["keys"]]
+        rows = self.store.scan(Files(StructType([*schema, _WRITTEN_IN]), entry["folders"]))
+        replaced = self.store.scan(Files(StructType([*key_fields, _WRITTEN_IN]), entry["replaced"]))
+        same_key = [F.equal_null(f"stored.{key}", f"replaced.{key}") for key in entry["keys"]]
+        is_older = F.zeroifnull(f"stored.{_WRITTEN_IN.name}") < F.col(f"replaced.{_WRITTEN_IN.name}")
+        current = rows.alias("stored").join(replaced.alias("replaced"), [*same_key, is_older], "left_anti")
+        return current.select(schema.names)
 
 
 class Commit(Snapshot):
@@ -149,21 +160,40 @@ class Commit(Snapshot):
 
     def replace(self, table: str, rows: DataFrame | Files) -> DataFrame:
         """Make the rows a table's whole contents, and return them as stored."""
-        return self._add(table, rows, [])
-
-    def append(self, table: str, rows: DataFrame | Files) -> DataFrame:
-        """Add rows to a table, and return the added rows as stored."""
-        return self._add(table, rows, self.folders(table))
-
-    def drop(self, table: str) -> None:
-        """Leave a table out of this version. Earlier versions keep it."""
-        self.tables.pop(table, None)
-
-    def _add(self, table: str, rows: DataFrame | Files, kept: list[str]) -> DataFrame:
-        files = rows if isinstance(rows, Files) else self.store.write(table, rows)
-        self.tables[table] = {"schema": files.schema.jsonValue(), "folders": kept + files.folders}
+        files = self._written(table, rows)
+        self.tables[table] = {"schema": files.schema.jsonValue(), "folders": list(files.folders)}
         return self.store.scan(files)
 
+    def append(self, table: str, rows: DataFrame | Files) -> None:
+        """Add rows to a table that takes no upserts."""
+        files = self._written(table, rows)
+        entry = self.tables.setdefault(table, {"schema": files.schema.jsonValue(), "folders": []})
+        entry["folders"] += files.folders
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], replaces: Column) -> DataFrame:
+        """Add rows and return them as stored. Those that meet `replaces` supersede their key's earlier rows.
+
+        Only the new rows and the replaced keys are written, so the cost follows the size of the change. The
+        table is rewritten, which spares reads the join, once a quarter of all commits has come since the last
+        time. Columns whose names start with an underscore are returned but are no part of the table.
+        """
+        files = self.store.write(table, rows.withColumn(_WRITTEN_IN.name, F.lit(self.version)))
+        added = self.store.scan(files)
+        if table in self.tables:
+            entry = self.tables[table]
+            replaced = self.store.write(table, added.where(replaces).select(*keys, _WRITTEN_IN.name).distinct())
+            entry.update(keys=list(keys), replaced=entry.get("replaced", []) + replaced.folders)
+            entry["folders"] += files.folders
+            if len(entry["replaced"]) >= max(_MIN_UPSERTS_TO_COMPACT, self.version // 4):
+                self.replace(table, self.read(table))
+        else:
+            visible = StructType([field for field in files.schema if not field.name.startswith("_")])
+            self.replace(table, Files(visible, files.folders))
+        return added.drop(_WRITTEN_IN.name)
+
+    def _written(self, table: str, rows: DataFrame | Files) -> Files:
+        return rows if isinstance(rows, Files) else self.store.write(table, rows)
+
 
 def open_target(spark: SparkSession, target_dir: str | None, purpose: str) -> TableStore:
     """The store at `target_dir`, or a new one in the shared folder if the caller names no target."""

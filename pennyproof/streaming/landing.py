@@ -21,7 +21,7 @@ def ingest_files(lines: DataFrame, store: TableStore, poll_seconds: int | None =
                 commit.append(feed.table, accepted)
                 commit.append(feed.quarantine, rejected)
 
-    return keep_current(lines, store, "landing_ingest", append, poll_seconds=poll_seconds)
+    return keep_current(lines, store, "landing_ingest", append, poll_seconds)
 
 
 def stored_outcomes(loaded: Snapshot) -> DataFrame:
@@ -36,5 +36,9 @@ def stored_outcomes(loaded: Snapshot) -> DataFrame:
     return (
         stack([*accepted, rejected_records(loaded)])
         .groupBy("feed", F.coalesce("error", F.lit("loaded")).alias("outcome"))
-        .agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("records"), total("amount").alias("amount"))
+        .agg(
+            F.count_distinct("file_name").alias("files"),
+            F.count("*").alias("records"),
+            total("amount").alias("amount"),
+        )
     )

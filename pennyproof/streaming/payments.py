@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pennyproof import rules
-from pennyproof.functions.money import total
+from pennyproof.functions.money import sums, total
 from pennyproof.models import staging
 from pennyproof.operators.dedup import sort_key
 from pennyproof.operators.reshape import stack
 from pennyproof.plans.incremental import merge_card_copies
 from pennyproof.quality.evidence import card_row_defects
-from pennyproof.sources.keyed import KeyedTable
 from pennyproof.sources.store import Commit, TableStore
 from pennyproof.streaming.sink import keep_current
 
-STAGED_CARD_PAYMENTS = KeyedTable("staged_card_payments", ("txn_id",))
+STAGED_CARD_PAYMENTS = "staged_card_payments"
 DAILY_TOTALS = "daily_payment_totals"
 QUALITY_COUNTERS = "card_quality_counters"
 
@@ -47,9 +46,9 @@ def stage_card_payments(
 
     def upsert(commit: Commit, changed: DataFrame) -> None:
         cleaned = staging.clean_card_payments(changed.select("txn_id", "best.*", "times_sent"), accounts, "times_sent")
-        STAGED_CARD_PAYMENTS.upsert(commit, cleaned, F.col("times_sent") > 1)
+        commit.upsert(STAGED_CARD_PAYMENTS, cleaned, ["txn_id"], F.col("times_sent") > 1)
 
-    return keep_current(best_so_far, store, STAGED_CARD_PAYMENTS.name, upsert, "update", poll_seconds)
+    return keep_current(best_so_far, store, STAGED_CARD_PAYMENTS, upsert, poll_seconds, "update")
 
 
 def total_daily_payments(
@@ -73,7 +72,7 @@ def total_daily_payments(
 
     def adjust(commit: Commit, batch: DataFrame) -> None:
         winners = merge_card_copies(commit, batch.dropna(subset="card").select("card.*"))
-        displaced = winners.dropna(subset="displaced").select("displaced.*")
+        displaced = winners.dropna(subset="_displaced").select("_displaced.*")
         bank = staging.clean_bank_payments(batch.dropna(subset="bank").select("bank.*"))
         ledger = [
             entries(winners, rules.CARD_SOURCE, "gross_amount", 1),
@@ -84,15 +83,11 @@ def total_daily_payments(
         totals = (
             stack(ledger)
             .groupBy("posted_date", "source_system", "currency")
-            .agg(
-                F.sum("payments").alias("payments"),
-                F.sum("with_amount").alias("with_amount"),
-                F.when(F.sum("with_amount") > 0, total("amount")).alias("amount"),
-            )
+            .agg(*sums("payments", "with_amount"), F.when(F.sum("with_amount") > 0, total("amount")).alias("amount"))
         )
         commit.replace(DAILY_TOTALS, totals.where("payments > 0"))
 
-    return keep_current(both, store, DAILY_TOTALS, adjust, poll_seconds=poll_seconds)
+    return keep_current(both, store, DAILY_TOTALS, adjust, poll_seconds)
 
 
 def count_card_defects(
@@ -110,8 +105,9 @@ def count_card_defects(
         flagged = staging.flag_unknown_accounts(batch, accounts)
         counters = flagged.groupBy("delivered_on").agg(F.count("*").alias("row_count"), *defects)
         if QUALITY_COUNTERS in commit.tables:
-            sums = (F.sum(name).alias(name) for name in ("row_count", *_COUNTERS.values()))
-            counters = stack([counters, commit.read(QUALITY_COUNTERS)]).groupBy("delivered_on").agg(*sums)
+            old_and_new = stack([commit.read(QUALITY_COUNTERS), counters])
+            counters = old_and_new.groupBy("delivered_on").agg(*sums("row_count", *_COUNTERS.values()))
         commit.replace(QUALITY_COUNTERS, counters)
 
-    return keep_current(raw_card.drop("txn_id", "merchant_name", "channel"), store, QUALITY_COUNTERS, add, poll_seconds=poll_seconds)
+    tested = raw_card.select("delivered_on", "posted_date", "account_id", "gross_amount", "currency", "status")
+    return keep_current(tested, store, QUALITY_COUNTERS, add, poll_seconds)

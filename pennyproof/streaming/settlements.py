@@ -21,10 +21,10 @@ def maintain_worklist(raw_settlements: DataFrame, store: TableStore, poll_second
             commit.replace(WORKLIST, account_exposure(balances))
 
     balances = account_balances(clean_settlements(raw_settlements))
-    return keep_current(balances, store, WORKLIST, publish, "complete", poll_seconds)
+    return keep_current(balances, store, WORKLIST, publish, poll_seconds, "complete")
 
 
-def raise_contradictions(raw_settlements: DataFrame, store: TableStore, poll_seconds: int | None = None) -> StreamingQuery:
+def raise_alerts(raw_settlements: DataFrame, store: TableStore, poll_seconds: int | None = None) -> StreamingQuery:
     """Append to `ALERTS` each settlement that is tagged OK but did not reconcile, once however often it comes."""
     alerts = (
         clean_settlements(raw_settlements)
@@ -32,4 +32,4 @@ def raise_contradictions(raw_settlements: DataFrame, store: TableStore, poll_sec
         .select("settlement_id", "batch_date", "processor", "account_id", "gross_gbp")
         .dropDuplicates()
     )
-    return keep_current(alerts, store, ALERTS, lambda commit, new: commit.append(ALERTS, new), poll_seconds=poll_seconds)
+    return keep_current(alerts, store, ALERTS, lambda commit, new: commit.append(ALERTS, new), poll_seconds)

@@ -38,9 +38,9 @@ def keep_current(
     stream: DataFrame,
     store: TableStore,
     name: str,
-    apply: Callable[[Commit, DataFrame], object],
-    output_mode: str = "append",
+    apply: Callable[[Commit, DataFrame], None],
     poll_seconds: int | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling `apply` with each batch and a commit to write it to.
 
