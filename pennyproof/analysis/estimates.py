@@ -10,7 +10,7 @@ from pennyproof.operators.execution import pin
 from pennyproof.operators.reshape import date_spine, stack
 from pennyproof.operators.sketches import distinct_estimate, distinct_sketch, partial_sketches
 
-# A KLL sketch of this size misplaces a quantile by about 0.02% of the rows at worst.
+# A KLL sketch of this size misplaces a quantile by more than 0.02% of the rows once in a hundred times.
 _QUANTILE_SKETCH_SIZE = 16_384
 
 

@@ -24,7 +24,7 @@ def _publish_view(star: Star, model: str) -> DataFrame:
 
 def _publish_mart(star: Star, model: str, target_dir: str | None) -> DataFrame:
     with open_target(star.raw.spark, target_dir, "marts").commit(f"rebuild {model}") as commit:
-        return commit.replace(model, star[model])
+        return star.store(model, commit)
 
 
 def stg_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

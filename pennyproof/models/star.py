@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pennyproof import rules
 from pennyproof.models import marts, register, staging
-from pennyproof.operators.execution import pin
+from pennyproof.operators.execution import pin_table
+from pennyproof.sources.store import Commit
 from pennyproof.sources.tables import RawTables
 
 STAGING_VIEWS = (
@@ -26,6 +27,9 @@ MART_TABLES = (
     "fct_data_quality_log",
 )
 
+# The large facts' files are sorted by these dates, so that a query for some days skips the other days' pages.
+_DATED_BY = {"fct_payments": "posted_date", "fct_settlements": "batch_date"}
+
 
 class Star:
     """Every model over the raw tables in a folder, as an attribute or by name. Each is planned on first use.
@@ -46,9 +50,15 @@ class Star:
     def pinned(self, *models: str) -> "Star":
         """Compute the named models now, so that whatever reads them repeatedly does not repeat their work."""
         for model in models:
-            self[model] = pin(self[model])
+            self[model] = pin_table(self[model])
         return self
 
+    def store(self, mart: str, commit: Commit) -> DataFrame:
+        """Replace a mart's table in a commit, and read the mart from there from now on."""
+        rows = self[mart].sortWithinPartitions(_DATED_BY[mart]) if mart in _DATED_BY else self[mart]
+        self[mart] = commit.replace(mart, rows)
+        return self[mart]
+
     def replan(self, model: str) -> None:
         """Forget a model's plan, so that its next use reads whatever its inputs have been replaced with."""
         vars(self).pop(model, None)

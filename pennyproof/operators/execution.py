@@ -17,7 +17,7 @@ def pin(frame: DataFrame) -> DataFrame:
 
 
 def pin_table(frame: DataFrame) -> DataFrame:
-    """Like `pin`, but as Parquet. That takes longer, and in return later joins know the rows' real size."""
+    """Like `pin`, but as Parquet: slower to write, but read column by column and of a known size to joins."""
     folder = scratch_folder(frame.sparkSession, "pinned")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

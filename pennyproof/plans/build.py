@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pennyproof import rules
 from pennyproof.models import staging
 from pennyproof.models.star import MART_TABLES, STAGING_VIEWS, Star
-from pennyproof.operators.execution import pin
+from pennyproof.operators.execution import pin_table
 from pennyproof.operators.reshape import constant_table, count_rows, stack, stack_measures
 from pennyproof.quality import checks, declared
 from pennyproof.session import side_by_side
@@ -26,14 +26,14 @@ def publish_models(star: Star, commit: Commit) -> None:
 
     def store(*marts: str) -> None:
         for mart in marts:
-            star[mart] = commit.replace(mart, star[mart])
+            star.store(mart, commit)
 
     def payments() -> None:
         star.pinned("stg_card_payments").replan("int_payments_unioned")
         store("dim_accounts", "fct_payments", "dim_dates")
 
     def settlements() -> None:
-        audited = pin(staging.audited_settlements(star.raw.settlements))
+        audited = pin_table(staging.audited_settlements(star.raw.settlements))
         star.stg_settlements = audited.select(*staging.SETTLEMENT_COLUMNS)
         store("fct_settlements", "fct_settlement_reasons")
         commit.replace("unconverted_settlement_values", staging.unconverted_values(audited))

@@ -79,8 +79,9 @@ def file_outcomes(loaded: Snapshot, files: DataFrame) -> DataFrame:
 
 def rejected_records(loaded: Snapshot) -> DataFrame:
     """Every quarantined record with its feed, its file and the reason, for the sender to fix."""
+    none = constant_table(loaded.store.spark, f"feed string, {_REJECTED_SCHEMA.toDDL()}")
     feeds = [feed for feed in FEEDS if feed.quarantine in loaded.tables]
-    return stack(loaded.read(feed.quarantine).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds or FEEDS)
+    return stack([none, *(loaded.read(feed.quarantine).withColumn("feed", F.lit(feed.name)) for feed in feeds)])
 
 
 def settlement_origins(raw_settlements: DataFrame) -> DataFrame:

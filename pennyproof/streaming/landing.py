@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pennyproof.functions.money import pence_to_pounds, total
+from pennyproof.functions.money import AMOUNT, pence_to_pounds, total
 from pennyproof.operators.reshape import stack
 from pennyproof.plans.load import rejected_records, write_feeds
 from pennyproof.sources.feeds import BANK, CARD, FEEDS
@@ -27,14 +27,16 @@ def ingest_files(lines: DataFrame, store: TableStore, poll_seconds: int | None =
 def stored_outcomes(loaded: Snapshot) -> DataFrame:
     """Control totals of what is stored: files and records per feed and outcome, and the payments' money."""
     amounts = {CARD.name: F.col("gross_amount"), BANK.name: pence_to_pounds(F.col("amount_minor_units"))}
+    no_amount = F.lit(None).cast(AMOUNT)
     accepted = (
         loaded.read(feed.table).select(
-            F.lit(feed.name).alias("feed"), "file_name", amounts.get(feed.name, F.lit(None)).alias("amount")
+            F.lit(feed.name).alias("feed"), "file_name", amounts.get(feed.name, no_amount).alias("amount")
         )
         for feed in FEEDS
+        if feed.table in loaded.tables
     )
     return (
-        stack([*accepted, rejected_records(loaded)])
+        stack([*accepted, rejected_records(loaded).withColumn("amount", no_amount)])
         .groupBy("feed", F.coalesce("error", F.lit("loaded")).alias("outcome"))
         .agg(
             F.count_distinct("file_name").alias("files"),

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pennyproof.session import is_single_machine
 from pennyproof.sources.store import Commit, TableStore
 
 # No row is ever too late for these jobs, so their state never expires and belongs on disk, not on the heap.
@@ -22,11 +23,15 @@ class CheckpointMismatch(RuntimeError):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves unset, for as long as it takes to start a query."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every shuffle partition gets its own state store for good, and Spark's default is 200 of them.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
@@ -64,7 +69,7 @@ def keep_current(
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
 
 
