@@ -1,14 +1,15 @@
-"""The command line. A command exits with 1 if its data cannot be trusted, so that a scheduler notices."""
+"""The command line. Each handler returns whether its command succeeded, and its docstring is its help."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import pennyproof
 from pennyproof import rules
 from pennyproof.analysis import queries as analysis
 from pennyproof.history import queries as history
@@ -33,6 +34,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 STREAMS = ("ingest", "card-staging", "daily-totals", "quality-counters", "worklist", "alerts")
 _STREAMS_WITH_ACCOUNTS = ("card-staging", "quality-counters")
+_EXIT_STATUS = "A command exits with 1 if its data cannot be trusted, so that a scheduler notices."
 
 
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -168,7 +170,7 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pennyproof", description=__doc__)
+    parser = argparse.ArgumentParser(prog="pennyproof", description=pennyproof.__doc__, epilog=_EXIT_STATUS)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     operands = {
         "landing": {"help": "folder of landed files"},
@@ -198,7 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "data", "target")
     command("report", _report, "name", "data").add_argument("--save", metavar="STORE", help="also publish the rows")
     merge = command("merge", _merge, "data", "target")
-    merge.add_argument("--until", type=date.fromisoformat, default=date.max, help="last delivery day to merge")
+    yesterday = datetime.now(UTC).date() - timedelta(days=1)
+    merge.add_argument("--until", type=date.fromisoformat, default=yesterday, help="last day (default: yesterday)")
     stream = command("stream", _stream, "job", "landing", "target")
     stream.add_argument("--accounts", metavar="DATA", help="folder of raw tables that holds the account list")
     stream.add_argument("--poll-seconds", type=int, help="keep watching; without this, catch up and end")

@@ -40,9 +40,9 @@ def band_migration(payments: DataFrame, raw_accounts: DataFrame, history: Accoun
         .groupBy("version_id", "account_id", "currency")
         .agg(F.count("*").alias("payments"), F.sum("amount_gbp").alias("amount"))
     )
-    then = lookup(totals, _lowest_band(history.rows, "band_then", "version_id"), ["version_id", "account_id"])
     return (
-        lookup(then, _lowest_band(raw_accounts, "band_now"), ["account_id"])
+        totals.join(_lowest_band(history.rows, "band_then", "version_id"), ["version_id", "account_id"], "left")
+        .join(_lowest_band(raw_accounts, "band_now"), "account_id", "left")
         .groupBy("band_then", "band_now", "currency")
         .agg(F.sum("payments").alias("payments"), total("amount").alias("amount"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pennyproof.functions.money import AMOUNT
 from pennyproof.operators.execution import pin_table
-from pennyproof.operators.joins import lookup
+from pennyproof.operators.joins import join_on, lookup
 
 # A merchant or account with little history is assumed to have had this many ordinary payments besides.
 PRIOR_PAYMENTS = 20
@@ -61,9 +61,9 @@ def _compare_with_peers(rows: DataFrame, owner: str, habit: str, name: str) -> D
     totals = F.struct(*(F.zeroifnull(F.sum(key)).alias(key) for key in sums))
 
     profiles = pairs.select(owner, habit, F.col("payments").alias("alike"))
-    profiles = lookup(profiles, pairs.groupBy(owner).agg(totals.alias("own")), [owner], nulls_match=True)
+    profiles = join_on(profiles, pairs.groupBy(owner).agg(totals.alias("own")), [owner], nulls_match=True)
     everywhere = pairs.groupBy(habit).agg(F.sum("payments").alias("alike_anywhere"))
-    profiles = lookup(profiles, everywhere, [habit], nulls_match=True)
+    profiles = lookup(profiles, everywhere, [habit], nulls_match=True, weight="alike_anywhere")
 
     def peer_mean(key: str, this: Column) -> Column:
         prior = PRIOR_PAYMENTS * F.try_divide(f"overall.{key}", "overall.n")
@@ -76,7 +76,7 @@ def _compare_with_peers(rows: DataFrame, owner: str, habit: str, name: str) -> D
     surprise = -F.ln(alike / (F.col("own.payments") - 1 + PRIOR_PAYMENTS))
     usual = F.struct(centre.alias("centre"), spread.alias("spread"), surprise.alias("surprise"))
     return (
-        lookup(rows, pin_table(profiles), [owner, habit], nulls_match=True)
+        lookup(rows, pin_table(profiles), [owner, habit], nulls_match=True, weight="alike")
         .withColumn("overall", pairs.agg(totals).scalar())
         .select(*rows.columns, usual.alias(name))
         .withColumn("z", (z - F.col(f"{name}.centre")) / F.col(f"{name}.spread"))

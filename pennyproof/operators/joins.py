@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from pennyproof.operators.execution import estimated_bytes
 
+# Into how many parts `lookup` divides every key, or, where it knows them, only the busiest keys.
 SALTS = 16
+BUSIEST_KEYS = 200
+SALTS_OF_BUSIEST = 256
 
 # The 64-bit words in the bitmap of `screen`, which bounds its broadcast at 64 MB of data.
 _BITMAP_WORDS = 1 << 22
@@ -32,21 +35,38 @@ def join_on(
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join facts to a dimension without sending a hot key's rows to one task.
 
-    A dimension that is small enough is broadcast. A larger one is repeated `SALTS` times and each
-    partition of the facts joins one of the copies, which also divides rows that are equal in every
-    column; a task that is run again picks the same copy. Both sides then come straight from a shuffle,
-    the one shape in which adaptive execution goes on to split whatever is still too large.
+    A dimension that is small enough is broadcast. Otherwise its rows are repeated and each partition of the
+    facts joins one of the copies, which also divides facts that are equal in every column; a task that is run
+    again picks the same copy. Both sides then come straight from a shuffle, the one shape in which adaptive
+    execution goes on to split whatever is still too large.
+
+    If the dimension has one row per key and a `weight` column that counts the key's facts, only the busiest
+    keys are repeated. Use that for a dimension that may be nearly as large as the facts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the dimension's copies.")
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, nulls_match=nulls_match)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+    def with_number_of_salts(side: DataFrame) -> DataFrame:
+        if weight is None:
+            return side.withColumn("_salt", F.lit(SALTS))
+        busiest = dimension.orderBy(F.desc(weight), *keys).limit(BUSIEST_KEYS)
+        salts = busiest.select(*keys, F.lit(SALTS_OF_BUSIEST).alias("_salt"))
+        return join_on(side, F.broadcast(salts), keys, nulls_match=True).fillna({"_salt": 1})
+
+    salted = with_number_of_salts(facts).withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
+    copies = with_number_of_salts(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
     return join_on(salted, copies, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 

@@ -8,52 +8,69 @@ from pyspark.sql import functions as F
 from pennyproof import rules
 from pennyproof.models import staging
 from pennyproof.models.star import MART_TABLES, STAGING_VIEWS, Star
-from pennyproof.operators.execution import pin_table
+from pennyproof.operators.execution import pin, pin_table
 from pennyproof.operators.reshape import constant_table, count_rows, stack, stack_measures
-from pennyproof.quality import checks, declared
+from pennyproof.quality import checks
+from pennyproof.quality.declared import COLUMN_CHECKS, ROW_COUNT_CHECKS
 from pennyproof.session import side_by_side
 from pennyproof.sources.store import Commit, open_target
 
+SUMMARY_TABLE = "build_summary"
+UNCONVERTED_TABLE = "unconverted_settlement_values"
 
-def publish_models(star: Star, commit: Commit) -> None:
-    """Publish the staging views, and add the marts and the report of all checks to the commit.
+
+def nightly_build(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, period_end: date = rules.PERIOD_END
+) -> DataFrame:
+    """Rebuild and check all models, and return one row for each.
+
+    The marts, `check_report` and `build_summary` replace the earlier ones together, even if checks fail:
+    `build_ok` says whether they can be trusted. The raw tables are only read.
+    """
+    with open_target(spark, target_dir, "marts").commit("rebuild all models") as commit:
+        return build_and_check(Star(spark, data_dir, period_end), commit)
+
+
+def build_and_check(star: Star, commit: Commit) -> DataFrame:
+    """Publish the staging views, add the marts and the checks' report to the commit, and return the summary.
 
     Deduplicating the cards and parsing the settlements are done once. Afterwards `star` reads the stored
     marts, so what is checked is what readers will see.
     """
     for view in STAGING_VIEWS:
         star[view].createOrReplaceTempView(view)
+    side_by_side(commit.store.spark, lambda store: store(star, commit), [_store_payments, _store_settlements])
+    star.store("fct_data_quality_log", commit)
 
-    def store(*marts: str) -> None:
-        for mart in marts:
-            star.store(mart, commit)
+    counts = pin(count_rows({model: star[model] for model in STAGING_VIEWS + MART_TABLES}))
+    report = commit.replace(checks.REPORT_TABLE, checks.grade_checks(star, COLUMN_CHECKS, counts, ROW_COUNT_CHECKS))
+    return commit.replace(SUMMARY_TABLE, _summarise(counts, report))
 
-    def payments() -> None:
-        star.pinned("stg_card_payments").replan("int_payments_unioned")
-        store("dim_accounts", "fct_payments", "dim_dates")
 
-    def settlements() -> None:
-        audited = pin_table(staging.audited_settlements(star.raw.settlements))
-        star.stg_settlements = audited.select(*staging.SETTLEMENT_COLUMNS)
-        store("fct_settlements", "fct_settlement_reasons")
-        commit.replace("unconverted_settlement_values", staging.unconverted_values(audited))
+def _store_payments(star: Star, commit: Commit) -> None:
+    star.pinned("stg_card_payments").replan("int_payments_unioned")
+    for mart in ("dim_accounts", "fct_payments", "dim_dates"):
+        star.store(mart, commit)
 
-    side_by_side(commit.store.spark, lambda branch: branch(), [payments, settlements])
-    store("fct_data_quality_log")
-    commit.replace(checks.REPORT_TABLE, checks.grade_checks(star, declared.COLUMN_CHECKS, declared.ROW_COUNT_CHECKS))
 
+def _store_settlements(star: Star, commit: Commit) -> None:
+    audited = pin_table(staging.audited_settlements(star.raw.settlements))
+    star.stg_settlements = audited.select(*staging.SETTLEMENT_COLUMNS)
+    for mart in ("fct_settlements", "fct_settlement_reasons"):
+        star.store(mart, commit)
+    commit.replace(UNCONVERTED_TABLE, staging.unconverted_values(audited))
 
-def build_summary(star: Star, report: DataFrame) -> DataFrame:
+
+def _summarise(counts: DataFrame, report: DataFrame) -> DataFrame:
     """Per model: where it lives, its rows, how its checks went, and whether the whole build is sound."""
     places = constant_table(
         report.sparkSession,
         "model string, layer string, stored_as string",
         [(view, "staging", "view") for view in STAGING_VIEWS] + [(mart, "marts", "table") for mart in MART_TABLES],
     )
-    sizes = stack_measures(count_rows({model: star[model] for model in STAGING_VIEWS + MART_TABLES}))
     errors = F.count_if(F.col("status") == checks.ERROR)
     return (
-        stack([places, sizes.toDF("model", "row_count"), report])
+        stack([places, stack_measures(counts).toDF("model", "row_count"), report])
         .groupBy("model")
         .agg(
             *(F.max(column).alias(column) for column in ("layer", "stored_as", "row_count")),
@@ -63,17 +80,3 @@ def build_summary(star: Star, report: DataFrame) -> DataFrame:
         )
         .withColumn("build_ok", report.agg(errors).scalar() == 0)
     )
-
-
-def nightly_build(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, period_end: date = rules.PERIOD_END
-) -> DataFrame:
-    """Rebuild and check all models, and return one row for each.
-
-    The marts, `check_report` and `build_summary` replace the earlier ones together, even if checks fail:
-    `build_ok` says whether they can be trusted. The raw tables are only read.
-    """
-    star = Star(spark, data_dir, period_end)
-    with open_target(spark, target_dir, "marts").commit("rebuild all models") as commit:
-        publish_models(star, commit)
-        return commit.replace("build_summary", build_summary(star, commit.read(checks.REPORT_TABLE)))

@@ -1,6 +1,7 @@
 """The whole job: from landed files to a checked star schema and the list of accounts to chase."""
 
 import logging
+import posixpath
 from datetime import date
 from typing import NamedTuple
 
@@ -34,18 +35,16 @@ def files_to_worklist(
     Each of the two steps is published whole or not at all, so a stopped run is simply started again. It
     skips the load if that was published and the files have not changed since.
     """
-    raw = TableStore(spark, f"{target_dir}/raw")
+    raw, marts = (TableStore(spark, posixpath.join(target_dir, layer)) for layer in ("raw", "marts"))
     _load_unless_current(raw, landing_dir)
 
     star = Star(spark, raw.root, period_end)
-    with TableStore(spark, f"{target_dir}/marts").commit("rebuild all models and the worklist") as commit:
-        build.publish_models(star, commit)
+    with marts.commit("rebuild all models and the worklist") as commit:
+        succeeded = build.build_and_check(star, commit).first().build_ok
         worklist = commit.replace("chase_worklist", accounts_to_chase(star.fct_settlements))
-    report = commit.read(checks.REPORT_TABLE)
-    succeeded = not checks.has_errors(report)
     if not succeeded:
-        log.error("Checks failed; see %s in %s.", checks.REPORT_TABLE, commit.store.root)
-    return RunResult(worklist, report, succeeded)
+        log.error("Checks failed; see %s in %s.", checks.REPORT_TABLE, marts.root)
+    return RunResult(worklist, commit.read(checks.REPORT_TABLE), succeeded)
 
 
 def _load_unless_current(raw: TableStore, landing_dir: str) -> None:

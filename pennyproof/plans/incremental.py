@@ -1,7 +1,8 @@
 """Keeping the facts current by merging in new deliveries instead of rebuilding everything.
 
 A delivery is what one feed sent on one day. A run publishes its rows together with the list of deliveries
-applied so far, so none is lost or applied twice wherever a run stops.
+applied so far, so none is lost or applied twice wherever a run stops. Merge a day only when it is complete:
+a run that finds more rows for a day already merged refuses to go on.
 """
 
 from collections.abc import Sequence
@@ -24,34 +25,39 @@ MERGED_PAYMENTS = "merged_payments"
 MERGED_SETTLEMENTS = "merged_settlements"
 SETTLEMENTS_WITHOUT_ID = "settlements_without_id"
 
+# The number of rows delivered on each day.
+Deliveries = dict[date, int]
 
-def applied_deliveries(published: Snapshot, feed: Feed) -> list[date]:
-    """The days whose delivery from a feed has been merged."""
-    return [date.fromisoformat(day) for day in published.notes.get(f"applied_{feed.name}", [])]
+
+class DeliveryChanged(RuntimeError):
+    """A delivery has gained or lost rows since it was merged, so the stored tables no longer match it."""
+
+
+def applied_deliveries(published: Snapshot, feed: Feed) -> Deliveries:
+    """A feed's deliveries that have been merged."""
+    return {date.fromisoformat(day): rows for day, rows in published.notes.get(f"applied_{feed.name}", {}).items()}
 
 
 def pending_deliveries(
     raw: RawTables, published: Snapshot, feeds: Sequence[Feed], until: date = date.max
-) -> dict[str, list[date]]:
-    """By feed name, the delivery days up to `until` that have not been merged, oldest first."""
-    day = F.col("delivered_on")
-    unapplied = (
-        raw.of(feed)
-        .where((day <= until) & ~day.isin(applied_deliveries(published, feed)))
-        .select(F.lit(feed.name).alias("feed"), day)
-        for feed in feeds
-    )
-    pending = {feed.name: [] for feed in feeds}
-    for name, delivered_on in sorted(stack(unapplied).distinct().collect()):
-        pending[name].append(delivered_on)
+) -> dict[str, Deliveries]:
+    """By feed name, the deliveries up to `until` that have not been merged."""
+    applied = {feed.name: applied_deliveries(published, feed) for feed in feeds}
+    pending = {feed.name: {} for feed in feeds}
+    sent = stack(raw.of(feed).select(F.lit(feed.name).alias("feed"), "delivered_on") for feed in feeds)
+    for name, day, rows in sent.groupBy("feed", "delivered_on").count().collect():
+        if applied[name].get(day, rows) != rows:
+            raise DeliveryChanged(f"The {name} delivery of {day} has {rows} rows; {applied[name][day]} were merged.")
+        if day <= until and day not in applied[name]:
+            pending[name][day] = rows
     return pending
 
 
-def _take(raw: RawTables, commit: Commit, feed: Feed, pending: dict[str, list[date]]) -> DataFrame:
+def _take(raw: RawTables, commit: Commit, feed: Feed, pending: dict[str, Deliveries]) -> DataFrame:
     """A feed's pending rows, noted as applied if and when the commit is published."""
-    days = pending[feed.name]
-    commit.notes[f"applied_{feed.name}"] = sorted(day.isoformat() for day in applied_deliveries(commit, feed) + days)
-    return raw.of(feed).where(F.col("delivered_on").isin(days))
+    applied = applied_deliveries(commit, feed) | pending[feed.name]
+    commit.notes[f"applied_{feed.name}"] = {day.isoformat(): rows for day, rows in sorted(applied.items())}
+    return raw.of(feed).where(F.col("delivered_on").isin(sorted(pending[feed.name])))
 
 
 def merge_card_copies(commit: Commit, raw_card: DataFrame) -> DataFrame:

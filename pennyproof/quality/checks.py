@@ -1,7 +1,7 @@
 """Assertions on the models. Each finds what should not exist, so a check that passes finds nothing."""
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,12 @@ WARN = "warn"
 ERROR = "error"
 
 
+class Models(Protocol):
+    """Anything that gives a model by its name, such as a `Star` or a dict."""
+
+    def __getitem__(self, model: str, /) -> DataFrame: ...
+
+
 class ColumnCheck(NamedTuple):
     """A rule for one column. Its violations are reported by the values of `shown`, or else of the column."""
 
@@ -55,7 +61,7 @@ class Relationship(NamedTuple):
     parent_key: str
 
 
-def violations(models: Mapping[str, DataFrame], checks: Sequence[ColumnCheck]) -> DataFrame:
+def violations(models: Models, checks: Sequence[ColumnCheck]) -> DataFrame:
     """One row per check and offending `value`, with the number `n` of rows that hold it.
 
     Each model is read once however many checks it has, and all of them share one shuffle of partial counts.
@@ -82,9 +88,13 @@ def violations(models: Mapping[str, DataFrame], checks: Sequence[ColumnCheck]) -
     )
 
 
-def compare_row_counts(models: Mapping[str, DataFrame], checks: Sequence[RowCountCheck]) -> DataFrame:
+def row_counts_for(models: Models, checks: Sequence[RowCountCheck]) -> DataFrame:
+    """One row with the size of every model that the checks compare."""
+    return count_rows({name: models[name] for check in checks for name in (check.model, *check.sources)})
+
+
+def compare_row_counts(counts: DataFrame, checks: Sequence[RowCountCheck]) -> DataFrame:
     """Per check, the model's and its sources' row counts, and whether they agree."""
-    counts = count_rows({name: models[name] for check in checks for name in (check.model, *check.sources)})
     sides = [
         F.struct(
             F.lit(check.name).alias("check_name"),
@@ -96,7 +106,7 @@ def compare_row_counts(models: Mapping[str, DataFrame], checks: Sequence[RowCoun
     return counts.select(F.inline(F.array(*sides))).withColumn("passed", F.expr("model_rows = source_rows"))
 
 
-def broken_relationships(models: Mapping[str, DataFrame], links: Sequence[Relationship]) -> DataFrame:
+def broken_relationships(models: Models, links: Sequence[Relationship]) -> DataFrame:
     """Values without a parent row, with the number `n` of rows that hold them.
 
     Both sides are reduced to distinct values before they meet, so no key can be hot.
@@ -117,11 +127,12 @@ def broken_relationships(models: Mapping[str, DataFrame], links: Sequence[Relati
 
 
 def grade_checks(
-    models: Mapping[str, DataFrame], column_checks: Sequence[ColumnCheck], count_checks: Sequence[RowCountCheck]
+    models: Models, column_checks: Sequence[ColumnCheck], counts: DataFrame, count_checks: Sequence[RowCountCheck]
 ) -> DataFrame:
     """Every check with its `failures` and its `status`: pass, or else the check's severity.
 
-    A not-null check fails once per row, the other column checks once per offending value.
+    A not-null check fails once per row, the other column checks once per offending value. `counts` is one row
+    with a column for the size of each model.
     """
     key = ("model", "column_name", "check_name")
     found = violations(models, column_checks)
@@ -133,7 +144,7 @@ def grade_checks(
     )
     in_columns = found.select(*key, F.when(F.col("check_name") == NOT_NULL, F.col("n")).otherwise(1).alias("failures"))
     in_counts = (
-        compare_row_counts(models, count_checks)
+        compare_row_counts(counts, count_checks)
         .where("NOT passed")
         .join(F.broadcast(declared), "check_name")
         .select(*key, F.lit(1).alias("failures"))

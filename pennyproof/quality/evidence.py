@@ -16,8 +16,8 @@ from pennyproof.models.staging import (
     listed_account_ids,
 )
 from pennyproof.operators.dedup import keep_first, repeated_keys
-from pennyproof.operators.execution import pin
-from pennyproof.operators.joins import lookup
+from pennyproof.operators.execution import pin_table
+from pennyproof.operators.joins import join_on, lookup
 from pennyproof.operators.reshape import stack
 
 
@@ -37,7 +37,7 @@ def card_defects(raw_card: DataFrame, raw_accounts: DataFrame, period_end: date
     """One row per raw card row and `defect` that it has. Every copy of a repeated id is listed."""
     shown = ("txn_id", "posted_date", "account_id", "gross_amount", "currency", "status", "delivered_on")
     rows = flag_unknown_accounts(raw_card.select(*shown), listed_account_ids(raw_accounts))
-    rows = lookup(rows, repeated_keys(raw_card, "txn_id"), ["txn_id"], nulls_match=True)
+    rows = lookup(rows, repeated_keys(raw_card, "txn_id"), ["txn_id"], nulls_match=True, weight="copies")
     defects = {"duplicate_id": F.isnotnull("copies"), **card_row_defects(period_end)}
     found = F.array(*(F.when(condition, name) for name, condition in defects.items()))
     return rows.select(*shown, F.explode(found).alias("defect")).where(F.isnotnull("defect"))
@@ -45,14 +45,18 @@ def card_defects(raw_card: DataFrame, raw_accounts: DataFrame, period_end: date
 
 def discarded_card_copies(raw_card: DataFrame) -> DataFrame:
     """The raw card rows that staging discards, each beside the date and amount of the copy that it keeps."""
-    resent = lookup(raw_card, repeated_keys(raw_card, "txn_id"), ["txn_id"], "left_semi", nulls_match=True)
+
+    def beside(rows: DataFrame, per_id: DataFrame) -> DataFrame:
+        return lookup(rows, per_id, ["txn_id"], "inner", nulls_match=True, weight="copies")
+
     # Copies can be equal in every column, so a number, pinned to make it stable, tells the kept one apart.
-    copies = pin(resent.withColumn("_row", F.monotonically_increasing_id()))
-    kept = keep_first(copies, "txn_id", [*CARD_COPY_ORDER, "delivered_on", "_row"]).select(
-        "txn_id", F.col("_row").alias("_kept_row"), F.struct(*CARD_COPY_ORDER).alias("kept")
+    resent = beside(raw_card, repeated_keys(raw_card, "txn_id"))
+    resent = pin_table(resent.withColumn("_row", F.monotonically_increasing_id()))
+    kept = keep_first(resent, "txn_id", [*CARD_COPY_ORDER, "delivered_on", "_row"]).select(
+        "txn_id", "copies", F.col("_row").alias("_kept_row"), F.struct(*CARD_COPY_ORDER).alias("kept")
     )
     return (
-        lookup(copies, kept, ["txn_id"], "inner", nulls_match=True)
+        beside(resent.drop("copies"), kept)
         .where("_row != _kept_row")
         .select(
             *raw_card.columns,
@@ -64,14 +68,17 @@ def discarded_card_copies(raw_card: DataFrame) -> DataFrame:
 
 
 def unlisted_account_exposure(records: DataFrame, raw_accounts: DataFrame) -> DataFrame:
-    """Per feed and currency, the account references that the account list lacks and the money on them."""
+    """Per feed and currency, the account references that the account list lacks and the money on them.
+
+    Records are totalled before the list is consulted, so a hot account enters the join as a few rows.
+    """
     per_account = records.groupBy("feed", "account_id", "currency").agg(
         F.count("*").alias("records"),
         total("amount").alias("amount"),
         F.min("record_date").alias("first_date"),
         F.max("record_date").alias("last_date"),
     )
-    orphans = lookup(per_account, listed_account_ids(raw_accounts), ["account_id"], "left_anti")
+    orphans = join_on(per_account, listed_account_ids(raw_accounts), ["account_id"], "left_anti")
     return orphans.withColumnRenamed("account_id", "account_ref")
 
 
@@ -87,7 +94,7 @@ def suggest_accounts(unlisted: DataFrame, raw_accounts: DataFrame) -> DataFrame:
         .agg(F.when(F.count("*") == 1, F.min("account_id")).alias("suggested_account_id"))
         .dropna()
     )
-    return lookup(unlisted.select("*", loosely("account_ref")), unambiguous, ["_loose_id"], "inner").drop("_loose_id")
+    return unlisted.select("*", loosely("account_ref")).join(unambiguous, "_loose_id").drop("_loose_id")
 
 
 def band_disagreements(settlements: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -100,7 +107,7 @@ def band_disagreements(settlements: DataFrame, accounts: DataFrame) -> DataFrame
     listings = accounts.select("account_id", "risk_band").dropna().distinct()
     unlisted_bands = stated.join(listings, ["account_id", "risk_band"], "left_anti")
     lowest = listings.groupBy("account_id").agg(F.min("risk_band").alias("listed_band"))
-    return lookup(unlisted_bands, lowest, ["account_id"], "inner").select(
+    return unlisted_bands.join(lowest, "account_id").select(
         "account_id", "listed_band", F.col("risk_band").alias("stated_band"), "settlements", "gross_gbp"
     )
 

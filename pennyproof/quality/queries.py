@@ -1,11 +1,14 @@
 """Check and profile the raw tables in a folder and the models built from them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennyproof.models.star import Star
 from pennyproof.operators.execution import spread
-from pennyproof.quality import checks, declared, deliveries, evidence, profile, shapes
+from pennyproof.quality import checks, deliveries, evidence, profile, shapes
+from pennyproof.quality.declared import COLUMN_CHECKS, RELATIONSHIPS, ROW_COUNT_CHECKS
 from pennyproof.quality.records import payments_as_sent, records_as_sent
 from pennyproof.sources.feeds import FEEDS
 from pennyproof.sources.store import open_target
@@ -13,7 +16,7 @@ from pennyproof.sources.tables import RawTables
 
 
 def _violations(spark: SparkSession, data_dir: str, kind: str, value_name: str, *more: str) -> DataFrame:
-    found = checks.violations(Star(spark, data_dir), [c for c in declared.COLUMN_CHECKS if c.kind == kind])
+    found = checks.violations(Star(spark, data_dir), [c for c in COLUMN_CHECKS if c.kind == kind])
     return found.select("model", "column_name", F.col("value").alias(value_name), "n", *more)
 
 
@@ -34,25 +37,26 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stacking the feeds and adding account details kept the number of payments."""
-    return checks.compare_row_counts(Star(spark, data_dir), declared.ROW_COUNT_CHECKS)
+    counts = checks.row_counts_for(Star(spark, data_dir), ROW_COUNT_CHECKS)
+    return checks.compare_row_counts(counts, ROW_COUNT_CHECKS)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and dates in the facts that their dimension lacks."""
-    return checks.broken_relationships(Star(spark, data_dir), declared.RELATIONSHIPS)
+    return checks.broken_relationships(Star(spark, data_dir), RELATIONSHIPS)
 
 
 def check_report(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """All declared checks graded as pass, warn or error, and stored as the table `check_report`."""
     star = Star(spark, data_dir).pinned("stg_card_payments", "stg_settlements")
-    report = checks.grade_checks(star, declared.COLUMN_CHECKS, declared.ROW_COUNT_CHECKS)
+    report = checks.grade_checks(star, COLUMN_CHECKS, checks.row_counts_for(star, ROW_COUNT_CHECKS), ROW_COUNT_CHECKS)
     with open_target(spark, target_dir, "checks").commit("run the checks") as commit:
         return commit.replace(checks.REPORT_TABLE, report)
 
 
-def dq_raw_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw tables' row counts and the card defects that loaded without any error."""
-    return profile.raw_report(RawTables(spark, data_dir))
+def dq_raw_report(spark: SparkSession, data_dir: str, expected: Mapping[str, str] | None = None) -> DataFrame:
+    """The raw tables' row counts and the card defects that loaded without any error, with the caller's notes."""
+    return profile.raw_report(RawTables(spark, data_dir), expected)
 
 
 def currency_profile(spark: SparkSession, data_dir: str) -> DataFrame:

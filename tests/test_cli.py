@@ -39,7 +39,7 @@ def test_loaded_tables_can_be_merged_reported_copied_deleted_from_and_restored(s
         ("copy", raw, out),
         ("delete", out, "raw_accounts", "region = 'Wales'"),
         ("restore", out, "raw_accounts", 1),
-        ("merge", raw, out),
+        ("merge", raw, out, "--until", "2999-01-01"),
         ("compact", out, "merged_payments"),
         ("report", "currency_profile", raw, "--save", out),
         ("show", out, "merged_settlements", "--as-of", "2999-01-01"),

@@ -30,7 +30,7 @@ def test_later_copies_replace_a_payment_only_if_they_win_as_sent(spark, tables,
     assert incremental.merge_payments(raw, store, day(2)) == 2
     with stopped_at_commit():
         incremental.merge_payments(raw, store)
-    assert incremental.applied_deliveries(store.snapshot(), CARD) == [day(2)]
+    assert incremental.applied_deliveries(store.snapshot(), CARD) == {day(2): 3}
     with stopped_at_commit(after=True):
         incremental.merge_payments(raw, store, day(3))
     assert [incremental.merge_payments(raw, store) for _ in range(2)] == [1, 0]
@@ -44,6 +44,9 @@ def test_a_delivery_that_comes_after_its_day_was_merged_is_not_missed(spark, tab
     assert incremental.merge_payments(RawTables(spark, tables(cards=cards, banks=[bank()])), store) == 1
     assert values(store.read(incremental.MERGED_PAYMENTS), "txn_id") == {"T1": 1, "T2": 1, "B1": 1}
 
+    with pytest.raises(incremental.DeliveryChanged, match="card delivery of 2026-01-02 has 2 rows; 1 were merged"):
+        incremental.merge_payments(RawTables(spark, tables(cards=[*cards, card("T3")])), store)
+
 
 def test_resent_settlements_replace_their_record_and_every_row_ages_with_the_latest_batch(spark, tables, store):
     settlements = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pennyproof.functions.money import percent
 from pennyproof.operators.dedup import keep_first, repeated_keys, sort_key
-from pennyproof.operators.joins import fits_broadcast, lookup, screen
+from pennyproof.operators.joins import fits_broadcast, join_on, lookup, screen
 from pennyproof.operators.ranking import lower_medians, number_rows
 from pennyproof.operators.reshape import constant_table, date_spine
 from pennyproof.operators.sampling import stratified_sample
@@ -63,9 +63,18 @@ def test_salted_lookup_equals_a_plain_join(large, how, nulls_match):
     assert values(lookup(facts, dimension, ["key"], how, nulls_match=nulls_match)) == values(expected)
 
 
-def test_salted_lookup_shares_out_identical_rows(large):
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salting_only_the_busiest_keys_equals_a_plain_join(large, nulls_match):
+    facts = large.range(3000, numPartitions=7).selectExpr("nullif(if(id % 3 = 0, 0, id % 700), 0) AS key")
+    counts = facts.groupBy("key").count()
+    salted = lookup(facts, counts, ["key"], nulls_match=nulls_match, weight="count")
+    assert values(salted) == values(join_on(facts, counts, ["key"], nulls_match=nulls_match))
+
+
+@pytest.mark.parametrize("weight", [None, "label"])
+def test_salted_lookup_shares_out_identical_rows(large, weight):
     facts = large.range(3200, numPartitions=32).select(F.col("id").cast("string").substr(9, 1).alias("key"))
-    joined = lookup(facts, constant_table(large, "key string, label int", [("", 1)]), ["key"])
+    joined = lookup(facts, constant_table(large, "key string, label int", [("", 1)]), ["key"], weight=weight)
     per_task = values(joined.select("*", F.spark_partition_id().alias("task")))
     assert per_task.total() == 3200
     assert max(per_task.values()) <= 3200 / 3

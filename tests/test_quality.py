@@ -20,7 +20,8 @@ def test_every_declared_check_can_fail(spark):
         columns = sorted({check.column for check in declared.COLUMN_CHECKS if check.model == model})
         rows = [["wrong"] * len(columns)] * size + [[None] * len(columns)] * 2
         models[model] = constant_table(spark, ", ".join(f"{column} string" for column in columns), rows)
-    report = checks.grade_checks(models, declared.COLUMN_CHECKS, declared.ROW_COUNT_CHECKS)
+    counts = checks.row_counts_for(models, declared.ROW_COUNT_CHECKS)
+    report = checks.grade_checks(models, declared.COLUMN_CHECKS, counts, declared.ROW_COUNT_CHECKS)
     assert values(report, "check_name", "failures", "status") == {
         ("unique", 1, "error"): 8,
         ("not_null", 2, "error"): 21,
