@@ -158,6 +158,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Print the folders of an idle store that its latest versions do not need. Nothing is removed."""
+    for folder in maintenance.expired_folders(TableStore(spark, args.store), args.keep):
+        print(folder)
+    return True
+
+
 def _copy(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy the raw tables to a sandbox."""
     _show(copy_tables(spark, args.data, args.target), args)
@@ -212,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     command("delete", _delete, "store", "table", "condition")
     command("restore", _restore, "store", "table").add_argument("version", type=int)
     command("compact", _compact, "store", "table")
+    command("expired", _expired, "store").add_argument("keep", type=int, help="how many versions to keep readable")
     command("copy", _copy, "data", "target")
     return parser
 

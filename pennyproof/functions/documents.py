@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennyproof.functions.evaluation import once
+
 _DOCUMENT = "_document"
 
 
@@ -12,15 +14,12 @@ def with_document(frame: DataFrame, text_column: str) -> DataFrame:
     Spark's parser stops after the first JSON value and ignores whatever follows it. The text is therefore
     parsed as the first element of a list whose second element is the text's hash: the hash is found in
     its place only if the text is exactly one value.
-
-    The one-element explode keeps later filters from being pushed below the parse, where each of their
-    conditions would parse the text again.
     """
     seal = F.xxhash64(text_column)
     sealed = F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.try_variant_get(_DOCUMENT, "$[1]", "bigint") == seal
     parsed = frame.withColumn(_DOCUMENT, F.try_parse_json(sealed))
-    return parsed.withColumn(_DOCUMENT, F.explode(F.array(F.when(intact, F.col(_DOCUMENT)))))
+    return parsed.withColumn(_DOCUMENT, once(F.when(intact, F.col(_DOCUMENT))))
 
 
 def is_valid() -> Column:

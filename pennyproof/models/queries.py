@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pennyproof.models import staging
+from pennyproof.models import marts, staging
 from pennyproof.models.star import Star
 from pennyproof.sources.store import open_target
 from pennyproof.sources.tables import RawTables
@@ -71,7 +71,9 @@ def dim_accounts(spark: SparkSession, data_dir: str, target_dir: str | None = No
 
 def dim_dates(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The calendar over the days that the payments span."""
-    return _publish_mart(Star(spark, data_dir), "dim_dates", target_dir)
+    star = Star(spark, data_dir)
+    star.dim_dates = marts.date_dimension(staging.payment_dates(star.raw.card, star.raw.bank))
+    return _publish_mart(star, "dim_dates", target_dir)
 
 
 def fct_payments(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -119,6 +119,5 @@ def defect_register(
     return (
         entries.join(F.broadcast(figures), "measure", "left")
         .select("sort_order", "issue", "detail", "row_count", "gbp_value", "decision", "rationale", "status")
-        .coalesce(1)
-        .sortWithinPartitions("sort_order")
+        .orderBy("sort_order")
     )

@@ -87,6 +87,12 @@ def stack_payments(card: DataFrame, bank: DataFrame) -> DataFrame:
     return card.withColumns(from_card).unionByName(bank.withColumns(from_bank), allowMissingColumns=True)
 
 
+def payment_dates(raw_card: DataFrame, raw_bank: DataFrame) -> DataFrame:
+    """The dates of the stacked payments, without reading the rest: the copy that is kept is the earliest."""
+    kept = raw_card.groupBy("txn_id").agg(F.min("posted_date").alias("posted_date"))
+    return kept.select("posted_date").union(raw_bank.select("value_date"))
+
+
 class SettlementField(NamedTuple):
     """Where a column lies in a settlement document, and how the value found there is converted."""
 

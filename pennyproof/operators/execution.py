@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pennyproof.session import scratch_folder, shared_folder
 
-# Spark does not cut a file scan into pieces smaller than this, however many cores are idle.
+# By default Spark does not cut a file scan into pieces smaller than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Below this size a shuffle takes longer than the work that it would share out.
 _TRIVIAL_BYTES = 512 << 10

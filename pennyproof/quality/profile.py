@@ -63,8 +63,7 @@ def raw_report(
     return (
         measures.join(F.broadcast(lines), "measure")
         .select("ord", F.col("measure").alias("check_name"), F.col("value").cast("string").alias("actual"), "expected")
-        .coalesce(1)
-        .sortWithinPartitions("ord")
+        .orderBy("ord")
     )
 
 

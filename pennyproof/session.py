@@ -31,10 +31,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on this machine, with one shuffle partition per core."""
+    """Start a session on this machine, set up for inputs of modest size."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "1m",
+        # Lets the tasks reuse the code that was generated and compiled while their query was planned.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(local | dict(settings or {}))

@@ -5,7 +5,7 @@ decide what is malformed by the columns that a query happens to select. Large fi
 and no line is shuffled. Names starting with `.` or `_` are uploads in progress and are left alone.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, DecimalType
 
 from pennyproof.functions import documents
+from pennyproof.functions.evaluation import once
 from pennyproof.functions.text import csv_fields, csv_value, to_date, to_decimal
 from pennyproof.operators.reshape import constant_table, stack
 from pennyproof.sources.feeds import FEEDS, Feed
@@ -22,23 +23,23 @@ from pennyproof.sources.feeds import FEEDS, Feed
 _SECONDS_PER_DAY = 86_400
 
 
-def decoded_file_name(encoded: Column | str = "_metadata.file_name") -> Column:
+def _file_name(encoded: Column | str = "_metadata.file_name") -> Column:
     """A file's own name. Spark reports it as part of a URI, in which a plus sign stands for itself."""
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def feeds_of_file(feeds: Sequence[Feed] = FEEDS) -> Column:
+def feeds_of_file() -> Column:
     """The names of the feeds that would load the file `file_name`."""
-    return F.array_compact(F.array(*(F.when(F.col("file_name").contains(f.marker), f.name) for f in feeds)))
+    return F.array_compact(F.array(*(F.when(F.col("file_name").contains(f.marker), f.name) for f in FEEDS)))
 
 
 def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each file's `file_name`, `size_bytes` and `modified_at`, without reading any content."""
     listing = spark.read.format("binaryFile").load(landing_dir)
-    sized = listing.select(decoded_file_name(), "length", "modificationTime")
+    sized = listing.select(_file_name(), "length", "modificationTime")
     # A scan has no row for an empty file, yet an empty delivery is worth seeing.
     paths = constant_table(spark, "path string", ((path,) for path in listing.inputFiles()))
-    named = paths.select(decoded_file_name(F.substring_index("path", "/", -1)), F.lit(0).alias("length"))
+    named = paths.select(_file_name(F.substring_index("path", "/", -1)), F.lit(0).alias("length"))
     return (
         stack([sized, named])
         .groupBy("file_name")
@@ -60,7 +61,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, landing_dir: str) ->
     line = F.col("value")
     arrival = F.floor(F.unix_seconds("_metadata.file_modification_time") / _SECONDS_PER_DAY)
     return reader.text(landing_dir, lineSep="\n").select(
-        decoded_file_name(),
+        _file_name(),
         F.date_from_unix_date(arrival.cast("int")).alias("delivered_on"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("record"),
@@ -95,7 +96,7 @@ def _without_first_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse_csv(records: DataFrame, feed: Feed) -> DataFrame:
-    split = records.withColumn("fields", csv_fields(F.col("record"), len(feed.columns)))
+    split = records.withColumn("fields", once(csv_fields(F.col("record"), len(feed.columns))))
     texts = split.withColumns(
         {name: csv_value(F.get("fields", place)) for place, name in enumerate(feed.columns.names)}
     )

@@ -48,8 +48,14 @@ class TableStore:
         self._fs = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest_version(self) -> int:
-        """The number of commits so far. Version 0 is the empty store."""
-        return len(self._fs.globStatus(self._path("_commits/*.json")) or ())
+        """The number of the last commit. Version 0 is the empty store."""
+        commits = self._fs.globStatus(self._path("_commits/*.json"))
+        return int(commits[len(commits) - 1].getPath().getName().removesuffix(".json")) if commits else 0
+
+    def written_folders(self) -> set[str]:
+        """Every folder that a write has made, whether or not it was ever published."""
+        paths = (status.getPath() for status in self._fs.globStatus(self._path(f"*/{'[0-9a-f]' * 32}")) or ())
+        return {f"{path.getParent().getName()}/{path.getName()}" for path in paths}
 
     def version_at(self, instant: datetime) -> int:
         """The version that was current at an instant."""

@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.fallback": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",

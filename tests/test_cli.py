@@ -44,6 +44,7 @@ def test_loaded_tables_can_be_merged_reported_copied_deleted_from_and_restored(s
         ("report", "currency_profile", raw, "--save", out),
         ("show", out, "merged_settlements", "--as-of", "2999-01-01"),
         ("log", out),
+        ("expired", out, 1),
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
     assert "restore raw_accounts from version 1" in capsys.readouterr().out

@@ -54,9 +54,11 @@ def test_a_profile_reads_only_its_column(spark, small_dir):
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_landed_lines_are_read_once_and_never_shuffled(spark, tmp_path, feed):
-    plan = executed_plan(parse_feed(read_lines(spark.read, write_files(tmp_path, CLEAN_FILES)), feed))
+def test_landed_lines_are_parsed_once_and_never_shuffled(spark, tmp_path, feed):
+    records = parse_feed(read_lines(spark.read, write_files(tmp_path, CLEAN_FILES)), feed)
+    plan = executed_plan(records.where("error IS NULL"))
     assert plan.count("FileScan") == 1
+    assert plan.count("regexp_extract_all" if feed.is_csv else "parseJson") == 1
     assert "Exchange" not in plan
 
 

@@ -90,6 +90,18 @@ def test_many_upserts_compact_the_table_by_themselves(store, monkeypatch):
     assert keyed(store.read("pairs"), "key", "value") == {"a": 4} | {f"new {value}": value for value in range(5)}
 
 
+def test_only_folders_that_no_kept_version_needs_have_expired(spark, store):
+    (first,) = store.snapshot().entry("regions")["folders"]
+    (abandoned,) = store.write("regions", spark.range(1)).folders
+    upsert(store, ("a", 1, False))
+    upsert(store, ("a", 2, True))
+    with store.commit("split") as commit:
+        rows = spark.range(1).withColumn("side", F.lit("left"))
+        commit.replace("regions", *store.write_split("regions", rows, "side", left=rows.drop("side").schema))
+    assert maintenance.expired_folders(store, 2) == [f"{store.root}/{abandoned}"]
+    assert maintenance.expired_folders(store, 1) == sorted(f"{store.root}/{name}" for name in (first, abandoned))
+
+
 def test_a_sandbox_is_replaced_by_a_rerun_and_independent_of_its_source(spark, tables, tmp_path):
     data_dir = tables(cards=[card(), card(), card(None, None)], accounts=[account()])
     source, sandbox = RawTables(spark, data_dir), TableStore(spark, str(tmp_path))
