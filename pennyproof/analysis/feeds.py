@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennyproof import rules
+from pennyproof.functions.evaluation import once
 from pennyproof.functions.money import TOTAL, total
 from pennyproof.operators.execution import pin
 from pennyproof.operators.reshape import stack
@@ -79,13 +80,14 @@ def match_feeds(payments: DataFrame, max_lag_days: int = 2) -> DataFrame:
         taken = F.least(day["bank_rows"], day["posted"] - closed)
         return F.struct((closed + taken).alias("closed"), (so_far["matched"] + taken).alias("matched"))
 
-    days = F.sort_array(F.collect_list(F.struct("posted_date", "bank_rows", "posted", "too_old")))
-    matched = F.aggregate(days, F.expr("struct(0L AS closed, 0L AS matched)"), take_cards)["matched"]
+    days = F.collect_list(F.when(F.col("bank_rows") > 0, F.struct("posted_date", "bank_rows", "posted", "too_old")))
+    matched = F.aggregate(F.sort_array("days"), F.expr("struct(0L AS closed, 0L AS matched)"), take_cards)["matched"]
     per_amount = (
         _rows_per_feed(payments)
         .withColumns({"posted": cards_until(0), "too_old": cards_until(max_lag_days + 1)})
         .groupBy(*key)
-        .agg(matched.alias("matched"), F.sum("card_rows").alias("cards"), F.sum("bank_rows").alias("banks"))
+        .agg(days.alias("days"), F.sum("card_rows").alias("cards"), F.sum("bank_rows").alias("banks"))
+        .withColumn("matched", once(matched))
         .withColumns({"card_only": F.expr("cards - matched"), "bank_only": F.expr("banks - matched")})
     )
     measures = []

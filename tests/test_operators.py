@@ -80,6 +80,15 @@ def test_salted_lookup_shares_out_identical_rows(large, weight):
     assert max(per_task.values()) <= 3200 / 3
 
 
+def test_salted_lookup_neither_loses_nor_repeats_rows_when_shuffle_output_is_lost(large):
+    facts = large.range(3000, numPartitions=4).repartition(12, "id").selectExpr("id", "id % 2 AS key")
+    rows = lookup(facts, large.range(2).toDF("key"), ["key"], "inner").toLocalIterator()
+    read_before_the_loss = [next(rows) for _ in range(1000)]
+    environment = large._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(row.id for row in [*read_before_the_loss, *rows]) == list(range(3000))
+
+
 def test_screening_keeps_every_match_and_little_else(large):
     table = large.range(50_000).select(F.nullif(F.col("id").cast("string"), F.lit("0")).alias("key"))
     batch = table.where("key IS NULL OR key LIKE '%7'")
