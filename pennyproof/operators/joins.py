@@ -12,8 +12,8 @@ SALTS = 16
 BUSIEST_KEYS = 200
 SALTS_OF_BUSIEST = 256
 
-# The 64-bit words in the bitmap of `screen`, which bounds its broadcast at 64 MB of data.
-_BITMAP_WORDS = 1 << 22
+# The 64-bit words in the bitmap of `sift`. Its broadcast has at most as many rows, about 64 MB as a hash table.
+_BITMAP_WORDS = 1 << 20
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -70,16 +70,21 @@ def lookup(
     return join_on(salted, copies, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
-def screen(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, most rows of a large table whose key is not in a batch. No match is ever lost.
+def sift(table: DataFrame, batch: DataFrame, key: str, *, nulls_match: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Divide a large table, without a shuffle, into the rows whose key may be in a batch and those whose key is not.
 
-    The batch's keys are hashed into a bitmap of fixed size. The exact join that must follow then moves about
-    4% of the table per ten million keys in the batch, instead of all of it.
+    The batch's keys are hashed into a bitmap of fixed size. The exact join that must follow then moves the true
+    matches and about 1.5% of the table per million keys in the batch, instead of all of it.
     """
-    if fits_broadcast(table):
-        return table
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), _BITMAP_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64).cast("int"))
-    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+    bitmap = batch.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    if not nulls_match:
+        is_set &= F.col(key).isNotNull()
+    return table.join(F.broadcast(bitmap), is_set, "left_semi"), table.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
+def screen(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop most rows of a large table whose key, null or not, is not in a batch. No match is ever lost."""
+    return table if fits_broadcast(table) else sift(table, batch, key, nulls_match=True)[0]
