@@ -1,11 +1,10 @@
 """How processor, risk band and reason codes change the odds of failing when all are considered together."""
 
-import math
+import json
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyproof import rules
@@ -17,20 +16,29 @@ from pennyproof.operators.reshape import constant_table
 INTERCEPT = "intercept"
 PENALTY = 0.0005
 
-# Up to this many terms there are fewer than 80,000 patterns of them, whatever the number of settlements.
-MAX_TERMS_FOR_NEWTON = 100
+_MAX_PASSES = 200
+_FLAT = 1e-13
 
 
-def failure_odds_ratios(
-    settlements: DataFrame, penalty: float = PENALTY, max_terms_for_newton: int = MAX_TERMS_FOR_NEWTON
-) -> DataFrame:
+class _Surface(NamedTuple):
+    """The loss at one point, its gradient, and the cells of its Hessian that are not zero."""
+
+    loss: float
+    gradient: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    curvatures: np.ndarray
+
+
+def failure_odds_ratios(settlements: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """The odds ratio of each 0/1 `term` in a logistic model of failure; no rows unless both outcomes occur.
 
     The fit minimises the mean log loss plus `penalty` times the sum of the terms' squared coefficients.
-    Settlements are first counted per pattern of terms, which loses nothing. A model with few terms is then
-    solved to full precision from those counts; a larger one is left to Spark's distributed optimiser.
+    Settlements are first counted per pattern of terms, which loses nothing. Every Newton step then sums the
+    gradient and the Hessian over those counts in Spark; only the model itself leaves the executors.
     """
     terms = F.array(
+        F.lit(INTERCEPT),
         F.concat(F.lit("processor="), "processor"),
         F.concat(F.lit("risk_band="), "risk_band"),
         *(F.when(has_reason(code), f"code={code}") for code in rules.REASON_CODES),
@@ -41,52 +49,75 @@ def failure_odds_ratios(
         .agg(F.count("*").alias("n"), failures().alias("failed"))
         .withColumn("terms", F.array_compact("terms"))
     )
-    per_term = patterns.withColumn("term", F.explode(F.array_append("terms", INTERCEPT))).groupBy("term")
+    per_term = patterns.withColumn("term", F.explode("terms")).groupBy("term")
     counts = {term: (n, failed) for term, n, failed in per_term.sum("n", "failed").collect()}
     total, failed = counts.get(INTERCEPT, (0, 0))
 
     fitted = []
     if 0 < failed < total:
-        names = sorted((counts.keys() - {INTERCEPT}) | {f"code={code}" for code in rules.REASON_CODES})
-        fit = _fit_by_newton if len(names) <= max_terms_for_newton else _fit_distributed
-        coefficients = zip([INTERCEPT, *names], fit(patterns, names, penalty), strict=True)
-        fitted = [(term, counts.get(term, (0, 0))[0], math.exp(value)) for term, value in coefficients]
+        names = [INTERCEPT, *sorted((counts.keys() - {INTERCEPT}) | {f"code={code}" for code in rules.REASON_CODES})]
+        place_of = _constant({name: place for place, name in enumerate(names)}, "map<string, int>")
+        shares = patterns.select(
+            F.transform("terms", lambda term: place_of[term]).alias("places"),
+            (F.col("n") / total).alias("n"),
+            (F.col("failed") / total).alias("failed"),
+        )
+        coefficients = _minimise(pin(shares), ridge=np.array([0.0, *[penalty] * (len(names) - 1)]))
+        fitted = zip(names, (counts.get(name, (0, 0))[0] for name in names), np.exp(coefficients), strict=True)
     return constant_table(settlements.sparkSession, "term string, settlements bigint, odds_ratio double", fitted)
 
 
-def _fit_by_newton(patterns: DataFrame, names: list[str], penalty: float) -> list[float]:
-    """The intercept and the coefficients, by Newton steps that are halved while they would overshoot."""
-    rows = sorted(patterns.collect())
-    design = np.array([[1.0, *(name in row.terms for name in names)] for row in rows])
-    n, failed = np.array([(row.n, row.failed) for row in rows]).T / sum(row.n for row in rows)
-    ridge = np.array([0.0, *[penalty] * len(names)])
+def _constant(value: list | dict, data_type: str) -> Column:
+    """A collection as a single literal, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
-    def loss(beta: np.ndarray) -> float:
-        log_odds = design @ beta
-        return n @ np.logaddexp(0, log_odds) - failed @ log_odds + ridge @ beta**2
 
+def _minimise(shares: DataFrame, ridge: np.ndarray) -> np.ndarray:
+    """The coefficients, by Newton steps that are halved while they would overshoot."""
     beta = np.zeros(len(ridge))
-    for _ in range(100):
-        p = 1 / (1 + np.exp(-design @ beta))
-        gradient = design.T @ (n * p - failed) + 2 * ridge * beta
-        step = np.linalg.solve((design.T * (n * p * (1 - p))) @ design + np.diag(2 * ridge), gradient)
-        while loss(beta - step) > loss(beta) + 1e-14:
-            step /= 2
-        beta -= step
-        if np.abs(step).max() < 1e-11:
+    here = _measure(shares, beta, ridge)
+    step = _newton_step(here, ridge)
+    for _ in range(_MAX_PASSES):
+        if np.abs(here.gradient).max() < _FLAT or np.abs(step).max() < _FLAT:
             break
-    return beta.tolist()
+        there = _measure(shares, beta - step, ridge)
+        if there.loss > here.loss + _FLAT:
+            step = step / 2
+        else:
+            beta, here, step = beta - step, there, _newton_step(there, ridge)
+    return beta
 
 
-def _fit_distributed(patterns: DataFrame, names: list[str], penalty: float) -> list[float]:
-    """The intercept and the coefficients, with each pattern as one weighted example per outcome."""
-    examples = (
-        CountVectorizerModel.from_vocabulary(names, "terms", "features")
-        .transform(patterns)
-        .selectExpr("features", "stack(2, 1D, failed, 0D, n - failed) AS (label, weight)")
-        .where("weight > 0")
+def _measure(shares: DataFrame, beta: np.ndarray, ridge: np.ndarray) -> _Surface:
+    """One pass over the patterns. The intercept is in all of them, so its row of sums holds loss and gradient."""
+    coefficients = _constant(beta.tolist(), "array<double>")
+    log_odds = F.aggregate("places", F.lit(0.0), lambda so_far, place: so_far + coefficients[place])
+    cells = (
+        shares.withColumn("z", log_odds)
+        .withColumn("p", 1 / (1 + F.exp(-F.col("z"))))
+        .withColumn("one", F.explode("places"))
+        .withColumn("other", F.explode("places"))
+        .groupBy("one", "other")
+        .agg(
+            F.expr("sum(n * (greatest(z, 0) + log1p(exp(-abs(z)))) - failed * z) AS loss"),
+            F.expr("sum(n * p - failed) AS slope"),
+            F.expr("sum(n * p * (1 - p)) AS curvature"),
+        )
     )
-    model = LogisticRegression(
-        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000
-    ).fit(examples)
-    return [model.intercept, *model.coefficients.toArray().tolist()]
+    rows, columns, losses, slopes, curvatures = (column.to_numpy() for column in cells.toArrow().columns)
+    gradient = np.bincount(columns, slopes * (rows == 0), len(beta)) + 2 * ridge * beta
+    return _Surface(losses[rows + columns == 0].sum() + ridge @ beta**2, gradient, rows, columns, curvatures)
+
+
+def _newton_step(surface: _Surface, ridge: np.ndarray) -> np.ndarray:
+    """Solve Hessian x step = gradient by conjugate gradients, which need only the cells that are not zero."""
+    step, residual, direction = np.zeros(len(ridge)), surface.gradient, surface.gradient
+    for _ in range(10 * len(ridge)):
+        if (size := residual @ residual) < (_FLAT / 100) ** 2:
+            break
+        bent = np.bincount(surface.rows, surface.curvatures * direction[surface.columns], len(ridge))
+        bent += 2 * ridge * direction
+        stride = size / (direction @ bent)
+        step, residual = step + stride * direction, residual - stride * bent
+        direction = residual + residual @ residual / size * direction
+    return step

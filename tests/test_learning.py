@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pennyproof.learning import effects, queries
+from pennyproof.learning import queries
 from pennyproof.models.star import Star
 from pennyproof.sources.store import TableStore
 from tests.support import account, card, day, keyed, settlement, values
@@ -18,7 +18,14 @@ def flagged_settlements(spark, data_dir):
     return Star(spark, data_dir).fct_settlements.dropna(subset="is_reconciled").collect()
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+@pytest.fixture
+def three_hundred_terms(tables):
+    rng = random.Random(8)
+    processors = [rng.randrange(295) for _ in range(3000)]
+    return tables(settlements=[settlement(reconciled=rng.random() < n / 295, processor=f"P{n}") for n in processors])
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "three_hundred_terms"])
 def test_the_effects_fit_has_no_slope_left_in_any_direction(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     fit = keyed(queries.failure_effects_fit(spark, data_dir), "term", "settlements", "odds_ratio")
@@ -37,13 +44,6 @@ def test_the_effects_fit_has_no_slope_left_in_any_direction(spark, request, fold
     assert max(map(abs, slopes.values())) < 1e-12
 
 
-def test_the_distributed_fit_agrees_with_the_direct_one(spark, small_dir):
-    settlements = Star(spark, small_dir).stg_settlements
-    direct = keyed(effects.failure_odds_ratios(settlements), "term", "odds_ratio")
-    distributed = keyed(effects.failure_odds_ratios(settlements, max_terms_for_newton=0), "term", "odds_ratio")
-    assert distributed == pytest.approx(direct, rel=1e-4)
-
-
 def test_no_effects_are_fitted_to_a_single_outcome(spark, tables, empty_dir):
     assert queries.failure_effects_fit(spark, tables(settlements=[settlement(), settlement("S2", None)])).isEmpty()
     assert queries.failure_effects_fit(spark, empty_dir).isEmpty()
