@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pennyproof import rules
 from pennyproof.functions.evaluation import once
-from pennyproof.functions.money import TOTAL, total
+from pennyproof.functions.money import TOTAL, total, total_or_zero
 from pennyproof.operators.execution import pin
 from pennyproof.operators.reshape import stack
 
@@ -41,23 +41,20 @@ def daily_gaps(payments: DataFrame) -> DataFrame:
 
 
 def _rows_per_feed(payments: DataFrame) -> DataFrame:
-    """Each feed's rows per account, date, currency and amount, where all four are known.
+    """Each feed's rows per account, date, currency and amount, which are `matchable` if all four are known.
 
     Rows are counted and never paired, so a very common amount costs no more than a rare one.
     """
     key = ["account_id", "posted_date", "currency", "amount_gbp"]
-    return (
-        payments.dropna(subset=key)
-        .where("NOT is_unknown_account")
-        .groupBy(*key)
-        .agg(F.count_if(_is_card()).alias("card_rows"), F.count_if(~_is_card()).alias("bank_rows"))
-    )
+    matchable = F.expr(" AND ".join(["NOT is_unknown_account", *(f"{column} IS NOT NULL" for column in key)]))
+    counts = F.count_if(_is_card()).alias("card_rows"), F.count_if(~_is_card()).alias("bank_rows")
+    return payments.groupBy(*key, matchable.alias("matchable")).agg(*counts)
 
 
 def lookalike_groups(payments: DataFrame) -> DataFrame:
     """Payments with the same account, date, currency and amount in both feeds, and the money they share."""
     shared = F.col("amount_gbp") * F.least("card_rows", "bank_rows")
-    in_both = _rows_per_feed(payments).where("card_rows > 0 AND bank_rows > 0")
+    in_both = _rows_per_feed(payments).where("matchable AND card_rows > 0 AND bank_rows > 0").drop("matchable")
     return in_both.withColumn("overlap_amount", shared.cast(TOTAL))
 
 
@@ -67,8 +64,11 @@ def match_feeds(payments: DataFrame, max_lag_days: int = 2) -> DataFrame:
     A bank payment matches one card payment of the same amount that is dated up to `max_lag_days` before it.
     Giving each bank payment the oldest card payment still open to it makes as many matches as are possible.
     That is worked out on counts per day, so a group never holds more than one entry per calendar day.
+
+    Payments that lack an account, date, currency or amount, or whose account is unknown, are `unmatchable`. Each
+    feed's matched, only and unmatchable figures add up to all its payments and money.
     """
-    key = ["account_id", "currency", "amount_gbp"]
+    key = ["account_id", "currency", "amount_gbp", "matchable"]
 
     def cards_until(days_before: int) -> Column:
         by_day = Window.partitionBy(*key).orderBy(F.unix_date("posted_date"))
@@ -80,7 +80,8 @@ def match_feeds(payments: DataFrame, max_lag_days: int = 2) -> DataFrame:
         taken = F.least(day["bank_rows"], day["posted"] - closed)
         return F.struct((closed + taken).alias("closed"), (so_far["matched"] + taken).alias("matched"))
 
-    days = F.collect_list(F.when(F.col("bank_rows") > 0, F.struct("posted_date", "bank_rows", "posted", "too_old")))
+    has_takers = F.col("matchable") & (F.col("bank_rows") > 0)
+    days = F.collect_list(F.when(has_takers, F.struct("posted_date", "bank_rows", "posted", "too_old")))
     matched = F.aggregate(F.sort_array("days"), F.expr("struct(0L AS closed, 0L AS matched)"), take_cards)["matched"]
     per_amount = (
         _rows_per_feed(payments)
@@ -88,10 +89,16 @@ def match_feeds(payments: DataFrame, max_lag_days: int = 2) -> DataFrame:
         .groupBy(*key)
         .agg(days.alias("days"), F.sum("card_rows").alias("cards"), F.sum("bank_rows").alias("banks"))
         .withColumn("matched", once(matched))
-        .withColumns({"card_only": F.expr("cards - matched"), "bank_only": F.expr("banks - matched")})
     )
+    parts = {
+        "matched": "matched",
+        "card_only": "if(matchable, cards - matched, 0)",
+        "bank_only": "if(matchable, banks - matched, 0)",
+        "card_unmatchable": "if(matchable, 0, cards)",
+        "bank_unmatchable": "if(matchable, 0, banks)",
+    }
     measures = []
-    for part in ("matched", "card_only", "bank_only"):
-        measures.append(F.sum(part).alias(f"{part}_payments"))
-        measures.append(total(F.col(part) * F.col("amount_gbp")).alias(f"{part}_amount"))
+    for part, rows in parts.items():
+        measures.append(F.sum(F.expr(rows)).alias(f"{part}_payments"))
+        measures.append(total_or_zero(F.expr(rows) * F.col("amount_gbp")).alias(f"{part}_amount"))
     return per_amount.groupBy("account_id", "currency").agg(*measures)

@@ -64,11 +64,13 @@ def since_reconciled(settlements: DataFrame) -> DataFrame:
     """The settlements that came as failed, and as reconciled on the same `delivered_on` day or a later one.
 
     A full rebuild keeps every record, so these still add `failed_records` and `gbp_overstated` to the backlog.
+    The id alone decides; `account_id` is that of the last failed record, whatever the resend says.
     """
     return (
         settlements.dropna(subset="settlement_id")
-        .groupBy("settlement_id", "account_id")
+        .groupBy("settlement_id")
         .agg(
+            F.max(F.when(is_failed(), F.struct("delivered_on", "account_id")))["account_id"].alias("account_id"),
             failures().alias("failed_records"),
             stuck_money().alias("gbp_overstated"),
             F.max(F.when(is_failed(), F.col("delivered_on"))).alias("last_failed_on"),

@@ -5,8 +5,10 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pennyproof.analysis import queries, significance
+from pennyproof.models.star import Star
 from pennyproof.operators.reshape import constant_table
 from tests.support import account, bank, card, day, keyed, settlement, values
 
@@ -42,7 +44,22 @@ def test_the_feeds_are_matched_as_fully_as_possible(spark, tables):
             expected[name][2 * part + 1] += count * pounds
     data_dir = tables(cards=cards, banks=banks, accounts=map(account, expected))
     found = queries.cross_feed_reconciliation(spark, data_dir)
-    assert values(found) == {(name, "GBP", *figures): 1 for name, figures in expected.items()}
+    unmatchable = {"A1": (2, 10, 1, 0)}
+    assert values(found) == Counter(
+        [
+            *((name, "GBP", *figures, *unmatchable.get(name, [0] * 4)) for name, figures in expected.items()),
+            ("UNKNOWN", "GBP", *[0] * 6, 1, 10, 0, 0),
+            ("A1", None, *[0] * 8, 1, 10),
+        ]
+    )
+
+
+def test_the_matched_feeds_add_up_to_all_payments(spark, awkward_dir):
+    found = queries.cross_feed_reconciliation(spark, awkward_dir)
+    both_feeds = "2 * matched_{0} + card_only_{0} + bank_only_{0} + card_unmatchable_{0} + bank_unmatchable_{0}"
+    totals = found.groupBy("currency").agg(*(F.sum(F.expr(both_feeds.format(one))) for one in ("payments", "amount")))
+    payments = Star(spark, awkward_dir).int_payments_unioned
+    assert values(totals) == values(payments.groupBy("currency").agg(F.count("*"), F.zeroifnull(F.sum("amount_gbp"))))
 
 
 @pytest.mark.parametrize(
