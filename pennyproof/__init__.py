@@ -1,3 +1,10 @@
 """Payment reconciliation and data quality on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors need PyArrow and NumPy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

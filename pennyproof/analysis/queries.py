@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennyproof.analysis import ageing, estimates, failures, feeds, findings, payments, reasons, significance, worklists
+from pennyproof.analysis.restatements import restated_totals
 from pennyproof.models.marts import age_settlements
 from pennyproof.models.staging import clean_settlements, unpack_settlements
 from pennyproof.models.star import Star
@@ -42,9 +43,9 @@ def failure_driver_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.independence_tests(Star(spark, data_dir).stg_settlements)
 
 
-def top_stuck_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty accounts, spelled as their sender did, with the most unreconciled money."""
-    return failures.most_stuck(unpack_settlements(RawTables(spark, data_dir).settlements))
+def top_stuck_accounts(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The `top` accounts, spelled as their sender did, with the most unreconciled money."""
+    return failures.most_stuck(unpack_settlements(RawTables(spark, data_dir).settlements), top)
 
 
 def account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +109,12 @@ def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.period_totals(Star(spark, data_dir).fct_payments)
 
 
+def restated_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's totals as reported at its close and as they are now, with what was added and removed since."""
+    raw = RawTables(spark, data_dir)
+    return restated_totals(raw.card, raw.bank, raw.accounts)
+
+
 def payments_by_region_and_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments by region, risk band, source and status, with subtotals."""
     return payments.region_and_risk_totals(Star(spark, data_dir).fct_payments)

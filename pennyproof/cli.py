@@ -15,10 +15,11 @@ from pennyproof.analysis import queries as analysis
 from pennyproof.history import queries as history
 from pennyproof.learning import queries as learning
 from pennyproof.models import queries as models
-from pennyproof.plans import build, end_to_end, incremental, load, maintenance
-from pennyproof.plans.queries import copy_tables
+from pennyproof.plans import build, daily, end_to_end, incremental, load, maintenance, periods, warehouse
+from pennyproof.plans.queries import backfill_corrected_deliveries, copy_tables
 from pennyproof.quality import checks
 from pennyproof.quality import queries as quality
+from pennyproof.quality.profile import RAW_REPORT_LINES
 from pennyproof.session import build_session
 from pennyproof.sources.feeds import BANK, CARD, FEEDS, SETTLEMENTS, Feed
 from pennyproof.sources.landing import list_landing_files
@@ -34,6 +35,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 STREAMS = ("ingest", "card-staging", "daily-totals", "quality-counters", "worklist", "alerts")
 _STREAMS_WITH_ACCOUNTS = ("card-staging", "quality-counters")
+# The options of `report`, each named as the parameter that takes it in the reports that have one.
+_REPORT_OPTIONS = {"period_end": date.fromisoformat, "top": int, "size": int, "seed": int, "seconds_back": int}
 _EXIT_STATUS = "A command exits with 1 if its data cannot be trusted, so that a scheduler notices."
 
 
@@ -50,20 +53,23 @@ def _list(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load landed files into the raw tables and quarantine unreadable records."""
     if args.stop_on_error:
-        report = load.load_or_stop(spark, args.landing, args.target)
+        report = load.load_or_stop(spark, args.landing, args.target, args.ignore)
         _show(report, args)
         return report.where(F.col("status") == load.STOPPED).isEmpty()
     if args.feed:
         feed = next(feed for feed in FEEDS if feed.name == args.feed)
-        _show(load.load_feed(spark, args.landing, args.target, feed), args)
+        _show(load.load_feed(spark, args.landing, args.target, feed, args.ignore), args)
     else:
-        _show(load.load_raw_layer(spark, args.landing, args.target).orderBy("file_name", "feed"), args)
+        _show(load.load_raw_layer(spark, args.landing, args.target, args.ignore).orderBy("file_name", "feed"), args)
     return True
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Rebuild and check all models."""
-    summary = build.nightly_build(spark, args.data, args.target, args.period_end)
+    """Rebuild and check all models, and optionally give them stable names in a catalog."""
+    if args.catalog:
+        summary = warehouse.publish_models(spark, args.data, args.target, args.catalog, args.period_end)
+    else:
+        summary = build.nightly_build(spark, args.data, args.target, args.period_end)
     _show(summary.orderBy(F.desc("layer"), "model"), args)
     return summary.first().build_ok
 
@@ -77,14 +83,39 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load, build, check, and list the accounts to chase."""
-    result = end_to_end.files_to_worklist(spark, args.landing, args.target, args.period_end)
+    result = end_to_end.files_to_worklist(spark, args.landing, args.target, args.period_end, args.ignore)
     _show(result.worklist.orderBy("chase_order"), args)
     return result.succeeded
 
 
+def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load only the new files, merge them into the stored facts, and show each account's money."""
+    _show(daily.daily_run(spark, args.landing, args.target, args.ignore).orderBy(F.desc("gbp_stuck")), args)
+    return True
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Repair the stored payment fact where deliveries came in the wrong unit, and show the totals that changed."""
+    totals = backfill_corrected_deliveries(spark, args.data, args.target)
+    changed = totals.where("payments_before != payments_after OR amount_before != amount_after")
+    _show(changed.orderBy("source_system", "posted_date", "currency"), args)
+    return True
+
+
+def _close(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Store the calendar and the quality reports for a period, and show what falls inside and after it."""
+    _show(periods.close_periods(spark, args.data, args.target, [args.period_end], dict(args.expected)), args)
+    return True
+
+
+def _report_options(args: argparse.Namespace) -> dict:
+    given = {name: getattr(args, name) for name in _REPORT_OPTIONS} | {"expected": dict(args.expected) or None}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Compute one model or report from the raw tables."""
-    rows = REPORTS[args.name](spark, args.data)
+    rows = REPORTS[args.name](spark, args.data, **_report_options(args))
     if args.save:
         with TableStore(spark, args.save).commit(f"report {args.name}") as commit:
             rows = commit.replace(args.name, rows)
@@ -102,47 +133,44 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Keep a table current from the files that appear in a landing folder."""
+    store = TableStore(spark, args.target)
 
     def rows(feed: Feed) -> DataFrame:
-        return inputs.landed_rows(spark, args.landing, feed)
+        return inputs.landed_rows(store, feed)
 
-    sink = (TableStore(spark, args.target), args.poll_seconds)
+    sink = (store, args.poll_seconds)
+    inputs.announce_files(args.landing, store, ignore=args.ignore)
     match args.job:
         case "ingest":
-            query = landing.ingest_files(inputs.landed_lines(spark, args.landing), *sink)
+            query = landing.ingest_files(inputs.landed_files(store), *sink)
         case "card-staging":
             query = payments.stage_card_payments(rows(CARD), RawTables(spark, args.accounts).accounts, *sink)
         case "quality-counters":
-            query = payments.count_card_defects(rows(CARD), RawTables(spark, args.accounts).accounts, *sink)
+            accounts = RawTables(spark, args.accounts).accounts
+            query = payments.count_card_defects(rows(CARD), accounts, *sink, args.period_end)
         case "daily-totals":
             query = payments.total_daily_payments(rows(CARD), rows(BANK), *sink)
         case "worklist":
             query = settlements.maintain_worklist(rows(SETTLEMENTS), *sink)
         case _:
             query = settlements.raise_alerts(rows(SETTLEMENTS), *sink)
+    while args.poll_seconds and not query.awaitTermination(args.poll_seconds):
+        inputs.announce_files(args.landing, store, ignore=args.ignore)
     query.awaitTermination()
     return True
 
 
 def _show_table(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Show a stored table as it is, or as it was."""
-    store = TableStore(spark, args.store)
-    _show(store.read(args.table, store.version_at(args.as_of) if args.as_of else args.version), args)
-    return True
-
-
-def _log(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """List a store's latest versions."""
-    store = TableStore(spark, args.store)
-    for version in range(store.latest_version(), 0, -1)[: args.rows]:
-        snapshot = store.snapshot(version)
-        print(f"{version:>6}  {snapshot.committed_at:%Y-%m-%d %H:%M:%S %Z}  {snapshot.description}")
+    _show(TableStore(spark, args.store).read(args.table, args.version), args)
     return True
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Delete the rows of a stored table that meet a SQL condition; the state before stays readable."""
-    _show(maintenance.delete_rows(TableStore(spark, args.store), args.table, F.expr(args.condition)), args)
+    store = TableStore(spark, args.store)
+    print(f"To undo this, restore version {store.latest_version()}.")
+    _show(maintenance.delete_rows(store, args.table, F.expr(args.condition)), args)
     return True
 
 
@@ -152,28 +180,21 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Rewrite a stored table into files of even size."""
-    maintenance.compact_table(TableStore(spark, args.store), args.table)
-    return True
-
-
-def _expired(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Print the folders of an idle store that its latest versions do not need. Nothing is removed."""
-    for folder in maintenance.expired_folders(TableStore(spark, args.store), args.keep):
-        print(folder)
-    return True
-
-
 def _copy(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy the raw tables to a sandbox."""
     _show(copy_tables(spark, args.data, args.target), args)
     return True
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+def _expectation(text: str) -> tuple[str, str]:
+    line, _, figure = text.partition("=")
+    if line not in RAW_REPORT_LINES:
+        raise argparse.ArgumentTypeError(f"the line must be one of: {', '.join(RAW_REPORT_LINES)}")
+    return line, figure
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,6 +209,15 @@ def _parser() -> argparse.ArgumentParser:
         "condition": {"help": "for example \"region = 'Wales'\""},
         "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
         "job": {"choices": STREAMS},
+        "--ignore": {"metavar": "REGEX", "help": "log and skip files with this in their name, such as uploads"},
+        "--period-end": {"type": date.fromisoformat, "default": rules.PERIOD_END, "help": "default: %(default)s"},
+        "--expected": {
+            "type": _expectation,
+            "action": "append",
+            "default": [],
+            "metavar": "LINE=FIGURE",
+            "help": "a figure to show beside a line of the raw report, such as 'card rows=2500'",
+        },
     }
 
     def command(name: str, handler: Callable, *needs: str) -> argparse.ArgumentParser:
@@ -199,27 +229,30 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("list", _list, "landing")
-    mode = command("load", _load, "landing", "target").add_mutually_exclusive_group()
+    mode = command("load", _load, "landing", "target", "--ignore").add_mutually_exclusive_group()
     mode.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="load only this feed")
     mode.add_argument("--stop-on-error", action="store_true", help="load each feed whole or not at all")
-    for sub in (command("build", _build, "data", "target"), command("run", _run, "landing", "target")):
-        sub.add_argument("--period-end", type=date.fromisoformat, default=rules.PERIOD_END, help="default: %(default)s")
+    rebuild = command("build", _build, "data", "target", "--period-end")
+    rebuild.add_argument("--catalog", help=f"for example {warehouse.SESSION_CATALOG}")
+    command("run", _run, "landing", "target", "--period-end", "--ignore")
+    command("daily", _daily, "landing", "target", "--ignore")
     command("check", _check, "data", "target")
-    command("report", _report, "name", "data").add_argument("--save", metavar="STORE", help="also publish the rows")
+    command("close", _close, "data", "target", "--period-end", "--expected")
+    command("backfill", _backfill, "data", "target")
+    report = command("report", _report, "name", "data", "--expected")
+    report.add_argument("--save", metavar="STORE", help="also publish the rows")
+    for name, parse in _REPORT_OPTIONS.items():
+        takers = [each for each, function in REPORTS.items() if name in inspect.signature(function).parameters]
+        report.add_argument(_flag(name), type=parse, help=f"for {', '.join(takers)}")
     merge = command("merge", _merge, "data", "target")
     yesterday = datetime.now(UTC).date() - timedelta(days=1)
     merge.add_argument("--until", type=date.fromisoformat, default=yesterday, help="last day (default: yesterday)")
-    stream = command("stream", _stream, "job", "landing", "target")
+    stream = command("stream", _stream, "job", "landing", "target", "--period-end", "--ignore")
     stream.add_argument("--accounts", metavar="DATA", help="folder of raw tables that holds the account list")
     stream.add_argument("--poll-seconds", type=int, help="keep watching; without this, catch up and end")
-    past = command("show", _show_table, "store", "table").add_mutually_exclusive_group()
-    past.add_argument("--version", type=int)
-    past.add_argument("--as-of", type=_instant, metavar="TIME", help="ISO time; UTC unless it has an offset")
-    command("log", _log, "store")
+    command("show", _show_table, "store", "table").add_argument("--version", type=int)
     command("delete", _delete, "store", "table", "condition")
     command("restore", _restore, "store", "table").add_argument("version", type=int)
-    command("compact", _compact, "store", "table")
-    command("expired", _expired, "store").add_argument("keep", type=int, help="how many versions to keep readable")
     command("copy", _copy, "data", "target")
     return parser
 
@@ -230,6 +263,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if args.handler is _stream and args.job in _STREAMS_WITH_ACCOUNTS and not args.accounts:
         parser.error(f"stream {args.job} needs --accounts")
+    if args.handler is _report:
+        for name in _report_options(args).keys() - inspect.signature(REPORTS[args.name]).parameters.keys():
+            parser.error(f"report {args.name} takes no {_flag(name)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     return 0 if args.handler(spark or build_session(), args) else 1

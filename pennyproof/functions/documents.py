@@ -1,42 +1,107 @@
-"""Parse JSON text once per row, then read members from it."""
+"""Parse JSON text once per row, then read members from it. All is SQL text, so that views can hold it too."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pennyproof.functions.evaluation import once
+from pyspark.sql import DataFrame
 
-_DOCUMENT = "_document"
+_SEALED, _DOCUMENT = "_sealed", "_document"
 
+# Options with which `from_json` takes standard JSON of any depth and size, and nothing else.
+_ANY_SIZE = """map(
+    'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647', 'maxStringLen', '2147483647',
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-def with_document(frame: DataFrame, text_column: str) -> DataFrame:
-    """Parse a text column, so that the other functions of this module can be selected from the result.
+
+def parsing_steps(text_column: str, paths: Sequence[str] = ()) -> list[str]:
+    """The columns to add, one after the other, before the other functions of this module can be selected.
 
     Spark's parser stops after the first JSON value and ignores whatever follows it. The text is therefore
     parsed as the first element of a list whose second element is the text's hash: the hash is found in
-    its place only if the text is exactly one value.
+    its place only if the text is exactly one value. The explode keeps later filters from repeating the parse.
+
+    That parser also refuses repeated names, very long numbers and very deep nesting. Only the documents that it
+    refuses are read again, for the dotted `paths` alone, so that no other member can spoil them.
     """
-    seal = F.xxhash64(text_column)
-    sealed = F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(_DOCUMENT, "$[1]", "bigint") == seal
-    parsed = frame.withColumn(_DOCUMENT, F.try_parse_json(sealed))
-    return parsed.withColumn(_DOCUMENT, once(F.when(intact, F.col(_DOCUMENT))))
+    seal = f"xxhash64({text_column})"
+    otherwise = _salvaged(text_column, paths) if paths else "NULL"
+    checked = f"if(try_variant_get({_SEALED}, '$[1]', 'bigint') = {seal}, {_SEALED}, {otherwise})"
+    return [
+        f"try_parse_json(concat('[', {text_column}, ',', string({seal}), ']')) AS {_SEALED}",
+        f"explode(array({checked})) AS {_DOCUMENT}",
+    ]
+
+
+def with_document(frame: DataFrame, text_column: str, paths: Sequence[str] = ()) -> DataFrame:
+    """Apply the `parsing_steps`."""
+    return reduce(lambda rows, step: rows.selectExpr("*", step), parsing_steps(text_column, paths), frame)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _nest(leaves: dict[str, str], join: Callable[[dict[str, str]], str]) -> str:
+    """Join what is given for each dotted path into nested structures."""
+    members = {}
+    for name in dict.fromkeys(path.split(".")[0] for path in leaves):
+        below = {path.removeprefix(f"{name}."): leaf for path, leaf in leaves.items() if path.startswith(f"{name}.")}
+        members[name] = _nest(below, join) if below else leaves[name]
+    return join(members)
+
 
+def _salvaged(text: str, paths: Sequence[str]) -> str:
+    """A document of only the values at `paths`, if the text is one JSON object. Other members are skipped unread."""
 
-def is_valid() -> Column:
-    """Whether the text is exactly one JSON value, with no member name twice in an object."""
-    return F.col(_DOCUMENT).isNotNull()
+    def is_sealed(opening: str, closing: str) -> str:
+        sealed = f"""concat('{{"skipped":{opening}', {text}, '{closing},"seal":', string(xxhash64({text})), '}}')"""
+        return f"from_json({sealed}, 'seal bigint', {_ANY_SIZE}).seal = xxhash64({text})"
 
+    def as_type(members: dict[str, str]) -> str:
+        return "struct<" + ", ".join(f"{name}: {kind}" for name, kind in members.items()) + ">"
 
-def is_object() -> Column:
+    def as_value(members: dict[str, str]) -> str:
+        return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in members.items()) + ")"
+
+    def texts_at_paths(json: str) -> str:
+        found = f"from_json({json}, '{_nest(dict.fromkeys(paths, 'string'), as_type)}', {_ANY_SIZE})"
+        return _let("found", found, "array(" + ", ".join(f"found.{path}" for path in paths) + ")")
+
+    # Values come back as text. Those that were strings are the ones that are empty once all strings are emptied.
+    emptied = rf"""regexp_replace({text}, r'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}', '$1""')"""
+    typed = "(sent, bare) -> coalesce(from_json(if(bare != '', sent, NULL), 'variant'), CAST(sent AS variant))"
+    document = _nest({path: f"leaves[{place}]" for place, path in enumerate(paths)}, as_value)
+    rebuilt = _let(
+        "leaves",
+        f"zip_with({texts_at_paths(text)}, {texts_at_paths(emptied)}, {typed})",
+        f"to_variant_object(array({document}))",
+    )
+    # Only a single value can stand both as a member and as an element.
+    return rf"CASE WHEN {text} RLIKE r'\A\s*\{{' AND {is_sealed('', '')} AND {is_sealed('[', ']')} THEN {rebuilt} END"
+
+
+def is_parsed() -> str:
+    """Whether there is a document. Without `paths` that proves one JSON value with no name twice in an object."""
+    return f"{_DOCUMENT} IS NOT NULL"
+
+
+def is_object() -> str:
     """Whether the text is valid and its value is an object, the only kind that has members."""
-    return F.try_variant_get(_DOCUMENT, "$[0]", "struct<_: string>").isNotNull()
+    return f"try_variant_get({_DOCUMENT}, '$[0]', 'struct<_: string>') IS NOT NULL"
+
+
+def _member(path: str, data_type: str) -> str:
+    return f"try_variant_get({_DOCUMENT}, '$[0].{path}', '{data_type}')"
 
 
-def _member(path: str, data_type: str) -> Column:
-    return F.try_variant_get(_DOCUMENT, f"$[0].{path}", data_type)
+def kind(path: str) -> str:
+    """Spark's name for the type of the value at a path, such as `STRING`; null if it is missing."""
+    return f"schema_of_variant({_member(path, 'variant')})"
 
 
-def as_sent(path: str) -> Column:
+def as_sent(path: str) -> str:
     """Any value at a dotted, case-sensitive path, as text; null if it is missing or a JSON null.
 
     A number is given by its value, so the zeros at the end of a fraction are lost.
@@ -44,12 +109,11 @@ def as_sent(path: str) -> Column:
     return _member(path, "string")
 
 
-def text(path: str) -> Column:
+def text(path: str) -> str:
     """The text at a path, or the digits of a whole number; null for any other value."""
-    kind = F.schema_of_variant(_member(path, "variant"))
-    return F.when(kind.rlike(r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"), as_sent(path))
+    return rf"CASE WHEN {kind(path)} RLIKE r'^(STRING|BIGINT|DECIMAL\(\d+,0\))$' THEN {as_sent(path)} END"
 
 
-def text_list(path: str) -> Column:
+def text_list(path: str) -> str:
     """The list at a path with its order, repeats and nulls; null for anything but a list."""
     return _member(path, "array<string>")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 # The spellings of null in a CSV field.
 NULL_WORDS = ("", "NULL", "null")
@@ -24,24 +23,24 @@ SCIENTIFIC_NUMERAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?"
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
-def _shaped_like(text: Column, shape: str) -> Column:
-    """The text if all of it has the shape, else empty text, which converts to nothing."""
-    return F.regexp_extract(text, rf"\A(?:{shape})\z", 0)
+def _shaped_like(text: str, shape: str) -> str:
+    """SQL for the text if all of it has the shape, else for empty text, which converts to nothing."""
+    return rf"regexp_extract({text}, r'\A(?:{shape})\z', 0)"
 
 
-def to_date(text: Column, date_format: str) -> Column:
-    """A real calendar date in one of the formats above, else null."""
-    return F.try_to_date(_shaped_like(text, _DATE_SHAPES[date_format]), date_format)
+def to_date(text: str, date_format: str) -> str:
+    """SQL for a real calendar date in one of the formats above, else null."""
+    return f"try_to_date({_shaped_like(text, _DATE_SHAPES[date_format])}, '{date_format}')"
 
 
-def to_decimal(text: Column, decimal_type: DataType | str, numeral: str = PLAIN_NUMERAL) -> Column:
-    """A numeral rounded half away from zero; null if it is no numeral or does not fit the type."""
-    return _shaped_like(text, numeral).try_cast(decimal_type)
+def to_decimal(text: str, decimal_type: str, numeral: str = PLAIN_NUMERAL) -> str:
+    """SQL for a numeral rounded half away from zero; null if it is no numeral or does not fit the type."""
+    return f"try_cast({_shaped_like(text, numeral)} AS {decimal_type})"
 
 
-def to_flag(text: Column) -> Column:
-    """Exactly `true` or `false`; other words that Spark would take for a yes or a no give null."""
-    return _shaped_like(text, "true|false").try_cast("boolean")
+def to_flag(text: str) -> str:
+    """SQL for exactly `true` or `false`; other words that Spark would take for a yes or a no give null."""
+    return f"try_cast({_shaped_like(text, 'true|false')} AS boolean)"
 
 
 def csv_fields(record: Column, width: int) -> Column:

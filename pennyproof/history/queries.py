@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennyproof.history import restore, risk, versions
+from pennyproof.history import dimension, restore, risk, versions
 from pennyproof.models.star import Star
 from pennyproof.sources.store import open_target
 
@@ -20,13 +20,21 @@ def account_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.changes_per_version(versions.read_history(spark, data_dir))
 
 
+def dim_accounts_history(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The account dimension with the period in which each row was valid, stored in place of the earlier one."""
+    periods = dimension.validity_periods(versions.read_history(spark, data_dir))
+    with open_target(spark, target_dir, "marts").commit("rebuild dim_accounts_history") as commit:
+        return commit.replace("dim_accounts_history", periods)
+
+
 def restore_snapshot(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, seconds_back: int = FIVE_MINUTES
 ) -> DataFrame:
     """In a stored copy of the history, make the state of `snapshot_as_of` current; list the versions then."""
     store = open_target(spark, target_dir, "history")
     history = versions.read_history(spark, data_dir)
-    restore.store_history(history, store)
+    if versions.LOG_TABLE not in store.snapshot().tables:
+        restore.store_history(history, store)
     restore.restore_as_of(store, versions.before_latest_change(history.log, seconds_back))
     sizes = versions.version_sizes(restore.stored_history(store))
     return sizes.select("version_id", "row_count", "account_ids", "restored_from", "is_current")

@@ -24,7 +24,8 @@ def stored_history(store: TableStore) -> AccountHistory:
 def restore_as_of(store: TableStore, instant: Column) -> int | None:
     """Make the state at an instant current again and return its new version id; None if none is that old.
 
-    The rows and their entry in the log are published together.
+    The rows and their entry in the log are published together. If the current version is already a restore of
+    that state, nothing is added and its id is returned.
     """
     log, rows = stored_history(store)
     # A clock that runs behind must not put the new version before the one that it undoes.
@@ -37,6 +38,9 @@ def restore_as_of(store: TableStore, instant: Column) -> int | None:
     new_id, restored_from = entry.select("version_id", "restored_from").first()
     if restored_from is None:
         return None
+    current = log.orderBy(F.desc("committed_at"), F.desc("version_id")).first()
+    if current.restored_from == restored_from:
+        return current.version_id
     with store.commit(f"restore account version {restored_from}") as commit:
         restored = rows.where(F.col("version_id") == restored_from)
         commit.append(ROWS_TABLE, restored.withColumn("version_id", F.lit(new_id).cast("bigint")))

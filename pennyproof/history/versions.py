@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -37,9 +37,14 @@ def last_version() -> Column:
     return F.max_by("version_id", F.struct("committed_at", "version_id"))
 
 
+def commit_order() -> WindowSpec:
+    """The whole log in order. The window holds a row per commit, not per account."""
+    return Window.orderBy("committed_at", "version_id")
+
+
 def of_next_version(value: Column | str) -> Column:
-    """A value from the following row of the log. The window holds a row per commit, not per account."""
-    return F.lead(value).over(Window.orderBy("committed_at", "version_id"))
+    """A value from the following row of the log."""
+    return F.lead(value).over(commit_order())
 
 
 def before_latest_change(log: DataFrame, seconds: int) -> Column:

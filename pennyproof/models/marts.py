@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pennyproof import rules
 from pennyproof.functions.conditions import is_after, is_contradictory
+from pennyproof.models import staging
 from pennyproof.operators.joins import lookup
 from pennyproof.operators.reshape import constant_table, date_spine
 
@@ -53,15 +54,56 @@ def date_dimension(payments: DataFrame, period_end: date = rules.PERIOD_END) ->
     )
 
 
-def payment_fact(payments: DataFrame, dim_accounts: DataFrame, *carried: str) -> DataFrame:
-    """Every payment with its account's region and risk band, followed by the `carried` columns.
+def _account_directory(accounts: DataFrame) -> DataFrame:
+    """One row per id of the dimension: its number of `_listings`, and its distinct `_details` with their counts."""
+    is_added_member = (F.col("account_id") == rules.UNKNOWN_ACCOUNT).cast("int")
+    distinct = account_dimension(accounts).dropna(subset="account_id").groupBy("account_id", "region", "risk_band")
+    details = F.collect_list(F.struct("region", "risk_band", "count")).alias("_details")
+    return distinct.count().groupBy("account_id").agg((F.sum("count") - is_added_member).alias("_listings"), details)
+
+
+def traced_payments(
+    card: DataFrame, bank: DataFrame, accounts: DataFrame, *carried: str, raw_card: DataFrame | None = None
+) -> DataFrame:
+    """The payment fact from deduplicated card rows as sent and cleaned bank rows, with the `carried` columns.
 
     No payment is lost: one without an account has null details, and one without an amount says so in
-    `has_amount`.
+    `has_amount`. An account listed n times gives n staged rows per card payment, and n fact rows per staged row
+    of either feed. The accounts are joined once and those copies made locally: `_staged` marks one fact row per
+    staged row, and `_first` one per payment. The busiest accounts are sought in `raw_card`, if it is given.
     """
-    details = dim_accounts.select("account_id", "region", "risk_band")
-    described = lookup(payments, details, ["account_id"]).withColumn("has_amount", F.isnotnull("amount_gbp"))
-    return described.select(*PAYMENT_COLUMNS, *carried)
+    unchecked = card.withColumn("is_unknown_account", F.lit(False)).selectExpr(*staging.CARD_CLEANING, *carried)
+    traffic = bank.select("account_id").union((card if raw_card is None else raw_card).select(F.trim("account_id")))
+    directory = _account_directory(accounts)
+    matched = lookup(staging.stack_payments(unchecked, bank), directory, ["account_id"], traffic=traffic)
+
+    is_card = F.col("source_system") == rules.CARD_SOURCE
+    is_unknown = is_card & (F.zeroifnull("_listings") == 0)
+    of_unknown = directory.where(F.col("account_id") == rules.UNKNOWN_ACCOUNT).select("_details").scalar()
+    resolved = {
+        "is_unknown_account": is_unknown,
+        "account_id": F.when(is_unknown, rules.UNKNOWN_ACCOUNT).otherwise(F.col("account_id")),
+        "has_amount": F.isnotnull("amount_gbp"),
+        "_details": F.when(is_unknown, of_unknown).otherwise(F.col("_details")),
+        "_listings": F.when(is_card & ~is_unknown, F.col("_listings")).otherwise(1),
+    }
+    return (
+        matched.withColumns(resolved)
+        .selectExpr("*", "posexplode_outer(_details) AS (_place, _detail)")
+        .selectExpr("*", "_detail.*", "explode(sequence(1, _listings * ifnull(_detail.count, 1))) AS _copy")
+        .selectExpr(
+            *PAYMENT_COLUMNS,
+            *carried,
+            "ifnull(_place, 0) = 0 AND _copy <= _listings AS _staged",
+            "ifnull(_place, 0) = 0 AND _copy = 1 AS _first",
+        )
+    )
+
+
+def payment_fact(card: DataFrame, raw_bank: DataFrame, raw_accounts: DataFrame) -> DataFrame:
+    """The fact rows of some deduplicated card rows and some bank rows, all as sent."""
+    traced = traced_payments(card, staging.clean_bank_payments(raw_bank), staging.clean_accounts(raw_accounts))
+    return traced.select(*PAYMENT_COLUMNS)
 
 
 def ageing_bucket(days_outstanding: Column) -> Column:
@@ -73,20 +115,21 @@ def ageing_bucket(days_outstanding: Column) -> Column:
     return label.otherwise(oldest.label)
 
 
-def age_settlements(settlements: DataFrame) -> DataFrame:
+def age_settlements(settlements: DataFrame, as_at_date: Column | None = None) -> DataFrame:
     """Add `days_outstanding` and `ageing_bucket`.
 
-    Ages run to the latest batch date of all the rows, not to today, so a rebuild gives the same answer.
-    The input is read twice; pin it first if it is costly.
+    By default ages run to the latest batch date of all the rows, not to today, so a rebuild gives the same
+    answer. The input is then read twice; pin it first if it is costly.
     """
-    as_at_date = settlements.agg(F.max("batch_date")).scalar()
+    if as_at_date is None:
+        as_at_date = settlements.agg(F.max("batch_date")).scalar()
     aged = settlements.withColumn("days_outstanding", F.datediff(as_at_date, "batch_date"))
     return aged.withColumn("ageing_bucket", ageing_bucket(F.col("days_outstanding")))
 
 
-def settlement_fact(settlements: DataFrame) -> DataFrame:
+def settlement_fact(settlements: DataFrame, as_at_date: Column | None = None) -> DataFrame:
     """One row per settlement, aged, and flagged if it contradicts itself. Money is summed from here."""
-    return age_settlements(settlements).withColumn("is_contradictory", is_contradictory())
+    return age_settlements(settlements, as_at_date).withColumn("is_contradictory", is_contradictory())
 
 
 def reason_fact(fct_settlements: DataFrame) -> DataFrame:

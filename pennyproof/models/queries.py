@@ -5,12 +5,15 @@ a new folder under `spark.checkpoint.dir` if none is given. Each function return
 """
 
 import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennyproof import rules
 from pennyproof.models import marts, staging
 from pennyproof.models.star import Star
+from pennyproof.operators.execution import pin_table
 from pennyproof.sources.store import open_target
 from pennyproof.sources.tables import RawTables
 
@@ -46,12 +49,16 @@ def stg_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement documents as typed columns.
 
     Values lost in the conversion are counted in the log and listed in the view `unconverted_settlement_values`.
+    Each document is parsed once, for both views.
     """
-    unconverted = unconverted_settlement_values(spark, data_dir)
+    star = Star(spark, data_dir)
+    audited = pin_table(staging.audited_settlements(star.raw.settlements))
+    star.stg_settlements = audited.select(*staging.SETTLEMENT_COLUMNS)
+    unconverted = staging.unconverted_values(audited)
     unconverted.createOrReplaceTempView("unconverted_settlement_values")
     for column, records in unconverted.groupBy("column_name").sum("records").collect():
         log.warning("%d settlement values sent for %s could not be converted.", records, column)
-    return _publish_view(Star(spark, data_dir), "stg_settlements")
+    return _publish_view(star, "stg_settlements")
 
 
 def unconverted_settlement_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +76,20 @@ def dim_accounts(spark: SparkSession, data_dir: str, target_dir: str | None = No
     return _publish_mart(Star(spark, data_dir), "dim_accounts", target_dir)
 
 
-def dim_dates(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def dim_dates(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, period_end: date = rules.PERIOD_END
+) -> DataFrame:
     """The calendar over the days that the payments span."""
     star = Star(spark, data_dir)
-    star.dim_dates = marts.date_dimension(staging.payment_dates(star.raw.card, star.raw.bank))
+    star.dim_dates = marts.date_dimension(staging.payment_dates(star.raw.card, star.raw.bank), period_end)
     return _publish_mart(star, "dim_dates", target_dir)
 
 
 def fct_payments(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The payment fact. Logs a warning if adding the account details changed the number of rows."""
     star = Star(spark, data_dir)
-    stacked = Observation()
-    star.int_payments_unioned = star.int_payments_unioned.observe(stacked, F.count("*").alias("rows"))
     fact = _publish_mart(star, "fct_payments", target_dir)
-    fact_rows, stacked_rows = fact.count(), stacked.get.get("rows", 0)
+    fact_rows, stacked_rows = star.traced_payments.agg(F.count("*"), F.count_if("_staged")).first()
     if fact_rows != stacked_rows:
         log.warning("The payment fact has %d rows but the stacked feeds have %d.", fact_rows, stacked_rows)
     return fact
@@ -98,6 +105,8 @@ def fct_settlement_reasons(spark: SparkSession, data_dir: str, target_dir: str |
     return _publish_mart(Star(spark, data_dir).pinned("stg_settlements"), "fct_settlement_reasons", target_dir)
 
 
-def fct_data_quality_log(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def fct_data_quality_log(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, period_end: date = rules.PERIOD_END
+) -> DataFrame:
     """The register of known defects with their current counts."""
-    return _publish_mart(Star(spark, data_dir), "fct_data_quality_log", target_dir)
+    return _publish_mart(Star(spark, data_dir, period_end), "fct_data_quality_log", target_dir)

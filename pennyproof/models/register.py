@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennyproof import rules
-from pennyproof.functions.conditions import is_after, is_miscased_currency, is_padded
-from pennyproof.operators.dedup import repeated_keys
+from pennyproof.functions.conditions import is_after
+from pennyproof.functions.money import count_or_zero
 from pennyproof.operators.reshape import constant_table, stack, stack_measures
 
 # What has become of a defect: corrected in staging, lived with, raised with the sender, or undecided.
@@ -86,27 +86,28 @@ KNOWN_DEFECTS = (
 )
 
 
-def defect_register(
-    raw_card: DataFrame, fct_payments: DataFrame, fct_settlements: DataFrame, period_end: date = rules.PERIOD_END
-) -> DataFrame:
-    """One row per known defect, also at a count of zero. Fixed defects are counted in the raw feed."""
+def defect_register(payments: DataFrame, fct_settlements: DataFrame, period_end: date = rules.PERIOD_END) -> DataFrame:
+    """One row per known defect, also at a count of zero.
+
+    `payments` is the traced fact. Its card rows carry the counts of the raw feed's fixed defects, taken while
+    it was deduplicated, so the raw feed is not read again.
+    """
+    sent = F.when(F.col("_first"), F.col("_sent"))
     counts = stack_measures(
-        repeated_keys(raw_card, "txn_id").agg(F.count("*").alias("resent_ids")),
-        raw_card.agg(
-            F.count_if(is_miscased_currency()).alias("miscased_currencies"),
-            F.count_if(is_padded("account_id")).alias("padded_accounts"),
-        ),
-        fct_payments.agg(
+        payments.agg(
+            F.count_if(sent["copies"] > 1).alias("resent_ids"),
+            count_or_zero(sent["miscased"]).alias("miscased_currencies"),
+            count_or_zero(sent["padded"]).alias("padded_accounts"),
             F.count_if("is_unknown_account").alias("unknown_accounts"),
             F.count_if(~F.col("has_amount")).alias("missing_amounts"),
             F.count_if(is_after("posted_date", period_end)).alias("late_dates"),
-        ),
+        )
     )
     contradictions = fct_settlements.where("is_contradictory").agg(
         F.lit("contradictions").alias("measure"), F.count("*").alias("value"), F.sum("gross_gbp").alias("gbp_value")
     )
     entries = constant_table(
-        raw_card.sparkSession,
+        payments.sparkSession,
         ", ".join(["sort_order int", *(f"{name} string" for name in KnownDefect._fields)]),
         ((place, *defect) for place, defect in enumerate(KNOWN_DEFECTS, start=1)),
     )

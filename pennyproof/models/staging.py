@@ -8,22 +8,46 @@ from pyspark.sql import functions as F
 
 from pennyproof import rules
 from pennyproof.functions import documents
-from pennyproof.functions.money import AMOUNT, pence_to_pounds
+from pennyproof.functions.conditions import is_miscased_currency, is_padded
+from pennyproof.functions.money import AMOUNT
 from pennyproof.functions.text import ISO_DATE, SCIENTIFIC_NUMERAL, to_date, to_decimal, to_flag
-from pennyproof.operators.dedup import keep_first
-from pennyproof.operators.execution import spread
+from pennyproof.operators.dedup import keep_first, sort_key
 from pennyproof.operators.joins import lookup
 
 # Which copy of a resent card transaction counts: the earliest, then the cheapest. The other columns only
 # make the choice the same on every run.
 CARD_COPY_ORDER = ("posted_date", "gross_amount", "account_id", "merchant_name", "currency", "channel", "status")
 
+_BANK_STATUS_CASES = " ".join(f"WHEN '{theirs}' THEN '{ours}'" for theirs, ours in rules.BANK_STATUSES.items())
+
+# The columns of each cleaned feed. They are SQL so that the views in a catalog share them with the jobs.
+ACCOUNT_CLEANING = ("trim(account_id) AS account_id", "account_name", "region", "opened_date", "risk_band")
+CARD_CLEANING = (
+    "txn_id",
+    "posted_date",
+    f"if(is_unknown_account, '{rules.UNKNOWN_ACCOUNT}', trim(account_id)) AS account_id",
+    "is_unknown_account",
+    "merchant_name",
+    "gross_amount AS amount_gbp",
+    "upper(currency) AS currency",
+    "channel",
+    "status",
+)
+BANK_CLEANING = (
+    "transaction_reference AS txn_id",
+    "value_date AS posted_date",
+    "trim(customer_account) AS account_id",
+    "counterparty AS merchant_name",
+    f"CAST(amount_minor_units * 0.01 AS {AMOUNT}) AS amount_gbp",
+    "upper(currency_code) AS currency",
+    "lower(transaction_type) AS channel",
+    f"CASE settlement_status {_BANK_STATUS_CASES} END AS status",
+)
+
 
 def clean_accounts(raw_accounts: DataFrame) -> DataFrame:
     """The account list without the padding that makes ids fail to match. No row is removed."""
-    return raw_accounts.select(
-        F.trim("account_id").alias("account_id"), "account_name", "region", "opened_date", "risk_band"
-    )
+    return raw_accounts.selectExpr(*ACCOUNT_CLEANING)
 
 
 def listed_account_ids(raw_accounts: DataFrame) -> DataFrame:
@@ -36,48 +60,42 @@ def first_card_copies(raw_card: DataFrame) -> DataFrame:
     return keep_first(raw_card.select("txn_id", *CARD_COPY_ORDER), "txn_id", CARD_COPY_ORDER)
 
 
-def flag_unknown_accounts(card: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Card rows as sent, with `is_unknown_account`. A row comes once for each listing of its account."""
+def tallied_card_copies(raw_card: DataFrame) -> DataFrame:
+    """The rows of `first_card_copies`, each with a struct `_sent` that counts all its copies and their defects."""
+    sent = F.struct(
+        F.count("*").alias("copies"),
+        F.count_if(is_miscased_currency()).alias("miscased"),
+        F.count_if(is_padded("account_id")).alias("padded"),
+    )
+    best = raw_card.groupBy("txn_id").agg(F.min(sort_key(CARD_COPY_ORDER)).alias("best"), sent.alias("_sent"))
+    return best.select("txn_id", *(f"best.{column}" for column in CARD_COPY_ORDER), "_sent")
+
+
+def flag_unknown_accounts(card: DataFrame, accounts: DataFrame, raw_card: DataFrame | None = None) -> DataFrame:
+    """Card rows as sent, with `is_unknown_account`. A row comes once for each listing of its account.
+
+    If the rows were derived from `raw_card`, the busiest accounts are sought there, which is cheaper.
+    """
     listed = accounts.select(F.col("account_id").alias("_account"), F.lit(True).alias("_listed"))
-    matched = lookup(card.withColumn("_account", F.trim("account_id")), listed, ["_account"])
+    facts, traffic = (rows and rows.withColumn("_account", F.trim("account_id")) for rows in (card, raw_card))
+    matched = lookup(facts, listed, ["_account"], traffic=traffic)
     return matched.select(*card.columns, F.isnull("_listed").alias("is_unknown_account"))
 
 
-def clean_card_payments(card: DataFrame, accounts: DataFrame, *carried: str) -> DataFrame:
+def clean_card_payments(
+    card: DataFrame, accounts: DataFrame, *carried: str, raw_card: DataFrame | None = None
+) -> DataFrame:
     """Deduplicated card rows with padding and case fixed, followed by the `carried` columns.
 
     A payment to an unlisted account is still real money, so it is labelled rather than dropped. An account
     listed twice doubles its payments; that is left for the checks to expose, not hidden here.
     """
-    account = F.when(F.col("is_unknown_account"), rules.UNKNOWN_ACCOUNT).otherwise(F.trim("account_id"))
-    return flag_unknown_accounts(card, accounts).select(
-        "txn_id",
-        "posted_date",
-        account.alias("account_id"),
-        "is_unknown_account",
-        "merchant_name",
-        F.col("gross_amount").alias("amount_gbp"),
-        F.upper("currency").alias("currency"),
-        "channel",
-        "status",
-        *carried,
-    )
+    return flag_unknown_accounts(card, accounts, raw_card).selectExpr(*CARD_CLEANING, *carried)
 
 
 def clean_bank_payments(raw_bank: DataFrame, *carried: str) -> DataFrame:
     """The bank feed in the card feed's names, case, statuses and unit, followed by the `carried` columns."""
-    statuses = F.create_map(*(F.lit(word) for pair in rules.BANK_STATUSES.items() for word in pair))
-    return raw_bank.select(
-        F.col("transaction_reference").alias("txn_id"),
-        F.col("value_date").alias("posted_date"),
-        F.trim("customer_account").alias("account_id"),
-        F.col("counterparty").alias("merchant_name"),
-        pence_to_pounds(F.col("amount_minor_units")).alias("amount_gbp"),
-        F.upper("currency_code").alias("currency"),
-        F.lower("transaction_type").alias("channel"),
-        F.try_element_at(statuses, "settlement_status").alias("status"),
-        *carried,
-    )
+    return raw_bank.selectExpr(*BANK_CLEANING, *carried)
 
 
 def stack_payments(card: DataFrame, bank: DataFrame) -> DataFrame:
@@ -94,22 +112,22 @@ def payment_dates(raw_card: DataFrame, raw_bank: DataFrame) -> DataFrame:
 
 
 class SettlementField(NamedTuple):
-    """Where a column lies in a settlement document, and how the value found there is converted."""
+    """Where a column lies in a settlement document, and the SQL that converts the value at a path."""
 
     column: str
     path: str
-    read: Callable[[str], Column]
+    read: Callable[[str], str]
 
 
-def _date_at(path: str) -> Column:
+def _date_at(path: str) -> str:
     return to_date(documents.as_sent(path), ISO_DATE)
 
 
-def _pounds_at(path: str) -> Column:
+def _pounds_at(path: str) -> str:
     return to_decimal(documents.as_sent(path), "decimal(12,2)", SCIENTIFIC_NUMERAL)
 
 
-def _flag_at(path: str) -> Column:
+def _flag_at(path: str) -> str:
     return to_flag(documents.as_sent(path))
 
 
@@ -125,11 +143,12 @@ SETTLEMENT_FIELDS = (
     SettlementField("reason_codes", "reason_codes", documents.text_list),
 )
 SETTLEMENT_COLUMNS = tuple(field.column for field in SETTLEMENT_FIELDS)
+SETTLEMENT_PATHS = tuple(field.path for field in SETTLEMENT_FIELDS)
 
 
 def _with_fields(raw_settlements: DataFrame) -> DataFrame:
-    parsed = documents.with_document(spread(raw_settlements), "payload")
-    return parsed.withColumns({field.column: field.read(field.path) for field in SETTLEMENT_FIELDS})
+    parsed = documents.with_document(raw_settlements, "payload", SETTLEMENT_PATHS)
+    return parsed.withColumns({field.column: F.expr(field.read(field.path)) for field in SETTLEMENT_FIELDS})
 
 
 def _cleaned(fields: DataFrame, *carried: Column | str) -> DataFrame:
@@ -154,8 +173,9 @@ def audited_settlements(raw_settlements: DataFrame) -> DataFrame:
 
     A document that is no JSON object is held whole, in the struct's field `payload`.
     """
-    lost = [F.when(F.isnull(column), documents.as_sent(path)).alias(column) for column, path, _ in SETTLEMENT_FIELDS]
-    unreadable = F.when(F.isnull("settlement_id") & ~documents.is_object(), F.col("payload")).alias("payload")
+    sent = {field.column: F.expr(documents.as_sent(field.path)) for field in SETTLEMENT_FIELDS}
+    lost = [F.when(F.isnull(column), value).alias(column) for column, value in sent.items()]
+    unreadable = F.when(F.isnull("settlement_id") & ~F.expr(documents.is_object()), F.col("payload")).alias("payload")
     return _cleaned(_with_fields(raw_settlements), "delivered_on", F.struct(*lost, unreadable).alias("unconverted"))
 
 
@@ -164,7 +184,8 @@ def unconverted_values(audited: DataFrame) -> DataFrame:
     lost = audited.select("delivered_on", "unconverted.*")
     cells = (F.struct(F.lit(name).alias("column_name"), F.col(name).alias("sent_value")) for name in lost.columns[1:])
     return (
-        lost.select("delivered_on", F.inline(F.array(*cells)))
+        lost.dropna("all", subset=lost.columns[1:])
+        .select("delivered_on", F.inline(F.array(*cells)))
         .dropna(subset="sent_value")
         .groupBy("column_name", "sent_value")
         .agg(

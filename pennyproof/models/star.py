@@ -1,13 +1,17 @@
 """The eleven models, wired to each other and to the raw tables."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pennyproof import rules
 from pennyproof.models import marts, register, staging
 from pennyproof.operators.execution import pin_table
+from pennyproof.session import all_at_once
 from pennyproof.sources.store import Commit
 from pennyproof.sources.tables import RawTables
 
@@ -27,8 +31,23 @@ MART_TABLES = (
     "fct_data_quality_log",
 )
 
-# The large facts' files are sorted by these dates, so that a query for some days skips the other days' pages.
-_DATED_BY = {"fct_payments": "posted_date", "fct_settlements": "batch_date"}
+# The columns of the traced payments and the staged settlements that other models' columns are derived from.
+_CONTRADICTION = ("is_reconciled", "reason_codes")
+_DERIVED_FROM = {
+    "date_day": {"posted_date"},
+    "days_outstanding": {"batch_date"},
+    "ageing_bucket": {"batch_date", "is_reconciled"},
+    "reason_code": {"reason_codes"},
+    "row_count": {"_first", "_sent", "is_unknown_account", "has_amount", "posted_date", *_CONTRADICTION},
+    "gbp_value": {"gross_gbp", *_CONTRADICTION},
+}
+
+
+def _pin_columns(rows: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Pin some columns only. The others can still be named in a plan, but reading one is an error."""
+    pinned = pin_table(rows.select(*(name for name in rows.columns if name in wanted)))
+    missing = (f"CAST(raise_error('{c} is not pinned') AS {kind}) AS {c}" for c, kind in rows.dtypes if c not in wanted)
+    return pinned.selectExpr("*", *missing)
 
 
 class Star:
@@ -53,15 +72,45 @@ class Star:
             self[model] = pin_table(self[model])
         return self
 
+    def narrowed(self, columns: Collection[str]) -> "Star":
+        """Deduplicate the cards and parse the settlements now, once, keeping only what these columns need.
+
+        Any model's columns of those names, and the number of rows of the payment models, are then cheap to read.
+        """
+        wanted = {"source_system", "_staged", *columns}.union(*(_DERIVED_FROM.get(name, ()) for name in columns))
+
+        def pin_payments() -> None:
+            self._read_payments_from(_pin_columns(self.traced_payments, wanted))
+
+        def pin_settlements() -> None:
+            if wanted.intersection(staging.SETTLEMENT_COLUMNS):
+                self.stg_settlements = _pin_columns(self.stg_settlements, wanted)
+
+        all_at_once(self.raw.spark, pin_payments, pin_settlements)
+        return self
+
     def store(self, mart: str, commit: Commit) -> DataFrame:
-        """Replace a mart's table in a commit, and read the mart from there from now on."""
-        rows = self[mart].sortWithinPartitions(_DATED_BY[mart]) if mart in _DATED_BY else self[mart]
-        self[mart] = commit.replace(mart, rows)
+        """Replace a mart's table in a commit, and read the mart from there from now on.
+
+        The large facts' files are sorted by date, so that a query for some days skips the other days' pages.
+        The payments' files also hold the tracing columns, which are no part of the table.
+        """
+        if mart == "fct_payments":
+            files = commit.store.write(mart, self.traced_payments.sortWithinPartitions("posted_date"))
+            commit.replace(mart, files._replace(schema=StructType([files.schema[c] for c in marts.PAYMENT_COLUMNS])))
+            self._read_payments_from(commit.store.scan(files))
+        else:
+            rows = self[mart].sortWithinPartitions("batch_date") if mart == "fct_settlements" else self[mart]
+            self[mart] = commit.replace(mart, rows)
         return self[mart]
 
-    def replan(self, model: str) -> None:
-        """Forget a model's plan, so that its next use reads whatever its inputs have been replaced with."""
-        vars(self).pop(model, None)
+    def _read_payments_from(self, traced: DataFrame) -> None:
+        """Take all models that depend on the deduplicated cards from one computed copy of the traced fact."""
+        self.traced_payments = traced
+        self.fct_payments = traced.select(*marts.PAYMENT_COLUMNS)
+        staged = traced.where("_staged").select(*marts.PAYMENT_COLUMNS).drop("has_amount", "region", "risk_band")
+        self.int_payments_unioned = staged
+        self.stg_card_payments = staged.where(F.col("source_system") == rules.CARD_SOURCE).drop("source_system")
 
     @cached_property
     def stg_accounts(self) -> DataFrame:
@@ -69,7 +118,8 @@ class Star:
 
     @cached_property
     def stg_card_payments(self) -> DataFrame:
-        return staging.clean_card_payments(staging.first_card_copies(self.raw.card), self.stg_accounts)
+        kept = staging.first_card_copies(self.raw.card)
+        return staging.clean_card_payments(kept, self.stg_accounts, raw_card=self.raw.card)
 
     @cached_property
     def stg_bank_payments(self) -> DataFrame:
@@ -91,9 +141,14 @@ class Star:
     def dim_dates(self) -> DataFrame:
         return marts.date_dimension(self.int_payments_unioned, self.period_end)
 
+    @cached_property
+    def traced_payments(self) -> DataFrame:
+        kept = staging.tallied_card_copies(self.raw.card)
+        return marts.traced_payments(kept, self.stg_bank_payments, self.stg_accounts, "_sent", raw_card=self.raw.card)
+
     @cached_property
     def fct_payments(self) -> DataFrame:
-        return marts.payment_fact(self.int_payments_unioned, self.dim_accounts)
+        return self.traced_payments.select(*marts.PAYMENT_COLUMNS)
 
     @cached_property
     def fct_settlements(self) -> DataFrame:
@@ -105,4 +160,4 @@ class Star:
 
     @cached_property
     def fct_data_quality_log(self) -> DataFrame:
-        return register.defect_register(self.raw.card, self.fct_payments, self.fct_settlements, self.period_end)
+        return register.defect_register(self.traced_payments, self.fct_settlements, self.period_end)

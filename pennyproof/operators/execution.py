@@ -1,13 +1,10 @@
-"""Deciding how a DataFrame is computed: once or repeatedly, and on how many cores."""
+"""Computing a DataFrame once, for whatever reads it repeatedly."""
 
-from pyspark.sql import DataFrame
+import uuid
 
-from pennyproof.session import scratch_folder, shared_folder
+from pyspark.sql import DataFrame
 
-# By default Spark does not cut a file scan into pieces smaller than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-# Below this size a shuffle takes longer than the work that it would share out.
-_TRIVIAL_BYTES = 512 << 10
+from pennyproof.session import shared_folder
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -16,9 +13,12 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def pin_table(frame: DataFrame) -> DataFrame:
-    """Like `pin`, but as Parquet: slower to write, but read column by column and of a known size to joins."""
-    folder = scratch_folder(frame.sparkSession, "pinned")
+def pin_table(frame: DataFrame, within: str | None = None) -> DataFrame:
+    """Like `pin`, but as Parquet: slower to write, but read column by column and of a known size to joins.
+
+    A table pinned `within` a `working_folder` goes when that does.
+    """
+    folder = f"{within or shared_folder(frame.sparkSession)}/pinned-{uuid.uuid4().hex}"
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -26,14 +26,3 @@ def pin_table(frame: DataFrame) -> DataFrame:
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own estimate of a DataFrame's size, taken from file sizes without running a job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Share out an input that would leave cores idle, ahead of costly per-row work.
-
-    A large input already has a task for every core and is returned as it is.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if not frame.isStreaming and _TRIVIAL_BYTES < estimated_bytes(frame) < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return frame.repartition(cores)
-    return frame

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from pennyproof.operators.execution import estimated_bytes
 
-# Into how many parts `lookup` divides every key, or, where it knows them, only the busiest keys.
-SALTS = 16
+# `lookup` salts this many keys, which share this many salts per shuffle partition in proportion to their rows.
 BUSIEST_KEYS = 200
-SALTS_OF_BUSIEST = 256
+SALTS_PER_PARTITION = 4
 
 # The 64-bit words in the bitmap of `sift`. Its broadcast has at most as many rows, about 64 MB as a hash table.
 _BITMAP_WORDS = 1 << 20
@@ -42,27 +41,27 @@ def lookup(
     *,
     nulls_match: bool = False,
     weight: str | None = None,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension without sending a hot key's rows to one task.
 
-    A dimension that is small enough is broadcast. Otherwise its rows are repeated and each partition of the
-    facts joins one of the copies, which also divides facts that are equal in every column; a task that is run
-    again picks the same copy. Both sides then come straight from a shuffle, the one shape in which adaptive
-    execution goes on to split whatever is still too large.
+    A dimension that is small enough is broadcast. Otherwise the rows of the busiest keys are repeated, and each
+    partition of the facts joins one of the copies, which also divides facts that are equal in every column; a
+    task that is run again picks the same copy. Both sides then come straight from a shuffle, the one shape in
+    which adaptive execution goes on to split whatever is still too large.
 
-    If the dimension has one row per key and a `weight` column that counts the key's facts, only the busiest
-    keys are repeated. Use that for a dimension that may be nearly as large as the facts.
+    The busiest keys are found by counting the facts. If those are costly, give rows with much the same keys as
+    `traffic`, or name a `weight` column of a dimension with one row per key that has the counts already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the dimension's copies.")
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, nulls_match=nulls_match)
 
+    counts = dimension if weight else (facts if traffic is None else traffic).groupBy(*keys).count()
+    salts = _salts_of_busiest(counts.select(*keys, F.col(weight or "count").alias("_rows")), keys)
+
     def with_number_of_salts(side: DataFrame) -> DataFrame:
-        if weight is None:
-            return side.withColumn("_salt", F.lit(SALTS))
-        busiest = dimension.orderBy(F.desc(weight), *keys).limit(BUSIEST_KEYS)
-        salts = busiest.select(*keys, F.lit(SALTS_OF_BUSIEST).alias("_salt"))
         return join_on(side, F.broadcast(salts), keys, nulls_match=True).fillna({"_salt": 1})
 
     salted = with_number_of_salts(facts).withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
@@ -70,6 +69,14 @@ def lookup(
     return join_on(salted, copies, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
+def _salts_of_busiest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    all_salts = SALTS_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = counts.orderBy(F.desc("_rows"), *keys).limit(BUSIEST_KEYS)
+    together = busiest.agg(F.collect_list(F.struct(*counts.columns)).alias("_each"), F.sum("_rows").alias("_all"))
+    share = F.greatest(F.ceil(F.try_divide("_rows", "_all") * all_salts), F.lit(1))
+    return together.select(F.inline("_each"), "_all").select(*keys, share.cast("int").alias("_salt"))
+
+
 def sift(table: DataFrame, batch: DataFrame, key: str, *, nulls_match: bool = False) -> tuple[DataFrame, DataFrame]:
     """Divide a large table, without a shuffle, into the rows whose key may be in a batch and those whose key is not.
 
@@ -88,3 +95,9 @@ def sift(table: DataFrame, batch: DataFrame, key: str, *, nulls_match: bool = Fa
 def screen(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop most rows of a large table whose key, null or not, is not in a batch. No match is ever lost."""
     return table if fits_broadcast(table) else sift(table, batch, key, nulls_match=True)[0]
+
+
+def with_keys_in(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of some distinct keys, given as one column, null matching null."""
+    (key,) = keys.columns
+    return lookup(screen(table, keys, key), keys, [key], "left_semi", nulls_match=True)

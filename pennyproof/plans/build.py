@@ -1,18 +1,19 @@
 """Rebuilding every model from the raw tables and checking the result."""
 
+from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pennyproof import rules
 from pennyproof.models import staging
 from pennyproof.models.star import MART_TABLES, STAGING_VIEWS, Star
-from pennyproof.operators.execution import pin, pin_table
-from pennyproof.operators.reshape import constant_table, count_rows, stack, stack_measures
+from pennyproof.operators.execution import pin_table
+from pennyproof.operators.reshape import constant_table
 from pennyproof.quality import checks
 from pennyproof.quality.declared import COLUMN_CHECKS, ROW_COUNT_CHECKS
-from pennyproof.session import side_by_side
+from pennyproof.session import all_at_once, side_by_side, working_folder
 from pennyproof.sources.store import Commit, open_target
 
 SUMMARY_TABLE = "build_summary"
@@ -34,49 +35,53 @@ def nightly_build(
 def build_and_check(star: Star, commit: Commit) -> DataFrame:
     """Publish the staging views, add the marts and the checks' report to the commit, and return the summary.
 
-    Deduplicating the cards and parsing the settlements are done once. Afterwards `star` reads the stored
-    marts, so what is checked is what readers will see.
+    The raw cards are read once, straight into the payment fact, and the settlements are parsed once. Afterwards
+    `star` reads the stored marts, so what is checked is what readers will see.
     """
-    for view in STAGING_VIEWS:
-        star[view].createOrReplaceTempView(view)
-    side_by_side(commit.store.spark, lambda store: store(star, commit), [_store_payments, _store_settlements])
-    star.store("fct_data_quality_log", commit)
+    spark = commit.store.spark
+    side_by_side(spark, lambda store: store(star, commit), [_store_payments, _store_settlements, _store_accounts])
+    side_by_side(spark, lambda mart: star.store(mart, commit), ["dim_dates", "fct_data_quality_log"])
+
+    grades, row_counts = checks.grade_checks(star, COLUMN_CHECKS, ROW_COUNT_CHECKS)
+    commit.replace(checks.REPORT_TABLE, checks.report_of(spark, grades))
+    return commit.replace(SUMMARY_TABLE, _summarise(spark, grades, row_counts))
 
-    counts = pin(count_rows({model: star[model] for model in STAGING_VIEWS + MART_TABLES}))
-    report = commit.replace(checks.REPORT_TABLE, checks.grade_checks(star, COLUMN_CHECKS, counts, ROW_COUNT_CHECKS))
-    return commit.replace(SUMMARY_TABLE, _summarise(counts, report))
+
+def _store_accounts(star: Star, commit: Commit) -> None:
+    star.stg_accounts.createOrReplaceTempView("stg_accounts")
+    star.store("dim_accounts", commit)
 
 
 def _store_payments(star: Star, commit: Commit) -> None:
-    star.pinned("stg_card_payments").replan("int_payments_unioned")
-    for mart in ("dim_accounts", "fct_payments", "dim_dates"):
-        star.store(mart, commit)
+    for view in ("stg_card_payments", "stg_bank_payments", "int_payments_unioned"):
+        star[view].createOrReplaceTempView(view)
+    star.store("fct_payments", commit)
 
 
 def _store_settlements(star: Star, commit: Commit) -> None:
-    audited = pin_table(staging.audited_settlements(star.raw.settlements))
-    star.stg_settlements = audited.select(*staging.SETTLEMENT_COLUMNS)
-    for mart in ("fct_settlements", "fct_settlement_reasons"):
-        star.store(mart, commit)
-    commit.replace(UNCONVERTED_TABLE, staging.unconverted_values(audited))
+    """Ageing needs the latest batch date first, so the typed fields wait in a working folder meanwhile."""
+    star.stg_settlements.createOrReplaceTempView("stg_settlements")
+    with working_folder(commit.store.spark, "settlements") as folder:
+        audited = pin_table(staging.audited_settlements(star.raw.settlements), folder)
+        star.stg_settlements = audited.select(*staging.SETTLEMENT_COLUMNS)
+        star.stg_settlements = star.store("fct_settlements", commit).select(*staging.SETTLEMENT_COLUMNS)
+        all_at_once(
+            commit.store.spark,
+            lambda: star.store("fct_settlement_reasons", commit),
+            lambda: commit.replace(UNCONVERTED_TABLE, staging.unconverted_values(audited)),
+        )
 
 
-def _summarise(counts: DataFrame, report: DataFrame) -> DataFrame:
+def _summarise(spark: SparkSession, grades: Sequence[checks.Grade], row_counts: dict[str, int]) -> DataFrame:
     """Per model: where it lives, its rows, how its checks went, and whether the whole build is sound."""
-    places = constant_table(
-        report.sparkSession,
-        "model string, layer string, stored_as string",
-        [(view, "staging", "view") for view in STAGING_VIEWS] + [(mart, "marts", "table") for mart in MART_TABLES],
-    )
-    errors = F.count_if(F.col("status") == checks.ERROR)
-    return (
-        stack([places, stack_measures(counts).toDF("model", "row_count"), report])
-        .groupBy("model")
-        .agg(
-            *(F.max(column).alias(column) for column in ("layer", "stored_as", "row_count")),
-            F.count("status").alias("checks"),
-            F.count_if(F.col("status") == checks.WARN).alias("warnings"),
-            errors.alias("errors"),
-        )
-        .withColumn("build_ok", report.agg(errors).scalar() == 0)
+    places = dict.fromkeys(STAGING_VIEWS, ("staging", "view")) | dict.fromkeys(MART_TABLES, ("marts", "table"))
+    build_ok = all(grade.status != checks.ERROR for grade in grades)
+    rows = []
+    for model, place in places.items():
+        own = Counter(grade.status for grade in grades if grade.model == model)
+        rows.append((model, *place, row_counts[model], own.total(), own[checks.WARN], own[checks.ERROR], build_ok))
+    columns = (
+        "model string, layer string, stored_as string, row_count bigint, "
+        "checks bigint, warnings bigint, errors bigint, build_ok boolean"
     )
+    return constant_table(spark, columns, rows).coalesce(1)

@@ -28,7 +28,11 @@ class RunResult(NamedTuple):
 
 
 def files_to_worklist(
-    spark: SparkSession, landing_dir: str, target_dir: str, period_end: date = rules.PERIOD_END
+    spark: SparkSession,
+    landing_dir: str,
+    target_dir: str,
+    period_end: date = rules.PERIOD_END,
+    ignore: str | None = None,
 ) -> RunResult:
     """Load the files into `<target_dir>/raw`, then build, check and rank into `<target_dir>/marts`.
 
@@ -36,7 +40,7 @@ def files_to_worklist(
     skips the load if that was published and the files have not changed since.
     """
     raw, marts = (TableStore(spark, posixpath.join(target_dir, layer)) for layer in ("raw", "marts"))
-    _load_unless_current(raw, landing_dir)
+    _load_unless_current(raw, list_files(spark, landing_dir, ignore))
 
     star = Star(spark, raw.root, period_end)
     with marts.commit("rebuild all models and the worklist") as commit:
@@ -47,14 +51,13 @@ def files_to_worklist(
     return RunResult(worklist, commit.read(checks.REPORT_TABLE), succeeded)
 
 
-def _load_unless_current(raw: TableStore, landing_dir: str) -> None:
-    files = list_files(raw.spark, landing_dir)
-    (fingerprint,) = files.agg(F.bit_xor(F.xxhash64(F.lit(str(landing_dir)), *files.columns))).first()
+def _load_unless_current(raw: TableStore, files: DataFrame) -> None:
+    (fingerprint,) = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()
     published = raw.snapshot()
     if published.notes.get("full_load") == {"files": fingerprint, "version": published.version}:
-        log.info("The raw tables already hold the files in %s.", landing_dir)
+        log.info("The raw tables in %s already hold these files.", raw.root)
         return
     with raw.commit("load all feeds") as commit:
-        load.replace_feeds(commit, landing_dir)
+        load.replace_feeds(commit, files)
         commit.replace(load.REPORT_TABLE, load.file_outcomes(commit, files))
         commit.notes["full_load"] = {"files": fingerprint, "version": commit.version}

@@ -2,22 +2,28 @@
 
 A delivery is what one feed sent on one day. A run publishes its rows together with the list of deliveries
 applied so far, so none is lost or applied twice wherever a run stops. Merge a day only when it is complete:
-a run that finds more rows for a day already merged refuses to go on.
+a run that finds other rows, or none, for a day already merged refuses to go on.
+
+A run reads only the pending days' partitions of a loaded raw table. Of the stored tables it reads the id columns,
+and whole rows only from the folders that hold an id which came again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennyproof import rules
 from pennyproof.models import marts, staging
 from pennyproof.operators.dedup import sort_key
-from pennyproof.operators.execution import pin
+from pennyproof.operators.execution import pin_table
 from pennyproof.operators.joins import join_on, screen
 from pennyproof.operators.reshape import stack
+from pennyproof.session import working_folder
 from pennyproof.sources.feeds import BANK, CARD, SETTLEMENTS, Feed
-from pennyproof.sources.store import Commit, Snapshot, TableStore
+from pennyproof.sources.store import Commit, Snapshot, TableStore, month_of
 from pennyproof.sources.tables import RawTables
 
 KEPT_CARD_COPIES = "kept_card_copies"
@@ -42,14 +48,13 @@ def pending_deliveries(
     raw: RawTables, published: Snapshot, feeds: Sequence[Feed], until: date = date.max
 ) -> dict[str, Deliveries]:
     """By feed name, the deliveries up to `until` that have not been merged."""
-    applied = {feed.name: applied_deliveries(published, feed) for feed in feeds}
-    pending = {feed.name: {} for feed in feeds}
-    sent = stack(raw.of(feed).select(F.lit(feed.name).alias("feed"), "delivered_on") for feed in feeds)
-    for name, day, rows in sent.groupBy("feed", "delivered_on").count().collect():
-        if applied[name].get(day, rows) != rows:
-            raise DeliveryChanged(f"The {name} delivery of {day} has {rows} rows; {applied[name][day]} were merged.")
-        if day <= until and day not in applied[name]:
-            pending[name][day] = rows
+    pending = {}
+    for feed in feeds:
+        applied, sent = applied_deliveries(published, feed), raw.deliveries(feed)
+        for day, merged in applied.items():
+            if (rows := sent.get(day, 0)) != merged:
+                raise DeliveryChanged(f"The {feed.name} delivery of {day} has {rows} rows; {merged} were merged.")
+        pending[feed.name] = {day: rows for day, rows in sent.items() if day <= until and day not in applied}
     return pending
 
 
@@ -60,8 +65,9 @@ def _take(raw: RawTables, commit: Commit, feed: Feed, pending: dict[str, Deliver
     return raw.of(feed).where(F.col("delivered_on").isin(sorted(pending[feed.name])))
 
 
-def merge_card_copies(commit: Commit, raw_card: DataFrame) -> DataFrame:
-    """Store the new card rows that staging would now keep, and return them as sent.
+@contextmanager
+def merged_card_copies(commit: Commit, raw_card: DataFrame) -> Iterator[DataFrame]:
+    """Store the new card rows that staging would now keep, and hold them, as sent, for the block.
 
     A row that beats a copy from an earlier delivery carries that copy as the struct `_displaced`.
     """
@@ -69,10 +75,24 @@ def merge_card_copies(commit: Commit, raw_card: DataFrame) -> DataFrame:
     challengers = staging.first_card_copies(raw_card)
     held = challengers.limit(0)
     if KEPT_CARD_COPIES in commit.tables:
-        held = screen(commit.read(KEPT_CARD_COPIES), raw_card, "txn_id")
+        ids = raw_card.select("txn_id")
+        held = screen(commit.store.scan(commit.holding(KEPT_CARD_COPIES, ids)), ids, "txn_id")
     contests = join_on(challengers, held.select("txn_id", rank.alias("_displaced")), ["txn_id"], nulls_match=True)
-    winners = contests.where(F.isnull("_displaced") | (rank < F.col("_displaced")))
-    return commit.upsert(KEPT_CARD_COPIES, winners, ["txn_id"], F.isnotnull("_displaced"))
+    with working_folder(commit.store.spark, "winners") as folder:
+        winners = pin_table(contests.where(F.isnull("_displaced") | (rank < F.col("_displaced"))), folder)
+        displaced = winners.dropna(subset="_displaced").select("txn_id")
+        commit.upsert(KEPT_CARD_COPIES, winners.drop("_displaced"), displaced, month_of("posted_date"))
+        yield winners
+
+
+def payment_keys(source_system: str, ids: DataFrame) -> DataFrame:
+    """A feed's ids, given as one column, as keys of the payment fact."""
+    return ids.toDF("txn_id").select(F.lit(source_system).alias("source_system"), "txn_id")
+
+
+def payment_part() -> Column:
+    """The folders of a payment fact that takes upserts. Correcting a card payment rewrites no bank rows."""
+    return F.concat_ws("-", "source_system", month_of("posted_date"))
 
 
 def merge_payments(raw: RawTables, store: TableStore, until: date = date.max) -> int:
@@ -85,15 +105,10 @@ def merge_payments(raw: RawTables, store: TableStore, until: date = date.max) ->
     pending = pending_deliveries(raw, published, [CARD, BANK], until)
     if any(pending.values()) or MERGED_PAYMENTS not in published.tables:
         with store.commit("merge payment deliveries") as commit:
-            accounts = staging.clean_accounts(raw.accounts)
-            winners = merge_card_copies(commit, _take(raw, commit, CARD, pending))
-            flagged = winners.withColumn("_corrects", F.isnotnull("_displaced"))
-            payments = staging.stack_payments(
-                staging.clean_card_payments(flagged, accounts, "_corrects"),
-                staging.clean_bank_payments(_take(raw, commit, BANK, pending)),
-            )
-            fact = marts.payment_fact(payments, marts.account_dimension(accounts), "_corrects")
-            commit.upsert(MERGED_PAYMENTS, fact, ["source_system", "txn_id"], F.col("_corrects"))
+            with merged_card_copies(commit, _take(raw, commit, CARD, pending)) as winners:
+                fact = marts.payment_fact(winners, _take(raw, commit, BANK, pending), raw.accounts)
+                displaced = payment_keys(rules.CARD_SOURCE, winners.dropna(subset="_displaced").select("txn_id"))
+                commit.upsert(MERGED_PAYMENTS, fact, displaced, payment_part())
     return sum(map(len, pending.values()))
 
 
@@ -106,16 +121,18 @@ def merge_settlements(raw: RawTables, store: TableStore, until: date = date.max)
     published = store.snapshot()
     pending = pending_deliveries(raw, published, [SETTLEMENTS], until)
     if any(pending.values()) or MERGED_SETTLEMENTS not in published.tables:
-        with store.commit("merge settlement deliveries") as commit:
-            sent = pin(staging.clean_settlements(_take(raw, commit, SETTLEMENTS, pending), "delivered_on", "payload"))
+        with store.commit("merge settlement deliveries") as commit, working_folder(store.spark, "sent") as folder:
+            new = _take(raw, commit, SETTLEMENTS, pending)
+            sent = pin_table(staging.clean_settlements(new, "delivered_on", "payload"), folder)
             without_id = sent.where(F.isnull("settlement_id")).select("payload", "delivered_on")
             commit.append(SETTLEMENTS_WITHOUT_ID, without_id.hint("rebalance"))
             records = sent.dropna(subset="settlement_id").withColumn("times_sent", F.lit(1))
+            ids, resent = records.select("settlement_id"), records.limit(0)
             if MERGED_SETTLEMENTS in commit.tables:
-                held = screen(commit.read(MERGED_SETTLEMENTS), records, "settlement_id")
-                resent = held.join(records.select("settlement_id").distinct(), "settlement_id", "left_semi")
-                records = stack([records, resent])
-            commit.upsert(MERGED_SETTLEMENTS, _latest_records(records), ["settlement_id"], F.col("_corrects"))
+                held = screen(store.scan(commit.holding(MERGED_SETTLEMENTS, ids)), ids, "settlement_id")
+                resent = pin_table(held.join(ids.distinct(), "settlement_id", "left_semi"), folder)
+            latest = _latest_records(stack([records, resent]))
+            commit.upsert(MERGED_SETTLEMENTS, latest, resent.select("settlement_id"), month_of("batch_date"))
     return len(pending[SETTLEMENTS.name])
 
 
@@ -127,9 +144,8 @@ def _latest_records(records: DataFrame) -> DataFrame:
         .agg(
             F.max_by(record, F.struct("delivered_on", "payload")).alias("latest"),
             F.sum("times_sent").alias("times_sent"),
-            F.bool_or(F.isnull("payload")).alias("_corrects"),
         )
-        .select("latest.*", "times_sent", "_corrects")
+        .select("latest.*", "times_sent")
     )
 
 

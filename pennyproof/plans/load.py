@@ -3,21 +3,27 @@
 Nothing is cleaned here: the raw tables are the proof of what each sender delivered.
 """
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pennyproof.functions import documents
+from pennyproof.functions.json_values import as_utf8, values_in
 from pennyproof.operators.reshape import constant_table, count_rows, stack
 from pennyproof.session import side_by_side
 from pennyproof.sources.feeds import FEEDS, Feed
-from pennyproof.sources.landing import feeds_of_file, list_files, parse_feed, read_lines
+from pennyproof.sources.landing import feeds_of_file, list_files, parse_feed
 from pennyproof.sources.store import Commit, Files, Snapshot, TableStore
+from pennyproof.sources.tables import ROWS_BY_DAY
 
 REPORT_TABLE = "load_report"
+ARRIVALS_TABLE = "landed_files"
 STOPPED = "stopped"
 
 _REJECTED_SCHEMA = StructType([StructField(name, StringType()) for name in ("file_name", "record", "error")])
@@ -29,31 +35,67 @@ class ParsedFeed(NamedTuple):
     feed: Feed
     accepted: Files
     rejected: Files
+    rows_by_day: dict[str, int]
 
+    def append_to(self, commit: Commit) -> None:
+        """Add the records to the feed's raw table and quarantine."""
+        commit.append(self.feed.table, self.accepted)
+        commit.append(self.feed.quarantine, self.rejected)
+        entry = commit.entry(self.feed.table)
+        # Counts are kept only as long as they cover the whole table.
+        if ROWS_BY_DAY in entry or entry["folders"] == self.accepted.folders:
+            entry[ROWS_BY_DAY] = Counter(entry.get(ROWS_BY_DAY)) + Counter(self.rows_by_day)
 
-def write_feeds(store: TableStore, lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> list[ParsedFeed]:
-    """Parse each feed's lines once and write both outcomes, each row with the name of its file."""
+    def replace_in(self, commit: Commit) -> None:
+        """Make the records the whole of the feed's raw table and quarantine."""
+        for table in (self.feed.table, self.feed.quarantine):
+            commit.tables.pop(table, None)
+        self.append_to(commit)
+
+
+def write_feeds(store: TableStore, files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> list[ParsedFeed]:
+    """Parse each feed's files once and write both outcomes, partitioned by day, each row with its file's name."""
 
     def write(feed: Feed) -> ParsedFeed:
         is_rejected = F.isnotnull("error")
-        records = parse_feed(lines, feed).withColumns(
+        records = parse_feed(files, feed).withColumns(
             {
                 "record": F.when(is_rejected, F.col("record")),
                 "outcome": F.when(is_rejected, "rejected").otherwise("accepted"),
             }
         )
+        folders = store.write_parts(feed.table, records, "outcome", "delivered_on")
         raw_schema = StructType([*feed.raw_schema, StructField("file_name", StringType())])
-        parts = store.write_split(feed.table, records, "outcome", accepted=raw_schema, rejected=_REJECTED_SCHEMA)
-        return ParsedFeed(feed, *parts)
+        accepted, rejected = (
+            Files(schema, [folders[outcome]] if outcome in folders else [])
+            for outcome, schema in (("accepted", raw_schema), ("rejected", _REJECTED_SCHEMA))
+        )
+        days = store.scan(accepted).groupBy("delivered_on").count().collect() if feed.daily else []
+        return ParsedFeed(feed, accepted, rejected, {day.isoformat(): rows for day, rows in days})
 
     return side_by_side(store.spark, write, feeds)
 
 
-def replace_feeds(commit: Commit, landing_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Replace the feeds' raw tables with the readable records, and their quarantines with the others."""
-    for feed, accepted, rejected in write_feeds(commit.store, read_lines(commit.store.spark.read, landing_dir), feeds):
-        commit.replace(feed.table, accepted)
-        commit.replace(feed.quarantine, rejected)
+def register_new_files(commit: Commit, files: DataFrame) -> DataFrame:
+    """Record the listed files whose names the store has never seen, and return them."""
+    if ARRIVALS_TABLE in commit.tables:
+        files = files.join(commit.read(ARRIVALS_TABLE), "file_name", "left_anti")
+    return commit.append(ARRIVALS_TABLE, files.hint("rebalance"))
+
+
+def _as_first_delivered(commit: Commit, files: DataFrame) -> DataFrame:
+    """The files with the day on which each name first came, so that touching a file makes it no new delivery."""
+    is_first_load = ARRIVALS_TABLE not in commit.tables
+    register_new_files(commit, files)
+    if is_first_load:
+        return files
+    return files.drop("delivered_on").join(commit.read(ARRIVALS_TABLE).select("file_name", "delivered_on"), "file_name")
+
+
+def replace_feeds(commit: Commit, files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Replace the feeds' raw tables with the files' readable records, and their quarantines with the others."""
+    for parsed in write_feeds(commit.store, _as_first_delivered(commit, files), feeds):
+        parsed.replace_in(commit)
 
 
 def file_outcomes(loaded: Snapshot, files: DataFrame) -> DataFrame:
@@ -86,44 +128,61 @@ def rejected_records(loaded: Snapshot) -> DataFrame:
 
 def settlement_origins(raw_settlements: DataFrame) -> DataFrame:
     """Each loaded document with its file and its id as sent, to trace a settlement back to its delivery."""
+
+    def spelling(payload: str) -> str | None:
+        for path, kind, place in values_in(payload):
+            if path == ["settlement_id"] and kind != "null":
+                return as_utf8(json.loads(payload[place])) if kind == "string" else payload[place]
+        return None
+
+    @F.arrow_udf("string")
+    def spelled_out(payloads: pa.Array) -> pa.Array:
+        return pa.array((payload and spelling(payload) for payload in payloads.to_pylist()), pa.string())
+
+    # Spark keeps the value of a number but not its spelling, so any id that is no string is cut from the text.
+    is_string = F.expr(documents.kind("settlement_id")).eqNullSafe("STRING")
+    otherwise = spelled_out(F.when(~is_string, F.col("payload")))
+    sent = F.when(is_string, F.expr(documents.as_sent("settlement_id"))).otherwise(otherwise)
     parsed = documents.with_document(raw_settlements, "payload")
-    return parsed.select("file_name", documents.as_sent("settlement_id").alias("settlement_id"), "payload")
+    return parsed.select("file_name", sent.alias("settlement_id"), "payload")
 
 
-def load_feed(spark: SparkSession, landing_dir: str, target_dir: str, feed: Feed) -> DataFrame:
+def load_feed(
+    spark: SparkSession, landing_dir: str, target_dir: str, feed: Feed, ignore: str | None = None
+) -> DataFrame:
     """Load one feed, skipping and quarantining its unreadable records, and return its raw table."""
     with TableStore(spark, target_dir).commit(f"load the {feed.name} feed") as commit:
-        replace_feeds(commit, landing_dir, [feed])
+        replace_feeds(commit, list_files(spark, landing_dir, ignore), [feed])
     return commit.read(feed.table)
 
 
-def load_raw_layer(spark: SparkSession, landing_dir: str, target_dir: str) -> DataFrame:
+def load_raw_layer(spark: SparkSession, landing_dir: str, target_dir: str, ignore: str | None = None) -> DataFrame:
     """Load all four feeds, skipping and quarantining unreadable records, and report on each file."""
+    files = list_files(spark, landing_dir, ignore)
     with TableStore(spark, target_dir).commit("load all feeds") as commit:
-        replace_feeds(commit, landing_dir)
-        return commit.replace(REPORT_TABLE, file_outcomes(commit, list_files(spark, landing_dir)))
+        replace_feeds(commit, files)
+        return commit.replace(REPORT_TABLE, file_outcomes(commit, files))
 
 
-def load_or_stop(spark: SparkSession, landing_dir: str, target_dir: str) -> DataFrame:
+def load_or_stop(spark: SparkSession, landing_dir: str, target_dir: str, ignore: str | None = None) -> DataFrame:
     """Load each feed whole or not at all, and report on each feed.
 
     A feed with an unreadable record is `stopped`: its raw table stays as it was, one bad record is shown,
     and all of them are quarantined. The other feeds are not affected.
     """
-    store = TableStore(spark, target_dir)
-    routed = list_files(spark, landing_dir).select(F.explode(feeds_of_file()).alias("feed"))
-    files = dict(routed.groupBy("feed").count().collect())
+    store, files = TableStore(spark, target_dir), list_files(spark, landing_dir, ignore)
+    routed = dict(files.select(F.explode(feeds_of_file()).alias("feed")).groupBy("feed").count().collect())
     report = []
     with store.commit("load the feeds that are wholly readable") as commit:
-        parsed = write_feeds(store, read_lines(spark.read, landing_dir))
-        rows = count_rows({each.feed.name: store.scan(each.accepted) for each in parsed}).first()
-        for feed, accepted, rejected in parsed:
-            bad = commit.replace(feed.quarantine, rejected).first()
+        feeds = write_feeds(store, _as_first_delivered(commit, files))
+        rows = count_rows({parsed.feed.name: store.scan(parsed.accepted) for parsed in feeds}).first()
+        for parsed in feeds:
+            bad = commit.replace(parsed.feed.quarantine, parsed.rejected).first()
             if bad is None:
-                commit.replace(feed.table, accepted)
-                outcome = ("loaded", rows[feed.name], None, None)
+                parsed.replace_in(commit)
+                outcome = ("loaded", rows[parsed.feed.name], None, None)
             else:
                 outcome = (STOPPED, 0, bad.file_name, bad.record)
-            report.append((feed.name, files.get(feed.name, 0), *outcome))
+            report.append((parsed.feed.name, routed.get(parsed.feed.name, 0), *outcome))
     columns = "feed string, files bigint, status string, rows_loaded bigint, bad_file string, bad_record string"
     return constant_table(spark, columns, report)

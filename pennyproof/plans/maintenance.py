@@ -1,4 +1,4 @@
-"""Deleting from, restoring, compacting and copying stored tables. Each step can be undone."""
+"""Deleting from, restoring and copying stored tables. Each step can be undone."""
 
 from collections.abc import Mapping
 
@@ -32,26 +32,6 @@ def restore_table(store: TableStore, table: str, version: int) -> DataFrame:
     return commit.read(table)
 
 
-def compact_table(store: TableStore, table: str) -> DataFrame:
-    """Rewrite a table that many appends have scattered over small files into files of even size."""
-    with store.commit(f"compact {table}") as commit:
-        return commit.replace(table, commit.read(table).hint("rebalance"))
-
-
-def expired_folders(store: TableStore, keep_versions: int) -> list[str]:
-    """The folders that none of the latest versions needs, for the store's owner to remove.
-
-    Ask only while no job is writing, as its folders are not yet part of any version.
-    """
-    if keep_versions < 1:
-        raise ValueError("The current version must be kept.")
-    needed = set()
-    for version in range(store.latest_version(), 0, -1)[:keep_versions]:
-        for entry in store.snapshot(version).tables.values():
-            needed |= {"/".join(folder.split("/")[:2]) for folder in entry["folders"] + entry.get("replaced", [])}
-    return sorted(f"{store.root}/{folder}" for folder in store.written_folders() - needed)
-
-
 def copy_to_sandbox(tables: Mapping[str, DataFrame], sandbox: TableStore) -> DataFrame:
     """Replace the sandbox's tables with independent copies, published only if their row counts agree."""
     with sandbox.commit("copy tables") as commit:

@@ -3,17 +3,21 @@
 Tables go to the store at `target_dir`, or to a new folder under `spark.checkpoint.dir` if none is given.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyproof.plans import incremental, maintenance
+from pennyproof import rules
+from pennyproof.plans import backfill, incremental, maintenance, periods
+from pennyproof.session import scratch_folder
 from pennyproof.sources.feeds import ACCOUNTS, BANK, CARD, FEEDS, SETTLEMENTS, Feed
 from pennyproof.sources.store import TableStore, open_target
 from pennyproof.sources.tables import RawTables
 
+QUARTER_ENDS = (rules.PERIOD_END, date(2026, 6, 30))
+
 
 def _last_day_of_each_run(raw: RawTables, store: TableStore, feeds: Sequence[Feed], runs: int) -> list[date]:
     """Cut the pending deliveries into runs of about equal length, so that a stop loses only one run's work."""
@@ -42,13 +46,32 @@ def incremental_settlement_upsert(
     return incremental.current_settlements(store)
 
 
+def backfill_corrected_deliveries(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Repair the stored payment fact where deliveries came in the wrong unit; give daily totals before and after."""
+    raw, store = RawTables(spark, data_dir), open_target(spark, target_dir, "payments")
+    backfill.store_payment_fact(raw, store)
+    return backfill.correct_deliveries(raw, store, backfill.suspect_deliveries(raw))
+
+
+def period_close(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    period_ends: Sequence[date] = QUARTER_ENDS,
+    expected: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Close reporting periods, by default the stated quarter and the next, and give one row of figures for each."""
+    return periods.close_periods(spark, data_dir, target_dir or scratch_folder(spark, "periods"), period_ends, expected)
+
+
 def delete_where(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, region: str = "Scotland"
 ) -> DataFrame:
-    """Store a working copy of the account list and delete one region from it, recoverably."""
+    """Delete one region, recoverably, from a working copy of the account list, which the first run makes."""
     store = open_target(spark, target_dir, "accounts")
-    with store.commit("copy the account list") as commit:
-        commit.replace(ACCOUNTS.table, RawTables(spark, data_dir).accounts)
+    if ACCOUNTS.table not in store.snapshot().tables:
+        with store.commit("copy the account list") as commit:
+            commit.replace(ACCOUNTS.table, RawTables(spark, data_dir).accounts)
     return maintenance.delete_rows(store, ACCOUNTS.table, F.col("region") == region)
 
 

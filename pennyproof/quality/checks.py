@@ -1,12 +1,16 @@
 """Assertions on the models. Each finds what should not exist, so a check that passes finds nothing."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennyproof.operators.reshape import constant_table, count_rows, stack
+from pennyproof.session import all_at_once
 
 REPORT_TABLE = "check_report"
 
@@ -26,7 +30,10 @@ class Models(Protocol):
 
 
 class ColumnCheck(NamedTuple):
-    """A rule for one column. Its violations are reported by the values of `shown`, or else of the column."""
+    """A rule for one column. Its violations are reported by the values of `shown`, or else of the column.
+
+    A uniqueness check may name another model that has the `same_values`, row for row, to share its count.
+    """
 
     model: str
     column: str
@@ -34,6 +41,7 @@ class ColumnCheck(NamedTuple):
     allowed: Sequence[str] = ()
     shown: str | None = None
     severity: str = ERROR
+    same_values: str | None = None
 
     def suspect(self) -> Column:
         """Which rows may break the rule. Only for uniqueness does it take a count to be sure."""
@@ -61,31 +69,59 @@ class Relationship(NamedTuple):
     parent_key: str
 
 
-def violations(models: Models, checks: Sequence[ColumnCheck]) -> DataFrame:
-    """One row per check and offending `value`, with the number `n` of rows that hold it.
+class Grade(NamedTuple):
+    """How a check went. `status` is pass, or else the check's severity."""
+
+    model: str
+    column_name: str
+    check_name: str
+    failures: int
+    status: str
+
 
-    Each model is read once however many checks it has, and all of them share one shuffle of partial counts.
+def _offending_values(models: Models, checks: dict[int, ColumnCheck]) -> DataFrame:
+    """For numbered checks, each `number` and offending `value` with the count `n` of rows that hold it.
+
+    A model is scanned once for its key and once for all its other checks, of which only the rows that break one
+    are expanded. All share one shuffle of partial counts.
     """
-    suspects = {check.model: [] for check in checks}
-    for number, check in enumerate(checks):
-        value = F.col(check.shown or check.column).cast("string")
-        suspects[check.model].append(F.struct(F.when(check.suspect(), number).alias("number"), value.alias("value")))
-    counted = (
-        stack(models[model].select(F.inline(F.array(*found))) for model, found in suspects.items())
-        .where(F.isnotnull("number"))
-        .groupBy("number", "value")
-        .agg(F.count("*").alias("n"))
+    keys, others = defaultdict(list), defaultdict(dict)
+    for number, check in checks.items():
+        if check.kind == UNIQUE:
+            keys[check.same_values or check.model, check.column].append(number)
+        else:
+            others[check.model][number] = check
+
+    def suspects(model: str, own: dict[int, ColumnCheck]) -> DataFrame:
+        found = (
+            F.struct(
+                F.when(check.suspect(), number).alias("number"),
+                F.col(check.shown or check.column).cast("string").alias("value"),
+            )
+            for number, check in own.items()
+        )
+        rows = models[model].where(reduce(or_, (check.suspect() for check in own.values())))
+        return rows.select(F.inline(F.array(*found))).dropna(subset="number")
+
+    scans = [*((model, {numbers[0]: checks[numbers[0]]}) for (model, _), numbers in keys.items()), *others.items()]
+    counted = stack(suspects(*scan) for scan in scans).groupBy("number", "value").agg(F.count("*").alias("n"))
+    sharing = F.coalesce(
+        *(F.when(F.col("number") == numbers[0], F.lit(numbers)) for numbers in keys.values() if numbers[1:]),
+        F.array("number"),
     )
+    is_key = F.col("number").isin([numbers[0] for numbers in keys.values()])
+    return counted.where(~is_key | (F.col("n") > 1)).withColumn("number", F.explode(sharing))
+
+
+def violations(models: Models, checks: Sequence[ColumnCheck]) -> DataFrame:
+    """One row per check and offending `value`, with the number `n` of rows that hold it."""
+    found = _offending_values(models, dict(enumerate(checks)))
     labels = constant_table(
-        counted.sparkSession,
+        found.sparkSession,
         "number int, model string, column_name string, check_name string, severity string",
         ((number, c.model, c.column, c.kind, c.severity) for number, c in enumerate(checks)),
     )
-    return (
-        counted.join(F.broadcast(labels), "number")
-        .where((F.col("check_name") != UNIQUE) | (F.col("n") > 1))
-        .select("model", "column_name", "check_name", "severity", "value", "n")
-    )
+    return found.join(F.broadcast(labels), "number").select(*labels.columns[1:], "value", "n")
 
 
 def row_counts_for(models: Models, checks: Sequence[RowCountCheck]) -> DataFrame:
@@ -127,34 +163,48 @@ def broken_relationships(models: Models, links: Sequence[Relationship]) -> DataF
 
 
 def grade_checks(
-    models: Models, column_checks: Sequence[ColumnCheck], counts: DataFrame, count_checks: Sequence[RowCountCheck]
-) -> DataFrame:
-    """Every check with its `failures` and its `status`: pass, or else the check's severity.
+    models: Models, column_checks: Sequence[ColumnCheck], count_checks: Sequence[RowCountCheck]
+) -> tuple[list[Grade], dict[str, int]]:
+    """Every check's grade, and the number of rows of each model that a check concerns.
 
-    A not-null check fails once per row, the other column checks once per offending value. `counts` is one row
-    with a column for the size of each model.
+    A not-null check fails once per row, and is counted in the pass that counts the rows. The other column checks
+    fail once per offending value. One number per check and model is collected.
     """
-    key = ("model", "column_name", "check_name")
-    found = violations(models, column_checks)
-    declared = constant_table(
-        found.sparkSession,
-        "model string, column_name string, check_name string, severity string, failures bigint",
-        [(check.model, check.column, check.kind, check.severity, 0) for check in column_checks]
-        + [(check.model, "*", check.name, ERROR, 0) for check in count_checks],
-    )
-    in_columns = found.select(*key, F.when(F.col("check_name") == NOT_NULL, F.col("n")).otherwise(1).alias("failures"))
-    in_counts = (
-        compare_row_counts(counts, count_checks)
-        .where("NOT passed")
-        .join(F.broadcast(declared), "check_name")
-        .select(*key, F.lit(1).alias("failures"))
-    )
-    status = F.when(F.sum("failures") == 0, PASS).otherwise(F.max("severity"))
-    return (
-        stack([declared, in_columns, in_counts])
-        .groupBy(*key)
-        .agg(F.sum("failures").alias("failures"), status.alias("status"))
-    )
+    checked = [check.model for check in column_checks]
+    names = list(dict.fromkeys(checked + [name for check in count_checks for name in (check.model, *check.sources)]))
+    not_null = {number: check for number, check in enumerate(column_checks) if check.kind == NOT_NULL}
+    by_value = {number: check for number, check in enumerate(column_checks) if number not in not_null}
+
+    def count_rows_and_nulls() -> dict:
+        own = {name: [number for number, check in not_null.items() if check.model == name] for name in names}
+        flags = stack(
+            models[name].selectExpr(
+                f"'{name}' AS model", *(f"{not_null[n].column} IS NULL AS null_{i}" for i, n in enumerate(own[name]))
+            )
+            for name in names
+        )
+        counts = flags.groupBy("model").agg(F.count("*"), *map(F.count_if, flags.columns[1:])).collect()
+        return {key: count for name, *found in counts for key, count in zip([name, *own[name]], found, strict=False)}
+
+    def count_values() -> dict:
+        return dict(_offending_values(models, by_value).groupBy("number").count().collect()) if by_value else {}
+
+    of_rows, of_values = all_at_once(models[names[0]].sparkSession, count_rows_and_nulls, count_values)
+    counts = defaultdict(int, of_rows | of_values)
+    grades = [
+        Grade(check.model, check.column, check.kind, counts[number], check.severity if counts[number] else PASS)
+        for number, check in enumerate(column_checks)
+    ]
+    for check in count_checks:
+        differs = counts[check.model] != sum(counts[source] for source in check.sources)
+        grades.append(Grade(check.model, "*", check.name, int(differs), ERROR if differs else PASS))
+    return grades, {name: counts[name] for name in names}
+
+
+def report_of(spark: SparkSession, grades: Sequence[Grade]) -> DataFrame:
+    """The grades as a table."""
+    columns = "model string, column_name string, check_name string, failures bigint, status string"
+    return constant_table(spark, columns, grades).coalesce(1)
 
 
 def has_errors(report: DataFrame) -> bool:

@@ -20,13 +20,14 @@ def _checks_on(
     record_id: str,
     *,
     unique: bool = True,
+    same_ids: str | None = None,
     required: Sequence[str] = (),
     expected: Sequence[str] = (),
     allowed: Mapping[str, Sequence[str]] | None = None,
 ) -> list[ColumnCheck]:
     """A model's checks. Its `record_id` and `required` columns must be filled; `expected` ones only warn."""
     return [
-        *([ColumnCheck(model, record_id, UNIQUE)] if unique else []),
+        *([ColumnCheck(model, record_id, UNIQUE, same_values=same_ids)] if unique else []),
         *(ColumnCheck(model, column, NOT_NULL, shown=record_id) for column in (record_id, *required)),
         *(ColumnCheck(model, column, NOT_NULL, shown=record_id, severity=WARN) for column in expected),
         *(ColumnCheck(model, column, ACCEPTED_VALUES, values) for column, values in (allowed or {}).items()),
@@ -47,7 +48,7 @@ COLUMN_CHECKS = (
         expected=["amount_gbp"],
         allowed={"status": tuple(rules.BANK_STATUSES.values())},
     ),
-    *_checks_on("stg_settlements", "settlement_id", required=["is_reconciled"]),
+    *_checks_on("stg_settlements", "settlement_id", same_ids="fct_settlements", required=["is_reconciled"]),
     *_checks_on(
         "int_payments_unioned",
         "txn_id",

@@ -1,12 +1,13 @@
 """Check and profile the raw tables in a folder and the models built from them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennyproof import rules
 from pennyproof.models.star import Star
-from pennyproof.operators.execution import spread
 from pennyproof.quality import checks, deliveries, evidence, profile, shapes
 from pennyproof.quality.declared import COLUMN_CHECKS, RELATIONSHIPS, ROW_COUNT_CHECKS
 from pennyproof.quality.records import payments_as_sent, records_as_sent
@@ -15,8 +16,13 @@ from pennyproof.sources.store import open_target
 from pennyproof.sources.tables import RawTables
 
 
+def _models_for(spark: SparkSession, data_dir: str, wanted: Sequence[checks.ColumnCheck]) -> Star:
+    return Star(spark, data_dir).narrowed({name for check in wanted for name in (check.column, check.shown) if name})
+
+
 def _violations(spark: SparkSession, data_dir: str, kind: str, value_name: str, *more: str) -> DataFrame:
-    found = checks.violations(Star(spark, data_dir), [c for c in COLUMN_CHECKS if c.kind == kind])
+    wanted = [check for check in COLUMN_CHECKS if check.kind == kind]
+    found = checks.violations(_models_for(spark, data_dir, wanted), wanted)
     return found.select("model", "column_name", F.col("value").alias(value_name), "n", *more)
 
 
@@ -37,26 +43,28 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stacking the feeds and adding account details kept the number of payments."""
-    counts = checks.row_counts_for(Star(spark, data_dir), ROW_COUNT_CHECKS)
+    counts = checks.row_counts_for(Star(spark, data_dir).narrowed([]), ROW_COUNT_CHECKS)
     return checks.compare_row_counts(counts, ROW_COUNT_CHECKS)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and dates in the facts that their dimension lacks."""
-    return checks.broken_relationships(Star(spark, data_dir), RELATIONSHIPS)
+    star = Star(spark, data_dir).narrowed({name for link in RELATIONSHIPS for name in (link.column, link.parent_key)})
+    return checks.broken_relationships(star, RELATIONSHIPS)
 
 
 def check_report(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """All declared checks graded as pass, warn or error, and stored as the table `check_report`."""
-    star = Star(spark, data_dir).pinned("stg_card_payments", "stg_settlements")
-    report = checks.grade_checks(star, COLUMN_CHECKS, checks.row_counts_for(star, ROW_COUNT_CHECKS), ROW_COUNT_CHECKS)
+    grades, _ = checks.grade_checks(_models_for(spark, data_dir, COLUMN_CHECKS), COLUMN_CHECKS, ROW_COUNT_CHECKS)
     with open_target(spark, target_dir, "checks").commit("run the checks") as commit:
-        return commit.replace(checks.REPORT_TABLE, report)
+        return commit.replace(checks.REPORT_TABLE, checks.report_of(spark, grades))
 
 
-def dq_raw_report(spark: SparkSession, data_dir: str, expected: Mapping[str, str] | None = None) -> DataFrame:
+def dq_raw_report(
+    spark: SparkSession, data_dir: str, expected: Mapping[str, str] | None = None, period_end: date = rules.PERIOD_END
+) -> DataFrame:
     """The raw tables' row counts and the card defects that loaded without any error, with the caller's notes."""
-    return profile.raw_report(RawTables(spark, data_dir), expected)
+    return profile.raw_report(RawTables(spark, data_dir), expected, period_end)
 
 
 def currency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +95,13 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type found in the settlement documents, and when it appeared."""
-    return shapes.document_shapes(spread(RawTables(spark, data_dir).settlements))
+    return shapes.document_shapes(RawTables(spark, data_dir).settlements)
 
 
-def card_defect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_defect_rows(spark: SparkSession, data_dir: str, period_end: date = rules.PERIOD_END) -> DataFrame:
     """The raw card rows behind each defect count."""
     raw = RawTables(spark, data_dir)
-    return evidence.card_defects(raw.card, raw.accounts)
+    return evidence.card_defects(raw.card, raw.accounts, period_end)
 
 
 def dropped_card_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,10 @@
 """The fields and types found in JSON documents, to notice when a sender changes them."""
 
-import json
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# JSON's grammar for strings and numbers.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?![\d.eE+-])"
+from pennyproof.functions.json_values import NUMBER, STRING, as_utf8, values_in
 
 
 def _outline(payload: str) -> Column:
@@ -17,36 +13,22 @@ def _outline(payload: str) -> Column:
     Each match starts where the one before ended, so nothing inside a member name is taken for a value, and
     the first malformed token and all after it stay as they are.
     """
-    no_text = F.regexp_replace(payload, rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}', '$1""')
-    return F.regexp_replace(no_text, rf'\G(?<before>(?:[^"\d-]++|{_STRING})*+){_NUMBER}', "${before}0")
+    no_text = F.regexp_replace(payload, rf'\G((?:[^"]++|{STRING}(?=\s*+:))*+){STRING}', '$1""')
+    return F.regexp_replace(no_text, rf'\G(?<before>(?:[^"\d-]++|{STRING})*+){NUMBER}', "${before}0")
 
 
 def _paths_and_types(outline: str) -> Column:
     """The distinct paths and types in a document, at any depth."""
-    scalar_types = {str: "string", float: "number", bool: "boolean", type(None): "null"}
     result_type = pa.list_(pa.struct([("json_path", pa.string()), ("json_type", pa.string())]))
 
-    def refuse(word: str) -> None:
-        raise ValueError(f"{word} is not JSON")
+    def written(path: list[str | None]) -> str:
+        return as_utf8("".join(["$", *["[]" if name is None else f".{name}" for name in path]]))
 
     def walk(text: str | None) -> list[tuple[str, str]]:
         try:
-            pending = [("$", json.loads(text or "", object_pairs_hook=tuple, parse_int=float, parse_constant=refuse))]
-        except (ValueError, RecursionError):
+            return list({(written(path), kind) for path, kind, _ in values_in(text or "")})
+        except ValueError:
             return [("$", "invalid")]
-        found = set()
-        while pending:
-            path, value = pending.pop()
-            if isinstance(value, tuple):
-                found.add((path, "object"))
-                pending += ((f"{path}.{name}", member) for name, member in value)
-            elif isinstance(value, list):
-                found.add((path, "array"))
-                pending += ((f"{path}[]", element) for element in value)
-            else:
-                found.add((path, scalar_types[type(value)]))
-        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-        return list({(path.encode(errors="replace").decode(), kind) for path, kind in found})
 
     @F.arrow_udf("array<struct<json_path: string, json_type: string>>")
     def walk_each(texts: pa.Array) -> pa.Array:

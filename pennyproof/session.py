@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -69,8 +71,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder, made for the block and removed with its contents when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a name belongs to, and the name's absolute path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(name))
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item at the same time, so that one's slow tail does not idle the cluster."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [each.result() for each in running]
+
+
+def all_at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different Spark jobs side by side."""
+    return side_by_side(spark, lambda job: job(), jobs)

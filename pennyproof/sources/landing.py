@@ -1,31 +1,41 @@
 """Reading the files of a landing folder into typed records, each marked as accepted or rejected.
 
-Files are read as lines rather than with Spark's CSV and JSON readers, which forgive broken quoting and
-decide what is malformed by the columns that a query happens to select. Large files are split among tasks
-and no line is shuffled. Names starting with `.` or `_` are uploads in progress and are left alone.
+Spark's own readers cannot be trusted with what senders deliver: they skip some names in silence, guess a codec
+from others, drop byte order marks and forgive broken quoting. Executors therefore read the files as bytes, in
+ranges, so that large files are split among tasks and no line is shuffled. The lines are parsed in the JVM.
 """
 
+import logging
+import re
 from collections.abc import Iterator
+from datetime import UTC
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, DecimalType
 
 from pennyproof.functions import documents
 from pennyproof.functions.evaluation import once
+from pennyproof.functions.json_values import values_in
 from pennyproof.functions.text import csv_fields, csv_value, to_date, to_decimal
-from pennyproof.operators.reshape import constant_table, stack
+from pennyproof.operators.reshape import constant_table
+from pennyproof.session import hadoop_path
 from pennyproof.sources.feeds import FEEDS, Feed
 
-_SECONDS_PER_DAY = 86_400
+log = logging.getLogger(__name__)
 
+FILE_COLUMNS = "folder string, file_name string, size_bytes bigint, modified_at timestamp, delivered_on date"
+_RANGE_BYTES = 2 << 20
+_LOOKAHEAD_BYTES = 16 << 10
 
-def _file_name(encoded: Column | str = "_metadata.file_name") -> Column:
-    """A file's own name. Spark reports it as part of a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The address under which PyArrow finds a folder that Spark knows by this name."""
+    return hadoop_path(spark, folder)[1].toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def feeds_of_file() -> Column:
@@ -33,18 +43,20 @@ def feeds_of_file() -> Column:
     return F.array_compact(F.array(*(F.when(F.col("file_name").contains(f.marker), f.name) for f in FEEDS)))
 
 
-def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each file's `file_name`, `size_bytes` and `modified_at`, without reading any content."""
-    listing = spark.read.format("binaryFile").load(landing_dir)
-    sized = listing.select(_file_name(), "length", "modificationTime")
-    # A scan has no row for an empty file, yet an empty delivery is worth seeing.
-    paths = constant_table(spark, "path string", ((path,) for path in listing.inputFiles()))
-    named = paths.select(_file_name(F.substring_index("path", "/", -1)), F.lit(0).alias("length"))
-    return (
-        stack([sized, named])
-        .groupBy("file_name")
-        .agg(F.max("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at"))
-    )
+def list_files(spark: SparkSession, landing_dir: str, ignore: str | None = None) -> DataFrame:
+    """The `FILE_COLUMNS` of every file, whatever its name. `delivered_on` is the UTC day of its time stamp.
+
+    Names in which the regular expression `ignore` is found, such as uploads in progress, are logged and left out.
+    """
+    folder = folder_uri(spark, landing_dir)
+    file_system, path = FileSystem.from_uri(folder)
+    rows = []
+    for file in file_system.get_file_info(FileSelector(path)):
+        if not file.is_file or (ignore and re.search(ignore, file.base_name)):
+            log.warning("Ignoring %s in %s.", file.base_name, landing_dir)
+        else:
+            rows.append((folder, file.base_name, file.size, file.mtime, file.mtime.astimezone(UTC).date()))
+    return constant_table(spark, FILE_COLUMNS, rows)
 
 
 def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -53,46 +65,49 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return list_files(spark, landing_dir).select("file_name", "size_bytes", feeds.alias("feeds"))
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
-    """Every line of every file as a `record` without its line end, with the UTC day on which it came.
-
-    `reader` is `spark.read` for the files that are there now, or `spark.readStream` to watch for more.
-    """
-    line = F.col("value")
-    arrival = F.floor(F.unix_seconds("_metadata.file_modification_time") / _SECONDS_PER_DAY)
-    return reader.text(landing_dir, lineSep="\n").select(
-        _file_name(),
-        F.date_from_unix_date(arrival.cast("int")).alias("delivered_on"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("record"),
-    )
-
-
-def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's records with its typed columns, and an `error` on those that must be rejected."""
-    lines = lines.where(F.col("file_name").contains(feed.marker))
-    if feed.is_csv:
-        return _parse_csv(_without_first_lines(lines).where("record != ''"), feed)
-    return _parse_json(lines.where("record != ''"))
-
-
-def _without_first_lines(lines: DataFrame) -> DataFrame:
-    """Drop each file's first line, whatever it holds.
-
-    Text has no line numbers, but a task reads each of its splits in order, so the first line is the first
-    row seen of a file's first split. No built-in function can see the row before without a shuffle.
-    """
-
-    def skip_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_opened = ""
-        for batch in batches:
-            if batch.num_rows:
-                opened = pc.if_else(batch["in_first_split"], batch["file_name"], "")
-                before = pa.concat_arrays([pa.array([last_opened], opened.type), opened[:-1]])
-                last_opened = opened[-1].as_py()
-                yield batch.filter(pc.or_(pc.invert(batch["in_first_split"]), pc.equal(opened, before)))
-
-    return lines.mapInArrow(skip_first_lines, lines.schema)
+def read_lines(files: DataFrame, *, skip_first: bool = False) -> DataFrame:
+    """Every line of the listed files, which may be a stream, as a `record` without its line end, unless empty."""
+    spark = files.sparkSession
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    range_bytes = min(task_bytes, _RANGE_BYTES)
+    tasks = spark.sparkContext.defaultParallelism
+    if not files.isStreaming:
+        size = files.agg(F.sum("size_bytes")).first()[0] or 0
+        tasks = max(size // task_bytes + 1, min(tasks, 2 * size // range_bytes + 1))
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(range_bytes)))
+    ranges = files.where("size_bytes > 0").select("folder", "file_name", "delivered_on", starts.alias("start"))
+    read = partial(_read_ranges, range_bytes=range_bytes, skip_first=skip_first)
+    lines = ranges.repartition(tasks).mapInArrow(read, "file_name string, delivered_on date, line binary")
+    line = F.col("line").cast("string")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.select("file_name", "delivered_on", record.alias("record")).where("record != ''")
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], range_bytes: int, skip_first: bool) -> Iterator[pa.RecordBatch]:
+    """A range has the lines that follow its line feeds, and the first range also the file's first line."""
+    opened = {}
+    for wanted in (row for batch in batches for row in batch.to_pylist()):
+        if wanted["folder"] not in opened:
+            opened[wanted["folder"]] = FileSystem.from_uri(wanted["folder"])
+        file_system, path = opened[wanted["folder"]]
+        with file_system.open_input_file(f"{path}/{wanted['file_name']}") as file:
+            file.seek(wanted["start"])
+            pieces, line_feed = [file.read(range_bytes)], b""
+            while not line_feed and (ahead := file.read(_LOOKAHEAD_BYTES)):
+                rest_of_line, line_feed, _ = ahead.partition(b"\n")
+                pieces.append(rest_of_line)
+        lines = pc.split_pattern(pa.array([b"".join(pieces)]), b"\n").flatten()
+        lines = lines[1:] if wanted["start"] or skip_first else lines
+        origin = {name: pa.repeat(wanted[name], len(lines)) for name in ("file_name", "delivered_on")}
+        yield pa.record_batch(origin | {"line": lines})
+
+
+def parse_feed(files: DataFrame, feed: Feed) -> DataFrame:
+    """The records in a feed's files with its typed columns, and an `error` on those that must be rejected."""
+    own = files.where(F.col("file_name").contains(feed.marker))
+    records = read_lines(own, skip_first=feed.is_csv)
+    return _parse_csv(records, feed) if feed.is_csv else _parse_json(records)
 
 
 def _parse_csv(records: DataFrame, feed: Feed) -> DataFrame:
@@ -101,16 +116,16 @@ def _parse_csv(records: DataFrame, feed: Feed) -> DataFrame:
         {name: csv_value(F.get("fields", place)) for place, name in enumerate(feed.columns.names)}
     )
     dates = {
-        column.name: to_date(F.col(column.name), feed.date_format)
+        column.name: to_date(column.name, feed.date_format)
         for column in feed.columns
         if isinstance(column.dataType, DateType)
     }
     amounts = {
-        column.name: to_decimal(F.col(column.name), column.dataType)
+        column.name: to_decimal(column.name, column.dataType.simpleString())
         for column in feed.columns
         if isinstance(column.dataType, DecimalType)
     }
-    typed = texts.withColumns({f"typed_{name}": value for name, value in (dates | amounts).items()})
+    typed = texts.withColumns({f"typed_{name}": F.expr(value) for name, value in (dates | amounts).items()})
 
     error = F.when(F.isnull("fields"), "bad_layout")
     for reason, names in (("bad_date", dates), ("bad_amount", amounts)):
@@ -120,11 +135,25 @@ def _parse_csv(records: DataFrame, feed: Feed) -> DataFrame:
     return typed.select(*values, "delivered_on", "file_name", "record", error.alias("error"))
 
 
+def _is_one_value(text: str) -> bool:
+    try:
+        return all(values_in(text, unique_names=True))
+    except ValueError:
+        return False
+
+
 def _parse_json(records: DataFrame) -> DataFrame:
+    """Spark's parser also refuses what is merely too deep or too long, so its refusals get a second opinion."""
+
+    @F.arrow_udf("string")
+    def error_of(refused: pa.Array) -> pa.Array:
+        errors = (None if text is None or _is_one_value(text) else "bad_json" for text in refused.to_pylist())
+        return pa.array(errors, pa.string())
+
     return documents.with_document(records, "record").select(
         F.col("record").alias("payload"),
         "delivered_on",
         "file_name",
         "record",
-        F.when(~documents.is_valid(), "bad_json").alias("error"),
+        once(error_of(F.when(~F.expr(documents.is_parsed()), F.col("record")))).alias("error"),
     )

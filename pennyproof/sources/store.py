@@ -11,20 +11,22 @@ Nothing is ever changed or deleted, so earlier states stay readable. One job wri
 
 import json
 import uuid
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from pennyproof.operators.joins import join_on, lookup, screen
 from pennyproof.session import scratch_folder
 
-_WRITTEN_IN = StructField("_written_in", IntegerType())
-_MIN_UPSERTS_TO_COMPACT = 32
+# The column by which the folders of an upsert are named, and where in a file's path its folder's name is.
+_PART = "part"
+_FOLDER_OF_FILE = rf"/([^/]+/[0-9a-f]{{32}}(?:/{_PART}=[^/]+)?)/[^/]+$"
 
 
 class ConcurrentCommit(RuntimeError):
@@ -48,19 +50,20 @@ class TableStore:
         self._fs = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest_version(self) -> int:
-        """The number of the last commit. Version 0 is the empty store."""
-        commits = self._fs.globStatus(self._path("_commits/*.json"))
-        return int(commits[len(commits) - 1].getPath().getName().removesuffix(".json")) if commits else 0
+        """The number of the last commit, found by bisection. Version 0 is the empty store."""
 
-    def written_folders(self) -> set[str]:
-        """Every folder that a write has made, whether or not it was ever published."""
-        paths = (status.getPath() for status in self._fs.globStatus(self._path(f"*/{'[0-9a-f]' * 32}")) or ())
-        return {f"{path.getParent().getName()}/{path.getName()}" for path in paths}
+        def is_missing(version: int) -> bool:
+            return not self._fs.exists(self._commit_path(version))
 
-    def version_at(self, instant: datetime) -> int:
-        """The version that was current at an instant."""
-        versions = range(1, self.latest_version() + 1)
-        return bisect_right(versions, instant, key=lambda version: self.snapshot(version).committed_at)
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def stream_folder(self, name: str) -> str:
+        """A folder, made if need be, for what a stream must keep together with the tables."""
+        self._fs.mkdirs(self._path(f"_streams/{name}"))
+        return f"{self.root}/_streams/{name}"
 
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """The tables as one commit left them, by default the latest."""
@@ -76,7 +79,9 @@ class TableStore:
         if not files.folders:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in files.schema)
             return self.spark.range(0).select(*columns).limit(0)
-        return self.spark.read.schema(files.schema).parquet(*(f"{self.root}/{name}" for name in files.folders))
+        # Each folder is partitioned on its own, which Spark would otherwise take for a mistake.
+        reader = self.spark.read.schema(files.schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self.root}/{name}" for name in files.folders)).select(files.schema.names)
 
     def write(self, table: str, rows: DataFrame) -> Files:
         """Write rows to a new folder that no reader sees until a commit names it."""
@@ -84,12 +89,12 @@ class TableStore:
         rows.write.parquet(f"{self.root}/{folder}")
         return Files(rows.schema, [folder])
 
-    def write_split(self, table: str, rows: DataFrame, label: str, **schemas: StructType) -> list[Files]:
-        """Write rows in one pass to a folder per value of `label`, each to be read with its own columns."""
+    def write_parts(self, table: str, rows: DataFrame, part: str, *below: str) -> dict[str, str]:
+        """Write rows partitioned by some columns, and return the new folder for each value of the first."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(label).parquet(f"{self.root}/{folder}")
-        parts = ((schema, f"{folder}/{label}={value}") for value, schema in schemas.items())
-        return [Files(schema, [part] if self._fs.exists(self._path(part)) else []) for schema, part in parts]
+        rows.write.partitionBy(part, *below).parquet(f"{self.root}/{folder}")
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{part}=")}
 
     @contextmanager
     def commit(self, description: str) -> Iterator["Commit"]:
@@ -137,28 +142,34 @@ class Snapshot:
         self.version = version
         self.tables: dict[str, dict] = state["tables"]
         self.notes: dict = state["notes"]
-        self.description: str | None = state.get("description")
-        self.committed_at = datetime.fromisoformat(state["committed_at"]) if "committed_at" in state else None
 
     def entry(self, table: str) -> dict:
-        """What is recorded about a table: its schema, its folders, and those of keys replaced by upserts."""
+        """What is recorded about a table: its schema, its folders, and whatever its writer has added."""
         if table not in self.tables:
             raise LookupError(f"Version {self.version} of {self.store.root} has no table {table}.")
         return self.tables[table]
 
-    def read(self, table: str) -> DataFrame:
-        """A table's rows, without those that an upsert has replaced."""
+    def files(self, table: str) -> Files:
+        """Where a table's rows lie."""
         entry = self.entry(table)
-        schema = StructType.fromJson(entry["schema"])
-        if not entry.get("replaced"):
-            return self.store.scan(Files(schema, entry["folders"]))
-        key_fields = [schema[key] for key in entry["keys"]]
-        rows = self.store.scan(Files(StructType([*schema, _WRITTEN_IN]), entry["folders"]))
-        replaced = self.store.scan(Files(StructType([*key_fields, _WRITTEN_IN]), entry["replaced"]))
-        same_key = [F.equal_null(f"stored.{key}", f"replaced.{key}") for key in entry["keys"]]
-        is_older = F.zeroifnull(f"stored.{_WRITTEN_IN.name}") < F.col(f"replaced.{_WRITTEN_IN.name}")
-        current = rows.alias("stored").join(replaced.alias("replaced"), [*same_key, is_older], "left_anti")
-        return current.select(schema.names)
+        return Files(StructType.fromJson(entry["schema"]), list(entry["folders"]))
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows: a plain scan of its folders."""
+        return self.store.scan(self.files(table))
+
+    def holding(self, table: str, keys: DataFrame) -> Files:
+        """The folders of a table that have a row with one of the keys, whose last column is an id.
+
+        Only the key columns are read, and few rows without a match are shuffled.
+        """
+        files = self.files(table)
+        if not files.folders or keys.isEmpty():
+            return files._replace(folders=[])
+        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("folder")
+        located = screen(self.store.scan(files).select(*keys.columns, folder), keys, keys.columns[-1])
+        matches = join_on(located.distinct(), keys.distinct(), keys.columns, "left_semi", nulls_match=True)
+        return files._replace(folders=[row.folder for row in matches.select("folder").distinct().collect()])
 
 
 class Commit(Snapshot):
@@ -166,39 +177,36 @@ class Commit(Snapshot):
 
     def replace(self, table: str, rows: DataFrame | Files) -> DataFrame:
         """Make the rows a table's whole contents, and return them as stored."""
-        files = self._written(table, rows)
-        self.tables[table] = {"schema": files.schema.jsonValue(), "folders": list(files.folders)}
-        return self.store.scan(files)
+        self.tables.pop(table, None)
+        return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame | Files) -> None:
-        """Add rows to a table that takes no upserts."""
-        files = self._written(table, rows)
+    def append(self, table: str, rows: DataFrame | Files) -> DataFrame:
+        """Add rows to a table, and return them as stored."""
+        files = rows if isinstance(rows, Files) else self.store.write(table, rows)
         entry = self.tables.setdefault(table, {"schema": files.schema.jsonValue(), "folders": []})
         entry["folders"] += files.folders
+        return self.store.scan(files)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], replaces: Column) -> DataFrame:
-        """Add rows and return them as stored. Those that meet `replaces` supersede their key's earlier rows.
+    def append_in_parts(self, table: str, rows: DataFrame, part: Column) -> None:
+        """Add rows in a folder per value of `part`, which lets `upsert` rewrite some of them only."""
+        parts = self.store.write_parts(table, rows.withColumn(_PART, part).hint("rebalance", _PART), _PART)
+        self.append(table, Files(rows.schema, sorted(parts.values())))
 
-        Only the new rows and the replaced keys are written, so the cost follows the size of the change. The
-        table is rewritten, which spares reads the join, once a quarter of all commits has come since the last
-        time. Columns whose names start with an underscore are returned but are no part of the table.
+    def upsert(self, table: str, rows: DataFrame, replaced: DataFrame, part: Column) -> None:
+        """Remove the rows with the `replaced` keys, null matching null, and add `rows` in a folder per `part`.
+
+        Only the folders that hold a replaced key are read in full and written anew.
         """
-        files = self.store.write(table, rows.withColumn(_WRITTEN_IN.name, F.lit(self.version)))
-        added = self.store.scan(files)
-        if table in self.tables:
-            entry = self.tables[table]
-            replaced = self.store.write(table, added.where(replaces).select(*keys, _WRITTEN_IN.name).distinct())
-            entry.update(keys=list(keys), replaced=entry.get("replaced", []) + replaced.folders)
-            entry["folders"] += files.folders
-            if len(entry["replaced"]) >= max(_MIN_UPSERTS_TO_COMPACT, self.version // 4):
-                self.replace(table, self.read(table))
-        else:
-            visible = StructType([field for field in files.schema if not field.name.startswith("_")])
-            self.replace(table, Files(visible, files.folders))
-        return added.drop(_WRITTEN_IN.name)
-
-    def _written(self, table: str, rows: DataFrame | Files) -> Files:
-        return rows if isinstance(rows, Files) else self.store.write(table, rows)
+        if table in self.tables and (touched := self.holding(table, replaced)).folders:
+            survivors = lookup(self.store.scan(touched), replaced, replaced.columns, "left_anti", nulls_match=True)
+            rows = rows.unionByName(survivors)
+            self.tables[table]["folders"] = sorted(set(self.tables[table]["folders"]) - set(touched.folders))
+        self.append_in_parts(table, rows, part)
+
+
+def month_of(date_column: str) -> Column:
+    """A date's month as the name of a folder. Corrections mostly concern recent months, and leave the others alone."""
+    return F.coalesce(F.date_format(date_column, "yyyy-MM"), F.lit("undated"))
 
 
 def open_target(spark: SparkSession, target_dir: str | None, purpose: str) -> TableStore:

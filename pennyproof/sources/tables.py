@@ -1,13 +1,18 @@
 """Reading input tables from a data folder."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pennyproof.session import hadoop_path
 from pennyproof.sources.feeds import ACCOUNTS, BANK, CARD, SETTLEMENTS, Feed
 from pennyproof.sources.store import TableStore
 
+# Where in a published table's entry a load records how many rows came on each day.
+ROWS_BY_DAY = "rows_by_day"
+
 
 class RawTables:
     """The tables of a folder that a load has published to, or that holds a `<table>.parquet` for each.
@@ -30,6 +35,30 @@ class RawTables:
         """A feed's raw table."""
         return self.table(feed.table, feed.raw_schema)
 
+    def deliveries(self, feed: Feed) -> dict[date, int]:
+        """The number of a daily feed's rows for each day, as its load recorded them, or else counted."""
+        recorded = self._published.tables.get(feed.table, {}).get(ROWS_BY_DAY)
+        if recorded is None:
+            return dict(self.of(feed).groupBy("delivered_on").count().collect())
+        return {date.fromisoformat(day): rows for day, rows in recorded.items()}
+
+    def stream(self, feed: Feed) -> DataFrame:
+        """A feed's raw table as a stream of its files."""
+        root = self._published.store.root
+        reader = self.spark.readStream.schema(feed.raw_schema).options(basePath=root, ignoreInvalidPartitionPaths=True)
+        folders = ",".join(self._folders(feed)) or f"{feed.table}/none"
+        return reader.parquet(f"{root}/{{{folders}}}").select(feed.raw_schema.names)
+
+    def sql(self, feed: Feed) -> str:
+        """A subquery that reads a feed's columns from its files, in any session."""
+        root = hadoop_path(self.spark, self._published.store.root)[1].toString().replace("`", "``")
+        scans = [f"SELECT {', '.join(feed.columns.names)} FROM parquet.`{root}/{name}`" for name in self._folders(feed)]
+        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in feed.columns)
+        return f"({' UNION ALL '.join(scans) or f'SELECT {nulls} LIMIT 0'})"
+
+    def _folders(self, feed: Feed) -> list[str]:
+        return self._published.files(feed.table).folders if self._published.version else [f"{feed.table}.parquet"]
+
     @cached_property
     def card(self) -> DataFrame:
         return self.of(CARD)

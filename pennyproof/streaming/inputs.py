@@ -1,30 +1,43 @@
-"""Streams of landed lines and of raw rows. Files must appear whole, for example by being renamed into place."""
+"""Streams of landed files and of raw rows. Files must appear whole, for example by being renamed into place.
+
+Spark's file source would skip some names, and remember all others for ever. So landed files are announced in a
+small table beside the stream's checkpoint, and it is that table which is watched.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from pennyproof.sources.feeds import Feed
-from pennyproof.sources.landing import parse_feed, read_lines
+from pennyproof.sources.landing import FILE_COLUMNS, list_files, parse_feed
+from pennyproof.sources.store import TableStore
 
 FILES_PER_BATCH = 1_000
+_ANNOUNCEMENTS = "announced_files"
 
 
-def _watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def announce_files(
+    landing_dir: str, store: TableStore, files_per_batch: int = FILES_PER_BATCH, ignore: str | None = None
+) -> None:
+    """Pass the files whose names are new to a store's stream. Call it before the start, and then to look again."""
+    folder = store.stream_folder(_ANNOUNCEMENTS)
+    announced = store.spark.read.schema(FILE_COLUMNS).parquet(folder)
+    new = list_files(store.spark, landing_dir, ignore).join(announced, "file_name", "left_anti")
+    if not new.isEmpty():
+        oldest_first = new.repartition(1).sortWithinPartitions("modified_at", "file_name")
+        oldest_first.write.option("maxRecordsPerFile", files_per_batch).parquet(folder, mode="append")
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of each file that appears in a landing folder, once per file name."""
-    return read_lines(_watcher(spark, files_per_batch), landing_dir)
+def landed_files(store: TableStore) -> DataFrame:
+    """The files announced to a store, each name once."""
+    reader = store.spark.readStream.schema(FILE_COLUMNS).option("maxFilesPerTrigger", 1)
+    return reader.parquet(store.stream_folder(_ANNOUNCEMENTS))
 
 
-def landed_rows(spark: SparkSession, landing_dir: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A feed's readable records as raw rows, straight from the files that appear in a landing folder."""
-    records = parse_feed(landed_lines(spark, landing_dir, files_per_batch), feed)
-    return records.where("error IS NULL").select(feed.raw_schema.names)
+def landed_rows(store: TableStore, feed: Feed) -> DataFrame:
+    """A feed's readable records as raw rows, straight from the files announced to a store."""
+    return parse_feed(landed_files(store), feed).where("error IS NULL").select(feed.raw_schema.names)
 
 
 def parquet_rows(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A feed's raw rows from the Parquet files that appear in a folder."""
-    return _watcher(spark, files_per_batch).schema(feed.raw_schema).parquet(folder)
+    """A feed's raw rows from the Parquet files that appear in a folder, however old their time stamps."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(feed.raw_schema).parquet(folder)

@@ -9,19 +9,17 @@ from pennyproof.operators.reshape import stack
 from pennyproof.plans.load import rejected_records, write_feeds
 from pennyproof.sources.feeds import BANK, CARD, FEEDS
 from pennyproof.sources.store import Commit, Snapshot, TableStore
-from pennyproof.streaming.sink import held, keep_current
+from pennyproof.streaming.sink import keep_current
 
 
-def ingest_files(lines: DataFrame, store: TableStore, poll_seconds: int | None = None) -> StreamingQuery:
-    """Append the records in a stream of landed lines to the raw tables, and the bad ones to the quarantines."""
+def ingest_files(files: DataFrame, store: TableStore, poll_seconds: int | None = None) -> StreamingQuery:
+    """Append the records in a stream of landed files to the raw tables, and the bad ones to the quarantines."""
 
     def append(commit: Commit, batch: DataFrame) -> None:
-        with held(batch):
-            for feed, accepted, rejected in write_feeds(store, batch):
-                commit.append(feed.table, accepted)
-                commit.append(feed.quarantine, rejected)
+        for parsed in write_feeds(store, batch):
+            parsed.append_to(commit)
 
-    return keep_current(lines, store, "landing_ingest", append, poll_seconds)
+    return keep_current(files, store, "landing_ingest", append, poll_seconds)
 
 
 def stored_outcomes(loaded: Snapshot) -> DataFrame:

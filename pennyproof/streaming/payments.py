@@ -11,10 +11,10 @@ from pennyproof.functions.money import sums, total
 from pennyproof.models import staging
 from pennyproof.operators.dedup import sort_key
 from pennyproof.operators.reshape import stack
-from pennyproof.plans.incremental import merge_card_copies
+from pennyproof.plans.incremental import merged_card_copies
 from pennyproof.quality.evidence import card_row_defects
-from pennyproof.sources.store import Commit, TableStore
-from pennyproof.streaming.sink import keep_current
+from pennyproof.sources.store import Commit, TableStore, month_of
+from pennyproof.streaming.sink import held, keep_current
 
 STAGED_CARD_PAYMENTS = "staged_card_payments"
 DAILY_TOTALS = "daily_payment_totals"
@@ -45,8 +45,12 @@ def stage_card_payments(
     accounts = staging.listed_account_ids(raw_accounts)
 
     def upsert(commit: Commit, changed: DataFrame) -> None:
-        cleaned = staging.clean_card_payments(changed.select("txn_id", "best.*", "times_sent"), accounts, "times_sent")
-        commit.upsert(STAGED_CARD_PAYMENTS, cleaned, ["txn_id"], F.col("times_sent") > 1)
+        with held(changed.select("txn_id", "best.*", "times_sent")) as best:
+            # Spark's state advances only if all of a batch is computed.
+            best.count()
+            cleaned = staging.clean_card_payments(best, accounts, "times_sent")
+            resent = best.where("times_sent > 1").select("txn_id")
+            commit.upsert(STAGED_CARD_PAYMENTS, cleaned, resent, month_of("posted_date"))
 
     return keep_current(best_so_far, store, STAGED_CARD_PAYMENTS, upsert, poll_seconds, "update")
 
@@ -71,9 +75,11 @@ def total_daily_payments(
         )
 
     def adjust(commit: Commit, batch: DataFrame) -> None:
-        winners = merge_card_copies(commit, batch.dropna(subset="card").select("card.*"))
+        with merged_card_copies(commit, batch.dropna(subset="card").select("card.*")) as winners:
+            add_up(commit, winners, staging.clean_bank_payments(batch.dropna(subset="bank").select("bank.*")))
+
+    def add_up(commit: Commit, winners: DataFrame, bank: DataFrame) -> None:
         displaced = winners.dropna(subset="_displaced").select("_displaced.*")
-        bank = staging.clean_bank_payments(batch.dropna(subset="bank").select("bank.*"))
         ledger = [
             entries(winners, rules.CARD_SOURCE, "gross_amount", 1),
             entries(displaced, rules.CARD_SOURCE, "gross_amount", -1),
@@ -90,6 +96,13 @@ def total_daily_payments(
     return keep_current(both, store, DAILY_TOTALS, adjust, poll_seconds)
 
 
+def defect_counters(raw_card: DataFrame, raw_accounts: DataFrame, period_end: date) -> DataFrame:
+    """Each delivery's number of card rows in a batch, and of rows with each known defect."""
+    defects = [F.count_if(found).alias(_COUNTERS[name]) for name, found in card_row_defects(period_end).items()]
+    flagged = staging.flag_unknown_accounts(raw_card, staging.listed_account_ids(raw_accounts))
+    return flagged.groupBy("delivered_on").agg(F.count("*").alias("row_count"), *defects)
+
+
 def count_card_defects(
     raw_card: DataFrame,
     raw_accounts: DataFrame,
@@ -97,13 +110,10 @@ def count_card_defects(
     poll_seconds: int | None = None,
     period_end: date = rules.PERIOD_END,
 ) -> StreamingQuery:
-    """Keep each delivery's number of card rows, and of rows with each known defect, in `QUALITY_COUNTERS`."""
-    accounts = staging.listed_account_ids(raw_accounts)
-    defects = [F.count_if(found).alias(_COUNTERS[name]) for name, found in card_row_defects(period_end).items()]
+    """Keep the `defect_counters` of all rows so far in `QUALITY_COUNTERS`."""
 
     def add(commit: Commit, batch: DataFrame) -> None:
-        flagged = staging.flag_unknown_accounts(batch, accounts)
-        counters = flagged.groupBy("delivered_on").agg(F.count("*").alias("row_count"), *defects)
+        counters = defect_counters(batch, raw_accounts, period_end)
         if QUALITY_COUNTERS in commit.tables:
             old_and_new = stack([commit.read(QUALITY_COUNTERS), counters])
             counters = old_and_new.groupBy("delivered_on").agg(*sums("row_count", *_COUNTERS.values()))

@@ -70,7 +70,7 @@ def keep_current(
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(**trigger)
     with _state_settings(stream.sparkSession):
-        return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+        return writer.option("checkpointLocation", store.stream_folder(name)).start()
 
 
 @contextmanager

@@ -21,3 +21,6 @@ BROKEN_FILES = {
     "payments_source_a_2.csv": ["header", "T2,2/1/2026,A1,Bakery,5.00,GBP,chip,disputed", "T3,cut", "T3,cut"],
     "payments_source_b_settlements.csv": ["header", "B3,2026-01-03,A1,Bakery,100,GBP,CARD,SETTLED"],
 }
+
+# Names that file readers commonly skip or misread. All these files are plain text.
+AWKWARD_NAMES = ("_accounts.csv", ".accounts.csv", "accounts.csv._COPYING_", "accounts.csv.gz", "accounts_T10:00{1}*.csv")

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -167,6 +167,25 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plan of everything that is collected, or written as Parquet, in the block."""
+    plans = []
+
+    def recording(action):
+        def run(self, *args, **kwargs):
+            frame = self._df if isinstance(self, DataFrameWriter) else self
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(self, *args, **kwargs)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        for owner, name in ((type(spark.range(0)), "collect"), (DataFrameWriter, "parquet")):
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
 @contextmanager
 def stopped_at_commit(number: int = 1, *, after: bool = False) -> Iterator[None]:
     """Expect the job in the block to die just before, or just after, publishing its n-th commit."""

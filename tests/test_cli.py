@@ -5,7 +5,7 @@ import pytest
 from pennyproof.cli import STREAMS, main
 from pennyproof.sources.store import TableStore
 from tests.landed import BROKEN_FILES, CLEAN_FILES
-from tests.support import account, bank, card, settlement, values, write_files
+from tests.support import account, bank, card, keyed, settlement, values, write_files
 
 
 @pytest.fixture
@@ -40,14 +40,11 @@ def test_loaded_tables_can_be_merged_reported_copied_deleted_from_and_restored(s
         ("delete", out, "raw_accounts", "region = 'Wales'"),
         ("restore", out, "raw_accounts", 1),
         ("merge", raw, out, "--until", "2999-01-01"),
-        ("compact", out, "merged_payments"),
         ("report", "currency_profile", raw, "--save", out),
-        ("show", out, "merged_settlements", "--as-of", "2999-01-01"),
-        ("log", out),
-        ("expired", out, 1),
+        ("show", out, "merged_settlements", "--version", 5),
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
-    assert "restore raw_accounts from version 1" in capsys.readouterr().out
+    assert "restore version 1" in capsys.readouterr().out
     store = TableStore(spark, str(out))
     assert [store.read("raw_accounts", version).count() for version in (1, 2, 3)] == [1, 0, 1]
     assert values(store.read("merged_payments"), "txn_id") == {"T1": 1, "B1": 1, "B2": 1}
@@ -64,7 +61,28 @@ def test_streams_run_straight_from_landed_files(spark, run, tables, tmp_path, jo
     assert not any(store.read(table).isEmpty() for table in results)
 
 
-@pytest.mark.parametrize("argv", [["report", "no_such_report", "data"], ["stream", "card-staging", "in", "out"], []])
+def test_the_period_end_and_expected_figures_reach_reports_and_streams(spark, run, tables, tmp_path):
+    data_dir, store = tables(cards=[card()], accounts=[account()]), TableStore(spark, str(tmp_path / "out"))
+    period = ("--period-end", "2025-12-31")
+    assert run("report", "dq_raw_report", data_dir, *period, "--expected", "card rows=7", "--save", store.root) == 0
+    lines = keyed(store.read("dq_raw_report"), "check_name", "actual", "expected")
+    assert (lines["card rows"], lines["out of range dates"]) == (("1", "7"), ("1", None))
+
+    landing = write_files(tmp_path / "landing", CLEAN_FILES)
+    assert run("stream", "quality-counters", landing, store.root, "--accounts", data_dir, *period) == 0
+    assert values(store.read("card_quality_counters"), "after_period") == {1: 1}
+
+
+@pytest.mark.parametrize(
+    "argv",
+    [
+        ["report", "no_such_report", "data"],
+        ["report", "currency_profile", "data", "--top", "3"],
+        ["report", "dq_raw_report", "data", "--expected", "no such line=1"],
+        ["stream", "card-staging", "in", "out"],
+        [],
+    ],
+)
 def test_mistakes_in_the_arguments_are_refused(run, argv):
     with pytest.raises(SystemExit, match="2"):
         run(*argv)

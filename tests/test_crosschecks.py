@@ -20,6 +20,8 @@ _STORING_JOBS = (
     build.nightly_build,
     plans.incremental_payment_fact,
     plans.incremental_settlement_upsert,
+    plans.backfill_corrected_deliveries,
+    plans.period_close,
     plans.delete_where,
     plans.copy_tables,
     defect_counts,

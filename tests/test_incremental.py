@@ -1,13 +1,18 @@
 """Merging deliveries ends where a full rebuild does, wherever runs are cut or stopped."""
 
+import os
+import re
+from datetime import UTC, datetime, time
+
 import pytest
 
 from pennyproof.models.star import Star
-from pennyproof.plans import incremental
+from pennyproof.plans import incremental, load
 from pennyproof.sources.feeds import CARD
 from pennyproof.sources.store import TableStore
 from pennyproof.sources.tables import RawTables
-from tests.support import account, bank, card, day, keyed, settlement, stopped_at_commit, values
+from tests.landed import CLEAN_FILES
+from tests.support import account, bank, card, day, keyed, plans_run, settlement, stopped_at_commit, values, write_files
 
 
 @pytest.fixture
@@ -46,6 +51,34 @@ def test_a_delivery_that_comes_after_its_day_was_merged_is_not_missed(spark, tab
 
     with pytest.raises(incremental.DeliveryChanged, match="card delivery of 2026-01-02 has 2 rows; 1 were merged"):
         incremental.merge_payments(RawTables(spark, tables(cards=[*cards, card("T3")])), store)
+    with pytest.raises(incremental.DeliveryChanged, match="bank delivery of 2026-01-02 has 0 rows; 1 were merged"):
+        incremental.merge_payments(RawTables(spark, tables(cards=cards, banks=[bank(delivered_on=day(3))])), store)
+
+
+def loaded(spark, folder, files, on):
+    """The raw tables after the files have landed, or been touched, on a day."""
+    write_files(folder / "landing", files)
+    for name in files:
+        os.utime(folder / "landing" / name, (datetime.combine(on, time(12), UTC).timestamp(),) * 2)
+    load.load_raw_layer(spark, str(folder / "landing"), str(folder / "raw"))
+    return RawTables(spark, str(folder / "raw"))
+
+
+def test_a_merge_ignores_touched_files_and_reads_only_its_day_and_the_folders_with_a_match(spark, tmp_path, store):
+    march = {"payments_source_a_march.csv": ["header", "T3,1/3/2026,A1,Bakery,9.00,GBP,chip,settled"]}
+    incremental.merge_payments(loaded(spark, tmp_path, CLEAN_FILES | march, on=day(70)), store)
+    resent = {"payments_source_a_resent.csv": ["header", "T3,1/3/2026,A1,Bakery,8.00,GBP,chip,settled"]}
+    raw = loaded(spark, tmp_path, CLEAN_FILES | resent, on=day(71))
+    with plans_run(spark) as plans:
+        assert incremental.merge_payments(raw, store) == 1
+    assert values(store.read(incremental.MERGED_PAYMENTS)) == values(Star(spark, str(tmp_path / "raw")).fct_payments)
+
+    scans = re.findall("FileScan.*", "\n".join(plans))
+    of_raw_cards = [scan for scan in scans if f"/{CARD.table}/" in scan]
+    of_january = [scan for scan in scans if re.search("part=[^,]*2026-01", scan)]
+    assert of_raw_cards and of_january
+    assert all(re.search(rf"PartitionFilters: \[[^]]*delivered_on#\d+ = {day(71)}", scan) for scan in of_raw_cards)
+    assert not any("merchant_name" in scan for scan in of_january)
 
 
 def test_resent_settlements_replace_their_record_and_every_row_ages_with_the_latest_batch(spark, tables, store):

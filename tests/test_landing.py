@@ -9,13 +9,14 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from pennyproof.sources.feeds import ACCOUNTS, BANK, CARD, SETTLEMENTS
-from pennyproof.sources.landing import list_landing_files, parse_feed, read_lines
+from pennyproof.sources.landing import list_files, list_landing_files, parse_feed, read_lines
+from tests.landed import AWKWARD_NAMES
 from tests.support import keyed, settings, values, write_files
 
 
 def parse(spark, tmp_path, feed, lines):
     header = ["any header"] if feed.is_csv else []
-    return parse_feed(read_lines(spark.read, write_files(tmp_path, {feed.marker: header + list(lines)})), feed)
+    return parse_feed(list_files(spark, write_files(tmp_path, {feed.marker: header + list(lines)})), feed)
 
 
 def outcomes(spark, tmp_path, feed, template, column, texts):
@@ -79,7 +80,10 @@ def test_any_text_survives_a_trip_through_csv(spark, tmp_path):
 
 def test_a_settlement_line_must_be_exactly_one_json_value(spark, tmp_path):
     valid = ['{"new": {"a": 1}, "other": {"a": 2}}', ' {"settlement_id": 5} ', "[]", "null", "12", '"text"']
+    deep = "[" * 20_000 + "]" * 20_000
+    valid += [deep, "9" * 5000, f'{{"a": {deep}, "{"n" * 60_000}": 1.{"5" * 1100}}}']
     invalid = ['{"a": 1', "{'a': 1}", "plain text", " ", '{"a": 1, "a": 2}', '{"b": [{"a": 1, "a": 1}]}', '{"a": NaN}']
+    invalid += [deep[1:], f'{{"a": {deep}, "\\u0061": 1}}']
     trailing = ['{"a": 1} x', '{"a": 1}{"a": 2}', '"quoted","csv"', '{"a": 1}]', "1],[2", "1,2", '{"a": 1},']
     expected = {line: line for line in valid} | dict.fromkeys(invalid + trailing, "bad_json")
     assert outcomes(spark, tmp_path, SETTLEMENTS, "{}", "payload", expected) == expected
@@ -93,7 +97,7 @@ def test_only_the_very_first_line_is_skipped_and_one_carriage_return_dropped(spa
         "accounts_only_header": ["id"],
         "ACCOUNTS_of_no_feed": ["id", "ignored,n,r,,A"],
     }
-    records = parse_feed(read_lines(spark.read, write_files(tmp_path, files)), ACCOUNTS)
+    records = parse_feed(list_files(spark, write_files(tmp_path, files)), ACCOUNTS)
     assert values(records, "account_id", "risk_band", "error") == Counter(
         [("lost", "A", None), ("second", "A", None), ("third", "A\r", None), ("id", "band", "bad_date")]
     )
@@ -107,16 +111,36 @@ def test_files_split_among_tasks_lose_only_their_first_lines(spark, tmp_path):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     with settings(spark, tiny_splits):
-        found = values(parse_feed(read_lines(spark.read, write_files(tmp_path, files)), ACCOUNTS), "record")
+        found = values(parse_feed(list_files(spark, write_files(tmp_path, files)), ACCOUNTS), "record")
     assert found == Counter(line for lines in files.values() for line in lines[1:])
 
 
+def test_a_line_longer_than_many_ranges_and_a_last_line_without_its_end_are_read_once(spark, tmp_path):
+    lines = ["a" * 999, "b" * 50_000, "c" * 8998, "d"]
+    (tmp_path / "file").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        found = read_lines(list_files(spark, str(tmp_path)))
+        assert values(found, "record") == Counter(lines)
+        assert found.rdd.getNumPartitions() > 1
+
+
+def test_no_name_keeps_a_file_from_loading_unless_the_caller_ignores_it(spark, tmp_path, caplog):
+    folder = write_files(tmp_path, dict.fromkeys(AWKWARD_NAMES, ["header", "A1,n,r,,A"]))
+    assert values(parse_feed(list_files(spark, folder), ACCOUNTS), "file_name") == Counter(AWKWARD_NAMES)
+    assert list_files(spark, folder, ignore=r"^\.|_COPYING_$").count() == len(AWKWARD_NAMES) - 2
+    assert "Ignoring .accounts.csv" in caplog.text
+
+
+def test_a_byte_order_mark_stays_in_the_text(spark, tmp_path):
+    assert values(parse(spark, tmp_path, SETTLEMENTS, ["\ufeff{}"]), "record", "error") == {("\ufeff{}", "bad_json"): 1}
+
+
 def test_lines_are_stamped_with_the_utc_day_on_which_their_file_came(spark, tmp_path):
     write_files(tmp_path, {"settlements": ["{}"]})
     late_evening = datetime(2026, 3, 1, 23, 59, tzinfo=UTC).timestamp()
     os.utime(tmp_path / "settlements", (late_evening, late_evening))
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert values(read_lines(spark.read, str(tmp_path)), "delivered_on") == {date(2026, 3, 1): 1}
+        assert values(read_lines(list_files(spark, str(tmp_path))), "delivered_on") == {date(2026, 3, 1): 1}
 
 
 def test_listing_shows_sizes_and_every_feed_of_each_file(spark, tmp_path):
@@ -132,4 +156,5 @@ def test_listing_shows_sizes_and_every_feed_of_each_file(spark, tmp_path):
         "a+b 100%25 [accounts].csv": (2, "accounts"),
         "empty_accounts": (0, "accounts"),
         "notes": (2, None),
+        ".accounts.uploading": (2, "accounts"),
     }

@@ -7,7 +7,7 @@ import pytest
 
 from pennyproof.plans import load
 from pennyproof.plans.end_to_end import files_to_worklist
-from pennyproof.sources.feeds import CARD
+from pennyproof.sources.feeds import CARD, SETTLEMENTS
 from pennyproof.sources.store import TableStore
 from tests.landed import BROKEN_FILES, CLEAN_FILES
 from tests.support import keyed, stopped_at_commit, values, write_files
@@ -51,11 +51,18 @@ def test_a_load_reports_each_file_and_a_rerun_gives_the_same(spark, tmp_path, st
 def test_loading_one_feed_touches_only_its_tables(spark, tmp_path, store):
     loaded = load.load_feed(spark, write_files(tmp_path / "landing", CLEAN_FILES | BROKEN_FILES), store.root, CARD)
     assert values(loaded, "txn_id") == {"T1": 1, "T2": 1}
-    assert set(store.snapshot().tables) == {CARD.table, CARD.quarantine}
+    assert set(store.snapshot().tables) == {CARD.table, CARD.quarantine, load.ARRIVALS_TABLE}
     rejected = load.rejected_records(store.snapshot())
     assert values(rejected) == {("card", "payments_source_a_2.csv", "T3,cut", "bad_layout"): 2}
 
 
+def test_a_settlements_id_keeps_its_spelling(spark, tmp_path, store):
+    expected = {"1.50": "1.50", "1e3": "1e3", "true": "true", '"\\u0053 1"': "S 1", "null": None, "7" * 1100: "7" * 1100}
+    lines = {f'{{"inner": {{"settlement_id": 0}}, "settlement_id" : {sent} }}': text for sent, text in expected.items()}
+    loaded = load.load_feed(spark, write_files(tmp_path / "landing", {"settlements": lines}), store.root, SETTLEMENTS)
+    assert keyed(load.settlement_origins(loaded), "payload", "settlement_id") == lines
+
+
 def test_a_stopped_feed_keeps_its_earlier_table_and_holds_up_no_other(spark, tmp_path, store):
     load.load_or_stop(spark, write_files(tmp_path / "monday", CLEAN_FILES), store.root)
     report = load.load_or_stop(spark, write_files(tmp_path / "tuesday", BROKEN_FILES), store.root)

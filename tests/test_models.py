@@ -57,6 +57,17 @@ def test_an_account_listed_twice_multiplies_payments_and_is_reported(spark, tabl
     assert "stacked feeds" not in caplog.text
 
 
+def test_an_account_that_is_listed_under_the_name_for_unknown_ones(spark, tables):
+    cards = [card("listed", account_id="UNKNOWN"), card("unlisted")]
+    fact = Star(spark, tables(cards=cards, accounts=[account("UNKNOWN")] * 2)).fct_payments
+    assert values(fact, "txn_id", "is_unknown_account", "region") == {
+        ("listed", False, "Wales"): 4,
+        ("listed", False, "Unknown"): 2,
+        ("unlisted", True, "Wales"): 2,
+        ("unlisted", True, "Unknown"): 1,
+    }
+
+
 def test_a_bad_settlement_value_spoils_only_its_own_column_and_is_reported(spark, tables, caplog):
     odd = settlement(42, "yes", on="2026-02-30", gross="12.345", codes="OK", account_id=" A1\t ", processor={"a": 1})
     staged = queries.stg_settlements(spark, tables(settlements=[odd]))
@@ -84,6 +95,17 @@ def test_anything_but_one_json_object_gives_a_row_of_nulls(spark, tables):
     assert values(Star(spark, tables(settlements=map(payload, texts))).stg_settlements) == {(None,) * 9: len(texts)}
 
 
+def test_no_extra_field_changes_what_is_read_from_a_document(spark, tables):
+    usual = settlement(42, "true", gross=12.345, codes=["OK", None, 7], processor="1.5", risk_band=1.5)["payload"]
+    extras = ["1", '{"hop": 1, "hop": 2}', "9" * 1100, "[" * 20_000 + "]" * 20_000]
+    texts = [f'{{"extra": {extra}, {usual[1:]}' for extra in extras]
+    # The same documents, malformed on purpose.
+    texts += [damaged for text in texts for damaged in (text[:-1], f'{text}, "more": 1', f"{text}, 1", f"{text} x")]
+    read = ("42", day(1), "1.5", "A1", None, Decimal("12.35"), Decimal("1.5"), True, ("OK", None, "7"))
+    staged = Star(spark, tables(settlements=map(payload, texts))).stg_settlements
+    assert values(staged) == {read: 4, (None,) * 9: 16}
+
+
 def test_settlements_are_aged_against_the_latest_batch_even_if_that_reconciled(spark, tables):
     rows = [settlement(str(age), on=day(50 - age)) for age in (1, 7, 8, 30, 31)]
     rows += [settlement("latest", True, on=day(50)), settlement("undated", on=None)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pennyproof.functions.money import percent
 from pennyproof.operators.dedup import keep_first, repeated_keys, sort_key
-from pennyproof.operators.joins import fits_broadcast, join_on, lookup, screen
+from pennyproof.operators.joins import fits_broadcast, join_on, lookup, screen, sift
 from pennyproof.operators.ranking import lower_medians, number_rows
 from pennyproof.operators.reshape import constant_table, date_spine
 from pennyproof.operators.sampling import stratified_sample
@@ -97,6 +97,13 @@ def test_screening_keeps_every_match_and_little_else(large):
     assert kept.total() < 1.01 * wanted.total()
 
 
+def test_sifting_divides_the_rows_and_takes_no_null_for_a_match(spark):
+    table = spark.range(1000).selectExpr("nullif(id, 0) AS key", "id AS word")
+    maybe, surely_not = sift(table, table.where("word < 10"), "key")
+    assert values(maybe, "key") == Counter(range(1, 10))
+    assert values(maybe) + values(surely_not) == values(table)
+
+
 def test_lookup_refuses_joins_that_would_show_the_salted_copies(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from pennyproof.functions.json_values import values_in
 from pennyproof.models.star import MART_TABLES, STAGING_VIEWS
 from pennyproof.operators.reshape import constant_table
 from pennyproof.plans.build import nightly_build
@@ -20,9 +21,8 @@ def test_every_declared_check_can_fail(spark):
         columns = sorted({check.column for check in declared.COLUMN_CHECKS if check.model == model})
         rows = [["wrong"] * len(columns)] * size + [[None] * len(columns)] * 2
         models[model] = constant_table(spark, ", ".join(f"{column} string" for column in columns), rows)
-    counts = checks.row_counts_for(models, declared.ROW_COUNT_CHECKS)
-    report = checks.grade_checks(models, declared.COLUMN_CHECKS, counts, declared.ROW_COUNT_CHECKS)
-    assert values(report, "check_name", "failures", "status") == {
+    grades, _ = checks.grade_checks(models, declared.COLUMN_CHECKS, declared.ROW_COUNT_CHECKS)
+    assert values(checks.report_of(spark, grades), "check_name", "failures", "status") == {
         ("unique", 1, "error"): 8,
         ("not_null", 2, "error"): 21,
         ("not_null", 2, "warn"): 1,
@@ -113,3 +113,9 @@ def test_shapes_of_random_and_damaged_documents_match_a_plain_walk(spark, tables
 def test_shapes_of_documents_that_parsers_disagree_on(spark, tables, text, expected):
     profile = queries.payload_shape_profile(spark, tables(settlements=[payload(text)]))
     assert values(profile, "json_path", "json_type") == Counter(expected)
+
+
+def test_shapes_are_found_at_any_depth(spark, tables):
+    assert sum(1 for _ in values_in("[" * 100_000 + "]" * 100_000)) == 100_000
+    profile = queries.payload_shape_profile(spark, tables(settlements=[payload("[" * 3000 + "0" + "]" * 3000)]))
+    assert values(profile, "json_type") == {"array": 3000, "number": 1}

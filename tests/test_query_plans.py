@@ -5,12 +5,15 @@ import re
 import pytest
 
 from pennyproof.analysis import queries as analysis
+from pennyproof.models import queries as models
 from pennyproof.models.star import Star
+from pennyproof.operators.joins import BUSIEST_KEYS
+from pennyproof.plans.build import nightly_build
 from pennyproof.quality import queries as quality
 from pennyproof.sources.feeds import FEEDS
-from pennyproof.sources.landing import parse_feed, read_lines
+from pennyproof.sources.landing import list_files, parse_feed
 from tests.landed import CLEAN_FILES
-from tests.support import LARGE_TABLES, settings, write_files
+from tests.support import LARGE_TABLES, plans_run, settings, write_files
 
 
 def executed_plan(frame) -> str:
@@ -18,17 +21,21 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_copies_of_a_transaction_are_thinned_out_before_the_only_shuffle(spark, small_dir):
-    plan = executed_plan(Star(spark, small_dir).fct_payments)
-    assert re.search(r"WindowGroupLimit .*Partial", plan)
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_copies_of_a_transaction_are_thinned_out_before_the_only_shuffle_of_payments(spark, small_dir):
+    star = Star(spark, small_dir)
+    staged, fact = executed_plan(star.stg_card_payments), executed_plan(star.fct_payments)
+    assert re.search(r"WindowGroupLimit .*Partial", staged)
+    assert staged.count("Exchange hashpartitioning") == 1
+    assert re.search(r"key=\[txn_id.*partial_min", fact)
+    assert fact.count("Exchange hashpartitioning(txn_id") == 1
+    assert "SortMergeJoin" not in fact
 
 
-def test_a_large_account_list_is_joined_with_salt_instead_of_broadcast(spark, small_dir):
+def test_a_large_account_list_is_joined_once_and_only_its_busiest_rows_are_copied(spark, small_dir):
     with settings(spark, LARGE_TABLES):
         plan = executed_plan(Star(spark, small_dir).fct_payments)
-    assert "Broadcast" not in plan
-    assert len(re.findall(r"SortMergeJoin.*_salt", plan)) == 2
+    assert len(re.findall(r"SortMergeJoin.*_salt", plan)) == plan.count("SortMergeJoin") == 1
+    assert plan.count("+- BroadcastExchange") == plan.count(f"TakeOrderedAndProject(limit={BUSIEST_KEYS}") > 0
 
 
 def test_a_hot_account_that_salt_leaves_too_large_is_split_further(spark, medium_dir):
@@ -40,7 +47,7 @@ def test_a_hot_account_that_salt_leaves_too_large_is_split_further(spark, medium
     }
     with settings(spark, everything_is_large):
         star = Star(spark, medium_dir)
-        star.int_payments_unioned = star.int_payments_unioned.where("source_system = 'bank_feed'").repartition(32)
+        star.stg_bank_payments = star.stg_bank_payments.repartition(32)
         assert "skew=true" in executed_plan(star.fct_payments)
 
 
@@ -49,17 +56,38 @@ def test_filters_and_reuse_do_not_parse_a_document_again(spark, small_dir, query
     assert executed_plan(query(spark, small_dir)).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.check_unique,
+        quality.check_not_null,
+        quality.check_accepted_values,
+        quality.check_row_counts,
+        quality.check_relationships,
+        quality.check_report,
+        models.stg_settlements,
+        nightly_build,
+    ],
+)
+def test_a_job_parses_the_documents_and_reads_the_raw_cards_at_most_once(spark, small_dir, job):
+    with plans_run(spark) as plans:
+        job(spark, small_dir).collect()
+    everything = "".join(plans)
+    parses, card_scans = everything.count("parseJson"), len(re.findall("FileScan.*gross_amount", everything))
+    assert max(parses, card_scans) == 1
+
+
 def test_a_profile_reads_only_its_column(spark, small_dir):
     assert "ReadSchema: struct<currency:string>" in executed_plan(quality.currency_profile(spark, small_dir))
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_landed_lines_are_parsed_once_and_never_shuffled(spark, tmp_path, feed):
-    records = parse_feed(read_lines(spark.read, write_files(tmp_path, CLEAN_FILES)), feed)
+    records = parse_feed(list_files(spark, write_files(tmp_path, CLEAN_FILES)), feed)
     plan = executed_plan(records.where("error IS NULL"))
-    assert plan.count("FileScan") == 1
+    assert plan.count("MapInArrow") == 1
     assert plan.count("regexp_extract_all" if feed.is_csv else "parseJson") == 1
-    assert "Exchange" not in plan
+    assert "Exchange" not in plan.split("MapInArrow")[0]
 
 
 @pytest.mark.parametrize("model", ["fct_settlement_reasons", "fct_data_quality_log", "dim_dates"])

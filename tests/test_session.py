@@ -5,8 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from pennyproof.operators.execution import pin
-from pennyproof.session import scratch_folder, shared_folder, side_by_side
+from pennyproof.operators.execution import pin, pin_table
+from pennyproof.session import scratch_folder, shared_folder, side_by_side, working_folder
 
 
 def session_without_the_setting(master):
@@ -27,6 +27,14 @@ def test_pinned_rows_and_scratch_folders_lie_in_the_configured_folder(spark):
     assert scratch_folder(spark, "work") != scratch_folder(spark, "work")
 
 
+def test_a_working_folder_goes_with_its_block_and_nothing_else_does(spark):
+    lasting = pin_table(spark.range(3))
+    with working_folder(spark, "work") as folder:
+        assert pin_table(spark.range(2), folder).count() == 2
+    assert not Path(folder).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_the_setting("yarn"))

@@ -1,17 +1,16 @@
 """Stored tables change whole or not at all, and their earlier states stay readable."""
 
 from collections import Counter
-from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from pennyproof.operators.reshape import constant_table
 from pennyproof.plans import maintenance
-from pennyproof.plans.queries import copy_tables
+from pennyproof.plans.queries import copy_tables, delete_where
 from pennyproof.sources.store import ConcurrentCommit, TableStore
 from pennyproof.sources.tables import RawTables
-from tests.support import account, card, keyed, stopped_at_commit, values
+from tests.support import account, card, stopped_at_commit, values
 
 REGIONS = ["Scotland", "Scotland", "scotland", "Wales", None]
 
@@ -26,8 +25,8 @@ def store(spark, tmp_path):
 
 def upsert(store, *rows):
     with store.commit("upsert") as commit:
-        changes = constant_table(store.spark, "key string, value int, _corrects boolean", rows)
-        commit.upsert("pairs", changes, ["key"], F.col("_corrects"))
+        changes = constant_table(store.spark, "key string, value int, corrects boolean", rows)
+        commit.upsert("pairs", changes.drop("corrects"), changes.where("corrects").select("key"), F.col("value"))
 
 
 def test_a_failed_write_publishes_none_of_its_commits_tables(spark, store):
@@ -54,14 +53,12 @@ def test_unknown_tables_and_versions_are_named(store):
 
 
 def test_a_delete_keeps_null_conditions_changes_nothing_twice_and_can_be_undone(store):
-    before_delete = datetime.now(UTC)
     for _ in range(2):
         remaining = maintenance.delete_rows(store, "regions", F.col("region") == "Scotland")
         assert values(remaining, "region") == Counter(REGIONS[2:])
         assert store.latest_version() == 2
-    assert store.version_at(datetime(2000, 1, 1, tzinfo=UTC)) == 0
 
-    maintenance.restore_table(store, "regions", store.version_at(before_delete))
+    maintenance.restore_table(store, "regions", 1)
     assert values(store.read("regions"), "region") == Counter(REGIONS)
     assert values(store.read("regions", 2), "region") == Counter(REGIONS[2:])
 
@@ -72,34 +69,29 @@ def test_a_stopped_delete_leaves_the_old_state(store):
     assert values(store.read("regions"), "region") == Counter(REGIONS)
 
 
-def test_upserts_replace_all_earlier_rows_of_a_key_also_after_compaction(store):
+def test_upserts_replace_all_earlier_rows_of_a_key(store):
     upsert(store, ("a", 1, False), ("a", 2, False), (None, 1, False), ("b", 1, True))
     upsert(store, ("a", 3, True), (None, 3, True), ("c", 3, False))
     assert values(store.read("pairs")) == Counter([("a", 3), (None, 3), ("b", 1), ("c", 3)])
 
-    maintenance.compact_table(store, "pairs")
     upsert(store, ("a", 4, True), ("a", 4, True))
     assert values(store.read("pairs")) == Counter([("a", 4), ("a", 4), (None, 3), ("b", 1), ("c", 3)])
 
 
-def test_many_upserts_compact_the_table_by_themselves(store, monkeypatch):
-    monkeypatch.setattr("pennyproof.sources.store._MIN_UPSERTS_TO_COMPACT", 2)
-    for value in range(5):
-        upsert(store, ("a", value, True), (f"new {value}", value, False))
-    assert len(store.snapshot().entry("pairs")["folders"]) == 1
-    assert keyed(store.read("pairs"), "key", "value") == {"a": 4} | {f"new {value}": value for value in range(5)}
-
-
-def test_only_folders_that_no_kept_version_needs_have_expired(spark, store):
-    (first,) = store.snapshot().entry("regions")["folders"]
-    (abandoned,) = store.write("regions", spark.range(1)).folders
-    upsert(store, ("a", 1, False))
-    upsert(store, ("a", 2, True))
-    with store.commit("split") as commit:
-        rows = spark.range(1).withColumn("side", F.lit("left"))
-        commit.replace("regions", *store.write_split("regions", rows, "side", left=rows.drop("side").schema))
-    assert maintenance.expired_folders(store, 2) == [f"{store.root}/{abandoned}"]
-    assert maintenance.expired_folders(store, 1) == sorted(f"{store.root}/{name}" for name in (first, abandoned))
+def test_an_upsert_rewrites_only_the_folders_that_hold_a_replaced_key(store):
+    upsert(store, ("a", 1, False), ("b", 1, False), ("c", 2, False))
+    holds_a, holds_c = store.snapshot().entry("pairs")["folders"]
+    upsert(store, ("a", 3, True))
+    folders = store.snapshot().entry("pairs")["folders"]
+    assert (holds_a in folders, holds_c in folders) == (False, True)
+    assert values(store.read("pairs")) == Counter([("a", 3), ("b", 1), ("c", 2)])
+
+
+def test_deleting_a_region_again_adds_no_version(spark, tables, tmp_path):
+    data_dir = tables(accounts=[account("A1", region="Scotland"), account("A2")])
+    for _ in range(2):
+        assert values(delete_where(spark, data_dir, str(tmp_path)), "account_id") == {"A2": 1}
+        assert TableStore(spark, str(tmp_path)).latest_version() == 2
 
 
 def test_a_sandbox_is_replaced_by_a_rerun_and_independent_of_its_source(spark, tables, tmp_path):

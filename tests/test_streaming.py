@@ -12,7 +12,7 @@ from pennyproof.sources.store import TableStore
 from pennyproof.sources.tables import RawTables
 from pennyproof.streaming import inputs, landing, payments, settlements
 from tests import awkward
-from tests.landed import BROKEN_FILES, CLEAN_FILES
+from tests.landed import AWKWARD_NAMES, BROKEN_FILES, CLEAN_FILES
 from tests.support import bag, card, day, run_sql, stopped_at_commit, values, write_files, write_parquet
 
 ROWS = awkward.tables(seed=11)
@@ -116,15 +116,17 @@ def test_alerts_are_raised_once_and_a_lost_checkpoint_is_refused(arriving, store
         settlements.raise_alerts(stream, moved).awaitTermination()
 
 
-def test_each_landed_file_loads_once_however_old_it_looks(spark, tmp_path, store):
+def test_each_landed_file_loads_once_whatever_its_name_and_age(tmp_path, store):
     folder = write_files(tmp_path / "landing", CLEAN_FILES | BROKEN_FILES)
 
     def start():
-        return landing.ingest_files(inputs.landed_lines(spark, folder, files_per_batch=3), store)
+        inputs.announce_files(folder, store, files_per_batch=3)
+        return landing.ingest_files(inputs.landed_files(store), store)
 
     run_with_stops(start, store)
     resent = CLEAN_FILES["payments_source_a_1.csv"]
     write_files(tmp_path / "landing", {"payments_source_a_1.csv": resent, "payments_source_a_old.csv": resent})
+    write_files(tmp_path / "landing", dict.fromkeys(AWKWARD_NAMES, CLEAN_FILES["accounts.csv"]))
     os.utime(tmp_path / "landing" / "payments_source_a_old.csv", (1, 1))
     start().awaitTermination()
     assert values(landing.stored_outcomes(store.snapshot())) == Counter(
@@ -132,7 +134,7 @@ def test_each_landed_file_loads_once_however_old_it_looks(spark, tmp_path, store
             ("card", "loaded", 3, 3, Decimal("25.00")),
             ("card", "bad_layout", 1, 2, None),
             ("bank", "loaded", 2, 3, Decimal("3.50")),
-            ("accounts", "loaded", 1, 1, None),
+            ("accounts", "loaded", 6, 6, None),
             ("settlements", "loaded", 1, 2, None),
             ("settlements", "bad_json", 1, 2, None),
         ]
