@@ -1,8 +1 @@
 """Preparing text for language-model training: filtering, deduplication, mixing, sharding and formatting."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Code that runs in tasks travels with them, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

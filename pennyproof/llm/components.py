@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from pennyproof.operators.execution import pin_table
 
 
-def lowest_connected(links: DataFrame) -> DataFrame:
+def lowest_connected(links: DataFrame, work: str | None = None) -> DataFrame:
     """For links given as two columns of ids, each `node` that is connected to a lower one, with the lowest as `root`.
 
     Every pass hangs each node under its lowest neighbour, halves the paths of the resulting trees and moves the
     other links up them (Liu and Tarjan, 2019), so even a long chain takes few passes. No node's neighbours are
     ever gathered, and both sides of each join are stored tables, which lets Spark split the rows of a hub.
+    Those tables, the result among them, are written to the folder `work` if one is given.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = edges.where("node != root")
     while True:
-        parents = pin_table(edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("highest")))
+        neighbours = edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("highest"))
+        parents = pin_table(neighbours, work)
         above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
         forest = parents.select("node", F.col("parent").alias("root"), "highest").join(above, "root", "left")
         if forest.where("root != highest OR above IS NOT NULL").isEmpty():
@@ -24,4 +26,4 @@ def lowest_connected(links: DataFrame) -> DataFrame:
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")
         lifted = edges.join(parents, "node").join(above, "root", "left").where(near != far)
-        edges = pin_table(lifted.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root")))
+        edges = pin_table(lifted.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root")), work)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pennyproof.operators.execution import pin_table
 from pennyproof.operators.joins import join_on, lookup
+from pennyproof.session import working_folder
 
 # Without a target entropy, this share of the way from the sources' own entropy to the highest is taken.
 FLATTENING = 0.75
@@ -86,9 +87,10 @@ def mix_sources(
         F.xxhash64("doc_id", "text", F.lit(mixture.seed)).alias("key"),
         tokens.alias("n_tokens"),
     ).withColumn("n_tokens", F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)))
-    counted = pin_table(rows.drop("row"))
-    quotas = _quotas(counted, mixture)
-    plan = pin_table(join_on(quotas, _stops(counted, quotas, mixture.seed), ["source"], nulls_match=True))
+    with working_folder(docs.sparkSession, "mixing") as work:
+        counted = pin_table(rows.drop("row"), work)
+        quotas = _quotas(counted, mixture, work)
+        plan = pin_table(join_on(quotas, _stops(counted, quotas, mixture.seed, work), ["source"], nulls_match=True))
 
     in_last_epoch = F.struct(_turn(F.col("epochs"), mixture.seed).alias("turn"), "key") <= F.col("stop")
     copies = F.col("epochs") + F.when(in_last_epoch, 1).otherwise(0)
@@ -108,14 +110,14 @@ def mix_sources(
     return drawn.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
-def _quotas(counted: DataFrame, mixture: Mixture) -> DataFrame:
+def _quotas(counted: DataFrame, mixture: Mixture, work: str) -> DataFrame:
     """Each source's `weight` and `quota`, as whole `epochs` and the tokens `wanted` beyond, and its `blocks`.
 
     With about as many blocks as documents in a block, no window sees more than the square root of a source. What
     is collected is one row per distinct total, at most the square root of twice all tokens.
     """
     sources = counted.groupBy("source").agg(F.sum("n_tokens").alias("total"), F.count("*").alias("rows"))
-    sources = pin_table(sources.where("total > 0"))
+    sources = pin_table(sources.where("total > 0"), work)
     totals, counts = np.array(sorted(sources.groupBy("total").count().collect()), float).reshape(-1, 2).T
     exponent, budget = mixture.solve(totals, counts)
     weight = F.try_divide(F.pow("total", exponent), F.lit(float(totals**exponent @ counts)))
@@ -134,7 +136,7 @@ def _turn(epoch: Column, seed: int) -> Column:
     return (F.pmod("key", "blocks") * multiplier.bitwiseOR(1) + shift) % F.col("blocks")
 
 
-def _stops(counted: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+def _stops(counted: DataFrame, quotas: DataFrame, seed: int, work: str) -> DataFrame:
     """For each source with a partial epoch, its `stop`: the turn of the last block and the last key taken from it."""
 
     def where_quota_ends(steps: DataFrame, order: str) -> DataFrame:
@@ -145,7 +147,7 @@ def _stops(counted: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     n_tokens = F.sum("n_tokens").alias("n_tokens")
     placed = lookup(counted, quotas, ["source"], "inner", nulls_match=True)
     placed = placed.withColumn("turn", _turn(F.col("epochs"), seed))
-    last_blocks = pin_table(where_quota_ends(placed.groupBy("source", "wanted", "turn").agg(n_tokens), "turn"))
+    last_blocks = pin_table(where_quota_ends(placed.groupBy("source", "wanted", "turn").agg(n_tokens), "turn"), work)
     inside = lookup(placed.drop("wanted"), last_blocks, ["source", "turn"], "inner", nulls_match=True)
     last_keys = where_quota_ends(inside.groupBy("source", "wanted", "turn", "key").agg(n_tokens), "key")
     return last_keys.select("source", F.struct("turn", "key").alias("stop"))

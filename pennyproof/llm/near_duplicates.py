@@ -19,6 +19,7 @@ from pennyproof.llm.components import lowest_connected
 from pennyproof.llm.order_minhash import OrderMinHash
 from pennyproof.operators.execution import pin_table
 from pennyproof.operators.joins import sift
+from pennyproof.session import working_folder
 
 CROWDED_BUCKET = 32
 FIRST_PIVOTS, PIVOT_GROWTH = 3, 16
@@ -52,42 +53,45 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 def _classes_of_copies(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """`doc_id` and `class_id` of every duplicate, and of every document whose words come in several rows."""
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    sketches = pin_table(docs.select("doc_id", method.sketch().alias("sketch")).select("doc_id", "sketch.*"))
-    digests = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
-    copies = pin_table(sketches.join(pin_table(digests.where("rows > 1")), "digest").select("doc_id", "original"))
-    originals = sketches.join(copies.where("doc_id != original"), "doc_id", "left_anti")
+    sketched = docs.select("doc_id", method.sketch().alias("sketch")).select("doc_id", "sketch.*")
+    with working_folder(docs.sparkSession, "near-duplicates") as work:
+        sketches = pin_table(sketched, work)
+        digests = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
+        repeated = pin_table(digests.where("rows > 1"), work)
+        copies = pin_table(sketches.join(repeated, "digest").select("doc_id", "original"), work)
+        originals = sketches.join(copies.where("doc_id != original"), "doc_id", "left_anti")
 
-    near = _link_near_copies(docs, originals, method)
-    of_copies = copies.join(near.withColumnRenamed("doc_id", "original"), "original", "left")
-    classed = near.union(of_copies.select("doc_id", F.coalesce("class_id", "original")))
-    return pin_table(classed.groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
+        near = _link_near_copies(docs, originals, method, work)
+        of_copies = copies.join(near.withColumnRenamed("doc_id", "original"), "original", "left")
+        classed = near.union(of_copies.select("doc_id", F.coalesce("class_id", "original")))
+        return pin_table(classed.groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
 
 
-def _link_near_copies(docs: DataFrame, sketches: DataFrame, method: OrderMinHash) -> DataFrame:
+def _link_near_copies(docs: DataFrame, sketches: DataFrame, method: OrderMinHash, work: str) -> DataFrame:
     """`doc_id` and `class_id` of each sketched text that is connected to one with a lower id."""
     signed = sketches.select(F.explode("signatures").alias("bucket"), "doc_id", "length")
-    shared = pin_table(signed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    colliding = pin_table(signed.join(shared, "bucket").distinct())
-    ids = pin_table(colliding.groupBy("doc_id").agg((F.max("size") > CROWDED_BUCKET).alias("crowded")))
-    texts = pin_table(sift(docs, ids, "doc_id")[0].join(ids, "doc_id").distinct())
+    shared = pin_table(signed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), work)
+    colliding = pin_table(signed.join(shared, "bucket").distinct(), work)
+    ids = pin_table(colliding.groupBy("doc_id").agg((F.max("size") > CROWDED_BUCKET).alias("crowded")), work)
+    texts = pin_table(sift(docs, ids, "doc_id")[0].join(ids, "doc_id").distinct(), work)
 
     members = colliding.where(F.col("size") <= CROWDED_BUCKET).select(
         "bucket", "doc_id", "length", method.longest_partner(F.col("length"), F.col("length")).alias("reach")
     )
-    members = pin_table(members.unionByName(_rare_shingle_buckets(texts.where("crowded"), method)))
+    members = pin_table(members.unionByName(_rare_shingle_buckets(texts.where("crowded"), method, work)), work)
     classes = ids.select("doc_id", F.col("doc_id").alias("class_id")).limit(0)
     pivots = FIRST_PIVOTS
     while not members.isEmpty():
-        contest = _choose_pivots(members, classes, pivots)
-        links = pin_table(_aligned(_pairs_with_pivots(contest), texts, method))
+        contest = _choose_pivots(members, classes, pivots, work)
+        links = pin_table(_aligned(_pairs_with_pivots(contest), texts, method), work)
         if not links.isEmpty():
-            classes = lowest_connected(links.union(classes)).toDF("doc_id", "class_id")
+            classes = lowest_connected(links.union(classes), work).toDF("doc_id", "class_id")
         members = contest.where(~F.col("is_pivot") & (F.col("outsiders") > pivots)).select(members.columns)
         pivots *= PIVOT_GROWTH
     return classes
 
 
-def _rare_shingle_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _rare_shingle_buckets(texts: DataFrame, method: OrderMinHash, work: str) -> DataFrame:
     """Put each text into a bucket for each of its rarest shingles that another text has too.
 
     If a shingle is the rarest that two texts share, only it and the commoner ones can be aligned. That limits the
@@ -95,7 +99,7 @@ def _rare_shingle_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """
     listed = texts.select("doc_id", method.labelled_shingles().alias("shingles"))
     shingles = listed.select(F.explode("shingles").alias("bucket"), "doc_id", F.size("shingles").alias("length"))
-    shared = pin_table(shingles.groupBy("bucket").count().where("count > 1"))
+    shared = pin_table(shingles.groupBy("bucket").count().where("count > 1"), work)
     no_rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
     return (
         shingles.join(shared, "bucket")
@@ -104,7 +108,7 @@ def _rare_shingle_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     )
 
 
-def _choose_pivots(members: DataFrame, classes: DataFrame, pivots: int) -> DataFrame:
+def _choose_pivots(members: DataFrame, classes: DataFrame, pivots: int, work: str) -> DataFrame:
     """The members that may still join two classes, each with its `class_id` and whether it `is_pivot`.
 
     Every such pair has one of the `outsiders` of its bucket's largest class. About `pivots` of these are drawn, by
@@ -125,9 +129,10 @@ def _choose_pivots(members: DataFrame, classes: DataFrame, pivots: int) -> DataF
     )
     is_drawn = (F.col("class_id") != F.col("largest")) & (draw / (1 << 30) * F.col("outsiders") < pivots)
     return pin_table(
-        members.join(pin_table(buckets.where("outsiders > 0")), "bucket")
+        members.join(pin_table(buckets.where("outsiders > 0"), work), "bucket")
         .where("reach >= shortest")
-        .select(*members.columns, "outsiders", (is_drawn | (promise == F.col("centre"))).alias("is_pivot"))
+        .select(*members.columns, "outsiders", (is_drawn | (promise == F.col("centre"))).alias("is_pivot")),
+        work,
     )
 
 

@@ -87,7 +87,7 @@ def fit_discriminant(examples: DataFrame, pooling: float = 0.1, shrinkage: float
     """Fit to all rows of `features` and `quality` (0 or 1). Only each class's moments leave the executors.
 
     A class's covariance is moved by `pooling` towards the pooled covariance, and then by `shrinkage` towards the
-    pooled variances alone. Without examples of both classes, every text scores the smoothed share of good ones.
+    pooled variances alone. Without examples of both classes, all texts score alike, by the priors.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be from 0 to 1, and shrinkage above 0 and at most 1.")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pennyproof.llm.texts import CONTINUATIONS, WHITESPACE, Texts, count_up, per_text, readable, records, scramble
 from pennyproof.operators.execution import pin_table
 from pennyproof.operators.joins import sift
+from pennyproof.session import working_folder
 
 # The hash has as many bits as this, and forgets a byte after as many steps.
 GEAR_WINDOW = 16
@@ -49,23 +50,13 @@ def find_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES)
     stored tables so that adaptive execution can split a very common one.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    chunked = pin_table(named.select("doc_id", F.hash("text").alias("text_hash"), content_chunks().alias("chunks")))
-    chunks = chunked.select("doc_id", "text_hash", F.inline("chunks"))
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    owners = pin_table(holders.where("owner != last").drop("last"))
-    copied = chunks.join(owners, "digest").where("doc_id != owner").select("doc_id", "text_hash", "start", "size")
-
-    # Chunks of one run have the same number of uncopied bytes ahead of them.
-    end = F.col("start") + F.col("size")
-    run = end - F.sum("size").over(Window.partitionBy("doc_id", "text_hash").orderBy("start"))
-    return (
-        copied.distinct()
-        .withColumn("run", run)
-        .groupBy("doc_id", "text_hash", "run")
-        .agg(F.min("start").alias("start_byte"), F.max(end).alias("end_byte"))
-        .where(F.col("end_byte") - F.col("start_byte") >= min_bytes)
-        .drop("run")
-    )
+    chunked = named.select("doc_id", F.hash("text").alias("text_hash"), content_chunks().alias("chunks"))
+    with working_folder(docs.sparkSession, "chunks") as work:
+        chunks = pin_table(chunked, work).select("doc_id", "text_hash", F.inline("chunks"))
+        holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+        owners = pin_table(holders.where("owner != last").drop("last"), work)
+        copied = chunks.join(owners, "digest").where("doc_id != owner").select("doc_id", "text_hash", "start", "size")
+        return pin_table(_joined_up(copied.distinct()).where(F.col("end_byte") - F.col("start_byte") >= min_bytes))
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
@@ -89,6 +80,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES
     )
 
 
+def _joined_up(chunks: DataFrame) -> DataFrame:
+    """The runs of adjacent chunks. Those of one run have the same number of other bytes ahead of them."""
+    end = F.col("start") + F.col("size")
+    run = end - F.sum("size").over(Window.partitionBy("doc_id", "text_hash").orderBy("start"))
+    runs = chunks.withColumn("run", run).groupBy("doc_id", "text_hash", "run")
+    return runs.agg(F.min("start").alias("start_byte"), F.max(end).alias("end_byte")).drop("run")
+
+
 def _possible_cuts(texts: Texts) -> np.ndarray:
     """Where a chunk may start: at a text, and from one hash window into it at a word or inside a long one."""
     inside = ~texts.among(WHITESPACE)

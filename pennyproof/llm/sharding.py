@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 
 from pennyproof.operators.execution import pin_table
 from pennyproof.operators.ranking import number_rows
+from pennyproof.session import working_folder
 
 DIMENSIONS = ("lang", "source", "n_chars")
 MAX_SHARDS = 1 << 20
@@ -57,25 +58,27 @@ def assign_shards(
         size.alias("bytes"),
         (F.lit(0) if group is None else group).alias("group"),
     )
-    narrow = pin_table(rows.drop("row"))
-    total, *full_widths = narrow.agg(F.coalesce(F.sum("bytes"), F.lit(0)), *_widths(is_numeric)).first()
-    shards = shards or max(-(-total // target_bytes), 1)
-    if shards > MAX_SHARDS:
-        raise ValueError(f"{shards} shards are more than the {MAX_SHARDS} that the tree may have.")
-    if group is not None:
-        homes = _homes_of_groups(narrow, HEAVIEST_GROUP * total / shards)
-        rows = narrow = _move_home(rows, homes)
-
-    # A node is the run of `span` shards that starts at `shard`.
-    root = {"shard": F.lit(0), "span": F.lit(shards)}
-    points = narrow.groupBy("point").agg(F.sum("bytes").alias("bytes")).withColumns(root)
-    rows = rows.withColumns(root)
-    for _ in range((shards - 1).bit_length()):
-        points = _order_along_widest(points.where("span > 1"), is_numeric, full_widths)
-        cuts = _weighted_medians(points)
-        points, rows = _descend(points.drop("axis", "slice"), cuts), _descend(rows, cuts)
-
-    numbered = number_rows(rows.select("row", "shard", "point.tie"), ["tie"], "slot", restart_on="shard")
+    with working_folder(docs.sparkSession, "sharding") as work:
+        narrow = pin_table(rows.drop("row"), work)
+        total, *full_widths = narrow.agg(F.coalesce(F.sum("bytes"), F.lit(0)), *_widths(is_numeric)).first()
+        shards = shards or max(-(-total // target_bytes), 1)
+        if shards > MAX_SHARDS:
+            raise ValueError(f"{shards} shards are more than the {MAX_SHARDS} that the tree may have.")
+        if group is not None:
+            homes = pin_table(_homes_of_groups(narrow, HEAVIEST_GROUP * total / shards), work)
+            moved = rows.join(homes, "group", "left").select("row", F.coalesce("home", "point").alias("point"), "bytes")
+            rows = narrow = pin_table(moved, work)
+
+        # A node is the run of `span` shards that starts at `shard`.
+        root = {"shard": F.lit(0), "span": F.lit(shards)}
+        points = narrow.groupBy("point").agg(F.sum("bytes").alias("bytes")).withColumns(root)
+        rows = rows.withColumns(root)
+        for _ in range((shards - 1).bit_length()):
+            points = pin_table(_order_along_widest(points.where("span > 1"), is_numeric, full_widths), work)
+            cuts = pin_table(_weighted_medians(points), work)
+            points, rows = _descend(points.drop("axis", "slice"), cuts), _descend(rows, cuts)
+        numbered = number_rows(rows.select("row", "shard", "point.tie"), ["tie"], "slot", restart_on="shard")
+
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot"))
     return numbered.select(*own, "shard", (F.col("slot") - 1).alias("slot"))
 
@@ -106,12 +109,7 @@ def _along_axis() -> Column:
 def _homes_of_groups(rows: DataFrame, max_bytes: float) -> DataFrame:
     is_tied = (F.count("*") > 1) & (F.sum("bytes") <= max_bytes)
     groups = rows.groupBy("group").agg(F.min("point").alias("home"), is_tied.alias("is_tied"))
-    return pin_table(groups.where("is_tied").select("group", "home"))
-
-
-def _move_home(rows: DataFrame, homes: DataFrame) -> DataFrame:
-    moved = rows.join(homes, "group", "left").withColumn("point", F.coalesce("home", "point"))
-    return pin_table(moved.drop("home", "group"))
+    return groups.where("is_tied").select("group", "home")
 
 
 def _order_along_widest(points: DataFrame, is_numeric: Sequence[bool], full_widths: Sequence) -> DataFrame:
@@ -120,7 +118,7 @@ def _order_along_widest(points: DataFrame, is_numeric: Sequence[bool], full_widt
     nodes = points.groupBy("shard").agg(F.array(*(F.coalesce(share, F.lit(0.0)) for share in shares)).alias("widths"))
     axes = nodes.select("shard", (F.array_position("widths", F.array_max("widths")) - 1).cast("int").alias("axis"))
     ordered = points.join(F.broadcast(axes), "shard").repartitionByRange("shard", _along_axis())
-    return pin_table(ordered.withColumn("slice", F.spark_partition_id()))
+    return ordered.withColumn("slice", F.spark_partition_id())
 
 
 def _weighted_medians(points: DataFrame) -> DataFrame:
@@ -137,7 +135,7 @@ def _weighted_medians(points: DataFrame) -> DataFrame:
     inside = points.join(F.broadcast(middle), ["shard", "slice"])
     places = inside.groupBy("shard", "axis", "mark", _along_axis().alias("median")).agg(weight)
     goes_left = (2 * F.col("mark") > F.col("bytes")).alias("goes_left")
-    return pin_table(where_mark_falls(places, F.col("median")).select("shard", "axis", "median", goes_left))
+    return where_mark_falls(places, F.col("median")).select("shard", "axis", "median", goes_left)
 
 
 def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
