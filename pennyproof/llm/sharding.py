@@ -103,7 +103,7 @@ def _widths(is_numeric: Sequence[bool]) -> list[Column]:
 
 
 def _along_axis() -> Column:
-    return F.struct(F.col("point.at")[F.col("axis")].alias("value"), F.col("point.tie").alias("tie"))
+    return F.struct(F.get("point.at", "axis").alias("value"), F.col("point.tie").alias("tie"))
 
 
 def _homes_of_groups(rows: DataFrame, max_bytes: float) -> DataFrame:
