@@ -44,14 +44,16 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     Of rows equal in id and text, one stays. Rows without an id all stay.
     """
     classes = _classes_of_copies(docs, method)
-    suspects, others = sift(docs, classes, "doc_id")
-    duplicates = classes.where("class_id != doc_id")
-    kept = suspects.join(duplicates, suspects["doc_id"] == duplicates["doc_id"], "left_anti")
-    return others.union(kept.dropDuplicates(["doc_id", "text"]))
+    set_aside = classes.where("class_id != doc_id OR rows > 1")
+    repeated = classes.where("class_id = doc_id AND rows > 1")
+    suspects, others = sift(docs, set_aside, "doc_id")
+    cleared = suspects.join(set_aside, docs["doc_id"] == set_aside["doc_id"], "left_anti")
+    repeats = sift(docs, repeated, "doc_id")[0].join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
+    return others.union(cleared).union(repeats.dropDuplicates(["text"]))
 
 
 def _classes_of_copies(docs: DataFrame, method: OrderMinHash) -> DataFrame:
-    """`doc_id` and `class_id` of every duplicate, and of every document whose words come in several rows."""
+    """`doc_id` and `class_id` of every duplicate and every exact copy, with its number of copied `rows`."""
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     sketched = docs.select("doc_id", method.sketch().alias("sketch")).select("doc_id", "sketch.*")
     with working_folder(docs.sparkSession, "near-duplicates") as work:
@@ -63,8 +65,9 @@ def _classes_of_copies(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
         near = _link_near_copies(docs, originals, method, work)
         of_copies = copies.join(near.withColumnRenamed("doc_id", "original"), "original", "left")
-        classed = near.union(of_copies.select("doc_id", F.coalesce("class_id", "original")))
-        return pin_table(classed.groupBy("doc_id").agg(F.min("class_id").alias("class_id")))
+        of_copies = of_copies.selectExpr("doc_id", "ifnull(class_id, original) AS class_id", "1 AS rows")
+        per_id = of_copies.union(near.withColumn("rows", F.lit(0))).groupBy("doc_id")
+        return pin_table(per_id.agg(F.min("class_id").alias("class_id"), F.sum("rows").alias("rows")))
 
 
 def _link_near_copies(docs: DataFrame, sketches: DataFrame, method: OrderMinHash, work: str) -> DataFrame:
