@@ -117,10 +117,12 @@ class WindowTable:
         last = known_grams[needed - 1 :]
         first = known_grams[: len(last)]
         together = (last - first <= reach) & (owners[first] == owners[last])
-        choices = (reach - (last - first) + 1)[together]
-        first = np.repeat(first[together], choices)
-        starts = np.maximum(first - count_up(choices), 0)
-        return np.unique(starts[owners[starts] == owners[first]])
+        first, last = first[together], last[together]
+        if not len(first):
+            return first
+        # Each such run allows a range of starts, here cut so that it overlaps neither the last one nor another text.
+        earliest = np.maximum.reduce([last - reach, np.searchsorted(owners, owners[first]), np.r_[0, first + 1][:-1]])
+        return np.repeat(earliest, first - earliest + 1) + count_up(first - earliest + 1)
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int]]:
         """The start of each window that shares a key with an item, and that item."""
