@@ -38,7 +38,7 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     """Each document's shard and slot, with the size and checksum by which a written shard can be verified.
 
     Shards are balanced by bytes, which is their `law`, and equal texts stay together. `grown_shard` is null, since
-    under that law one more shard means a new tree.
+    under that law one more shard means a new tree. A null text has the size and checksum of an empty one.
     """
     described = read_table(spark, data_dir).select(
         "doc_id",
@@ -46,7 +46,7 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
         "source",
         "n_chars",
         stored_size().alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
     return (
@@ -59,7 +59,7 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's words and greedy word pieces. The vocabulary is by default a file in `TOKENIZER_DIR`."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return count_tokens(read_table(spark, data_dir), read_vocabulary(spark, vocabulary))
+    return count_tokens(read_table(spark, data_dir), read_vocabulary(vocabulary))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,29 +7,32 @@ on and how many pieces the bytes left behind make up. No byte is read twice and
 import base64
 from collections import deque
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from pennyproof.llm.texts import per_text, records
 
 # A piece that opens a word is written with this byte in front; any other piece continues a word.
 WORD_START = b" "
+# The automaton is sent to every task, so a vocabulary may have no more pieces than this.
 MAX_PIECES = 1 << 20
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 19, 32
 _ROOT, _NOWHERE = 0, -1
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> list[bytes]:
+def read_vocabulary(path: str) -> list[bytes]:
     """The pieces of a `.tiktoken` rank file, or of a word-piece list with `##` before continuing pieces."""
-    lines = [row["value"] for row in spark.read.text(path).where("value != ''").take(MAX_PIECES + 1)]
+    with open(path, "rb") as file:
+        lines = [line.rstrip(b"\r\n") for line in islice(file, MAX_PIECES + 1)]
     if len(lines) > MAX_PIECES:
         raise ValueError(f"{path} has more than {MAX_PIECES} pieces.")
     if path.endswith(".tiktoken"):
-        return [base64.b64decode(line.split(" ")[0]) for line in lines]
-    return [line[2:].encode() if line.startswith("##") else WORD_START + line.encode() for line in lines]
+        return [base64.b64decode(line.split(b" ")[0]) for line in lines if line]
+    return [line[2:] if line.startswith(b"##") else WORD_START + line for line in lines if line]
 
 
 class PieceAutomaton:

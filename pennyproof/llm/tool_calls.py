@@ -122,7 +122,7 @@ def _listed_calls() -> Column:
 def _waves(needs: Column) -> Column:
     """For each call of a message, given the places of those that it needs, the length of its longest chain of needs.
 
-    Each round settles the calls whose needs are settled. Those on or behind a cycle never are, and stay null.
+    Each pass settles the calls whose needs are settled. Those on or behind a cycle never are, and stay null.
     """
 
     def wave(places: Column, settled: Column) -> Column:

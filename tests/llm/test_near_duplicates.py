@@ -69,7 +69,8 @@ def test_signatures_notice_order_and_repetition(spark):
 def test_the_threshold_is_exact_and_moved_halves_are_no_copy(spark):
     words = [f"w{n}" for n in range(105)]
     other = [f"v{n}" for n in range(105)]
-    texts = [words[:84], words[:104], other[:84], other, words[42:84] + words[:42], words[:8], words[:9], ["Hi"], ["hI"]]
+    texts = [words[:84], words[:104], other[:84], other, words[42:84] + words[:42]]
+    texts += [words[:8], words[:9], ["Hi"], ["hI"]]
     found = classes(spark, map(" ".join, texts))
     assert [found[doc] for doc in range(len(texts))] == [0, 0, 2, 3, 4, 5, 5, 7, 7]
 

@@ -39,13 +39,13 @@ def test_any_vocabulary_agrees_with_backtracking(openers, continuers, words):
 
 def test_a_word_piece_list_counts_a_stuck_word_as_one_unknown_token(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("a\nabcdx\n##b\n##c\n##cdy\n##dz\n")
-    pieces = read_vocabulary(spark, str(tmp_path / "vocab.txt"))
+    pieces = read_vocabulary(str(tmp_path / "vocab.txt"))
     counts = count_tokens(documents(spark, ["abcdz", "abcdx  abcdy\n", "abcd b abcz"]), pieces)
     assert keyed(counts, "doc_id", "n_words", "n_tokens", "n_unknown") == {0: (1, 4, 0), 1: (2, 4, 0), 2: (3, 3, 3)}
 
 
 def test_sample_documents_agree_with_backtracking(spark, small_dir):
-    pieces = set(read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE)))
+    pieces = set(read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE)))
     rows = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     expected = bag((row["doc_id"], *greedy_totals(row["text"], pieces)) for row in rows)
     assert values(queries.token_counts(spark, small_dir)) == expected
