@@ -2,8 +2,12 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given, extra
 ones included, and an empty table passes through empty. The operators say in full what becomes of odd rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA TARGET
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pennyproof.llm.decontamination import drop_contaminated
@@ -11,8 +15,9 @@ from pennyproof.llm.mixing import mix_sources
 from pennyproof.llm.near_duplicates import drop_near_duplicates
 from pennyproof.llm.quality_rules import keep_good_documents
 from pennyproof.llm.queries import SHARDS, read_table
-from pennyproof.llm.sharding import assign_shards
+from pennyproof.llm.sharding import assign_shards, write_shards
 from pennyproof.operators.execution import pin_table
+from pennyproof.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data), args.target)
+
+
+if __name__ == "__main__":
+    main()
