@@ -38,6 +38,11 @@ def _counted_card_copies(raw_card: DataFrame) -> DataFrame:
     return decided.selectExpr("txn_id", both).dropna(subset="copy").select("txn_id", "copy.*", "reported", "current")
 
 
+def _tally(flag: str) -> Column:
+    amount = total_or_zero(F.when(F.col(flag), F.col("amount_gbp")))
+    return F.struct(F.count_if(flag).alias("rows"), amount.alias("amount"))
+
+
 def restated_totals(raw_card: DataFrame, raw_bank: DataFrame, raw_accounts: DataFrame) -> DataFrame:
     """Per month, source and currency: the fact rows and money reported, added since, removed since, and current.
 
@@ -53,10 +58,6 @@ def restated_totals(raw_card: DataFrame, raw_bank: DataFrame, raw_accounts: Data
     has_changed = (F.col("source_system") == rules.CARD_SOURCE) & (F.col("reported") != F.col("current"))
     month = F.trunc("posted_date", "month").alias("month_start")
     compared = fact.groupBy(month, "source_system", "currency", F.when(has_changed, F.struct(*marts.PAYMENT_COLUMNS)))
-    then, now = (
-        F.struct(F.count_if(side).alias("rows"), total_or_zero(F.when(F.col(side), F.col("amount_gbp"))).alias("amount"))
-        for side in ("reported", "current")
-    )
     kinds = {
         "reported": "old.{0}",
         "added": "if(new.rows > old.rows, new.{0} - old.{0}, 0)",
@@ -68,5 +69,5 @@ def restated_totals(raw_card: DataFrame, raw_bank: DataFrame, raw_accounts: Data
         for kind, formula in kinds.items()
         for measure, add_up in (("rows", count_or_zero), ("amount", total_or_zero))
     )
-    sides = compared.agg(then.alias("old"), now.alias("new"))
+    sides = compared.agg(_tally("reported").alias("old"), _tally("current").alias("new"))
     return sides.groupBy("month_start", "source_system", "currency").agg(*measures)

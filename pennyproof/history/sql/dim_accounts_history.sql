@@ -1,7 +1,9 @@
 WITH log AS (
-    SELECT version_id, committed_at, row_number() OVER (ORDER BY committed_at, version_id) AS place FROM account_versions
+    SELECT version_id, committed_at, row_number() OVER (ORDER BY committed_at, version_id) AS place
+    FROM account_versions
 ), listed AS (
-    SELECT trim(account_id, ' ') AS id, place, {'name': account_name, 'region': region, 'band': risk_band, 'opened': opened_date} AS details
+    SELECT trim(account_id, ' ') AS id, place,
+           {'name': account_name, 'region': region, 'band': risk_band, 'opened': opened_date} AS details
     FROM account_version_rows JOIN log USING (version_id)
     WHERE account_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, place ORDER BY risk_band, region, account_name, opened_date) = 1

@@ -77,8 +77,8 @@ def flag_unknown_accounts(card: DataFrame, accounts: DataFrame, raw_card: DataFr
     If the rows were derived from `raw_card`, the busiest accounts are sought there, which is cheaper.
     """
     listed = accounts.select(F.col("account_id").alias("_account"), F.lit(True).alias("_listed"))
-    facts, traffic = (rows and rows.withColumn("_account", F.trim("account_id")) for rows in (card, raw_card))
-    matched = lookup(facts, listed, ["_account"], traffic=traffic)
+    traffic = (card if raw_card is None else raw_card).select(F.trim("account_id").alias("_account"))
+    matched = lookup(card.withColumn("_account", F.trim("account_id")), listed, ["_account"], traffic=traffic)
     return matched.select(*card.columns, F.isnull("_listed").alias("is_unknown_account"))
 
 

@@ -23,7 +23,9 @@ WITH factors AS (
     UNION ALL
     SELECT false, source_system, posted_date, currency, amount_gbp FROM fct_payments
 )
-SELECT source_system, posted_date, currency, count_if(NOT repaired) AS payments_before, count_if(repaired) AS payments_after,
-       ifnull(sum(amount) FILTER (NOT repaired), 0) AS amount_before, ifnull(sum(amount) FILTER (repaired), 0) AS amount_after
+SELECT source_system, posted_date, currency,
+       count_if(NOT repaired) AS payments_before, count_if(repaired) AS payments_after,
+       ifnull(sum(amount) FILTER (NOT repaired), 0) AS amount_before,
+       ifnull(sum(amount) FILTER (repaired), 0) AS amount_after
 FROM sides
 GROUP BY ALL

@@ -23,4 +23,4 @@ BROKEN_FILES = {
 }
 
 # Names that file readers commonly skip or misread. All these files are plain text.
-AWKWARD_NAMES = ("_accounts.csv", ".accounts.csv", "accounts.csv._COPYING_", "accounts.csv.gz", "accounts_T10:00{1}*.csv")
+AWKWARD_NAMES = ("_accounts.csv", ".accounts.csv", "accounts.csv._COPYING_", "accounts.csv.gz", "accounts_10:00{1}*")

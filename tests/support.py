@@ -4,7 +4,7 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -138,6 +138,8 @@ def bag(rows: Iterable[Iterable]) -> Counter:
     def comparable(value):
         if isinstance(value, float):
             return float(f"{round(value, 10):.9g}")
+        if isinstance(value, datetime):
+            return value.astimezone(UTC)
         return tuple(value) if isinstance(value, list) else value
 
     return Counter(tuple(map(comparable, row)) for row in rows)
@@ -145,11 +147,15 @@ def bag(rows: Iterable[Iterable]) -> Counter:
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
+
+    def zoned(value):
+        return value.replace(tzinfo=value.tzinfo or UTC) if isinstance(value, datetime) else value
+
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = database.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        return [column[0] for column in result.description], [tuple(map(zoned, row)) for row in result.fetchall()]
 
 
 @contextmanager

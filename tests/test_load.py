@@ -57,7 +57,8 @@ def test_loading_one_feed_touches_only_its_tables(spark, tmp_path, store):
 
 
 def test_a_settlements_id_keeps_its_spelling(spark, tmp_path, store):
-    expected = {"1.50": "1.50", "1e3": "1e3", "true": "true", '"\\u0053 1"': "S 1", "null": None, "7" * 1100: "7" * 1100}
+    expected = {"1.50": "1.50", "1e3": "1e3", "true": "true", '"\\u0053 1"': "S 1", "null": None}
+    expected["7" * 1100] = "7" * 1100
     lines = {f'{{"inner": {{"settlement_id": 0}}, "settlement_id" : {sent} }}': text for sent, text in expected.items()}
     loaded = load.load_feed(spark, write_files(tmp_path / "landing", {"settlements": lines}), store.root, SETTLEMENTS)
     assert keyed(load.settlement_origins(loaded), "payload", "settlement_id") == lines

@@ -17,8 +17,15 @@ from tests.support import LARGE_TABLES, plans_run, settings, write_files
 
 
 def executed_plan(frame) -> str:
+    """The plan as it ran, without the initial plans that are printed for it and for its subqueries."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skipped_below = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().split("\n"):
+        depth = len(line) - len(line.lstrip(" :"))
+        if skipped_below is None or depth <= skipped_below:
+            skipped_below = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def test_copies_of_a_transaction_are_thinned_out_before_the_only_shuffle_of_payments(spark, small_dir):

@@ -43,10 +43,6 @@ def at(hour, on=1):
     return datetime(2026, 1, on, hour, tzinfo=UTC)
 
 
-def local(instant):
-    return instant.astimezone().replace(tzinfo=None)
-
-
 def listed(version_id, *arguments, **changes):
     return {"version_id": version_id} | account(*arguments, **changes)
 
@@ -110,8 +106,9 @@ EXAMPLES = {
         ],
     ),
     "reason_prevalence": example(
-        SETTLED, [(False, "OK", 3, 60), (False, "PARTIAL", 2, 40), (False, "ok", 1, 20), (True, "OK", 1, 10)]
-        + [(None, "OK", 1, 100)],
+        SETTLED,
+        [(False, "OK", 3, 60), (False, "PARTIAL", 2, 40), (False, "ok", 1, 20)]
+        + [(True, "OK", 1, 10), (None, "OK", 1, 100)],
     ),
     "reason_combinations": example(
         SETTLED,
@@ -236,9 +233,9 @@ EXAMPLES = {
     "dim_accounts_history": example(
         VERSIONED,
         [
-            ("A1", 1, "Test Ltd", "Wales", "C", OPENED, local(at(0)), local(at(0)), False),
-            ("A1", 2, "Test Ltd", "Wales", "B", OPENED, local(at(0)), local(at(6)), False),
-            ("A1", 4, "Test Ltd", "Wales", "B", OPENED, local(at(1, on=2)), None, True),
+            ("A1", 1, "Test Ltd", "Wales", "C", OPENED, at(0), at(0), False),
+            ("A1", 2, "Test Ltd", "Wales", "B", OPENED, at(0), at(6), False),
+            ("A1", 4, "Test Ltd", "Wales", "B", OPENED, at(1, on=2), None, True),
         ],
     ),
     "restated_payment_totals": example(
