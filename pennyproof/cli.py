@@ -74,6 +74,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     return summary.first().build_ok
 
 
+def _views(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Point a catalog's staging views at the latest load, without building."""
+    warehouse.publish_views(spark, args.data, args.catalog)
+    return True
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run all checks without storing the marts."""
     report = quality.check_report(spark, args.data, args.target)
@@ -234,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--stop-on-error", action="store_true", help="load each feed whole or not at all")
     rebuild = command("build", _build, "data", "target", "--period-end")
     rebuild.add_argument("--catalog", help=f"for example {warehouse.SESSION_CATALOG}")
+    command("views", _views, "data").add_argument("--catalog", default=warehouse.SESSION_CATALOG)
     command("run", _run, "landing", "target", "--period-end", "--ignore")
     command("daily", _daily, "landing", "target", "--ignore")
     command("check", _check, "data", "target")

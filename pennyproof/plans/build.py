@@ -40,7 +40,8 @@ def build_and_check(star: Star, commit: Commit) -> DataFrame:
     """
     spark = commit.store.spark
     side_by_side(spark, lambda store: store(star, commit), [_store_payments, _store_settlements, _store_accounts])
-    side_by_side(spark, lambda mart: star.store(mart, commit), ["dim_dates", "fct_data_quality_log"])
+    derived = ["dim_dates", "fct_settlement_reasons", "fct_data_quality_log"]
+    side_by_side(spark, lambda mart: star.store(mart, commit), derived)
 
     grades, row_counts = checks.grade_checks(star, COLUMN_CHECKS, ROW_COUNT_CHECKS)
     commit.replace(checks.REPORT_TABLE, checks.report_of(spark, grades))
@@ -64,12 +65,12 @@ def _store_settlements(star: Star, commit: Commit) -> None:
     with working_folder(commit.store.spark, "settlements") as folder:
         audited = pin_table(staging.audited_settlements(star.raw.settlements), folder)
         star.stg_settlements = audited.select(*staging.SETTLEMENT_COLUMNS)
-        star.stg_settlements = star.store("fct_settlements", commit).select(*staging.SETTLEMENT_COLUMNS)
         all_at_once(
             commit.store.spark,
-            lambda: star.store("fct_settlement_reasons", commit),
+            lambda: star.store("fct_settlements", commit),
             lambda: commit.replace(UNCONVERTED_TABLE, staging.unconverted_values(audited)),
         )
+    star.stg_settlements = star.fct_settlements.select(*staging.SETTLEMENT_COLUMNS)
 
 
 def _summarise(spark: SparkSession, grades: Sequence[checks.Grade], row_counts: dict[str, int]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pennyproof.functions import documents
 from pennyproof.functions.json_values import as_utf8, values_in
 from pennyproof.operators.reshape import constant_table, count_rows, stack
-from pennyproof.session import side_by_side
+from pennyproof.session import all_at_once, side_by_side
 from pennyproof.sources.feeds import FEEDS, Feed
 from pennyproof.sources.landing import feeds_of_file, list_files, parse_feed
 from pennyproof.sources.store import Commit, Files, Snapshot, TableStore
@@ -83,18 +83,23 @@ def register_new_files(commit: Commit, files: DataFrame) -> DataFrame:
     return commit.append(ARRIVALS_TABLE, files.hint("rebalance"))
 
 
-def _as_first_delivered(commit: Commit, files: DataFrame) -> DataFrame:
-    """The files with the day on which each name first came, so that touching a file makes it no new delivery."""
-    is_first_load = ARRIVALS_TABLE not in commit.tables
-    register_new_files(commit, files)
-    if is_first_load:
-        return files
-    return files.drop("delivered_on").join(commit.read(ARRIVALS_TABLE).select("file_name", "delivered_on"), "file_name")
+def _write_as_first_delivered(commit: Commit, files: DataFrame, feeds: Sequence[Feed]) -> list[ParsedFeed]:
+    """Write the feeds with the day on which each name first came, so that touching a file makes no new delivery."""
+    dated = files
+    if ARRIVALS_TABLE in commit.tables:
+        known = commit.read(ARRIVALS_TABLE).select("file_name", F.col("delivered_on").alias("first_came"))
+        day = F.coalesce("first_came", "delivered_on")
+        dated = files.join(known, "file_name", "left").withColumn("delivered_on", day)
+    store = commit.store
+    parsed, _ = all_at_once(
+        store.spark, lambda: write_feeds(store, dated, feeds), lambda: register_new_files(commit, files)
+    )
+    return parsed
 
 
 def replace_feeds(commit: Commit, files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
     """Replace the feeds' raw tables with the files' readable records, and their quarantines with the others."""
-    for parsed in write_feeds(commit.store, _as_first_delivered(commit, files), feeds):
+    for parsed in _write_as_first_delivered(commit, files, feeds):
         parsed.replace_in(commit)
 
 
@@ -174,7 +179,7 @@ def load_or_stop(spark: SparkSession, landing_dir: str, target_dir: str, ignore:
     routed = dict(files.select(F.explode(feeds_of_file()).alias("feed")).groupBy("feed").count().collect())
     report = []
     with store.commit("load the feeds that are wholly readable") as commit:
-        feeds = write_feeds(store, _as_first_delivered(commit, files))
+        feeds = _write_as_first_delivered(commit, files, FEEDS)
         rows = count_rows({parsed.feed.name: store.scan(parsed.accepted) for parsed in feeds}).first()
         for parsed in feeds:
             bad = commit.replace(parsed.feed.quarantine, parsed.rejected).first()

@@ -72,7 +72,7 @@ def read_lines(files: DataFrame, *, skip_first: bool = False) -> DataFrame:
     range_bytes = min(task_bytes, _RANGE_BYTES)
     tasks = spark.sparkContext.defaultParallelism
     if not files.isStreaming:
-        size = files.agg(F.sum("size_bytes")).first()[0] or 0
+        size = sum(file.size_bytes for file in files.select("size_bytes").collect())
         tasks = max(size // task_bytes + 1, min(tasks, 2 * size // range_bytes + 1))
 
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(range_bytes)))

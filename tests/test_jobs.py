@@ -84,6 +84,9 @@ def test_another_session_reads_all_models_by_name_after_two_builds(spark, awkwar
     target = str(tmp_path / "it's here")
     assert main(["build", store.root, target, "--catalog", warehouse.SESSION_CATALOG], spark) == 0
     assert spark.newSession().table("staging.int_payments_unioned").count() == 3
+    load.load_raw_layer(spark, write_files(tmp_path / "landing", BROKEN_FILES), store.root)
+    assert main(["views", store.root], spark) == 0
+    assert [spark.table(name).count() for name in ("staging.int_payments_unioned", "marts.fct_payments")] == [5, 3]
     warehouse.publish_models(spark, awkward_dir, target)
 
     dashboard, star = spark.newSession(), Star(spark, awkward_dir)
