@@ -2,8 +2,8 @@
 
 Texts with the same words are reduced to one first. Those that then share a signature form a bucket. A bucket's
 members are not paired with each other but with a few pivots; the classes found so far then rule most of the other
-pairs out, and passes go on until none is left. The classes are thus exactly those that aligning every colliding
-pair would give, while a group of near copies costs a few alignments per member.
+pairs out, and passes go on until none is left. No link is thus lost that aligning every colliding pair would
+find, while a group of near copies costs a few alignments per member.
 
 A crowded bucket may hold many texts that are alike but not alike enough, which no pivot would settle. Its members
 are put into finer buckets by their rarest shingles instead, where no pair of near copies can fail to meet.
@@ -12,11 +12,12 @@ Hot digests, buckets and pivots are counted with partial aggregates and joined b
 which adaptive execution splits a large key among tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennyproof.llm.components import lowest_connected
 from pennyproof.llm.order_minhash import OrderMinHash
+from pennyproof.llm.rare_shingles import rare_shingle_buckets
 from pennyproof.operators.execution import pin_table
 from pennyproof.operators.joins import sift
 from pennyproof.session import working_folder
@@ -26,7 +27,7 @@ FIRST_PIVOTS, PIVOT_GROWTH = 3, 16
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `class_id` and `is_duplicate`.
+    """One row per row of `docs`: its integer `doc_id`, its `class_id` and whether it `is_duplicate`.
 
     A class is all documents connected by chains of near copies. It is named by its lowest id, and the others are
     its duplicates. Texts too short for a shingle are copies only if their words are equal; null, empty and blank
@@ -75,13 +76,14 @@ def _link_near_copies(docs: DataFrame, sketches: DataFrame, method: OrderMinHash
     signed = sketches.select(F.explode("signatures").alias("bucket"), "doc_id", "length")
     shared = pin_table(signed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), work)
     colliding = pin_table(signed.join(shared, "bucket").distinct(), work)
-    ids = pin_table(colliding.groupBy("doc_id").agg((F.max("size") > CROWDED_BUCKET).alias("crowded")), work)
+    is_crowded = (F.max("size") > CROWDED_BUCKET).alias("crowded")
+    ids = pin_table(colliding.groupBy("doc_id").agg(F.max("length").alias("length"), is_crowded), work)
     texts = pin_table(sift(docs, ids, "doc_id")[0].join(ids, "doc_id").distinct(), work)
 
-    members = colliding.where(F.col("size") <= CROWDED_BUCKET).select(
-        "bucket", "doc_id", "length", method.longest_partner(F.col("length"), F.col("length")).alias("reach")
-    )
-    members = pin_table(members.unionByName(_rare_shingle_buckets(texts.where("crowded"), method, work)), work)
+    uncrowded = colliding.where(F.col("size") <= CROWDED_BUCKET).drop("size").withColumn("matches", F.col("length"))
+    members = uncrowded.unionByName(rare_shingle_buckets(texts.where("crowded"), method))
+    reach = method.longest_partner(F.col("length"), F.col("matches")).alias("reach")
+    members = pin_table(members.select("bucket", "doc_id", "length", reach), work)
     classes = ids.select("doc_id", F.col("doc_id").alias("class_id")).limit(0)
     pivots = FIRST_PIVOTS
     while not members.isEmpty():
@@ -94,23 +96,6 @@ def _link_near_copies(docs: DataFrame, sketches: DataFrame, method: OrderMinHash
     return classes
 
 
-def _rare_shingle_buckets(texts: DataFrame, method: OrderMinHash, work: str) -> DataFrame:
-    """Put each text into a bucket for each of its rarest shingles that another text has too.
-
-    If a shingle is the rarest that two texts share, only it and the commoner ones can be aligned. That limits the
-    length of a near copy to a member's `reach`, and leaves no possible length at all for most shingles.
-    """
-    listed = texts.select("doc_id", method.labelled_shingles().alias("shingles"))
-    shingles = listed.select(F.explode("shingles").alias("bucket"), "doc_id", F.size("shingles").alias("length"))
-    shared = pin_table(shingles.groupBy("bucket").count().where("count > 1"), work)
-    no_rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
-    return (
-        shingles.join(shared, "bucket")
-        .select("bucket", "doc_id", "length", method.longest_partner(F.col("length"), no_rarer).alias("reach"))
-        .where(F.col("reach") >= F.floor(F.col("length") * method.threshold))
-    )
-
-
 def _choose_pivots(members: DataFrame, classes: DataFrame, pivots: int, work: str) -> DataFrame:
     """The members that may still join two classes, each with its `class_id` and whether it `is_pivot`.
 

@@ -69,14 +69,11 @@ class OrderMinHash:
 
         return per_text(sketch_block, "digest binary, length bigint, signatures array<bigint>", text)
 
-    def labelled_shingles(self, text: Column | str = "text") -> Column:
-        """A text's shingles as hashes that tell the occurrences of a repeated one apart."""
-
-        def label_block(block: pa.Array) -> pa.Array:
-            labelled = [_label_occurrences(own).view(np.int64) for own in self._read(block)[1]]
-            return pa.array(labelled, pa.list_(pa.int64()))
-
-        return per_text(label_block, "array<bigint>", text)
+    def labelled_shingles(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
+        """Each text's shingles as hashes that tell the occurrences of a repeated one apart."""
+        texts = texts.combine_chunks()
+        shingles = (own for block in blocks(texts) for own in self._read(texts[block])[1])
+        return [_label_occurrences(own).view(np.int64) for own in shingles]
 
     def are_similar(self, one: Column | str, other: Column | str) -> Column:
         """Whether two whole texts reach the threshold, by banded alignment."""
