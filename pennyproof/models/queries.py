@@ -88,6 +88,7 @@ def dim_dates(
 def fct_payments(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The payment fact. Logs a warning if adding the account details changed the number of rows."""
     star = Star(spark, data_dir)
+    star.traced_payments = star.trace_payments(tally=False)
     fact = _publish_mart(star, "fct_payments", target_dir)
     fact_rows, stacked_rows = star.traced_payments.agg(F.count("*"), F.count_if("_staged")).first()
     if fact_rows != stacked_rows:

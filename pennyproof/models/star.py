@@ -104,6 +104,12 @@ class Star:
             self[mart] = commit.replace(mart, rows)
         return self[mart]
 
+    def trace_payments(self, *, tally: bool) -> DataFrame:
+        """The payment fact with its tracing columns. The `tally` of raw defects that the register needs costs extra."""
+        kept = (staging.tallied_card_copies if tally else staging.first_card_copies)(self.raw.card)
+        carried = ["_sent"] if tally else []
+        return marts.traced_payments(kept, self.stg_bank_payments, self.stg_accounts, *carried, raw_card=self.raw.card)
+
     def _read_payments_from(self, traced: DataFrame) -> None:
         """Take all models that depend on the deduplicated cards from one computed copy of the traced fact."""
         self.traced_payments = traced
@@ -143,12 +149,11 @@ class Star:
 
     @cached_property
     def traced_payments(self) -> DataFrame:
-        kept = staging.tallied_card_copies(self.raw.card)
-        return marts.traced_payments(kept, self.stg_bank_payments, self.stg_accounts, "_sent", raw_card=self.raw.card)
+        return self.trace_payments(tally=True)
 
     @cached_property
     def fct_payments(self) -> DataFrame:
-        return self.traced_payments.select(*marts.PAYMENT_COLUMNS)
+        return self.trace_payments(tally=False).select(*marts.PAYMENT_COLUMNS)
 
     @cached_property
     def fct_settlements(self) -> DataFrame:

@@ -30,12 +30,11 @@ def executed_plan(frame) -> str:
 
 def test_copies_of_a_transaction_are_thinned_out_before_the_only_shuffle_of_payments(spark, small_dir):
     star = Star(spark, small_dir)
-    staged, fact = executed_plan(star.stg_card_payments), executed_plan(star.fct_payments)
-    assert re.search(r"WindowGroupLimit .*Partial", staged)
-    assert staged.count("Exchange hashpartitioning") == 1
-    assert re.search(r"key=\[txn_id.*partial_min", fact)
-    assert fact.count("Exchange hashpartitioning(txn_id") == 1
-    assert "SortMergeJoin" not in fact
+    for model, thinning in (("fct_payments", "WindowGroupLimit .*Partial"), ("traced_payments", "txn_id.*partial_min")):
+        plan = executed_plan(star[model])
+        assert re.search(thinning, plan)
+        assert plan.count("Exchange hashpartitioning(txn_id") == 1
+        assert "SortMergeJoin" not in plan
 
 
 def test_a_large_account_list_is_joined_once_and_only_its_busiest_rows_are_copied(spark, small_dir):
