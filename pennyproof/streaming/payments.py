@@ -10,14 +10,15 @@ from pennyproof import rules
 from pennyproof.functions.money import sums, total
 from pennyproof.models import staging
 from pennyproof.operators.dedup import sort_key
+from pennyproof.operators.joins import join_on
 from pennyproof.operators.reshape import stack
-from pennyproof.plans.incremental import merged_card_copies
 from pennyproof.quality.evidence import card_row_defects
 from pennyproof.sources.store import Commit, TableStore, month_of
-from pennyproof.streaming.sink import held, keep_current
+from pennyproof.streaming.sink import batch_number, held, keep_current
 
 STAGED_CARD_PAYMENTS = "staged_card_payments"
 DAILY_TOTALS = "daily_payment_totals"
+LATE_WINNERS = "late_winning_copies"
 QUALITY_COUNTERS = "card_quality_counters"
 
 # The column in which each card defect is counted.
@@ -60,40 +61,63 @@ def total_daily_payments(
 ) -> StreamingQuery:
     """Keep payments and money per day, source and currency in `DAILY_TOTALS`, counting each card id once.
 
-    When a better copy of a transaction arrives, the copy that it displaces is taken out of its day's totals.
+    When a better copy of a transaction arrives, the copy that it displaces is taken out of its day's totals. That
+    is the copy which was counted first, held as state by id, or else an earlier correction from `LATE_WINNERS`.
+    A batch thus never reads the history of payments.
     """
-    both = stack([raw_card.select(F.struct("*").alias("card")), raw_bank.select(F.struct("*").alias("bank"))])
-
-    def entries(rows: DataFrame, source: str, amount: str, direction: int) -> DataFrame:
-        return rows.select(
-            "posted_date",
-            F.lit(source).alias("source_system"),
-            F.upper("currency").alias("currency"),
-            F.lit(direction).alias("payments"),
-            (F.isnotnull(amount).cast("int") * direction).alias("with_amount"),
-            (F.col(amount) * direction).alias("amount"),
-        )
+    bank = staging.clean_bank_payments(raw_bank).select(F.struct("posted_date", "currency", "amount_gbp").alias("bank"))
+    both = stack([_new_winners(raw_card), bank])
 
     def adjust(commit: Commit, batch: DataFrame) -> None:
-        with merged_card_copies(commit, batch.dropna(subset="card").select("card.*")) as winners:
-            add_up(commit, winners, staging.clean_bank_payments(batch.dropna(subset="bank").select("bank.*")))
-
-    def add_up(commit: Commit, winners: DataFrame, bank: DataFrame) -> None:
-        displaced = winners.dropna(subset="_displaced").select("_displaced.*")
-        ledger = [
-            entries(winners, rules.CARD_SOURCE, "gross_amount", 1),
-            entries(displaced, rules.CARD_SOURCE, "gross_amount", -1),
-            entries(bank, rules.BANK_SOURCE, "amount_gbp", 1),
-            *([commit.read(DAILY_TOTALS)] if DAILY_TOTALS in commit.tables else []),
-        ]
-        totals = (
-            stack(ledger)
-            .groupBy("posted_date", "source_system", "currency")
-            .agg(*sums("payments", "with_amount"), F.when(F.sum("with_amount") > 0, total("amount")).alias("amount"))
-        )
-        commit.replace(DAILY_TOTALS, totals.where("payments > 0"))
-
-    return keep_current(both, store, DAILY_TOTALS, adjust, poll_seconds)
+        with held(batch):
+            # Spark's state advances only if all of a batch is computed.
+            batch.count()
+            displaced = _displace(commit, batch.dropna(subset="first_counted"))
+            ledger = [
+                _entries(batch.dropna(subset="copy").select("copy.*"), rules.CARD_SOURCE, "gross_amount", 1),
+                _entries(displaced, rules.CARD_SOURCE, "gross_amount", -1),
+                _entries(batch.dropna(subset="bank").select("bank.*"), rules.BANK_SOURCE, "amount_gbp", 1),
+                *([commit.read(DAILY_TOTALS)] if DAILY_TOTALS in commit.tables else []),
+            ]
+            amount = F.when(F.sum("with_amount") > 0, total("amount")).alias("amount")
+            days = stack(ledger).groupBy("posted_date", "source_system", "currency")
+            commit.replace(DAILY_TOTALS, days.agg(*sums("payments", "with_amount"), amount).where("payments > 0"))
+
+    return keep_current(both, store, DAILY_TOTALS, adjust, poll_seconds, "update")
+
+
+def _new_winners(raw_card: DataFrame) -> DataFrame:
+    """Per batch, each id whose best `copy` it brought, and the copy `first_counted` if an earlier batch had the id."""
+    copy = sort_key(staging.CARD_COPY_ORDER).alias("copy")
+    numbered = raw_card.withColumn("batch", batch_number("posted_date"))
+    per_id = numbered.groupBy("txn_id").agg(
+        F.min(F.struct(copy, "batch")).alias("best"),
+        F.min(F.struct("batch", copy)).alias("first"),
+        F.max("batch").alias("batch"),
+    )
+    first_counted = F.when(F.col("first.batch") < F.col("batch"), F.col("first.copy")).alias("first_counted")
+    return per_id.where("best.batch = batch").select("txn_id", "best.copy", first_counted)
+
+
+def _displace(commit: Commit, late: DataFrame) -> DataFrame:
+    """Record the winners that came after their id was counted, and return the copies that they displace."""
+    corrections = late.select("txn_id", "copy")
+    earlier = commit.read(LATE_WINNERS) if LATE_WINNERS in commit.tables else corrections.limit(0)
+    commit.upsert(LATE_WINNERS, corrections, late.select("txn_id"), month_of("copy.posted_date"))
+    counted = join_on(late.select("txn_id", "first_counted"), earlier, ["txn_id"], nulls_match=True)
+    return counted.select(F.coalesce("copy", "first_counted").alias("copy")).select("copy.*")
+
+
+def _entries(rows: DataFrame, source: str, amount: str, direction: int) -> DataFrame:
+    """What each payment adds to its day's totals or, in the `direction` -1, takes out of them."""
+    return rows.select(
+        "posted_date",
+        F.lit(source).alias("source_system"),
+        F.upper("currency").alias("currency"),
+        F.lit(direction).alias("payments"),
+        (F.isnotnull(amount).cast("int") * direction).alias("with_amount"),
+        (F.col(amount) * direction).alias("amount"),
+    )
 
 
 def defect_counters(raw_card: DataFrame, raw_accounts: DataFrame, period_end: date) -> DataFrame:

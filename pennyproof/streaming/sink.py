@@ -3,7 +3,10 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pennyproof.session import is_single_machine
@@ -73,6 +76,18 @@ def keep_current(
         return writer.option("checkpointLocation", store.stream_folder(name)).start()
 
 
+def batch_number(narrow_column: str) -> Column:
+    """The number of the batch that brings a row of a stream. Unlike the batch's time, it can never run backwards.
+
+    Only tasks are told that number. The column, any that is narrow, tells them how many rows want it.
+    """
+
+    def repeat(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return F.arrow_udf(repeat, "bigint")(narrow_column)
+
+
 @contextmanager
 def held(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a batch that is read more than once. Its lineage stays, so a lost executor costs only time."""

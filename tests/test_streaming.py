@@ -84,6 +84,19 @@ def test_a_winning_copy_takes_its_money_out_of_the_displaced_copys_day(arriving,
     assert values(store.read(payments.DAILY_TOTALS), *columns) == {(day(9), 1, None): 1, (day(7), 1, 7): 1}
 
 
+@pytest.mark.parametrize("txn_id", ["moves", None])
+def test_only_ids_corrected_in_a_later_batch_are_stored(arriving, store, txn_id):
+    moving = [card(txn_id, f"{n}.00", posted_date=day(n)) for n in (9, 7, 5, 8, 6, 4)]
+    losing = [card("stays", "1.00", posted_date=day(n)) for n in (2, 3, 1, 1, 2, 3)]
+    cards, banks = arriving(CARD, moving + losing), arriving(BANK, [])
+    run_with_stops(lambda: payments.total_daily_payments(cards, banks, store), store)
+    for version, best in enumerate((8, 6, 4), start=1):
+        totals = values(store.read(payments.DAILY_TOTALS, version), "posted_date", "payments", "amount")
+        assert totals == {(day(1), 1, 1): 1, (day(best), 1, best): 1}
+    assert values(store.read(payments.LATE_WINNERS), "txn_id") == {txn_id: 1}
+    assert set(store.snapshot().tables) == {payments.DAILY_TOTALS, payments.LATE_WINNERS}
+
+
 def test_quality_counters(spark, arriving, store, data_dir):
     cards, accounts = arriving(CARD, ROWS["cards"]), RawTables(spark, data_dir).accounts
     run_with_stops(lambda: payments.count_card_defects(cards, accounts, store), store)
