@@ -43,6 +43,10 @@ _DERIVED_FROM = {
 }
 
 
+class PaymentsLost(RuntimeError):
+    """The payment fact does not stand for exactly the card rows that were sent."""
+
+
 def _pin_columns(rows: DataFrame, wanted: Collection[str]) -> DataFrame:
     """Pin some columns only. The others can still be named in a plan, but reading one is an error."""
     pinned = pin_table(rows.select(*(name for name in rows.columns if name in wanted)))
@@ -89,6 +93,24 @@ class Star:
         all_at_once(self.raw.spark, pin_payments, pin_settlements)
         return self
 
+    def for_counting(self) -> "Star":
+        """Deduplicate the cards now, once, keeping only their accounts, on which alone the models' sizes depend.
+
+        Each payment model is then derived on its own, so that one can be counted against another.
+        """
+        self.kept_cards = _pin_columns(self.kept_cards, ["account_id"])
+        return self
+
+    def account_for_cards(self) -> None:
+        """Raise `PaymentsLost` unless the copies tallied in the traced fact add up to the raw card rows.
+
+        Staged card rows that are read back from the fact agree with it even if both lack a payment.
+        """
+        tallied = self.traced_payments.where("_first").select(-F.col("_sent.copies"))
+        (missing,) = self.raw.card.select(F.lit(1).alias("rows")).union(tallied).agg(F.sum("rows")).first()
+        if missing:
+            raise PaymentsLost(f"The raw card rows and the copies behind the payment fact differ by {missing}.")
+
     def store(self, mart: str, commit: Commit) -> DataFrame:
         """Replace a mart's table in a commit, and read the mart from there from now on.
 
@@ -106,7 +128,7 @@ class Star:
 
     def trace_payments(self, *, tally: bool) -> DataFrame:
         """The payment fact with its tracing columns. The `tally` of raw defects that the register needs costs extra."""
-        kept = (staging.tallied_card_copies if tally else staging.first_card_copies)(self.raw.card)
+        kept = staging.tallied_card_copies(self.raw.card) if tally else self.kept_cards
         carried = ["_sent"] if tally else []
         return marts.traced_payments(kept, self.stg_bank_payments, self.stg_accounts, *carried, raw_card=self.raw.card)
 
@@ -122,10 +144,13 @@ class Star:
     def stg_accounts(self) -> DataFrame:
         return staging.clean_accounts(self.raw.accounts)
 
+    @cached_property
+    def kept_cards(self) -> DataFrame:
+        return staging.first_card_copies(self.raw.card)
+
     @cached_property
     def stg_card_payments(self) -> DataFrame:
-        kept = staging.first_card_copies(self.raw.card)
-        return staging.clean_card_payments(kept, self.stg_accounts, raw_card=self.raw.card)
+        return staging.clean_card_payments(self.kept_cards, self.stg_accounts, raw_card=self.raw.card)
 
     @cached_property
     def stg_bank_payments(self) -> DataFrame:

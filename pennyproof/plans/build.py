@@ -26,7 +26,8 @@ def nightly_build(
     """Rebuild and check all models, and return one row for each.
 
     The marts, `check_report` and `build_summary` replace the earlier ones together, even if checks fail:
-    `build_ok` says whether they can be trusted. The raw tables are only read.
+    `build_ok` says whether they can be trusted. Only a build that lost card payments raises and publishes nothing.
+    The raw tables are only read.
     """
     with open_target(spark, target_dir, "marts").commit("rebuild all models") as commit:
         return build_and_check(Star(spark, data_dir, period_end), commit)
@@ -57,6 +58,7 @@ def _store_payments(star: Star, commit: Commit) -> None:
     for view in ("stg_card_payments", "stg_bank_payments", "int_payments_unioned"):
         star[view].createOrReplaceTempView(view)
     star.store("fct_payments", commit)
+    star.account_for_cards()
 
 
 def _store_settlements(star: Star, commit: Commit) -> None:

@@ -43,7 +43,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stacking the feeds and adding account details kept the number of payments."""
-    counts = checks.row_counts_for(Star(spark, data_dir).narrowed([]), ROW_COUNT_CHECKS)
+    counts = checks.row_counts_for(Star(spark, data_dir).for_counting(), ROW_COUNT_CHECKS)
     return checks.compare_row_counts(counts, ROW_COUNT_CHECKS)
 
 
@@ -55,7 +55,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_report(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """All declared checks graded as pass, warn or error, and stored as the table `check_report`."""
-    grades, _ = checks.grade_checks(_models_for(spark, data_dir, COLUMN_CHECKS), COLUMN_CHECKS, ROW_COUNT_CHECKS)
+    star = _models_for(spark, data_dir, COLUMN_CHECKS)
+    star.account_for_cards()
+    grades, _ = checks.grade_checks(star, COLUMN_CHECKS, ROW_COUNT_CHECKS)
     with open_target(spark, target_dir, "checks").commit("run the checks") as commit:
         return commit.replace(checks.REPORT_TABLE, checks.report_of(spark, grades))
 

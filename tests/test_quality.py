@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from pennyproof.functions.json_values import values_in
-from pennyproof.models.star import MART_TABLES, STAGING_VIEWS
+from pennyproof.models import marts
+from pennyproof.models.star import MART_TABLES, STAGING_VIEWS, PaymentsLost
 from pennyproof.operators.reshape import constant_table
 from pennyproof.plans.build import nightly_build
 from pennyproof.quality import checks, declared, queries
@@ -119,3 +120,19 @@ def test_shapes_are_found_at_any_depth(spark, tables):
     assert sum(1 for _ in values_in("[" * 100_000 + "]" * 100_000)) == 100_000
     profile = queries.payload_shape_profile(spark, tables(settlements=[payload("[" * 3000 + "0" + "]" * 3000)]))
     assert values(profile, "json_type") == {"array": 3000, "number": 1}
+
+
+def test_a_card_payment_lost_on_its_way_into_the_fact_is_noticed(spark, tables, tmp_path, monkeypatch):
+    data_dir = tables(cards=[card("kept", "1.00"), card("lost", "2.00", account_id="unlucky")])
+    sound = marts.traced_payments
+
+    def faulty(cards, *others, **options):
+        return sound(cards.where("account_id != 'unlucky'"), *others, **options)
+
+    monkeypatch.setattr(marts, "traced_payments", faulty)
+    counts = keyed(queries.check_row_counts(spark, data_dir), "check_name", "model_rows", "source_rows", "passed")
+    assert counts == {"fact_matches_source": (1, 2, False), "union_did_not_fan_out": (2, 2, True)}
+    for job in (queries.check_report, nightly_build):
+        with pytest.raises(PaymentsLost):
+            job(spark, data_dir, str(tmp_path))
+    assert TableStore(spark, str(tmp_path)).latest_version() == 0
