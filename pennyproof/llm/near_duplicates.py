@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pennyproof.llm.components import lowest_connected
 from pennyproof.llm.order_minhash import OrderMinHash
 from pennyproof.llm.rare_shingles import rare_shingle_buckets
+from pennyproof.operators.dedup import repeated_keys
 from pennyproof.operators.execution import pin_table
 from pennyproof.operators.joins import sift
 from pennyproof.session import working_folder
@@ -61,18 +62,23 @@ def _classes_of_copies(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         sketches = pin_table(sketched, work)
         digests = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
         repeated = pin_table(digests.where("rows > 1"), work)
-        copies = pin_table(sketches.join(repeated, "digest").select("doc_id", "original"), work)
-        originals = sketches.join(copies.where("doc_id != original"), "doc_id", "left_anti")
+        copies = pin_table(sketches.join(repeated, "digest").select("doc_id", "digest", "original"), work)
+        later = copies.where("doc_id != original")
+        originals = sketches.join(later, ["doc_id", "digest"], "left_anti")
+        # An id with several texts ties their classes together, so its exact copies count as links too.
+        bridges = later.join(repeated_keys(sketches, "doc_id"), "doc_id", "left_semi").select("doc_id", "original")
 
-        near = _link_near_copies(docs, originals, method, work)
+        near = _link_near_copies(docs, originals, bridges, method, work)
         of_copies = copies.join(near.withColumnRenamed("doc_id", "original"), "original", "left")
         of_copies = of_copies.selectExpr("doc_id", "ifnull(class_id, original) AS class_id", "1 AS rows")
         per_id = of_copies.union(near.withColumn("rows", F.lit(0))).groupBy("doc_id")
         return pin_table(per_id.agg(F.min("class_id").alias("class_id"), F.sum("rows").alias("rows")))
 
 
-def _link_near_copies(docs: DataFrame, sketches: DataFrame, method: OrderMinHash, work: str) -> DataFrame:
-    """`doc_id` and `class_id` of each sketched text that is connected to one with a lower id."""
+def _link_near_copies(
+    docs: DataFrame, sketches: DataFrame, known: DataFrame, method: OrderMinHash, work: str
+) -> DataFrame:
+    """`doc_id` and `class_id` of each id that sketched texts or `known` links connect to a lower one."""
     signed = sketches.select(F.explode("signatures").alias("bucket"), "doc_id", "length")
     shared = pin_table(signed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), work)
     colliding = pin_table(signed.join(shared, "bucket").distinct(), work)
@@ -84,7 +90,7 @@ def _link_near_copies(docs: DataFrame, sketches: DataFrame, method: OrderMinHash
     members = uncrowded.unionByName(rare_shingle_buckets(texts.where("crowded"), method))
     reach = method.longest_partner(F.col("length"), F.col("matches")).alias("reach")
     members = pin_table(members.select("bucket", "doc_id", "length", reach), work)
-    classes = ids.select("doc_id", F.col("doc_id").alias("class_id")).limit(0)
+    classes = lowest_connected(known, work).toDF("doc_id", "class_id")
     pivots = FIRST_PIVOTS
     while not members.isEmpty():
         contest = _choose_pivots(members, classes, pivots, work)

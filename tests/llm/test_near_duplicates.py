@@ -11,7 +11,7 @@ from pennyproof.llm.components import lowest_connected
 from pennyproof.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from pennyproof.llm.order_minhash import OrderMinHash
 from pennyproof.operators.reshape import constant_table
-from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, prose, table
 from tests.llm.test_texts import common_length
 from tests.support import LARGE_TABLES, keyed, settings, values
 
@@ -111,6 +111,14 @@ def test_odd_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
 
+def test_an_id_with_several_texts_loses_none_of_their_links(spark):
+    texts = [(1, prose("a")), (5, prose("a")), (5, prose("b")), (7, edited(random.Random(0), prose("b"), 1))]
+    texts += [(2, prose("c")), (3, prose("d")), (9, prose("c")), (9, prose("d")), (9, prose("e")), (10, prose("e"))]
+    docs = table(spark, [(doc_id, text, None, None, None) for doc_id, text in [*texts, (4, prose("f"))]])
+    found = values(near_duplicate_classes(docs), "doc_id", "class_id")
+    assert found == {(1, 1): 1, (5, 1): 2, (7, 1): 1, (2, 2): 1, (3, 2): 1, (9, 2): 3, (10, 2): 1, (4, 4): 1}
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark):
     long = ODD_ROWS[6][1]
     other_ending = f"{long[: len(long) * 3 // 4]} {prose('ending', 37_000)}"
