@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 from pennyproof.functions.evaluation import once
 from pennyproof.llm.json_schema import Schema, conforms, has_type
 from pennyproof.operators.execution import pin_table
+from pennyproof.operators.joins import lookup
+from pennyproof.operators.ranking import number_rows
 
 TURNS_PER_PART = 256
+EVENTS_PER_PAGE = 4096
 _CALL = ["conv_id", "call_id"]
+_PART = ["conv_id", "part"]
+_EVENT = ["turn", "step", "problems", "json", "kind"]
 
 
 def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -79,20 +84,25 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     return messages.union(linked_calls).union(linked_results)
 
 
-def transcripts(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The result of `link_tool_calls` as `conv_id`, `part`, `n_events`, `n_calls`, `problems` and `json`.
+def transcripts(
+    events: DataFrame, turns_per_part: int = TURNS_PER_PART, events_per_page: int = EVENTS_PER_PAGE
+) -> DataFrame:
+    """The result of `link_tool_calls` as `conv_id`, `part`, `page`, `n_events`, `n_calls`, `problems` and `json`.
 
     `json` is an object whose `messages` are in order. A conversation is cut into parts by turn number, so that a
-    very long one is never held whole; a call and its result are always in the same part. Equal events are written
-    once, and an event without a conversation or turn is a transcript of its own.
+    very long one is never held whole; a call and its result are always in the same part. A part with more than
+    `events_per_page`, as when very many messages share a turn, goes on in further pages, counted from 0. Equal
+    events are written once, and an event without a conversation or turn is a transcript of its own.
     """
-    is_stray = F.col("conv_id").isNull() | F.col("turn").isNull()
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "step", "problems", "json", "kind"))).alias("events")
-    parts = events.groupBy("conv_id", part, F.when(is_stray, F.xxhash64("turn", "step", "json"))).agg(in_order)
-    return parts.select(
-        "conv_id",
-        "part",
+    if min(turns_per_part, events_per_page) < 1:
+        raise ValueError("turns_per_part and events_per_page must be positive.")
+    parts = events.select("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), *_EVENT)
+    stray = F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), F.xxhash64("turn", "step", "json"))
+    in_order = F.sort_array(F.collect_set(F.struct(*_EVENT))).alias("events")
+    pages = _with_pages(parts, events_per_page).groupBy(*_PART, "page", stray).agg(in_order)
+    return pages.select(
+        *_PART,
+        "page",
         F.size("events").alias("n_events"),
         F.size(F.filter("events.kind", lambda kind: kind == "call")).alias("n_calls"),
         F.sort_array(F.array_distinct(F.flatten("events.problems"))).alias("problems"),
@@ -100,6 +110,20 @@ def transcripts(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     )
 
 
+def _with_pages(events: DataFrame, size: int) -> DataFrame:
+    """The events with their `page`. Only parts that need several are numbered, in slices that many tasks share."""
+    crowded = pin_table(events.dropna(subset=_PART).groupBy(*_PART).count().where(F.col("count") > size))
+    on_first_page = events.withColumn("page", F.lit(0).cast("bigint"))
+    if crowded.isEmpty():
+        return on_first_page
+    inside = lookup(events, crowded, _PART, "left_semi", weight="count")
+    numbered = number_rows(inside.distinct(), [*_PART, *_EVENT], "place")
+    starts = pin_table(numbered.groupBy(*_PART).agg(F.min("place").alias("start"), F.count("*").alias("count")))
+    paged = lookup(numbered, starts, _PART, "inner", weight="count")
+    paged = paged.select(*events.columns, F.expr(f"(place - start) div {size}").alias("page"))
+    return lookup(on_first_page, crowded, _PART, "left_anti", weight="count").unionByName(paged)
+
+
 def _json(**members: Column | str) -> Column:
     fields = (part for name, value in sorted(members.items()) for part in (F.lit(name), value))
     return F.to_json(F.named_struct(*fields), {"ignoreNullFields": "false"})

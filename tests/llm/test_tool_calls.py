@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pennyproof.llm.json_schema import conforms
 from pennyproof.llm.tool_calls import link_tool_calls, transcripts
 from pennyproof.operators.reshape import constant_table
-from tests.support import keyed, values
+from tests.support import LARGE_TABLES, keyed, settings, values
 
 LOG = "conv_id bigint, turn bigint, role string, text string, tool_calls string, tool_call_id string"
 TOOLS = {"add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}, "any": {}}
@@ -96,6 +96,20 @@ def test_a_long_conversation_is_cut_into_parts_and_repeats_multiply_nothing(spar
     assert keyed(written(spark, rows * 5, turns_per_part=20), "part", "n_events") == {0: 60, 1: 30}
 
 
+@pytest.mark.parametrize("session", [{}, LARGE_TABLES], ids=["broadcast", "shuffled"])
+def test_very_many_events_of_one_turn_go_on_in_pages_in_the_same_order(spark, session):
+    rows = [(1, 0, "user", f"tie {n % 25}", None, None) for n in range(50)] + [(2, 0, "user", "alone", None, None)]
+    rows += [asks(3, 0, call("c")), *(answers(3, 1000 * n, "c", str(n)) for n in range(11))]
+    whole = keyed(written(spark, rows), "conv_id", "json")
+    with settings(spark, session):
+        pages = sorted(written(spark, rows, events_per_page=10).collect())
+    sizes = [(1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 1), (3, 0, 10), (3, 1, 3)]
+    assert [(row.conv_id, row.page, row.n_events) for row in pages] == sizes
+    for conv_id, text in whole.items():
+        joined = [message for row in pages if row.conv_id == conv_id for message in json.loads(row.json)["messages"]]
+        assert joined == json.loads(text)["messages"]
+
+
 def test_plain_and_odd_logs(spark):
     rows = [(None, 0, "user", "a"), (None, 0, "user", "b"), (1, None, "user", ""), (1, 0, "user", "x" * 2_000_000)]
     log = constant_table(spark, "conv_id bigint, turn int, role string, text string", [*rows, (1, 0, "tool", None)])
