@@ -7,6 +7,7 @@ ones included, and an empty table passes through empty. The operators say in ful
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from pennyproof.llm.quality_rules import keep_good_documents
 from pennyproof.llm.queries import SHARDS, read_table
 from pennyproof.llm.sharding import assign_shards, write_shards
 from pennyproof.operators.execution import pin_table
-from pennyproof.session import build_session
+from pennyproof.session import build_session, working_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +56,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to the shared folder and read again. It is removed once the next one has been written,
+    so the folder holds two of them at most, and in the end only the last.
+    """
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = pin_table(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as previous:
+        for name, stage in earlier:
+            with ExitStack() as current:
+                docs = pin_table(stage(spark, docs, sf_dir), current.enter_context(working_folder(spark, name)))
+                previous.close()
+                previous.push(current.pop_all())
+        return pin_table(last(spark, docs, sf_dir))
 
 
 def main() -> None:
