@@ -1,9 +1,12 @@
 """Every stage's decisions take effect, and every stage copes with odd and empty input."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from pennyproof.llm import queries
+from pennyproof.session import shared_folder
 from tests.llm.corpus import documents, odd_documents
 from tests.llm.test_sharding import assert_gapless
 from tests.support import values
@@ -22,6 +25,21 @@ def test_the_shards_hold_good_distinct_and_clean_documents(spark, medium_dir):
     assert_gapless(rows)
 
 
+def test_a_result_is_kept_only_until_the_next_stage_has_been_written(spark, small_dir, monkeypatch):
+    seen = []
+
+    def stored():
+        return [folder.name.split("-")[0] for folder in Path(shared_folder(spark)).glob("step_*")]
+
+    def stage(spark, docs, data_dir):
+        seen.append(stored())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"step_{n}", stage) for n in range(4)])
+    assert corpus_pipeline.run(spark, small_dir).count() == queries.read_table(spark, small_dir).count()
+    assert [*seen, stored()] == [[], ["step_0"], ["step_1"], ["step_2"], []]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_passes_odd_rows_on_unchanged_and_no_rows_as_none(spark, small_dir, name):
     docs = odd_documents(spark)
