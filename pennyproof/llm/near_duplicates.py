@@ -66,7 +66,8 @@ def _classes_of_copies(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         later = copies.where("doc_id != original")
         originals = sketches.join(later, ["doc_id", "digest"], "left_anti")
         # An id with several texts ties their classes together, so its exact copies count as links too.
-        bridges = later.join(repeated_keys(sketches, "doc_id"), "doc_id", "left_semi").select("doc_id", "original")
+        repeated_ids = pin_table(repeated_keys(sketches, "doc_id"), work)
+        bridges = later.join(repeated_ids, "doc_id", "left_semi").select("doc_id", "original")
 
         near = _link_near_copies(docs, originals, bridges, method, work)
         of_copies = copies.join(near.withColumnRenamed("doc_id", "original"), "original", "left")
@@ -79,12 +80,10 @@ def _link_near_copies(
     docs: DataFrame, sketches: DataFrame, known: DataFrame, method: OrderMinHash, work: str
 ) -> DataFrame:
     """`doc_id` and `class_id` of each id that sketched texts or `known` links connect to a lower one."""
-    signed = sketches.select(F.explode("signatures").alias("bucket"), "doc_id", "length")
-    shared = pin_table(signed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), work)
-    colliding = pin_table(signed.join(shared, "bucket").distinct(), work)
+    colliding = pin_table(_colliding(sketches, work), work)
     is_crowded = (F.max("size") > CROWDED_BUCKET).alias("crowded")
     ids = pin_table(colliding.groupBy("doc_id").agg(F.max("length").alias("length"), is_crowded), work)
-    texts = pin_table(sift(docs, ids, "doc_id")[0].join(ids, "doc_id").distinct(), work)
+    texts = pin_table(_distinct(sift(docs, ids, "doc_id")[0].join(ids, "doc_id")), work)
 
     uncrowded = colliding.where(F.col("size") <= CROWDED_BUCKET).drop("size").withColumn("matches", F.col("length"))
     members = uncrowded.unionByName(rare_shingle_buckets(texts.where("crowded"), method))
@@ -102,6 +101,18 @@ def _link_near_copies(
     return classes
 
 
+def _colliding(sketches: DataFrame, work: str) -> DataFrame:
+    """The members of each `bucket` that has several, as `doc_id` and `length`, with the bucket's `size`."""
+    signed = sketches.select(F.explode("signatures").alias("bucket"), "doc_id", "length")
+    shared = pin_table(signed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), work)
+    return _distinct(signed.join(shared, "bucket"))
+
+
+def _distinct(joined: DataFrame) -> DataFrame:
+    """A join's distinct rows. A plain `distinct` relies on the join's partitions, so a hot one would not be split."""
+    return joined.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
 def _choose_pivots(members: DataFrame, classes: DataFrame, pivots: int, work: str) -> DataFrame:
     """The members that may still join two classes, each with its `class_id` and whether it `is_pivot`.
 

@@ -103,6 +103,19 @@ def test_a_large_group_with_outliers_costs_a_few_alignments_per_member(spark, mo
     assert sum(pairs) < 20 * 2000
 
 
+def test_a_hot_bucket_is_split_among_tasks_in_a_session_that_does_not_force_it(spark, tmp_path):
+    everything_is_large = LARGE_TABLES | {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+    }
+    sketches = spark.range(0, 20_000, 1, 8).selectExpr("id AS doc_id", "9 AS length", "array(0L, 0L) AS signatures")
+    with settings(spark, everything_is_large):
+        members = near_duplicates._colliding(sketches, str(tmp_path))
+        assert len(members.collect()) == 20_000
+    assert "skew=true" in members._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     expected = [(1, 1), (1, 1), (2, 1), (3, 3), (4, 3), (5, 3), (6, 6), (7, 7), (None, None), (None, None)]
