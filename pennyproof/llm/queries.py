@@ -1,11 +1,13 @@
-"""The training-data operators applied to a data folder with `documents`, `benchmark` and `labels` as Parquet."""
+"""The training-data operators applied to a folder with `documents`, `benchmark`, `labels` and `conversations`."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennyproof.llm.decontamination import find_contamination
+from pennyproof.llm.json_schema import Schema
 from pennyproof.llm.language import identify_language, learn_languages
 from pennyproof.llm.mixing import mix_sources
 from pennyproof.llm.near_duplicates import near_duplicate_classes
@@ -14,6 +16,7 @@ from pennyproof.llm.quality_rules import judge_quality
 from pennyproof.llm.repeated_passages import remove_repeated_passages
 from pennyproof.llm.sharding import assign_shards, stored_size
 from pennyproof.llm.token_counts import count_tokens, read_vocabulary
+from pennyproof.llm.tool_calls import link_tool_calls, transcripts
 
 SHARDS = 8
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -96,3 +99,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that one with a lower id has too, and what was removed."""
     return remove_repeated_passages(read_table(spark, data_dir))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str, tools: Mapping[str, Schema]) -> DataFrame:
+    """Each conversation as canonical JSON, its tool calls linked to their results and checked against the schemas."""
+    return transcripts(link_tool_calls(read_table(spark, data_dir, "conversations"), tools))
