@@ -101,6 +101,8 @@ def _new_winners(raw_card: DataFrame) -> DataFrame:
 
 def _displace(commit: Commit, late: DataFrame) -> DataFrame:
     """Record the winners that came after their id was counted, and return the copies that they displace."""
+    if late.isEmpty():
+        return late.select("copy.*").limit(0)
     corrections = late.select("txn_id", "copy")
     earlier = commit.read(LATE_WINNERS) if LATE_WINNERS in commit.tables else corrections.limit(0)
     commit.upsert(LATE_WINNERS, corrections, late.select("txn_id"), month_of("copy.posted_date"))
