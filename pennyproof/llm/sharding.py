@@ -69,8 +69,9 @@ def assign_shards(
             moved = rows.join(homes, "group", "left").select("row", F.coalesce("home", "point").alias("point"), "bytes")
             rows = narrow = pin_table(moved, work)
 
-        # A node is the run of `span` shards that starts at `shard`.
-        root = {"shard": F.lit(0), "span": F.lit(shards)}
+        # A node is the run of `span` shards that starts at `shard`. The root's 0 is computed from each row, since
+        # Spark would fold a literal out of the join with the cuts and plan a nested loop.
+        root = {"shard": F.pmod("point.tie", 1).cast("int"), "span": F.lit(shards)}
         points = narrow.groupBy("point").agg(F.sum("bytes").alias("bytes")).withColumns(root)
         rows = rows.withColumns(root)
         for _ in range((shards - 1).bit_length()):

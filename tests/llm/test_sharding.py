@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from pennyproof.llm import queries
+from pennyproof.llm import queries, sharding
 from pennyproof.llm.sharding import assign_shards, write_shards
 from pennyproof.operators.reshape import constant_table
 from tests.llm.corpus import documents, odd_documents
@@ -82,3 +82,17 @@ def test_empty_tables_and_wrong_arguments(spark):
     assert assign_shards(none, target_bytes=10).isEmpty()
     with pytest.raises(ValueError, match="either"):
         assign_shards(none, shards=2, target_bytes=10)
+
+
+def test_rows_find_their_cut_by_a_hash_join_at_every_level(spark, monkeypatch):
+    number_rows, plans = sharding.number_rows, []
+
+    def recording(rows, *rest, **options):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return number_rows(rows, *rest, **options)
+
+    monkeypatch.setattr(sharding, "number_rows", recording)
+    assert values(assign_shards(documents(spark, ["text"] * 8), shards=4), "shard") == dict.fromkeys(range(4), 2)
+    (plan,) = plans
+    assert "NestedLoop" not in plan
+    assert plan.count("BroadcastHashJoin") == 2
