@@ -63,7 +63,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     once, and other columns are ignored. If either table is empty, so is the result.
     """
     found = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _leaks_by_block(benchmark, matching))
-    return reduce(DataFrame.union, found).select("doc_id", F.inline("leaks"))
+    # Writing each block's matches lets go of its index, so that no plan holds the whole benchmark.
+    return reduce(DataFrame.union, (pin_table(block.select("doc_id", F.inline("leaks"))) for block in found))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

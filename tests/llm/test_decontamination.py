@@ -72,6 +72,13 @@ def test_blocks_of_the_benchmark_give_the_same_as_one(spark):
     assert values(drop_contaminated(*arguments), "doc_id") == {2: 1}
 
 
+def test_no_plan_holds_the_indexes_of_several_blocks(spark):
+    items = [prose(f"item {n}", 12) for n in range(3)]
+    arguments = (documents(spark, [*items, prose(0)]), benchmark(spark, enumerate(items)), Matching(block_chars=1))
+    for result in (find_contamination(*arguments), drop_contaminated(*arguments)):
+        assert result._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") <= 1
+
+
 def test_sample_documents_that_hold_an_item_are_exactly_those_reported(spark, medium_dir):
     docs, items = (pq.read_table(f"{medium_dir}/{name}.parquet").to_pylist() for name in ("documents", "benchmark"))
     expected = {(d["doc_id"], i["item_id"]) for d in docs for i in items if i["text"].lower() in d["text"].lower()}
