@@ -15,6 +15,10 @@ SAMPLES = 4
 MAX_REPETITIONS = 4096
 _TRIALS, _REPETITIONS_AT_ONCE = 1000, 16
 _WALKS_AT_ONCE = 1 << 15
+# The kinds of edits in a trial, and whether they are adjacent. Mixed edits shift the words to and fro and mostly
+# cancel. Those of one kind add up, and need more repetitions.
+_KINDS = ("substitute", "delete", "insert")
+_SHAPES = [(kinds, adjacent) for kinds in (_KINDS, *zip(_KINDS)) for adjacent in (False, True)]
 
 
 @dataclass(frozen=True)
@@ -33,17 +37,19 @@ class WalkHash:
 
     @classmethod
     def calibrated(cls, length: int, edits: int, recall: float, seed: int) -> "WalkHash":
-        """Add repetitions until that share of trial windows, each with `edits` random edits, meets its original."""
+        """Add repetitions until, for each shape of `edits` edits, that share of trial windows meets its original."""
         random = np.random.default_rng([seed, length])
-        originals = _odd_symbols(random, _TRIALS, length)
-        edited = _edit_randomly(random, originals, edits)
+        shapes = np.repeat(np.arange(len(_SHAPES)), _TRIALS)
+        originals = _odd_symbols(random, len(shapes), length)
+        trials = zip(np.split(originals, len(_SHAPES)), _SHAPES)
+        edited = np.concatenate([_edit_randomly(random, own, edits, *shape) for own, shape in trials])
         drawn = []
-        while len(originals) > (1 - recall) * _TRIALS:
+        while np.bincount(shapes).max(initial=0) > (1 - recall) * _TRIALS:
             if len(drawn) * _REPETITIONS_AT_ONCE >= MAX_REPETITIONS:
                 raise ValueError(f"Recall {recall} is out of reach for {edits} edits in {length} words.")
             drawn.append(more := cls.draw(random, length, _REPETITIONS_AT_ONCE))
             missed = (more.keys(originals) != more.keys(edited)).all(axis=1)
-            originals, edited = originals[missed], edited[missed]
+            originals, edited, shapes = originals[missed], edited[missed], shapes[missed]
         return cls(np.concatenate([one.coins for one in drawn]), np.concatenate([one.sampled for one in drawn]))
 
     @property
@@ -74,15 +80,23 @@ def _odd_symbols(random: np.random.Generator, *shape: int) -> np.ndarray:
     return random.integers(1 << 32, size=shape, dtype=np.uint32) | np.uint32(1)
 
 
-def _edit_randomly(random: np.random.Generator, originals: np.ndarray, edits: int) -> np.ndarray:
-    """What a window sees of each row after substitutions, deletions and insertions, with other text following."""
+def _edit_randomly(
+    random: np.random.Generator, originals: np.ndarray, edits: int, among: tuple[str, ...], adjacent: bool
+) -> np.ndarray:
+    """What a window sees of each row after edits of the given kinds, with other text following."""
     trials, length = originals.shape
-    # Even slots hold the original symbols, odd ones what may be inserted, and the last few what follows.
-    slots = _odd_symbols(random, trials, 2 * length + edits)
-    slots[:, : 2 * length : 2] = originals
-    present = np.ones(slots.shape, bool)
-    present[:, 1 : 2 * length : 2] = False
-    rows, places = np.arange(trials)[:, None], 2 * random.random((trials, length)).argsort(axis=1)[:, :edits]
-    kinds = random.choice(["substitute", "delete", "insert"], (trials, edits))
-    present[rows, places], present[rows, places + 1] = kinds == "insert", kinds != "delete"
+    # Each symbol's slot is followed by slots for what may be inserted, and the last few hold what follows.
+    stride = 1 + edits
+    slots = _odd_symbols(random, trials, stride * length + edits)
+    slots[:, : stride * length : stride] = originals
+    present = np.zeros(slots.shape, bool)
+    present[:, ::stride] = present[:, stride * length :] = True
+    rows, kinds = np.arange(trials)[:, None], random.choice(among, (trials, edits))
+    removes = kinds != "insert"
+    if adjacent:
+        places = random.integers(length - edits + 1, size=(trials, 1)) + np.cumsum(removes, axis=1) - removes
+    else:
+        places = random.random((trials, length)).argsort(axis=1)[:, :edits]
+    present[np.nonzero(removes)[0], stride * places[removes]] = False
+    present[rows, stride * places + 1 + np.arange(edits)] = kinds != "delete"
     return slots[rows, np.argsort(~present, axis=1, kind="stable")[:, :length]]

@@ -23,9 +23,9 @@ from pennyproof.llm.cgk import PADDING, WalkHash
 from pennyproof.llm.texts import DIGITS, LETTERS, Spans, Texts, count_up, gram_hashes, per_text, readable
 from pennyproof.operators.execution import pin_table
 
-# Walks over longer windows drift too far apart. A longer item is cut into equal parts, of which at least one has
-# no more than its share of the edits. It is also the number of bits in a word of the gram filter.
-LONGEST_WINDOW = 64
+# Walks over longer windows drift too far apart when all edits go one way. A longer item is cut into equal parts, of
+# which at least one has no more than its share of the edits. Each length has one of the 64 bits of the gram filter.
+LONGEST_WINDOW = 24
 _MATCH_FIELDS = ("item_id", "edits", "item_words", "start_byte", "end_byte")
 
 
@@ -34,9 +34,10 @@ class Matching:
     """What counts as a leak, and how hard to look for it.
 
     A passage leaks an item if it differs by at most `edit_share` edits per word of the item. Those at that limit
-    are found with probability `recall`, closer ones more surely, and unchanged ones always. Items of fewer than
-    `min_words` words occur in innocent text and never match. At most `block_chars` characters of the benchmark,
-    plus one item, are indexed and sent to the executors at a time; each further block is one more pass.
+    are found with probability `recall`, whether their edits are scattered or adjacent, mixed or all of one kind.
+    Closer ones are found more surely, and unchanged ones always. Items of fewer than `min_words` words occur in
+    innocent text and never match. At most `block_chars` characters of the benchmark, plus one item, are indexed
+    and sent to the executors at a time; each further block is one more pass.
     """
 
     edit_share: float = 0.2

@@ -51,6 +51,28 @@ def test_items_with_the_most_edits_allowed_are_found_with_their_exact_distance(s
     assert len(found) >= 0.98 * len(planted)
 
 
+@pytest.mark.parametrize("adjacent", [False, True], ids=["scattered", "adjacent"])
+@pytest.mark.parametrize("kinds", ["delete", "insert", "substitute", "delete insert substitute"])
+def test_each_shape_of_edits_reaches_the_recall(spark, kinds, adjacent):
+    rng, sizes, copies = random.Random(4), (10, 20, 30, 40, 55), 100
+    items = [prose(f"item {size} {n}", size) for size in sizes for n in range(copies)]
+    texts = []
+    for n, item in enumerate(items):
+        passage = item.split()
+        edits = len(passage) // 5
+        first = rng.randrange(1, len(passage) - edits)
+        clause = [first] * edits if kinds == "insert" else range(first, first + edits)
+        for step, place in enumerate(sorted(clause if adjacent else rng.sample(range(len(passage)), edits))[::-1]):
+            changes = {"delete": [], "insert": [passage[place], f"new{step}"], "substitute": [f"new{step}"]}
+            passage[place : place + 1] = changes[rng.choice(kinds.split())]
+        texts.append(f"{prose(n, 15)} {' '.join(passage)} {prose(-n - 0.5, n % 7)}")
+    expected = {(n, n, least_edits(item, texts[n])) for n, item in enumerate(items)}
+    found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)))
+    found = set(values(found, "doc_id", "item_id", "edits"))
+    assert found <= expected
+    assert len(found) >= Matching().recall * len(expected)
+
+
 def test_case_and_punctuation_do_not_hide_an_item_but_too_many_edits_clear_it(spark):
     item = "one two three four five six seven eight nine ten"
     shouted = "é ONE, two; three|four\nfive six seven eight nine TEN!! tail"
