@@ -11,6 +11,8 @@ import numpy as np
 
 # Fills a window beyond the end of its text. No word has this symbol, and a walk never moves on from it.
 PADDING = np.uint32(0)
+# Fills a window ahead of its text. Words are odd, so none has this symbol, but walks move past it as past a word.
+LEAD_IN = np.uint32(2)
 SAMPLES = 4
 MAX_REPETITIONS = 4096
 _TRIALS, _REPETITIONS_AT_ONCE = 1000, 16

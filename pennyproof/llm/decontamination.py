@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyproof.llm.alignment import closest_passage
-from pennyproof.llm.cgk import PADDING, WalkHash
+from pennyproof.llm.cgk import LEAD_IN, PADDING, WalkHash
 from pennyproof.llm.texts import DIGITS, LETTERS, Spans, Texts, count_up, gram_hashes, per_text, readable
 from pennyproof.operators.execution import pin_table
 
@@ -127,12 +127,18 @@ class WindowTable:
         return np.repeat(earliest, first - earliest + 1) + count_up(first - earliest + 1)
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The start of each window that shares a key with an item, and that item."""
+        """The first word of each window that shares a key with an item, and that item.
+
+        A text may open with an item that lacks its first words, so windows also start up to `edits` words ahead of it.
+        """
+        copies = 1 + self.edits * (starts == np.searchsorted(owners, owners[starts]))
+        starts, leads = np.repeat(starts, copies), count_up(copies)
         for done in range(0, len(starts), self.walks.windows_at_once):
             batch = starts[done : done + self.walks.windows_at_once]
-            places = batch[:, None] + np.arange(self.length)
+            places = (batch - leads[done : done + len(batch)])[:, None] + np.arange(self.length)
             inside = places < np.searchsorted(owners, owners[batch], "right")[:, None]
-            keys = self.walks.keys(np.where(inside, symbols.take(places, mode="clip").astype(np.uint32), PADDING))
+            padded = np.where(inside, symbols.take(places, mode="clip").astype(np.uint32), PADDING)
+            keys = self.walks.keys(np.where(places < batch[:, None], LEAD_IN, padded))
             first = np.searchsorted(self.keys, keys)
             windows, repetitions = np.nonzero(self.keys.take(first, mode="clip") == keys)
             first = first[windows, repetitions]

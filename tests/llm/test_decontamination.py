@@ -73,6 +73,15 @@ def test_each_shape_of_edits_reaches_the_recall(spark, kinds, adjacent):
     assert len(found) >= Matching().recall * len(expected)
 
 
+def test_a_text_may_open_with_an_item_that_lacks_its_first_words(spark):
+    items = [prose(f"item {size} {n}", size) for size in (5, 10, 20, 40, 55) for n in range(100)]
+    cut = (item.split()[len(item.split()) // 5 :] for item in items)
+    texts = [f"{' '.join(passage)} {prose(n, n % 7)}" for n, passage in enumerate(cut)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)))
+    expected = {(n, n, least_edits(item, texts[n]), 0) for n, item in enumerate(items)}
+    assert set(values(found.where("doc_id = item_id"), "doc_id", "item_id", "edits", "start_byte")) == expected
+
+
 def test_case_and_punctuation_do_not_hide_an_item_but_too_many_edits_clear_it(spark):
     item = "one two three four five six seven eight nine ten"
     shouted = "é ONE, two; three|four\nfive six seven eight nine TEN!! tail"
