@@ -3,9 +3,11 @@
 Item-sized windows of every document are hashed with repeated CGK walks. A window that shares a key with an item
 makes the two a candidate, and the exact edit distance in words decides. Documents are never shuffled.
 
-Words are runs of letters and digits in lower case, so spacing, case and ASCII punctuation make no difference.
+Words are runs of letters and digits in lower case, so spacing, case and ASCII punctuation make no difference. In
+scripts without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +25,8 @@ from pennyproof.llm.cgk import LEAD_IN, PADDING, WalkHash
 from pennyproof.llm.texts import DIGITS, LETTERS, Spans, Texts, count_up, gram_hashes, per_text, readable
 from pennyproof.operators.execution import pin_table
 
+log = logging.getLogger(__name__)
+
 # Walks over longer windows drift too far apart when all edits go one way. A longer item is cut into equal parts, of
 # which at least one has no more than its share of the edits. Each length has one of the 64 bits of the gram filter.
 LONGEST_WINDOW = 24
@@ -36,8 +40,8 @@ class Matching:
     A passage leaks an item if it differs by at most `edit_share` edits per word of the item. Those at that limit
     are found with probability `recall`, whether their edits are scattered or adjacent, mixed or all of one kind.
     Closer ones are found more surely, and unchanged ones always. Items of fewer than `min_words` words occur in
-    innocent text and never match. At most `block_chars` characters of the benchmark, plus one item, are indexed
-    and sent to the executors at a time; each further block is one more pass.
+    innocent text and never match; their number is logged. At most `block_chars` characters of the benchmark, plus
+    one item, are indexed and sent to the executors at a time; each further block is one more pass.
     """
 
     edit_share: float = 0.2
@@ -93,7 +97,7 @@ def _leaks_by_block(benchmark: DataFrame, matching: Matching) -> Iterator[Column
 
 def _read_words(block: pa.Array) -> tuple[Texts, Spans, np.ndarray]:
     texts = Texts(pc.utf8_lower(block))
-    words = texts.runs(texts.among(LETTERS + DIGITS))
+    words = texts.split_unspaced(texts.runs(texts.among(LETTERS + DIGITS)))
     return texts, words, words.hashes() | np.uint64(1)
 
 
@@ -157,6 +161,8 @@ class ItemIndex:
     def __init__(self, ids: list[int | None], texts: list[str], matching: Matching):
         _, words, self.symbols = _read_words(pa.array(texts, pa.string()))
         self.ids, self.bounds, self.matching = ids, words.bounds, matching
+        if short := np.count_nonzero(np.diff(words.bounds) < matching.min_words):
+            log.warning("Leaving out %d of %d benchmark items: under %d words.", short, len(ids), matching.min_words)
         parts_by_length = defaultdict(list)
         for item, (first, end) in enumerate(pairwise(words.bounds)):
             if end - first >= matching.min_words:

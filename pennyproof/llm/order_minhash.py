@@ -30,6 +30,8 @@ class OrderMinHash:
     shingles matches a of them, their similarity is a / (n + m - a). That is the Jaccard similarity where nothing
     was moved, and less where something was. Texts at similarity s share a signature with a probability of about
     s ** picks, so the defaults miss fewer than one pair in a thousand even at the threshold.
+
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
     """
 
     shingle_words: int = 5
@@ -94,7 +96,8 @@ class OrderMinHash:
 
     def _read(self, block: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The hashed words and the hashed shingles of each text."""
-        words = Texts(pc.utf8_lower(block)).words()
+        texts = Texts(pc.utf8_lower(block))
+        words = texts.split_unspaced(texts.words())
         hashes = words.hashes()
         shingles = gram_hashes(hashes, self.shingle_words)
         ranges = list(pairwise(words.bounds.tolist()))

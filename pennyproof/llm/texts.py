@@ -20,6 +20,23 @@ LETTERS = string.ascii_letters.encode() + bytes(range(0x80, 0x100))
 DIGITS = string.digits.encode()
 # The bytes that continue a character in UTF-8.
 CONTINUATIONS = bytes(range(0x80, 0xC0))
+# Ascending ranges of the code points that are written without spaces between words.
+_UNSPACED = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1AB0),  # Tai scripts, Buginese
+    (0x1B00, 0x1B80),  # Balinese
+    (0x2E80, 0x3130),  # Han radicals and punctuation, kana, Bopomofo
+    (0x3190, 0xA4D0),  # Han, Yi
+    (0xA980, 0xAA00),  # Javanese, Myanmar
+    (0xAA60, 0xAAE0),  # Myanmar, Tai Viet
+    (0xF900, 0xFB00),  # Han variants
+    (0xFF00, 0xFFA0),  # Full-width forms, half-width kana
+    (0x1B000, 0x1B180),  # Rare kana
+    (0x20000, 0x40000),  # Rare Han
+)
+# UTF-8 keeps the order of code points, and its first three bytes tell these ranges apart.
+_UNSPACED_EDGES = np.array([int.from_bytes(chr(edge).encode()[:3]) for edges in _UNSPACED for edge in edges])
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -120,6 +137,19 @@ class Texts:
         """The runs between ASCII whitespace."""
         return self.runs(~self.among(WHITESPACE))
 
+    def split_unspaced(self, words: "Spans") -> "Spans":
+        """The words, which cover all but ASCII, with each character of a script without spaces as one of its own."""
+        leads = np.flatnonzero(self.data >= 0xE0)
+        openings = self.data[leads[:, None] + np.arange(3)] @ np.array([1 << 16, 1 << 8, 1])
+        starts = leads[np.searchsorted(_UNSPACED_EDGES, openings, "right") % 2 == 1]
+        if not len(starts):
+            return words
+        is_cut = np.zeros(len(self.data), bool)
+        is_cut[starts] = is_cut[starts + 3 + (self.data[starts] >= 0xF0)] = True
+        is_cut[words.starts] = is_cut[words.ends] = False
+        cuts = np.flatnonzero(is_cut)
+        return self.spans(np.sort(np.r_[words.starts, cuts]), np.sort(np.r_[words.ends, cuts]))
+
 
 @dataclass(frozen=True)
 class Spans:

@@ -30,6 +30,12 @@ def prose(seed: float | str, count: int = 120) -> str:
     return " ".join(words(random.Random(seed), count))
 
 
+def unspaced(seed: float | str, count: int = 120) -> str:
+    """Han of three and of four bytes, kana and Thai, without a space."""
+    characters = [chr(first + n) for first in (0x4E00, 0x20000, 0x3041, 0x0E01) for n in range(40)]
+    return "".join(random.Random(seed).choices(characters, k=count))
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """The text with that many words replaced, dropped or added."""
     result = text.split()

@@ -10,7 +10,7 @@ from pennyproof.llm import queries
 from pennyproof.llm.cgk import WalkHash
 from pennyproof.llm.decontamination import Matching, drop_contaminated, find_contamination
 from pennyproof.operators.reshape import constant_table
-from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, prose, unspaced
 from tests.support import keyed, values
 
 
@@ -90,6 +90,15 @@ def test_case_and_punctuation_do_not_hide_an_item_but_too_many_edits_clear_it(sp
     assert values(found) == {(0, 9, 0, 10, 3, len(shouted.encode()) - len("!! tail")): 1}
 
 
+def test_items_without_spaces_are_found_and_those_too_short_are_counted(spark, caplog):
+    item, ahead = unspaced("item", 30), f"{unspaced(0)}café"
+    texts = [f"{ahead}{item}tail", f"{ahead}{item[:10]}{item[12:]}{unspaced(1)}", unspaced(2)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, [(7, item), (8, "too short")]))
+    assert values(found, "doc_id", "item_id", "edits", "item_words") == {(0, 7, 0, 30): 1, (1, 7, 2, 30): 1}
+    assert keyed(found, "doc_id", "start_byte", "end_byte")[0] == (len(ahead.encode()), len((ahead + item).encode()))
+    assert "Leaving out 1 of 2 benchmark items" in caplog.text
+
+
 def test_blocks_of_the_benchmark_give_the_same_as_one(spark):
     items = [prose(f"item {n}", 12) for n in range(3)]
     docs = documents(spark, [" ".join(items), f"{prose(0)} {items[2]} {items[2]}", prose(1)])

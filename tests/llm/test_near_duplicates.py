@@ -11,7 +11,7 @@ from pennyproof.llm.components import lowest_connected
 from pennyproof.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from pennyproof.llm.order_minhash import OrderMinHash
 from pennyproof.operators.reshape import constant_table
-from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, prose, table
+from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, prose, table, unspaced
 from tests.llm.test_texts import common_length
 from tests.support import LARGE_TABLES, keyed, settings, values
 
@@ -55,6 +55,11 @@ def test_components_of_a_shuffled_chain_a_hub_and_random_links(spark):
     assert keyed(lowest_connected(constant_table(spark, "a bigint, b bigint", links)), "node", "root") == expected
 
 
+def test_near_copies_without_spaces_share_a_class(spark):
+    text = unspaced(0, 300)
+    assert classes(spark, [text, f"{text[:100]}x{text[102:]}", unspaced(1, 300)]) == {0: 0, 1: 0, 2: 2}
+
+
 def test_signatures_notice_order_and_repetition(spark):
     first, second = prose("first", 300), prose("second", 300)
     original = f"{first} {second}"
