@@ -2,9 +2,13 @@
 
 Texts are cut where a gear rolling hash of the bytes just before is locally lowest. A cut depends on its
 surroundings only, so a passage falls into the same chunks wherever it stands and whatever was inserted ahead of
-it. Chunks are compared by digest, and each belongs to the lowest id that has it.
+it. Chunks are compared by digest, and each belongs to the lowest id that has it. A passage seldom starts or
+ends at a cut, so the text around each run of such chunks is then compared with the owner's, byte by byte.
 """
 
+import re
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +29,9 @@ LONGEST_CHUNK = 32
 # Cuts fall before words, and also between characters once a word has this many bytes.
 LONG_WORD = 32
 MIN_PASSAGE_BYTES = 100
+_TEXT = ["doc_id", "text_hash"]
+_END_OF_TEXT = (1 << 31) - 1
+_WORD = re.compile(rb"\S*")
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -43,7 +50,10 @@ def content_chunks(text: Column | str = "text") -> Column:
 
 
 def find_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
-    """Each longest run of chunks that belong to lower ids: `doc_id`, `text_hash`, `start_byte` and `end_byte`.
+    """Each passage that lower ids have too: `doc_id`, `text_hash`, `start_byte` and `end_byte`.
+
+    A passage is a longest run of chunks that belong to lower ids, with all the words before and after it that the
+    owners of its first and last chunk have there too. Passages that meet are reported as one.
 
     Runs of fewer than `min_bytes` are common phrases rather than copies, and are not reported. `text_hash` tells
     apart texts that share an id. A digest is reduced to its owner before the shuffle, and joined back between
@@ -55,15 +65,17 @@ def find_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES)
         chunks = pin_table(chunked, work).select("doc_id", "text_hash", F.inline("chunks"))
         holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
         owners = pin_table(holders.where("owner != last").drop("last"), work)
-        copied = chunks.join(owners, "digest").where("doc_id != owner").select("doc_id", "text_hash", "start", "size")
-        return pin_table(_joined_up(copied.distinct()).where(F.col("end_byte") - F.col("start_byte") >= min_bytes))
+        copied = chunks.join(owners, "digest").where("doc_id != owner").select(*_TEXT, "start", "size", "owner")
+        runs = _joined_up(copied.distinct()).where(F.col("end_byte") - F.col("start_byte") >= min_bytes)
+        runs = pin_table(runs, work)
+        return pin_table(_merged(runs.drop("first", "last").unionByName(_shared_ends(runs, named, work))))
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `text` that is left, `removed_bytes` and the `removed_spans`.
 
     The lowest id keeps a passage, however often it repeats it, so nothing leaves the corpus altogether. Elsewhere
-    a few words remain at a passage's ends, and a whole copy becomes empty. Null and empty texts, and rows without
+    it goes from its first word to its last, and a whole copy becomes empty. Null and empty texts, and rows without
     an id, are returned as they are. Rows with the same id take nothing from each other. Other columns are
     ignored, and no rows give no rows.
     """
@@ -85,7 +97,77 @@ def _joined_up(chunks: DataFrame) -> DataFrame:
     end = F.col("start") + F.col("size")
     run = end - F.sum("size").over(Window.partitionBy("doc_id", "text_hash").orderBy("start"))
     runs = chunks.withColumn("run", run).groupBy("doc_id", "text_hash", "run")
-    return runs.agg(F.min("start").alias("start_byte"), F.max(end).alias("end_byte")).drop("run")
+    chunk = F.struct("start", "size", "owner")
+    outermost = F.min(chunk).alias("first"), F.max(chunk).alias("last")
+    return runs.agg(F.min("start").alias("start_byte"), F.max(end).alias("end_byte"), *outermost).drop("run")
+
+
+def _shared_ends(runs: DataFrame, docs: DataFrame, work: str) -> DataFrame:
+    """The span of each run's first and last chunk, grown outwards for as long as the chunk's owner agrees.
+
+    Only the stretch from the chunk to the next run is sent to the owner, so a text with many is not multiplied.
+    """
+    in_order = Window.partitionBy(*_TEXT).orderBy("start_byte")
+
+    def end(chunk: str, start: Column, stop: Column) -> Column:
+        known, backwards = F.col(f"{chunk}.size").alias("known"), F.lit(chunk == "first").alias("backwards")
+        return F.struct(f"{chunk}.owner", start.alias("start"), stop.alias("stop"), known, backwards)
+
+    before = end("first", F.lag("end_byte", 1, 0).over(in_order), F.col("first.start") + F.col("first.size"))
+    after = end("last", F.col("last.start"), F.lead("start_byte", 1, _END_OF_TEXT).over(in_order))
+    ends = runs.select(*_TEXT, F.array(before, after).alias("ends")).select(*_TEXT, F.inline("ends"))
+
+    involved = runs.select(F.explode(F.array("doc_id", "first.owner", "last.owner")).alias("doc_id"))
+    texts = sift(docs.select("doc_id", "text"), involved, "doc_id")[0].distinct()
+    data = readable("text").cast("binary").alias("data")
+    # Copies compress so well that their size on disk would let far too much be broadcast.
+    texts = pin_table(texts.select("doc_id", F.hash("text").alias("text_hash"), data), work).hint("merge")
+
+    stretch = F.substring("data", F.col("start") + 1, F.col("stop") - F.col("start"))
+    open_ends = ends.join(texts, _TEXT).withColumn("stretch", stretch).where(F.length("stretch") > F.col("known"))
+    listed = F.collect_list(F.struct("stretch", "start", "known", "backwards")).alias("ends")
+    pairs = open_ends.groupBy(*_TEXT, "owner").agg(listed).join(texts.selectExpr("doc_id AS owner", "data"), "owner")
+    grown = F.arrow_udf(_grow, "array<struct<start_byte: int, end_byte: int>>").asNondeterministic()("data", "ends")
+    return pin_table(pairs.select(*_TEXT, grown.alias("spans")), work).select(*_TEXT, F.inline("spans"))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """The spans, with those that touch or overlap made one."""
+    in_order = Window.partitionBy(*_TEXT).orderBy("start_byte", "end_byte")
+    reached = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_gap", F.col("start_byte") > reached)
+    passages = marked.withColumn("passage", F.count_if("after_gap").over(in_order)).groupBy(*_TEXT, "passage")
+    return passages.agg(F.min("start_byte").alias("start_byte"), F.max("end_byte").alias("end_byte")).drop("passage")
+
+
+def _grow(owners: pa.Array, ends: pa.Array) -> pa.Array:
+    def span(owner: bytes, stretch: bytes, start: int, known: int, backwards: bool) -> tuple[int, int]:
+        if backwards:
+            edge = len(stretch) - _shared_length(stretch[::-1], known, owner[::-1])
+            # As with a chunk, the space ahead of a passage stays, so that the words around it remain apart.
+            while 0 < edge < len(stretch) - known and stretch[edge] in CONTINUATIONS + WHITESPACE:
+                edge += 1
+            return start + edge, start + len(stretch)
+        edge = _shared_length(stretch, known, owner)
+        while edge < len(stretch) and stretch[edge] in CONTINUATIONS:
+            edge -= 1
+        return start, start + edge
+
+    pairs = zip((owner.as_py() for owner in owners), ends.to_pylist())
+    spans = [[span(owner, **end) for end in own] for owner, own in pairs]
+    return pa.array(spans, pa.list_(pa.struct([("start_byte", pa.int32()), ("end_byte", pa.int32())])))
+
+
+def _shared_length(stretch: bytes, known: int, owner: bytes) -> int:
+    """How many of a stretch's first bytes the owner has in a row, `known` at least. Only long words are split."""
+    length = known + bisect_left(range(known, len(stretch)), True, key=lambda last: stretch[: last + 1] not in owner)
+    shared = stretch[:length]
+    first, end = _WORD.match(stretch, max(map(shared.rfind, WHITESPACE)) + 1).span()
+    if first < known or end - first >= LONG_WORD:
+        return length
+    if end == length and (owner.endswith(shared) or any(shared + bytes([space]) in owner for space in WHITESPACE)):
+        return length
+    return first
 
 
 def _possible_cuts(texts: Texts) -> np.ndarray:

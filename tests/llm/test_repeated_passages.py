@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 
@@ -48,19 +49,39 @@ def test_shared_passages_are_cut_from_later_documents_only(spark):
     assert [result[n][0] for n in range(100)] == texts[:100]
     for n in range(100, 200):
         ((start, end),) = result[n][1]
-        assert texts[n][start:end].strip() in passages[n % 100]
+        before, _, after = zip(*(text.partition(passages[n % 100]) for text in (texts[n], texts[n - 100])))
+        also_before = commonprefix([text.split()[::-1] for text in before])[::-1]
+        also_after = commonprefix([text.split() for text in after])
+        assert texts[n][start:end].split() == [*also_before, *passages[n % 100].split(), *also_after]
         assert result[n][0] == texts[n][:start] + texts[n][end:]
 
 
+def test_a_passage_goes_to_its_very_ends_but_no_word_or_character_is_split(spark):
+    passage, han = prose("passage", 60), "".join(map(chr, random.Random(2).choices(range(0x4E00, 0x4F00), k=200)))
+    texts = [f"first sofa {passage} inside", f"then a {passage} in here", f"alfa {passage} insist", passage]
+    texts += [f"{han[::-1]}字{han}字", f"存{han}存"]
+    expected = [texts[0], "then a in here", "alfa insist", "", texts[4], "存存"]
+    assert keyed(remove(documents(spark, texts)), "doc_id", "text") == dict(enumerate(expected))
+
+
 def test_removal_agrees_with_a_set_of_seen_chunks(spark):
     rng = random.Random(3)
     texts = [" é ".join(edited(rng, prose(rng.randrange(12), 60), rng.randrange(3)) for _ in "abc") for _ in range(40)]
-    seen, expected = set(), {}
+    seen, expected = {}, {}
     for n, chunks in enumerate(chunks_of(spark, texts)):
-        runs = [(is_copy, b"".join(run)) for is_copy, run in groupby(chunks, seen.__contains__)]
-        left = b"".join(run for is_copy, run in runs if not is_copy or len(run) < MIN_PASSAGE_BYTES)
-        expected[n] = (left.decode(), len(texts[n].encode()) - len(left))
-        seen.update(chunks)
+        text, removed, end = texts[n].encode(), set(), 0
+        spaces = [place for place, byte in enumerate(b" " + text + b" ", -1) if byte == ord(" ")]
+        for is_copy, run in ((is_copy, list(run)) for is_copy, run in groupby(chunks, seen.__contains__)):
+            start, end = end, end + sum(map(len, run))
+            if is_copy and end - start >= MIN_PASSAGE_BYTES:
+                first, last = run[0], run[-1]
+                starts = [at + 1 for at in spaces if at < start and b" " + text[at + 1 : start] + first in seen[first]]
+                ends = [at for at in spaces if at > end and last + text[end:at] + b" " in seen[last] + b" "]
+                ends += [at + 1 for at in ends if last + text[end:at] + b" " in seen[last]]
+                removed.update(range(min([start, *starts]), max([end, *ends])))
+        left = bytes(byte for place, byte in enumerate(text) if place not in removed)
+        expected[n] = (left.decode(), len(text) - len(left))
+        seen = dict.fromkeys(chunks, b" " + text) | seen
     with settings(spark, LARGE_TABLES):
         assert keyed(remove(documents(spark, texts)), "doc_id", "text", "removed_bytes") == expected
 
