@@ -87,40 +87,51 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 def transcripts(
     events: DataFrame, turns_per_part: int = TURNS_PER_PART, events_per_page: int = EVENTS_PER_PAGE
 ) -> DataFrame:
-    """The result of `link_tool_calls` as `conv_id`, `part`, `page`, `n_events`, `n_calls`, `problems` and `json`.
+    """The result of `link_tool_calls` as `conv_id`, `part`, `page`, three counts, `problems` and `json`.
 
     `json` is an object whose `messages` are in order. A conversation is cut into parts by turn number, so that a
     very long one is never held whole; a call and its result are always in the same part. A part with more than
-    `events_per_page`, as when very many messages share a turn, goes on in further pages, counted from 0. Equal
-    events are written once, and an event without a conversation or turn is a transcript of its own.
+    `events_per_page`, as when very many messages share a turn, goes on in further pages, counted from 0. An event
+    without a conversation or turn is a transcript of its own.
+
+    Equal events are written once, and `n_events` and `n_calls` count what is written. `n_repeats` counts the further
+    copies, which are the problem `repeated_event`, so that with `n_events` it adds up to all events given.
     """
     if min(turns_per_part, events_per_page) < 1:
         raise ValueError("turns_per_part and events_per_page must be positive.")
     parts = events.select("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), *_EVENT)
     stray = F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), F.xxhash64("turn", "step", "json"))
     in_order = F.sort_array(F.collect_set(F.struct(*_EVENT))).alias("events")
-    pages = _with_pages(parts, events_per_page).groupBy(*_PART, "page", stray).agg(in_order)
+    paged = _with_pages(parts, events_per_page)
+    pages = paged.groupBy(*_PART, "page", stray).agg(in_order, F.sum("copies").alias("copies"))
+    repeats = F.col("copies") - F.size("events")
+    problems = F.array_compact(F.array_append(F.flatten("events.problems"), F.when(repeats > 0, "repeated_event")))
     return pages.select(
         *_PART,
         "page",
         F.size("events").alias("n_events"),
         F.size(F.filter("events.kind", lambda kind: kind == "call")).alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten("events.problems"))).alias("problems"),
+        repeats.alias("n_repeats"),
+        F.sort_array(F.array_distinct(problems)).alias("problems"),
         F.concat(F.lit('{"messages":['), F.array_join("events.json", ","), F.lit("]}")).alias("json"),
     )
 
 
 def _with_pages(events: DataFrame, size: int) -> DataFrame:
-    """The events with their `page`. Only parts that need several are numbered, in slices that many tasks share."""
+    """The events with their `page`, and the number of `copies` that each row stands for.
+
+    Only parts that need several pages are numbered, in slices that many tasks share.
+    """
     crowded = pin_table(events.dropna(subset=_PART).groupBy(*_PART).count().where(F.col("count") > size))
-    on_first_page = events.withColumn("page", F.lit(0).cast("bigint"))
+    on_first_page = events.withColumns({"page": F.lit(0).cast("bigint"), "copies": F.lit(1).cast("bigint")})
     if crowded.isEmpty():
         return on_first_page
     inside = lookup(events, crowded, _PART, "left_semi", weight="count")
-    numbered = number_rows(inside.distinct(), [*_PART, *_EVENT], "place")
+    counted = inside.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    numbered = number_rows(counted, [*_PART, *_EVENT], "place")
     starts = pin_table(numbered.groupBy(*_PART).agg(F.min("place").alias("start"), F.count("*").alias("count")))
     paged = lookup(numbered, starts, _PART, "inner", weight="count")
-    paged = paged.select(*events.columns, F.expr(f"(place - start) div {size}").alias("page"))
+    paged = paged.select(*events.columns, "copies", F.expr(f"(place - start) div {size}").alias("page"))
     return lookup(on_first_page, crowded, _PART, "left_anti", weight="count").unionByName(paged)
 
 

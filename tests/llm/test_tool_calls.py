@@ -110,6 +110,19 @@ def test_very_many_events_of_one_turn_go_on_in_pages_in_the_same_order(spark, se
         assert joined == json.loads(text)["messages"]
 
 
+@pytest.mark.parametrize("events_per_page", [3, 100], ids=["crowded", "roomy"])
+def test_events_logged_more_than_once_are_counted_and_named(spark, events_per_page):
+    rows = [asks(1, 0, call("c")), answers(1, 1, "c")] * 3 + [asks(2, 0, call("c")), *[answers(2, 1, "c")] * 2]
+    rows += [(3, 0, "user", "once", None, None), *[(None, 0, "user", "twice", None, None)] * 2]
+    result = written(spark, rows, events_per_page=events_per_page)
+    assert keyed(result, "conv_id", "n_events", "n_repeats", "problems") == {
+        1: (3, 6, ["repeated_event"]),
+        2: (3, 1, ["repeated_event"]),
+        3: (1, 0, []),
+        None: (1, 1, ["missing_field", "repeated_event"]),
+    }
+
+
 def test_plain_and_odd_logs(spark):
     rows = [(None, 0, "user", "a"), (None, 0, "user", "b"), (1, None, "user", ""), (1, 0, "user", "x" * 2_000_000)]
     log = constant_table(spark, "conv_id bigint, turn int, role string, text string", [*rows, (1, 0, "tool", None)])
