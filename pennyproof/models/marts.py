@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pennyproof import rules
 from pennyproof.functions.conditions import is_after, is_contradictory
 from pennyproof.models import staging
-from pennyproof.operators.joins import lookup
+from pennyproof.operators.joins import lookup_in_place
 from pennyproof.operators.reshape import constant_table, date_spine
 
 PAYMENT_COLUMNS = (
@@ -75,7 +75,7 @@ def traced_payments(
     unchecked = card.withColumn("is_unknown_account", F.lit(False)).selectExpr(*staging.CARD_CLEANING, *carried)
     traffic = bank.select("account_id").union((card if raw_card is None else raw_card).select(F.trim("account_id")))
     directory = _account_directory(accounts)
-    matched = lookup(staging.stack_payments(unchecked, bank), directory, ["account_id"], traffic=traffic)
+    matched = lookup_in_place(staging.stack_payments(unchecked, bank), directory, ["account_id"], traffic=traffic)
 
     is_card = F.col("source_system") == rules.CARD_SOURCE
     is_unknown = is_card & (F.zeroifnull("_listings") == 0)

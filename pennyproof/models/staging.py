@@ -11,8 +11,8 @@ from pennyproof.functions import documents
 from pennyproof.functions.conditions import is_miscased_currency, is_padded
 from pennyproof.functions.money import AMOUNT
 from pennyproof.functions.text import ISO_DATE, SCIENTIFIC_NUMERAL, to_date, to_decimal, to_flag
-from pennyproof.operators.dedup import keep_first, sort_key
-from pennyproof.operators.joins import lookup
+from pennyproof.operators.dedup import keep_first, sift_repeats, sort_key
+from pennyproof.operators.joins import lookup, lookup_in_place, outgrows_broadcast
 
 # Which copy of a resent card transaction counts: the earliest, then the cheapest. The other columns only
 # make the choice the same on every run.
@@ -55,30 +55,45 @@ def listed_account_ids(raw_accounts: DataFrame) -> DataFrame:
     return clean_accounts(raw_accounts).select("account_id").distinct()
 
 
+def compare_card_copies(card: DataFrame) -> DataFrame:
+    """One card row per transaction, still as sent, from a single pass that shuffles them all."""
+    return keep_first(card.select("txn_id", *CARD_COPY_ORDER), "txn_id", CARD_COPY_ORDER)
+
+
 def first_card_copies(raw_card: DataFrame) -> DataFrame:
-    """One raw card row per transaction, still as sent."""
-    return keep_first(raw_card.select("txn_id", *CARD_COPY_ORDER), "txn_id", CARD_COPY_ORDER)
+    """One raw card row per transaction, still as sent. Of a large table, rows that came once are not shuffled."""
+    if not outgrows_broadcast(raw_card):
+        return compare_card_copies(raw_card)
+    resent, single = sift_repeats(raw_card.select("txn_id", *CARD_COPY_ORDER), "txn_id")
+    return single.unionByName(compare_card_copies(resent))
 
 
 def tallied_card_copies(raw_card: DataFrame) -> DataFrame:
     """The rows of `first_card_copies`, each with a struct `_sent` that counts all its copies and their defects."""
-    sent = F.struct(
-        F.count("*").alias("copies"),
-        F.count_if(is_miscased_currency()).alias("miscased"),
-        F.count_if(is_padded("account_id")).alias("padded"),
-    )
-    best = raw_card.groupBy("txn_id").agg(F.min(sort_key(CARD_COPY_ORDER)).alias("best"), sent.alias("_sent"))
-    return best.select("txn_id", *(f"best.{column}" for column in CARD_COPY_ORDER), "_sent")
+    counted = {"copies": F.lit(True), "miscased": is_miscased_currency(), "padded": is_padded("account_id")}
+
+    def tally(rows: DataFrame) -> DataFrame:
+        sent = F.struct(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
+        best = rows.groupBy("txn_id").agg(F.min(sort_key(CARD_COPY_ORDER)).alias("best"), sent.alias("_sent"))
+        return best.select("txn_id", *(f"best.{column}" for column in CARD_COPY_ORDER), "_sent")
+
+    if not outgrows_broadcast(raw_card):
+        return tally(raw_card)
+    resent, single = sift_repeats(raw_card, "txn_id")
+    once = F.struct(*(F.when(holds, 1).otherwise(0).cast("bigint").alias(name) for name, holds in counted.items()))
+    return single.select("txn_id", *CARD_COPY_ORDER, once.alias("_sent")).unionByName(tally(resent))
 
 
 def flag_unknown_accounts(card: DataFrame, accounts: DataFrame, raw_card: DataFrame | None = None) -> DataFrame:
     """Card rows as sent, with `is_unknown_account`. A row comes once for each listing of its account.
 
-    If the rows were derived from `raw_card`, the busiest accounts are sought there, which is cheaper.
+    If the rows were derived from `raw_card`, the busiest accounts are sought there, which is cheaper, and their
+    rows are not shuffled.
     """
     listed = accounts.select(F.col("account_id").alias("_account"), F.lit(True).alias("_listed"))
     traffic = (card if raw_card is None else raw_card).select(F.trim("account_id").alias("_account"))
-    matched = lookup(card.withColumn("_account", F.trim("account_id")), listed, ["_account"], traffic=traffic)
+    join = lookup if raw_card is None else lookup_in_place
+    matched = join(card.withColumn("_account", F.trim("account_id")), listed, ["_account"], traffic=traffic)
     return matched.select(*card.columns, F.isnull("_listed").alias("is_unknown_account"))
 
 

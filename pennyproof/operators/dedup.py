@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pennyproof.operators.joins import BITMAP_WORDS
+
+# Keys are counted by 40 bits of their hash. Two that share them are only compared in full needlessly.
+_HASH_MASK = (1 << 40) - 1
+
 
 def keep_first(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The lowest row of each key by the `order` columns, nulls last. All null keys are one key.
@@ -24,3 +29,47 @@ def sort_key(order: Sequence[str]) -> Column:
 def repeated_keys(frame: DataFrame, key: str) -> DataFrame:
     """The values of `key` found in more than one row, null included, with their number of `copies`."""
     return frame.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def sift_repeats(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide a table into the rows whose key, null included, may repeat and those whose key surely does not.
+
+    Only a short hash of each key is shuffled. The hashes that repeat go into a bitmap of fixed size, which also
+    lets through about 1.5% of the single rows per million repeated keys. Each part reads the table on its own.
+    """
+    repeated = repeated_keys(frame.selectExpr(f"{_short_hash(key)} AS _hash"), "_hash")
+    bitmap = repeated.groupBy(F.expr(f"{_word('_hash')} AS _word")).agg(F.expr(f"bit_or({_bit('_hash')}) AS _bits"))
+    is_set = F.expr(_is_set(key))
+    return frame.join(F.broadcast(bitmap), is_set, "left_semi"), frame.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
+def keep_first_sql(table: str, key: str, order: Sequence[str]) -> str:
+    """A query for the rows of `keep_first` that, by way of `sift_repeats`, sorts only those whose key may repeat."""
+    nulls_last = ", ".join(f"{column} NULLS LAST" for column in order)
+    return f"""
+        WITH given AS (SELECT * FROM {table}),
+        hashes AS (SELECT {_short_hash(key)} AS _hash FROM given),
+        repeated AS (SELECT _hash FROM hashes GROUP BY _hash HAVING count(*) > 1),
+        bitmap AS (SELECT {_word("_hash")} AS _word, bit_or({_bit("_hash")}) AS _bits FROM repeated GROUP BY ALL),
+        numbered AS (
+            SELECT /*+ BROADCAST(bitmap) */ *, row_number() OVER (PARTITION BY {key} ORDER BY {nulls_last}) AS _copy
+            FROM given LEFT SEMI JOIN bitmap ON {_is_set(key)})
+        SELECT /*+ BROADCAST(bitmap) */ * FROM given LEFT ANTI JOIN bitmap ON {_is_set(key)}
+        UNION ALL
+        SELECT * EXCEPT (_copy) FROM numbered WHERE _copy = 1"""
+
+
+def _short_hash(key: str) -> str:
+    return f"(xxhash64({key}) & {_HASH_MASK})"
+
+
+def _word(hashed: str) -> str:
+    return f"(shiftright({hashed}, 6) & {BITMAP_WORDS - 1})"
+
+
+def _bit(hashed: str) -> str:
+    return f"shiftleft(1L, CAST({hashed} & 63 AS INT))"
+
+
+def _is_set(key: str) -> str:
+    return f"_word = {_word(_short_hash(key))} AND (_bits & {_bit(_short_hash(key))}) != 0"

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from pennyproof.session import shared_folder
 
+# The codec of stored and pinned tables. Ids are most of their bytes, and Snappy hardly shortens those.
+PARQUET_CODEC = "zstd"
+
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame now, into the shared folder, where it outlives any executor."""
@@ -19,7 +22,7 @@ def pin_table(frame: DataFrame, within: str | None = None) -> DataFrame:
     A table pinned `within` a `working_folder` goes when that does.
     """
     folder = f"{within or shared_folder(frame.sparkSession)}/pinned-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=PARQUET_CODEC)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -1,24 +1,36 @@
 """Joining a large, skewed table to a smaller one."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennyproof.operators.execution import estimated_bytes
+from pennyproof.operators.execution import estimated_bytes, pin_table
 
 # `lookup` salts this many keys, which share this many salts per shuffle partition in proportion to their rows.
 BUSIEST_KEYS = 200
 SALTS_PER_PARTITION = 4
 
-# The 64-bit words in the bitmap of `sift`. Its broadcast has at most as many rows, about 64 MB as a hash table.
-_BITMAP_WORDS = 1 << 20
+# `lookup_in_place` broadcasts at most this many rows of a large dimension.
+BROADCAST_ROWS = 250_000
+
+# The 64-bit words in a bitmap of keys. Its broadcast has at most as many rows, about 64 MB as a hash table.
+BITMAP_WORDS = 1 << 20
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a DataFrame is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= _broadcast_limit(frame)
+
+
+def outgrows_broadcast(frame: DataFrame) -> bool:
+    """Whether the session allows broadcasts, but not of a DataFrame this large."""
+    return 0 < _broadcast_limit(frame) < estimated_bytes(frame)
 
 
 def join_on(
@@ -77,13 +89,54 @@ def _salts_of_busiest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return together.select(F.inline("_each"), "_all").select(*keys, share.cast("int").alias("_salt"))
 
 
+def lookup_in_place(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    *,
+    nulls_match: bool = False,
+    weight: str | None = None,
+    traffic: DataFrame | None = None,
+) -> DataFrame:
+    """A left `lookup` for facts that are cheaper to read twice than to shuffle.
+
+    Of a dimension that is too large to broadcast whole, the rows of the busiest keys are broadcast, as many as the
+    threshold and `BROADCAST_ROWS` allow. Their facts stay where they are. Only the other facts are shuffled, and
+    none of their keys is hot. The keys are counted when this is called.
+    """
+    if not outgrows_broadcast(dimension):
+        return lookup(facts, dimension, keys, nulls_match=nulls_match, weight=weight, traffic=traffic)
+
+    matchable = dimension if nulls_match else dimension.dropna(subset=list(keys))
+    if weight:
+        weighed = matchable.withColumn("_rows", F.zeroifnull(weight))
+    else:
+        # A key that the dimension lacks gets a row of nulls, so that it too can be among the busiest.
+        counts = (facts if traffic is None else traffic).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        weighed = pin_table(matchable.join(counts, list(keys), "full").fillna({"_rows": 0}))
+    is_busy = F.col("_rows") > _most_rows_of_a_quiet_key(weighed)
+    busy, quiet = weighed.where(is_busy).drop("_rows"), weighed.where(~is_busy).drop("_rows")
+    staying = join_on(facts, F.broadcast(busy), keys, "inner", nulls_match=True)
+    moving = join_on(facts, F.broadcast(busy), keys, "left_anti", nulls_match=True)
+    return staying.unionByName(join_on(moving, quiet, keys, nulls_match=True))
+
+
+def _most_rows_of_a_quiet_key(weighed: DataFrame) -> int:
+    """Collects one row per distinct count, of which n facts have no more than about the square root of 2n."""
+    histogram = sorted(weighed.groupBy("_rows").count().collect(), reverse=True)
+    sizes = [size for _, size in histogram]
+    fitting = sum(sizes) * _broadcast_limit(weighed) // max(estimated_bytes(weighed), 1)
+    room = min(max(fitting, BUSIEST_KEYS), BROADCAST_ROWS)
+    return next((rows for (rows, _), taken in zip(histogram, accumulate(sizes), strict=True) if taken > room), -1)
+
+
 def sift(table: DataFrame, batch: DataFrame, key: str, *, nulls_match: bool = False) -> tuple[DataFrame, DataFrame]:
     """Divide a large table, without a shuffle, into the rows whose key may be in a batch and those whose key is not.
 
     The batch's keys are hashed into a bitmap of fixed size. The exact join that must follow then moves the true
     matches and about 1.5% of the table per million keys in the batch, instead of all of it.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _BITMAP_WORDS)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), BITMAP_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64).cast("int"))
     bitmap = batch.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_set = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)

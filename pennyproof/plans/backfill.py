@@ -90,7 +90,7 @@ def _replace_affected(raw: RawTables, commit: Commit, new: Sequence[Correction],
         card_ids, card = affected(CARD, "txn_id", "gross_amount")
         bank_ids, bank = affected(BANK, "transaction_reference", "amount_minor_units")
         replaced = payment_keys(rules.CARD_SOURCE, card_ids).union(payment_keys(rules.BANK_SOURCE, bank_ids))
-        repaired = marts.payment_fact(staging.first_card_copies(card), bank, raw.accounts)
+        repaired = marts.payment_fact(staging.compare_card_copies(card), bank, raw.accounts)
         commit.upsert(FACT, repaired, replaced, payment_part())
 
 

@@ -36,7 +36,7 @@ def nightly_build(
 def build_and_check(star: Star, commit: Commit) -> DataFrame:
     """Publish the staging views, add the marts and the checks' report to the commit, and return the summary.
 
-    The raw cards are read once, straight into the payment fact, and the settlements are parsed once. Afterwards
+    The raw cards go straight into the payment fact, and the settlements are parsed once. Afterwards
     `star` reads the stored marts, so what is checked is what readers will see.
     """
     spark = commit.store.spark

@@ -68,7 +68,7 @@ def _merge_payments(before: Snapshot, commit: Commit, card: DataFrame, bank: Dat
         replaced = payment_keys(rules.CARD_SOURCE, winners.dropna(subset="_displaced").select("txn_id"))
         if PAYMENT_FACT in before.tables and not accounts.isEmpty():
             card_ids, references = (pin_table(ids.distinct(), folder) for ids in _payments_of(before, accounts))
-            card = staging.first_card_copies(card.union(with_keys_in(before.read(KEPT_CARD_COPIES), card_ids)))
+            card = staging.compare_card_copies(card.union(with_keys_in(before.read(KEPT_CARD_COPIES), card_ids)))
             bank = bank.union(with_keys_in(before.read(BANK.table), references))
             replaced = stack(
                 [replaced, payment_keys(rules.CARD_SOURCE, card_ids), payment_keys(rules.BANK_SOURCE, references)]

@@ -11,6 +11,7 @@ from pennyproof import rules
 from pennyproof.functions import documents
 from pennyproof.models import staging
 from pennyproof.models.star import MART_TABLES
+from pennyproof.operators.dedup import keep_first_sql
 from pennyproof.plans.build import nightly_build
 from pennyproof.session import hadoop_path
 from pennyproof.sources.feeds import ACCOUNTS, BANK, CARD, SETTLEMENTS
@@ -61,12 +62,10 @@ def _location(spark: SparkSession, folder: str) -> str:
 
 def _view_definitions(raw: RawTables, schema: str) -> dict[str, str]:
     """Each view's query, made of the same column expressions as the staging functions."""
-    copy_order = ", ".join(f"{column} NULLS LAST" for column in staging.CARD_COPY_ORDER)
     kept_cards = f"""
         SELECT sent.*, listed.account_id IS NULL AS is_unknown_account
-        FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {copy_order}) AS copy FROM {raw.sql(CARD)}) sent
-        LEFT JOIN {schema}.stg_accounts listed ON listed.account_id = trim(sent.account_id)
-        WHERE copy = 1"""
+        FROM ({keep_first_sql(raw.sql(CARD), "txn_id", staging.CARD_COPY_ORDER)}) sent
+        LEFT JOIN {schema}.stg_accounts listed ON listed.account_id = trim(sent.account_id)"""
 
     parsed = raw.sql(SETTLEMENTS)
     for step in documents.parsing_steps("payload", staging.SETTLEMENT_PATHS):

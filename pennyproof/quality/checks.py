@@ -9,6 +9,8 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennyproof.operators.dedup import sift_repeats
+from pennyproof.operators.joins import outgrows_broadcast
 from pennyproof.operators.reshape import constant_table, count_rows, stack
 from pennyproof.session import all_at_once
 
@@ -83,7 +85,8 @@ def _offending_values(models: Models, checks: dict[int, ColumnCheck]) -> DataFra
     """For numbered checks, each `number` and offending `value` with the count `n` of rows that hold it.
 
     A model is scanned once for its key and once for all its other checks, of which only the rows that break one
-    are expanded. All share one shuffle of partial counts.
+    are expanded. All share one shuffle of partial counts. A large model's keys are sifted first, which takes one
+    more scan of them and spares the shuffle those that surely come once.
     """
     keys, others = defaultdict(list), defaultdict(dict)
     for number, check in checks.items():
@@ -92,7 +95,11 @@ def _offending_values(models: Models, checks: dict[int, ColumnCheck]) -> DataFra
         else:
             others[check.model][number] = check
 
-    def suspects(model: str, own: dict[int, ColumnCheck]) -> DataFrame:
+    def possible_repeats(model: str, column: str) -> DataFrame:
+        rows = models[model]
+        return sift_repeats(rows, column)[0] if outgrows_broadcast(rows) else rows
+
+    def suspects(model: DataFrame, own: dict[int, ColumnCheck]) -> DataFrame:
         found = (
             F.struct(
                 F.when(check.suspect(), number).alias("number"),
@@ -100,10 +107,11 @@ def _offending_values(models: Models, checks: dict[int, ColumnCheck]) -> DataFra
             )
             for number, check in own.items()
         )
-        rows = models[model].where(reduce(or_, (check.suspect() for check in own.values())))
+        rows = model.where(reduce(or_, (check.suspect() for check in own.values())))
         return rows.select(F.inline(F.array(*found))).dropna(subset="number")
 
-    scans = [*((model, {numbers[0]: checks[numbers[0]]}) for (model, _), numbers in keys.items()), *others.items()]
+    scans = [(possible_repeats(*key), {numbers[0]: checks[numbers[0]]}) for key, numbers in keys.items()]
+    scans += [(models[model], own) for model, own in others.items()]
     counted = stack(suspects(*scan) for scan in scans).groupBy("number", "value").agg(F.count("*").alias("n"))
     sharing = F.coalesce(
         *(F.when(F.col("number") == numbers[0], F.lit(numbers)) for numbers in keys.values() if numbers[1:]),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pennyproof.operators.execution import PARQUET_CODEC
 from pennyproof.operators.joins import join_on, lookup, screen
 from pennyproof.session import scratch_folder
 
@@ -86,13 +87,13 @@ class TableStore:
     def write(self, table: str, rows: DataFrame) -> Files:
         """Write rows to a new folder that no reader sees until a commit names it."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", compression=PARQUET_CODEC)
         return Files(rows.schema, [folder])
 
     def write_parts(self, table: str, rows: DataFrame, part: str, *below: str) -> dict[str, str]:
         """Write rows partitioned by some columns, and return the new folder for each value of the first."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(part, *below).parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(part, *below).parquet(f"{self.root}/{folder}", compression=PARQUET_CODEC)
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{part}=")}
 
