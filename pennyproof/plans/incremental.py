@@ -19,7 +19,7 @@ from pennyproof import rules
 from pennyproof.models import marts, staging
 from pennyproof.operators.dedup import sort_key
 from pennyproof.operators.execution import pin_table
-from pennyproof.operators.joins import join_on, screen
+from pennyproof.operators.joins import join_on, outgrows_broadcast, screen, sift
 from pennyproof.operators.reshape import stack
 from pennyproof.session import working_folder
 from pennyproof.sources.feeds import BANK, CARD, SETTLEMENTS, Feed
@@ -71,20 +71,42 @@ def merged_card_copies(commit: Commit, raw_card: DataFrame) -> Iterator[DataFram
 
     A row that beats a copy from an earlier delivery carries that copy as the struct `_displaced`.
     """
-    rank = sort_key(staging.CARD_COPY_ORDER)
-    challengers = staging.first_card_copies(raw_card)
-    held = challengers.limit(0)
-    if KEPT_CARD_COPIES in commit.tables:
-        ids = raw_card.select("txn_id")
-        held = screen(commit.store.scan(commit.holding(KEPT_CARD_COPIES, ids)), ids, "txn_id")
-    contests = join_on(challengers, held.select("txn_id", rank.alias("_displaced")), ["txn_id"], nulls_match=True)
     with working_folder(commit.store.spark, "winners") as folder:
-        winners = pin_table(contests.where(F.isnull("_displaced") | (rank < F.col("_displaced"))), folder)
-        displaced = winners.dropna(subset="_displaced").select("txn_id")
-        commit.upsert(KEPT_CARD_COPIES, winners.drop("_displaced"), displaced, month_of("posted_date"))
+        winners = pin_table(_winning_copies(commit, raw_card, folder), folder)
+        kept, displaced = winners.drop("_displaced"), _displaced_ids(winners, folder)
+        commit.upsert(KEPT_CARD_COPIES, kept, displaced, month_of("posted_date"), bulk=outgrows_broadcast(winners))
         yield winners
 
 
+def _winning_copies(commit: Commit, raw_card: DataFrame, folder: str) -> DataFrame:
+    """The best new copy of each id, unless a stored one is as good. Only ids that came again meet in a join."""
+    rank = sort_key(staging.CARD_COPY_ORDER)
+
+    def beating(challengers: DataFrame, held: DataFrame) -> DataFrame:
+        contests = join_on(challengers, held.select("txn_id", rank.alias("_displaced")), ["txn_id"], nulls_match=True)
+        return contests.where(F.isnull("_displaced") | (rank < F.col("_displaced")))
+
+    if KEPT_CARD_COPIES not in commit.tables:
+        return beating(staging.first_card_copies(raw_card), raw_card.limit(0))
+    ids = pin_table(_shared_ids(commit.read(KEPT_CARD_COPIES).select("txn_id"), raw_card.select("txn_id")), folder)
+    held = screen(commit.store.scan(commit.holding(KEPT_CARD_COPIES, ids)), ids, "txn_id")
+    resent, unseen = sift(raw_card, ids, "txn_id", nulls_match=True)
+    return stack([beating(staging.compare_card_copies(resent), held), staging.first_card_copies(unseen)])
+
+
+def _shared_ids(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The ids, null included, that are both stored and new."""
+    sides = stack([screen(stored, new, "txn_id").withColumn("stored", F.lit(True)), new.withColumn("new", F.lit(True))])
+    found = sides.groupBy("txn_id").agg((F.bool_or("stored") & F.bool_or("new")).alias("in_both"))
+    return found.where("in_both").select("txn_id")
+
+
+def _displaced_ids(winners: DataFrame, folder: str) -> DataFrame:
+    """The ids whose stored copy has lost. Those of a large batch are pinned, so that joins know how few they are."""
+    ids = winners.dropna(subset="_displaced").select("txn_id")
+    return pin_table(ids, folder) if outgrows_broadcast(winners) else ids
+
+
 def payment_keys(source_system: str, ids: DataFrame) -> DataFrame:
     """A feed's ids, given as one column, as keys of the payment fact."""
     return ids.toDF("txn_id").select(F.lit(source_system).alias("source_system"), "txn_id")
@@ -104,11 +126,11 @@ def merge_payments(raw: RawTables, store: TableStore, until: date = date.max) ->
     published = store.snapshot()
     pending = pending_deliveries(raw, published, [CARD, BANK], until)
     if any(pending.values()) or MERGED_PAYMENTS not in published.tables:
-        with store.commit("merge payment deliveries") as commit:
+        with store.commit("merge payment deliveries") as commit, working_folder(store.spark, "displaced") as folder:
             with merged_card_copies(commit, _take(raw, commit, CARD, pending)) as winners:
                 fact = marts.payment_fact(winners, _take(raw, commit, BANK, pending), raw.accounts)
-                displaced = payment_keys(rules.CARD_SOURCE, winners.dropna(subset="_displaced").select("txn_id"))
-                commit.upsert(MERGED_PAYMENTS, fact, displaced, payment_part())
+                displaced = payment_keys(rules.CARD_SOURCE, _displaced_ids(winners, folder))
+                commit.upsert(MERGED_PAYMENTS, fact, displaced, payment_part(), bulk=outgrows_broadcast(winners))
     return sum(map(len, pending.values()))
 
 

@@ -12,6 +12,7 @@ Nothing is ever changed or deleted, so earlier states stay readable. One job wri
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennyproof.operators.execution import PARQUET_CODEC
-from pennyproof.operators.joins import join_on, lookup, screen
-from pennyproof.session import scratch_folder
+from pennyproof.operators.joins import join_on, lookup, outgrows_broadcast, screen, sift
+from pennyproof.session import scratch_folder, side_by_side
 
 # The column by which the folders of an upsert are named, and where in a file's path its folder's name is.
 _PART = "part"
@@ -84,9 +85,9 @@ class TableStore:
         reader = self.spark.read.schema(files.schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*(f"{self.root}/{name}" for name in files.folders)).select(files.schema.names)
 
-    def write(self, table: str, rows: DataFrame) -> Files:
+    def write(self, table: str, rows: DataFrame, *subfolders: str) -> Files:
         """Write rows to a new folder that no reader sees until a commit names it."""
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder = "/".join([table, uuid.uuid4().hex, *subfolders])
         rows.write.parquet(f"{self.root}/{folder}", compression=PARQUET_CODEC)
         return Files(rows.schema, [folder])
 
@@ -188,21 +189,47 @@ class Commit(Snapshot):
         entry["folders"] += files.folders
         return self.store.scan(files)
 
-    def append_in_parts(self, table: str, rows: DataFrame, part: Column) -> None:
-        """Add rows in a folder per value of `part`, which lets `upsert` rewrite some of them only."""
-        parts = self.store.write_parts(table, rows.withColumn(_PART, part).hint("rebalance", _PART), _PART)
+    def append_in_parts(self, table: str, rows: DataFrame, part: Column, *, bulk: bool = False) -> None:
+        """Add rows in a folder per value of `part`, which lets `upsert` rewrite some of them only.
+
+        A shuffle gathers them into few files, unless they come in such `bulk` that each task fills its own.
+        """
+        labelled = rows.withColumn(_PART, part)
+        parts = self.store.write_parts(table, labelled if bulk else labelled.hint("rebalance", _PART), _PART)
         self.append(table, Files(rows.schema, sorted(parts.values())))
 
-    def upsert(self, table: str, rows: DataFrame, replaced: DataFrame, part: Column) -> None:
+    def upsert(self, table: str, rows: DataFrame, replaced: DataFrame, part: Column, *, bulk: bool = False) -> None:
         """Remove the rows with the `replaced` keys, null matching null, and add `rows` in a folder per `part`.
 
-        Only the folders that hold a replaced key are read in full and written anew.
+        Only the folders that hold a replaced key are read in full and written anew. Small ones are merged with
+        the new rows; large ones are copied, without a shuffle of the rows that stay.
         """
         if table in self.tables and (touched := self.holding(table, replaced)).folders:
-            survivors = lookup(self.store.scan(touched), replaced, replaced.columns, "left_anti", nulls_match=True)
-            rows = rows.unionByName(survivors)
             self.tables[table]["folders"] = sorted(set(self.tables[table]["folders"]) - set(touched.folders))
-        self.append_in_parts(table, rows, part)
+            if (small := self._copy_large_parts(table, touched, replaced)).folders:
+                survivors = lookup(self.store.scan(small), replaced, replaced.columns, "left_anti", nulls_match=True)
+                rows = rows.unionByName(survivors)
+        self.append_in_parts(table, rows, part, bulk=bulk)
+
+    def _copy_large_parts(self, table: str, touched: Files, replaced: DataFrame) -> Files:
+        """Add a copy of each large part without the `replaced` keys, and return the folders of the other parts.
+
+        Each part is written on its own, since Spark sorts all rows of a partitioned write.
+        """
+        parts = defaultdict(lambda: touched._replace(folders=[]))
+        for folder in touched.folders:
+            _, _, *subfolders = folder.split("/")
+            parts[tuple(subfolders)].folders.append(folder)
+        large = {part: rows for part, files in parts.items() if outgrows_broadcast(rows := self.store.scan(files))}
+
+        def copy(part: tuple[str, ...]) -> Files:
+            suspects, others = sift(large[part], replaced, replaced.columns[-1], nulls_match=True)
+            cleared = lookup(suspects, replaced, replaced.columns, "left_anti", nulls_match=True)
+            return self.store.write(table, others.unionByName(cleared), *part)
+
+        for files in side_by_side(self.store.spark, copy, large):
+            self.append(table, files)
+        return touched._replace(folders=[name for part in parts if part not in large for name in parts[part].folders])
 
 
 def month_of(date_column: str) -> Column:
