@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pennyproof.functions.money import AMOUNT
 from pennyproof.operators.execution import pin_table
-from pennyproof.operators.joins import join_on, lookup
+from pennyproof.operators.joins import join_on, lookup, lookup_in_place
 
 # A merchant or account with little history is assumed to have had this many ordinary payments besides.
 PRIOR_PAYMENTS = 20
@@ -31,9 +31,11 @@ def score_payments(payments: DataFrame) -> DataFrame:
     an amount is scored on the other two.
     """
     log_amount = F.when(F.isnotnull("amount_gbp"), F.ln(F.greatest(F.abs("amount_gbp"), F.lit(_SMALLEST_AMOUNT))))
-    rows = pin_table(payments.select(*_SHOWN)).withColumn("z", log_amount)
-    rows = _compare_with_peers(rows, "merchant_name", "channel", "merchant")
-    rows = _compare_with_peers(rows, "account_id", "currency", "account")
+    at_merchant = _standardised(log_amount, "merchant")
+    rows = pin_table(payments.select(*_SHOWN))
+    rows = _compare_with_peers(rows, log_amount, "merchant_name", "channel", "merchant")
+    rows = _compare_with_peers(rows, at_merchant, "account_id", "currency", "account")
+    rows = rows.withColumn("z", _standardised(at_merchant, "account"))
 
     surprises = {
         "amount": F.zeroifnull(F.pow("z", 2) / 2),
@@ -50,14 +52,20 @@ def score_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def _compare_with_peers(rows: DataFrame, owner: str, habit: str, name: str) -> DataFrame:
-    """Standardise `z` among each owner's payments, and add a struct `name` of what is usual for that owner.
+def _standardised(measure: Column, usual: str) -> Column:
+    return (measure - F.col(f"{usual}.centre")) / F.col(f"{usual}.spread")
 
-    Each payment is left out of the sums that it is compared with, so a wild value cannot excuse itself.
+
+def _compare_with_peers(rows: DataFrame, measure: Column, owner: str, habit: str, name: str) -> DataFrame:
+    """Add a struct `name` with the usual centre and spread of an owner's `measure`, and the surprise of the habit.
+
+    Each payment is left out of the sums that it is compared with, so a wild value cannot excuse itself. Only the
+    payments of rare pairs of owner and habit are shuffled, and the measure is worked out after that, not carried.
     """
     z = F.col("z")
     sums = {"payments": F.count("*"), "n": F.count(z), "z": F.sum(z), "zz": F.sum(z * z)}
-    pairs = pin_table(rows.groupBy(owner, habit).agg(*(value.alias(key) for key, value in sums.items())))
+    grouped = rows.withColumn("z", measure).groupBy(owner, habit)
+    pairs = pin_table(grouped.agg(*(value.alias(key) for key, value in sums.items())))
     totals = F.struct(*(F.zeroifnull(F.sum(key)).alias(key) for key in sums))
 
     profiles = pairs.select(owner, habit, F.col("payments").alias("alike"))
@@ -76,8 +84,7 @@ def _compare_with_peers(rows: DataFrame, owner: str, habit: str, name: str) -> D
     surprise = -F.ln(alike / (F.col("own.payments") - 1 + PRIOR_PAYMENTS))
     usual = F.struct(centre.alias("centre"), spread.alias("spread"), surprise.alias("surprise"))
     return (
-        lookup(rows, pin_table(profiles), [owner, habit], nulls_match=True, weight="alike")
-        .withColumn("overall", pairs.agg(totals).scalar())
+        lookup_in_place(rows, pin_table(profiles), [owner, habit], nulls_match=True, weight="alike")
+        .withColumns({"z": measure, "overall": pairs.agg(totals).scalar()})
         .select(*rows.columns, usual.alias(name))
-        .withColumn("z", (z - F.col(f"{name}.centre")) / F.col(f"{name}.spread"))
     )
