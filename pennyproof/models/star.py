@@ -114,16 +114,15 @@ class Star:
     def store(self, mart: str, commit: Commit) -> DataFrame:
         """Replace a mart's table in a commit, and read the mart from there from now on.
 
-        The large facts' files are sorted by date, so that a query for some days skips the other days' pages.
+        Rows are written in the order in which they come, as a sort would make each task hold all of its rows.
         The payments' files also hold the tracing columns, which are no part of the table.
         """
         if mart == "fct_payments":
-            files = commit.store.write(mart, self.traced_payments.sortWithinPartitions("posted_date"))
+            files = commit.store.write(mart, self.traced_payments)
             commit.replace(mart, files._replace(schema=StructType([files.schema[c] for c in marts.PAYMENT_COLUMNS])))
             self._read_payments_from(commit.store.scan(files))
         else:
-            rows = self[mart].sortWithinPartitions("batch_date") if mart == "fct_settlements" else self[mart]
-            self[mart] = commit.replace(mart, rows)
+            self[mart] = commit.replace(mart, self[mart])
         return self[mart]
 
     def trace_payments(self, *, tally: bool) -> DataFrame:

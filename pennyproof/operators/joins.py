@@ -33,6 +33,12 @@ def outgrows_broadcast(frame: DataFrame) -> bool:
     return 0 < _broadcast_limit(frame) < estimated_bytes(frame)
 
 
+def suits_hash_join(frame: DataFrame) -> bool:
+    """Whether a DataFrame is too large to broadcast, while one shuffle partition's share of it is not."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return outgrows_broadcast(frame) and estimated_bytes(frame) <= _broadcast_limit(frame) * partitions
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pennyproof.functions import documents
 from pennyproof.models import staging
 from pennyproof.models.star import MART_TABLES
 from pennyproof.operators.dedup import keep_first_sql
+from pennyproof.operators.joins import suits_hash_join
 from pennyproof.plans.build import nightly_build
 from pennyproof.session import hadoop_path
 from pennyproof.sources.feeds import ACCOUNTS, BANK, CARD, SETTLEMENTS
@@ -62,8 +63,10 @@ def _location(spark: SparkSession, folder: str) -> str:
 
 def _view_definitions(raw: RawTables, schema: str) -> dict[str, str]:
     """Each view's query, made of the same column expressions as the staging functions."""
+    # A hash join holds only account ids. A merge join sorts the payments, and all of a busy account's in one task.
+    hint = "/*+ SHUFFLE_HASH(listed) */" if suits_hash_join(raw.accounts.select("account_id")) else ""
     kept_cards = f"""
-        SELECT sent.*, listed.account_id IS NULL AS is_unknown_account
+        SELECT {hint} sent.*, listed.account_id IS NULL AS is_unknown_account
         FROM ({keep_first_sql(raw.sql(CARD), "txn_id", staging.CARD_COPY_ORDER)}) sent
         LEFT JOIN {schema}.stg_accounts listed ON listed.account_id = trim(sent.account_id)"""
 
