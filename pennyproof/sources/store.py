Read each rewritten month once in stream_card_staging

Symptom: Every batch worked out its resent ids from the whole cached batch again for each stored month, and read that month three times to rewrite it.
Evidence: On 251,572 card rows the job scanned the cached batches 44 times and the stored table 31 times, because Spark took the few ids to be as large as the batch.
Fix: The ids are pinned once per batch in a working folder. An upsert copies a month in one pass when its keys can be broadcast, and otherwise in two for a table with unique keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2221 -> 2137 s, shuffle 3.77 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 24.10 -> 3.97 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 8253 -> 7041 s, shuffle 34.17 -> 33.06 GB, spill 0.00 -> 0.00 GB, read 300.10 -> 31.23 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1960 -> 1510 s, shuffle 3.64 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 23.37 -> 3.84 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -13,7 +13,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennyproof.operators.execution import PARQUET_CODEC
-from pennyproof.operators.joins import join_on, lookup, outgrows_broadcast, screen, sift
+from pennyproof.operators.joins import fits_broadcast, join_on, lookup, outgrows_broadcast, screen, sift
 from pennyproof.session import scratch_folder, side_by_side
 
 # The column by which the folders of an upsert are named, and where in a file's path its folder's name is.
@@ -198,23 +198,40 @@ class Commit(Snapshot):
         parts = self.store.write_parts(table, labelled if bulk else labelled.hint("rebalance", _PART), _PART)
         self.append(table, Files(rows.schema, sorted(parts.values())))
 
-    def upsert(self, table: str, rows: DataFrame, replaced: DataFrame, part: Column, *, bulk: bool = False) -> None:
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        replaced: DataFrame,
+        part: Column,
+        *,
+        bulk: bool = False,
+        unique: bool = False,
+    ) -> None:
         """Remove the rows with the `replaced` keys, null matching null, and add `rows` in a folder per `part`.
 
         Only the folders that hold a replaced key are read in full and written anew. Small ones are merged with
-        the new rows; large ones are copied, without a shuffle of the rows that stay.
+        the new rows; large ones are copied, without a shuffle of the rows that stay. A table whose keys are `unique`
+        has no hot key, and is not read once more to look for one.
         """
+
+        def survivors(stored: DataFrame) -> DataFrame:
+            traffic = replaced if unique else stored
+            return lookup(stored, replaced, replaced.columns, "left_anti", nulls_match=True, traffic=traffic)
+
         if table in self.tables and (touched := self.holding(table, replaced)).folders:
             self.tables[table]["folders"] = sorted(set(self.tables[table]["folders"]) - set(touched.folders))
-            if (small := self._copy_large_parts(table, touched, replaced)).folders:
-                survivors = lookup(self.store.scan(small), replaced, replaced.columns, "left_anti", nulls_match=True)
-                rows = rows.unionByName(survivors)
+            if (small := self._copy_large_parts(table, touched, replaced, survivors)).folders:
+                rows = rows.unionByName(survivors(self.store.scan(small)))
         self.append_in_parts(table, rows, part, bulk=bulk)
 
-    def _copy_large_parts(self, table: str, touched: Files, replaced: DataFrame) -> Files:
+    def _copy_large_parts(
+        self, table: str, touched: Files, replaced: DataFrame, survivors: Callable[[DataFrame], DataFrame]
+    ) -> Files:
         """Add a copy of each large part without the `replaced` keys, and return the folders of the other parts.
 
-        Each part is written on its own, since Spark sorts all rows of a partitioned write.
+        Each part is written on its own, since Spark sorts all rows of a partitioned write. It is read once if the
+        keys can be broadcast. Otherwise it is sifted, which reads it twice but shuffles few of its rows.
         """
         parts = defaultdict(lambda: touched._replace(folders=[]))
         for folder in touched.folders:
@@ -223,9 +240,10 @@ class Commit(Snapshot):
         large = {part: rows for part, files in parts.items() if outgrows_broadcast(rows := self.store.scan(files))}
 
         def copy(part: tuple[str, ...]) -> Files:
+            if fits_broadcast(replaced):
+                return self.store.write(table, survivors(large[part]), *part)
             suspects, others = sift(large[part], replaced, replaced.columns[-1], nulls_match=True)
-            cleared = lookup(suspects, replaced, replaced.columns, "left_anti", nulls_match=True)
-            return self.store.write(table, others.unionByName(cleared), *part)
+            return self.store.write(table, others.unionByName(survivors(suspects)), *part)
 
         for files in side_by_side(self.store.spark, copy, large):
             self.append(table, files)

@@ -10,9 +10,11 @@ from pennyproof import rules
 from pennyproof.functions.money import sums, total
 from pennyproof.models import staging
 from pennyproof.operators.dedup import sort_key
+from pennyproof.operators.execution import pin_table
 from pennyproof.operators.joins import join_on
 from pennyproof.operators.reshape import stack
 from pennyproof.quality.evidence import card_row_defects
+from pennyproof.session import working_folder
 from pennyproof.sources.store import Commit, TableStore, month_of
 from pennyproof.streaming.sink import batch_number, held, keep_current
 
@@ -46,12 +48,12 @@ def stage_card_payments(
     accounts = staging.listed_account_ids(raw_accounts)
 
     def upsert(commit: Commit, changed: DataFrame) -> None:
-        with held(changed.select("txn_id", "best.*", "times_sent")) as best:
-            # Spark's state advances only if all of a batch is computed.
-            best.count()
+        best = changed.select("txn_id", "best.*", "times_sent")
+        with held(best), working_folder(store.spark, "resent") as folder:
+            # Pinning tells joins how few the ids are. It also computes all of the batch, which advances Spark's state.
+            resent = pin_table(best.where("times_sent > 1").select("txn_id"), folder)
             cleaned = staging.clean_card_payments(best, accounts, "times_sent")
-            resent = best.where("times_sent > 1").select("txn_id")
-            commit.upsert(STAGED_CARD_PAYMENTS, cleaned, resent, month_of("posted_date"))
+            commit.upsert(STAGED_CARD_PAYMENTS, cleaned, resent, month_of("posted_date"), unique=True)
 
     return keep_current(best_so_far, store, STAGED_CARD_PAYMENTS, upsert, poll_seconds, "update")
 

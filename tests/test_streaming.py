@@ -1,6 +1,7 @@
 """Streams end at the batch answer although they are stopped both before and after publishing a batch."""
 
 import os
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -13,7 +14,19 @@ from pennyproof.sources.tables import RawTables
 from pennyproof.streaming import inputs, landing, payments, settlements
 from tests import awkward
 from tests.landed import AWKWARD_NAMES, BROKEN_FILES, CLEAN_FILES
-from tests.support import bag, card, day, run_sql, stopped_at_commit, values, write_files, write_parquet
+from tests.support import (
+    bag,
+    card,
+    day,
+    plans_run,
+    run_sql,
+    settings,
+    stopped_at_commit,
+    values,
+    write_files,
+    write_parquet,
+)
+from tests.volume import busy_feed
 
 ROWS = awkward.tables(seed=11)
 BATCHES = 3
@@ -65,6 +78,27 @@ def test_card_staging(spark, arriving, store, data_dir):
     assert values(staged, "txn_id", "times_sent") == Counter(Counter(row["txn_id"] for row in ROWS["cards"]).items())
 
 
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("16k", 1), ("1", 2)], ids=["few ids", "too many ids"])
+def test_card_staging_corrects_a_large_month_in_few_passes(spark, arriving, store, tables, broadcast_limit, scans):
+    feed = busy_feed(payments=5_000)
+    rows = feed["cards"] + ROWS["cards"] + [card(None, f"{n}.00") for n in (3, 2, 1)]
+    data_dir = tables(cards=rows, accounts=feed["accounts"] + ROWS["accounts"])
+    cards, accounts = arriving(CARD, rows), RawTables(spark, data_dir).accounts
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), plans_run(spark) as plans:
+        payments.stage_card_payments(cards, accounts, store).awaitTermination()
+
+    assert max(len(re.findall("FileScan.*part=2026-01", plan)) for plan in plans) == scans
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 2 * BATCHES
+    staged = store.read(payments.STAGED_CARD_PAYMENTS)
+    assert values(staged.drop("times_sent")) == batch_answer(data_dir, "DISTINCT *", "stg_card_payments")
+    assert values(staged, "txn_id", "times_sent") == Counter(Counter(row["txn_id"] for row in rows).items())
+
+
+def test_card_staging_of_empty_batches_gives_an_empty_table(spark, arriving, store, empty_dir):
+    payments.stage_card_payments(arriving(CARD, []), RawTables(spark, empty_dir).accounts, store).awaitTermination()
+    assert store.read(payments.STAGED_CARD_PAYMENTS).isEmpty()
+
+
 def test_daily_totals(arriving, store, tables):
     cards, banks = arriving(CARD, ROWS["cards"]), arriving(BANK, ROWS["banks"])
     run_with_stops(lambda: payments.total_daily_payments(cards, banks, store), store)
