@@ -65,20 +65,20 @@ def total_daily_payments(
 
     When a better copy of a transaction arrives, the copy that it displaces is taken out of its day's totals. That
     is the copy which was counted first, held as state by id, or else an earlier correction from `LATE_WINNERS`.
-    A batch thus never reads the history of payments.
+    A batch thus never reads the history of payments. It is itself read twice: for its late winners and for its totals.
     """
-    bank = staging.clean_bank_payments(raw_bank).select(F.struct("posted_date", "currency", "amount_gbp").alias("bank"))
-    both = stack([_new_winners(raw_card), bank])
+    winners = _new_winners(raw_card)
+    if_late = F.when(F.isnotnull("first_counted"), F.struct(*winners.columns)).alias("late")
+    card = _entries(winners.select("copy.*", if_late), rules.CARD_SOURCE, "gross_amount", 1, "late")
+    bank = _entries(staging.clean_bank_payments(raw_bank), rules.BANK_SOURCE, "amount_gbp", 1)
+    both = stack([card, bank])
 
     def adjust(commit: Commit, batch: DataFrame) -> None:
-        with held(batch):
-            # Spark's state advances only if all of a batch is computed.
-            batch.count()
-            displaced = _displace(commit, batch.dropna(subset="first_counted"))
+        with held(batch), held(batch.dropna(subset="late").select("late.*")) as late:
+            displaced = _displace(commit, late)
             ledger = [
-                _entries(batch.dropna(subset="copy").select("copy.*"), rules.CARD_SOURCE, "gross_amount", 1),
+                batch.drop("late"),
                 _entries(displaced, rules.CARD_SOURCE, "gross_amount", -1),
-                _entries(batch.dropna(subset="bank").select("bank.*"), rules.BANK_SOURCE, "amount_gbp", 1),
                 *([commit.read(DAILY_TOTALS)] if DAILY_TOTALS in commit.tables else []),
             ]
             amount = F.when(F.sum("with_amount") > 0, total("amount")).alias("amount")
@@ -103,17 +103,18 @@ def _new_winners(raw_card: DataFrame) -> DataFrame:
 
 def _displace(commit: Commit, late: DataFrame) -> DataFrame:
     """Record the winners that came after their id was counted, and return the copies that they displace."""
-    if late.isEmpty():
+    # Counting tells joins how few the rows are. It also computes all of the batch, which advances Spark's state.
+    if not late.count():
         return late.select("copy.*").limit(0)
     corrections = late.select("txn_id", "copy")
     earlier = commit.read(LATE_WINNERS) if LATE_WINNERS in commit.tables else corrections.limit(0)
-    commit.upsert(LATE_WINNERS, corrections, late.select("txn_id"), month_of("copy.posted_date"))
+    commit.upsert(LATE_WINNERS, corrections, late.select("txn_id"), month_of("copy.posted_date"), unique=True)
     counted = join_on(late.select("txn_id", "first_counted"), earlier, ["txn_id"], nulls_match=True)
     return counted.select(F.coalesce("copy", "first_counted").alias("copy")).select("copy.*")
 
 
-def _entries(rows: DataFrame, source: str, amount: str, direction: int) -> DataFrame:
-    """What each payment adds to its day's totals or, in the `direction` -1, takes out of them."""
+def _entries(rows: DataFrame, source: str, amount: str, direction: int, *carried: str) -> DataFrame:
+    """What each payment adds to its day's totals or, in the `direction` -1, takes out, with the `carried` columns."""
     return rows.select(
         "posted_date",
         F.lit(source).alias("source_system"),
@@ -121,6 +122,7 @@ def _entries(rows: DataFrame, source: str, amount: str, direction: int) -> DataF
         F.lit(direction).alias("payments"),
         (F.isnotnull(amount).cast("int") * direction).alias("with_amount"),
         (F.col(amount) * direction).alias("amount"),
+        *carried,
     )
 
 

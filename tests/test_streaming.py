@@ -26,7 +26,7 @@ from tests.support import (
     write_files,
     write_parquet,
 )
-from tests.volume import busy_feed
+from tests.volume import busy_feed, records_read
 
 ROWS = awkward.tables(seed=11)
 BATCHES = 3
@@ -108,6 +108,26 @@ def test_daily_totals(arriving, store, tables):
     assert values(store.read(payments.DAILY_TOTALS)) == expected
 
 
+def test_daily_totals_pass_over_each_batch_twice(spark, arriving, store, tables):
+    rows = busy_feed(payments=5_000)["cards"] + ROWS["cards"] + [card(None, f"{n}.00") for n in (3, 2, 1)]
+    cards, banks = arriving(CARD, rows), arriving(BANK, ROWS["banks"])
+    # Spark counts a block of cached rows as one record, so each block gets one row.
+    with settings(spark, {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}):
+        read = records_read(spark, payments.total_daily_payments(cards, banks, store))
+
+    sent = len(rows) + len(ROWS["banks"])
+    assert round(read / sent) == 2
+    assert not store.read(payments.LATE_WINNERS).isEmpty()
+    totals = "posted_date, source_system, currency, count(*), count(amount_gbp), sum(amount_gbp)"
+    expected = batch_answer(tables(cards=rows, banks=ROWS["banks"]), totals, "int_payments_unioned", "GROUP BY ALL")
+    assert values(store.read(payments.DAILY_TOTALS)) == expected
+
+
+def test_daily_totals_of_empty_batches_are_an_empty_table(arriving, store):
+    payments.total_daily_payments(arriving(CARD, []), arriving(BANK, []), store).awaitTermination()
+    assert store.read(payments.DAILY_TOTALS).isEmpty()
+
+
 def test_a_winning_copy_takes_its_money_out_of_the_displaced_copys_day(arriving, store):
     first = [card("moves", "5.00", posted_date=day(9)), card("stays", None, posted_date=day(9))]
     later = [card("moves", "6.00", posted_date=day(8)), card("moves", "7.00", posted_date=day(7))]

@@ -1,9 +1,10 @@
-"""Made-up feeds in which few transactions come again, and a measure of what jobs shuffle."""
+"""Made-up feeds in which few transactions come again, and measures of what jobs shuffle and read."""
 
 import random
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import account, card, day
 
@@ -39,3 +40,13 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     before = so_far()
     job()
     return so_far() - before
+
+
+def records_read(spark: SparkSession, stream: StreamingQuery) -> int:
+    """Let a stream finish, and return the records that its tasks read from files and caches."""
+    stream.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(stream.runId) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
